@@ -1,14 +1,13 @@
 """Tail probabilities that Spark SQL lacks: two exact tests and the chi-squared distribution."""
 
 import math
-from collections.abc import Callable
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from exospark.functions.arrays import nullable, vectorized
+from exospark.functions.arrays import nullable, places, running_total, vectorized
 
 # Outcomes within this relative distance of the observed probability count as equally probable.
 TIE_TOLERANCE = 1e-7
@@ -19,51 +18,48 @@ CHI2_MEDIAN = 0.454936
 _BATCH_ROWS = 65_536
 
 
-def _log_two_sided(step_ratios: np.ndarray, observed: int) -> float:
-    """Log of the probability of all outcomes no likelier than the observed one.
+def _log_factorials(counts: np.ndarray) -> np.ndarray:
+    """The sum of log(n!) over the rows of ``counts``."""
+    return np.array([math.lgamma(n + 1) for n in range(counts.max(initial=0) + 1)]).take(counts).sum(axis=0)
 
-    ``step_ratios`` holds each outcome's probability over the previous one's. Sums are scaled by their largest
-    term, so the result stays finite at any sample size.
-    """
-    weights = np.concatenate(([0.0], np.cumsum(np.log(step_ratios))))
-    weights -= weights[observed]
-    tail = weights[weights <= math.log1p(TIE_TOLERANCE)]
-    if len(tail) == len(weights):
-        return 0.0
-    peak = weights.max()
-    return math.log(np.exp(tail).sum()) - peak - math.log(np.exp(weights - peak).sum())
-
-
-def _hardy_weinberg_p(hom_ref: int, het: int, hom_alt: int) -> float:
-    rare, common = het + 2 * min(hom_ref, hom_alt), het + 2 * max(hom_ref, hom_alt)
-    hets = np.arange(rare % 2, rare, 2, dtype=float)
-    return math.exp(_log_two_sided((rare - hets) * (common - hets) / ((hets + 1) * (hets + 2)), het // 2))
 
+def _log_two_sided(weights: np.ndarray, n_outcomes: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """For several tests laid end to end, the log of the share of weight on outcomes no likelier than the observed.
 
-def _fisher_phred(a: int, b: int, c: int, d: int) -> float:
-    shifts = np.arange(-min(a, d), min(b, c), dtype=float)
-    log_p = _log_two_sided((b - shifts) * (c - shifts) / ((a + shifts + 1) * (d + shifts + 1)), min(a, d))
-    return abs(10 * log_p / math.log(10))
+    ``weights`` are logs. Both sums are scaled by their largest term, so the result is finite at any sample size.
+    """
+    starts = running_total(n_outcomes)[:-1]
+    weights = weights - np.repeat(weights[starts + observed], n_outcomes)
+    peaks, limit = np.maximum.reduceat(weights, starts), math.log1p(TIE_TOLERANCE)
+    tails = np.add.reduceat(np.exp(np.where(weights <= limit, weights, -np.inf)), starts)
+    totals = np.add.reduceat(np.exp(weights - np.repeat(peaks, n_outcomes)), starts)
+    return np.where(peaks <= limit, 0.0, np.log(tails / totals) - peaks)
 
 
-def _test_tables(test: Callable[..., float], *counts: str) -> Column:
-    """Apply a test to count columns, once for each distinct table in a batch."""
+def hardy_weinberg_p(hom_ref: np.ndarray, het: np.ndarray, hom_alt: np.ndarray) -> np.ndarray:
+    """Exact Hardy-Weinberg p-values of genotype counts, without mid-p (Wigginton et al. 2005)."""
+    n_outcomes = het // 2 + np.minimum(hom_ref, hom_alt) + 1
+    crossed = places(n_outcomes) - np.repeat(het // 2, n_outcomes)
+    counts = np.repeat([hom_ref, het, hom_alt], n_outcomes, axis=1) + np.outer([-1, 2, -1], crossed)
+    return np.exp(_log_two_sided(counts[1] * math.log(2) - _log_factorials(counts), n_outcomes, het // 2))
 
-    def exact_test(*columns: pa.Array) -> pa.Array:
-        tables, which = np.unique(np.column_stack(columns), axis=0, return_inverse=True)
-        return pa.array(np.array([test(*table) for table in tables.tolist()])[which.reshape(-1)])
 
-    return vectorized(exact_test, "double", _BATCH_ROWS)(*counts)
+def fisher_phreds(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """-10 log10 of the two-sided Fisher exact p-values of the tables with rows (a, b) and (c, d)."""
+    observed = np.minimum(a, d)
+    n_outcomes = observed + np.minimum(b, c) + 1
+    moved = places(n_outcomes) - np.repeat(observed, n_outcomes)
+    counts = np.repeat([a, b, c, d], n_outcomes, axis=1) + np.outer([1, -1, -1, 1], moved)
+    return np.abs(10 / math.log(10) * _log_two_sided(-_log_factorials(counts), n_outcomes, observed))
 
 
-def hardy_weinberg_p(hom_ref: str, het: str, hom_alt: str) -> Column:
-    """The exact Hardy-Weinberg p-value of three genotype counts, without mid-p (Wigginton et al. 2005)."""
-    return _test_tables(_hardy_weinberg_p, hom_ref, het, hom_alt)
+def fisher_phred(a: str, b: str, c: str, d: str) -> Column:
+    """``fisher_phreds`` of four count columns."""
 
+    def fisher_test(*counts: pa.Array) -> pa.Array:
+        return pa.array(fisher_phreds(*(column.to_numpy() for column in counts)))
 
-def fisher_phred(a: str, b: str, c: str, d: str) -> Column:
-    """-10 log10 of the two-sided Fisher exact p-value of the table with rows (a, b) and (c, d)."""
-    return _test_tables(_fisher_phred, a, b, c, d)
+    return vectorized(fisher_test, "double")(a, b, c, d)
 
 
 def chi2_tails(statistics: np.ndarray) -> np.ndarray:

@@ -5,13 +5,18 @@ become rows only after the joins, and mostly only where they differ from the gen
 the joins are plain equi-joins that adaptive execution can split, and all counting is pre-aggregated.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from exospark.functions.alignments import IS_REVERSE
+from exospark.functions.arrays import BASE_CODES, NOT_A_BASE, Ragged, in_slices
 from exospark.functions.expressions import bins, derive, summarize
-from exospark.functions.sequences import is_base, phred
+from exospark.functions.sequences import BASES, PHRED_OFFSET, is_base, phred
 from exospark.operators.alignments import aligned_blocks, covered_blocks
 from exospark.operators.genome import WINDOW, genome_windows
 
@@ -76,10 +81,6 @@ def _single_bases(placed: DataFrame) -> DataFrame:
     )
 
 
-def _bases_with_ref(placed: DataFrame) -> DataFrame:
-    return derive(_single_bases(placed), ref="string(substring(genome_bases, place, 1))")
-
-
 def unmatched_bases(compared: DataFrame) -> DataFrame:
     """One row per base of ``with_genome_bases`` segments that differs from the genome or is N."""
 
@@ -92,7 +93,8 @@ def unmatched_bases(compared: DataFrame) -> DataFrame:
         .where(differs(f"substring(bases, word, {_WORD})", f"substring(genome_bases, word, {_WORD})"))
         .selectExpr("*", f"explode(sequence(word, least(word + {_WORD - 1}, size))) AS place")
     )
-    return _bases_with_ref(placed).where("base != ref OR base = 'N'")
+    bases = derive(_single_bases(placed), ref="string(substring(genome_bases, place, 1))")
+    return bases.where("base != ref OR base = 'N'")
 
 
 def _is_evidence(rule: EvidenceRule) -> str:
@@ -122,17 +124,56 @@ def evidence_at(alignments: DataFrame, sites: DataFrame, rule: EvidenceRule = Ev
     return _single_bases(_over_sites(segments(trusted_reads(alignments, rule)), sites)).where(_is_evidence(rule))
 
 
+def _pile_up(min_quality: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a batch of sorted segments on one axis, on which stretches that no segment covers take no room."""
+    for batch in in_slices(batches, 2048):
+        reads, starts = Ragged(batch["bases"]), batch["start"].to_numpy()
+        tracks = [batch[name].dictionary_encode().indices.to_numpy() for name in ("sample_id", "contig")]
+        begins = starts + (np.cumsum(np.diff(tracks, prepend=0).any(axis=0)) << 40)
+        reached = np.concatenate([[0], np.maximum.accumulate(begins + reads.lengths)[:-1]])
+        begins -= np.cumsum(np.maximum(begins - reached, 0))
+
+        bases, refs = BASE_CODES.take(reads.values), Ragged(batch["genome_bases"]).values
+        quals = Ragged(batch["quals"]).values - PHRED_OFFSET
+        used = np.flatnonzero((quals >= min_quality) & ((bases | BASE_CODES.take(refs)) < NOT_A_BASE))
+        rows = reads.expand(np.arange(len(batch)))[used]
+        cells = ((begins - reads.starts)[rows] + used) * len(BASES) + bases[used]
+        example = np.full(cells.max(initial=-1) + 1, -1)
+        example[cells] = np.arange(len(cells))
+        seen = np.flatnonzero(example >= 0)
+        row, at = rows[example[seen]], used[example[seen]]
+        reverse = batch["reverse"].to_numpy(zero_copy_only=False)[rows]
+        yield pa.record_batch({
+            "sample_id": batch["sample_id"].take(row),
+            "contig": batch["contig"].take(row),
+            "pos": starts[row] + at - reads.starts[row] + 1,
+            "base": reads.values[at].view(np.int8),
+            "ref": refs[at].view(np.int8),
+            "n": np.bincount(cells)[seen].astype(np.int32),
+            "n_reverse": np.bincount(cells, reverse)[seen].astype(np.int32),
+            "quality": np.bincount(cells, quals[used])[seen].astype(np.int32),
+        })
+
+
 def pileup(alignments: DataFrame, genome: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:
-    """The evidence per sample, position and base: the genome's base, counts by strand, and summed quality."""
-    compared = with_genome_bases(segments(trusted_reads(alignments, rule)), genome)
-    bases = _bases_with_ref(compared.selectExpr("*", "explode(sequence(1, size)) AS place"))
-    return summarize(
-        bases.where(_is_evidence(rule)),
-        [*SITE_KEY, "base", "ref"],
-        n_forward="count_if(NOT reverse)",
-        n_reverse="count_if(reverse)",
-        sum_quality="sum(quality)",
+    """The evidence per sample, position and base: the genome's base, counts by strand, and summed quality.
+
+    Each task piles up its own segments first, so a position reaches the shuffle once per task, not once per read.
+    """
+    piles = (
+        with_genome_bases(segments(trusted_reads(alignments, rule)), genome)
+        .select("sample_id", "contig", "start", "reverse", "bases", "quals", "genome_bases")
+        .sortWithinPartitions("sample_id", "contig", "start")
+        .mapInArrow(
+            partial(_pile_up, rule.min_quality),
+            "sample_id string, contig string, pos bigint, base byte, ref byte, n int, n_reverse int, quality int",
+        )
+    )
+    counts = summarize(
+        piles, [*SITE_KEY, "base", "ref"],
+        n_forward="sum(n - n_reverse)", n_reverse="sum(n_reverse)", sum_quality="sum(quality)",
     )
+    return derive(counts, base="char(base)", ref="char(ref)")
 
 
 def indel_evidence(alignments: DataFrame, genome: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from exospark.functions.arrays import Ragged, in_slices, struct_of, text_rows, vectorized
 from exospark.functions.contigs import chromosome_code
 from exospark.functions.expressions import derive, summarize
-from exospark.operators.samples import Person, people_table
+from exospark.operators.samples import Person
 from exospark.runtime import materialize
 
 LOCUS = ("contig", "pos")
@@ -60,6 +60,10 @@ class GenotypeSet:
         """The same set from a checkpoint, for steps that read it more than once."""
         return self.with_variants(materialize(self.variants.select(*VARIANT_COLUMNS)))
 
+    def columns_of(self, people: Iterable[Person]) -> np.ndarray:
+        """Where these people are in ``dosages``."""
+        return _columns_of(self.sample_ids, (person.sample_id for person in people))
+
     @property
     def sample_ids(self) -> list[str]:
         return [person.sample_id for person in self.people]
@@ -167,10 +171,9 @@ def _pick_dosages(columns: np.ndarray, dosages: pa.Array) -> pa.Array:
 def select_people(genotypes: GenotypeSet, people: Iterable[Person]) -> GenotypeSet:
     """The genotypes of just these people, in this order."""
     people = tuple(people)
-    wanted = [person.sample_id for person in people]
-    if wanted == genotypes.sample_ids:
+    if [person.sample_id for person in people] == genotypes.sample_ids:
         return GenotypeSet(genotypes.variants, people)
-    pick = partial(_pick_dosages, _columns_of(genotypes.sample_ids, wanted))
+    pick = partial(_pick_dosages, genotypes.columns_of(people))
     picked = vectorized(pick, "string", kernel_rows(len(genotypes.people)))("dosages")
     return GenotypeSet(genotypes.variants.withColumn("dosages", picked), people)
 
@@ -197,25 +200,23 @@ def select_chromosome(genotypes: GenotypeSet, code: int) -> GenotypeSet:
 
 
 def person_totals(genotypes: GenotypeSet, tally: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
-    """The sample sheet with per-person sums over all variants; ``tally`` gives them for one matrix of calls.
+    """Each person's sample_id and sex with sums over all variants; ``tally`` gives them for one matrix of calls.
 
     Each task sends one row per person, however many variants it read.
     """
-    samples = genotypes.sample_ids
-    zeros = tally(np.zeros((0, len(samples)), np.int8))
+    people = {
+        "sample_id": pa.array(genotypes.sample_ids, pa.string()),
+        "sex": pa.array([person.sex for person in genotypes.people], pa.int32()),
+    }
+    n_people = len(genotypes.people)
+    zeros = tally(np.zeros((0, n_people), np.int8))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = zeros
-        for batch in in_slices(batches, kernel_rows(len(samples))):
+        for batch in in_slices(batches, kernel_rows(n_people)):
             totals = {name: totals[name] + part for name, part in tally(dosage_matrix(batch["dosages"])).items()}
-        yield pa.record_batch({"sample_id": pa.array(samples, pa.string()), **totals})
-
-    fields = [f"{name} {'double' if zero.dtype.kind == 'f' else 'bigint'}" for name, zero in zeros.items()]
-    partials = genotypes.variants.select("dosages").mapInArrow(add_up, ", ".join(["sample_id string", *fields]))
-    sheet = people_table(partials.sparkSession, genotypes.people)
-    return summarize(
-        sheet.unionByName(partials, allowMissingColumns=True),
-        ["sample_id"],
-        **{name: f"max({name})" for name in Person._fields[1:]},
-        **{name: f"nvl(sum({name}), 0)" for name in zeros},
-    )
+        yield pa.record_batch(people | totals)
+
+    without_variants = genotypes.variants.sparkSession.createDataFrame(pa.table(people | zeros)).coalesce(1)
+    partials = genotypes.variants.select("dosages").mapInArrow(add_up, without_variants.schema)
+    return summarize(partials.union(without_variants), list(people), **{name: f"sum({name})" for name in zeros})

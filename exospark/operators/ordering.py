@@ -38,3 +38,22 @@ def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -
     )
     numbered = derive(ranged.join(offsets, [*keys, "_range"], "left"), row_no="_serial + _shift")
     return numbered.select(*frame.columns, "row_no", "n_rows")
+
+
+def number_loci(variants: DataFrame, section: int = 100_000) -> DataFrame:
+    """Add ``locus_no``, counting from 0 along each contig, and the contig's ``n_loci`` to stored variants.
+
+    A position holds one variant, so fixed sections of a contig are bounded, and need neither sampling nor a
+    checkpoint.
+    """
+    sectioned = derive(variants, _section=f"pos DIV {section}")
+    offsets = summarize(sectioned, ["contig", "_section"], _size="count(*)").selectExpr(
+        "contig",
+        "_section",
+        "sum(_size) OVER (PARTITION BY contig ORDER BY _section) - _size - 1 AS _shift",
+        "sum(_size) OVER (PARTITION BY contig) AS n_loci",
+    )
+    counted = derive(sectioned, _serial="row_number() OVER (PARTITION BY contig, _section ORDER BY pos)")
+    return counted.join(offsets, ["contig", "_section"]).selectExpr(
+        *variants.columns, "_serial + _shift AS locus_no", "n_loci"
+    )

@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from exospark.functions.expressions import derive, summarize
+from exospark.functions.expressions import bins, derive, summarize
 from exospark.functions.ordinal import COLLINEAR
 from exospark.operators.genotypes import LOCUS, GenotypeSet, as_calls, mean_dosages, mean_filled
-from exospark.operators.ordering import number_rows
+from exospark.operators.ordering import number_loci
 from exospark.runtime import materialize, task_count
 
 _TIED = 1e-9
@@ -115,14 +115,13 @@ def _prune_blocks(settings: PruneSettings, batches: Iterator[pa.RecordBatch]) ->
 def _blocks(genotypes: GenotypeSet, settings: PruneSettings) -> DataFrame:
     """One row per block with the variants of its run-up, its own, and those it shares with the next."""
     size, run_up = settings.block_size, settings.run_up_steps * settings.step
-    numbered = derive(number_rows(genotypes.variants.select(*LOCUS, "dosages"), ["contig"], ["pos"]), no="row_no - 1")
-    reached = f"sequence(greatest(no - {settings.shared}, 0) DIV {size}, least(no + {run_up}, n_rows - 1) DIV {size})"
-    members = numbered.selectExpr("*", f"explode({reached}) AS block")
+    reached = bins(f"locus_no - {settings.shared}", f"least(locus_no + {run_up + 1}, n_loci)", size)
+    members = number_loci(genotypes.variants.select(*LOCUS, "dosages")).selectExpr("*", f"explode({reached}) AS block")
     blocks = summarize(
         members.repartition(task_count(members.sparkSession), *_BLOCK_KEY),
         _BLOCK_KEY,
-        run_up=f"count_if(no < block * {size})",
-        members="sort_array(collect_list(struct(no, pos, dosages)))",
+        run_up=f"count_if(locus_no < block * {size})",
+        members="sort_array(collect_list(struct(locus_no, pos, dosages)))",
     )
     return blocks.selectExpr(
         *_BLOCK_KEY, "run_up", "members.pos AS positions", "binary(array_join(members.dosages, '')) AS dosages"
@@ -142,7 +141,7 @@ def _kept(outcomes: DataFrame) -> DataFrame:
 
 
 def ld_prune(genotypes: GenotypeSet, settings: PruneSettings = PruneSettings()) -> DataFrame:
-    """Whether each variant (contig, pos) is ``kept``. Missing dosages take the variant's mean.
+    """Whether each variant (contig, pos) is ``kept``, from stored genotypes. Missing dosages take the mean.
 
     Each window first loses its constant variants and those linear in earlier ones. Then, while a variant's
     inflation 1 / (1 - R2) on all the others exceeds the limit, the worst goes, the later one on ties.

@@ -1,20 +1,22 @@
 """Cohort quality control: missingness, Hardy-Weinberg balance, allele frequency, inbreeding and sex."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from exospark.functions.arrays import struct_of, vectorized
+from exospark.functions.arrays import struct_of, text_rows, vectorized
 from exospark.functions.contigs import contig_key, is_autosome
 from exospark.functions.expressions import derive, double, exact
 from exospark.functions.statistics import chi2_tail, hardy_weinberg_p
 from exospark.operators.genotypes import (
-    GenotypeSet, dosage_matrix, keep_samples, kernel_rows, mean_dosages, person_totals,
+    VARIANT_COLUMNS, GenotypeSet, dosage_matrix, keep_samples, kernel_rows, mean_dosages, person_totals,
 )
-from exospark.operators.samples import FEMALE, MALE, MAX_PEOPLE, UNKNOWN_SEX, sample_ids
+from exospark.operators.samples import FEMALE, MALE, MAX_PEOPLE, UNKNOWN_SEX, Person, sample_ids
 from exospark.runtime import collect_bounded, materialize
 
 # The inbreeding limits (female below, male above) for imputing sex, and the looser ones for checking it.
@@ -44,7 +46,7 @@ def _tally_missing(calls: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def sample_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) -> DataFrame:
-    """The sample sheet with n_variants, n_missing, missing_rate, and whether the person ``passes``."""
+    """Per person: n_variants, n_missing, missing_rate, and whether the person ``passes``."""
     return derive(
         person_totals(genotypes, _tally_missing),
         missing_rate="try_divide(n_missing, n_variants)",
@@ -52,47 +54,56 @@ def sample_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) -> DataFr
     )
 
 
-def _count_genotypes(is_male: np.ndarray, dosages: pa.Array) -> pa.StructArray:
-    calls = dosage_matrix(dosages)
-    groups = {"male": calls.compress(is_male, axis=1), "other": calls.compress(~is_male, axis=1)}
+def _count_genotypes(columns: np.ndarray, is_male: np.ndarray, dosages: pa.Array, contigs: pa.Array) -> pa.StructArray:
+    calls = dosage_matrix(dosages).take(columns, axis=1)
+    males, others = (
+        np.array([(calls.compress(group, axis=1) == dosage).sum(axis=1) for dosage in range(3)])
+        for group in (is_male, ~is_male)
+    )
+    on_x, on_y = (pc.equal(contigs, key).to_numpy(zero_copy_only=False) for key in "XY")
+    diploid = others + males * ~on_x
+    alleles = males * np.where(on_x | on_y, 1, 2) + others * np.where(on_y, 0, 2)
     return struct_of(
-        **{f"{name}{dosage}": (group == dosage).sum(axis=1) for name, group in groups.items() for dosage in range(3)}
+        dosages=text_rows(calls + ord("0")),
+        n_called=(males + others).sum(axis=0),
+        **dict(zip(_GENOTYPE_COUNTS, diploid)),
+        hwe_p=hardy_weinberg_p(*diploid),
+        n_alleles=alleles.sum(axis=0),
+        # Counted in halves, because a male heterozygote on X carries half a copy of alt.
+        alt_halves=alleles[1] + 2 * alleles[2],
     )
 
 
-def assess_variants(genotypes: GenotypeSet, limits: QcLimits = QcLimits()) -> DataFrame:
-    """Add to every variant its three tests and what they rest on, in one pass without a shuffle.
+def assess_variants(
+    genotypes: GenotypeSet, limits: QcLimits = QcLimits(), people: Sequence[Person] | None = None
+) -> GenotypeSet:
+    """The genotypes of ``people``, by default everyone, with every variant's three tests and what they rest on.
 
     * n_called, missing_rate and passes_missing;
     * n_hom_ref, n_het, n_hom_alt, hwe_p and passes_hwe: the exact test, without males on X, untested on Y and MT;
     * n_alleles, alt_freq, maf and passes_maf: a male has one allele on X and Y, and only males count on Y.
     """
-    is_male = np.array([person.sex == MALE for person in genotypes.people], bool)
-    fields = ", ".join(f"{group}{dosage} bigint" for group in ("male", "other") for dosage in range(3))
-    count = vectorized(partial(_count_genotypes, is_male), fields, kernel_rows(len(is_male)))
-    variants = derive(genotypes.variants.withColumn("n", count("dosages")), key=contig_key())
-
-    # Counted in half alleles, because a male heterozygote on X carries half a copy of alt.
-    male_ploidy, other_ploidy = "IF(key IN ('X', 'Y'), 1, 2)", "IF(key = 'Y', 0, 2)"
-    males, others = "(n.male0 + n.male1 + n.male2)", "(n.other0 + n.other1 + n.other2)"
-    variants = derive(
-        variants,
-        n_called=f"{males} + {others}",
-        n_alleles=f"{male_ploidy} * {males} + {other_ploidy} * {others}",
-        alt_halves=f"{male_ploidy} * (n.male1 + 2 * n.male2) + {other_ploidy} * (n.other1 + 2 * n.other2)",
-        **{name: f"n.other{no} + IF(key = 'X', 0, n.male{no})" for no, name in enumerate(_GENOTYPE_COUNTS)},
-    ).withColumn("exact_p", hardy_weinberg_p(*_GENOTYPE_COUNTS))
+    people = genotypes.people if people is None else tuple(people)
+    is_male, n_people = np.array([person.sex == MALE for person in people], bool), len(people)
+    count = vectorized(
+        partial(_count_genotypes, genotypes.columns_of(people), is_male),
+        "dosages string, n_called bigint, n_hom_ref bigint, n_het bigint, n_hom_alt bigint, hwe_p double, "
+        "n_alleles bigint, alt_halves bigint",
+        kernel_rows(len(genotypes.people)),
+    )
+    counted = derive(genotypes.variants, key=contig_key()).withColumn("counts", count("dosages", "key"))
     minor_halves = "least(alt_halves, 2 * n_alleles - alt_halves)"
-    return derive(
-        variants,
-        missing_rate=f"try_divide({len(is_male)} - n_called, {len(is_male)})",
-        passes_missing=f"{len(is_male)} - n_called <= {exact(limits.max_variant_missing)} * {len(is_male)}",
-        hwe_p="IF(key IN ('Y', 'MT'), NULL, exact_p)",
-        passes_hwe=f"key IN ('Y', 'MT') OR exact_p >= {double(limits.min_hwe_p)}",
+    assessed = derive(
+        counted.selectExpr(*VARIANT_COLUMNS[:-1], "key", "counts.*"),
+        missing_rate=f"try_divide({n_people} - n_called, {n_people})",
+        passes_missing=f"{n_people} - n_called <= {exact(limits.max_variant_missing)} * {n_people}",
+        hwe_p="IF(key IN ('Y', 'MT'), NULL, hwe_p)",
+        passes_hwe=f"key IN ('Y', 'MT') OR hwe_p >= {double(limits.min_hwe_p)}",
         alt_freq="try_divide(alt_halves, 2 * n_alleles)",
         maf=f"try_divide({minor_halves}, 2 * n_alleles)",
         passes_maf=f"n_alleles > 0 AND {minor_halves} >= {exact(limits.min_maf)} * 2 * n_alleles",
-    ).drop("n", "key", "alt_halves", "exact_p")
+    )
+    return GenotypeSet(assessed.drop("key", "alt_halves"), people)
 
 
 def filter_sample_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) -> GenotypeSet:
@@ -101,7 +112,7 @@ def filter_sample_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) ->
 
 
 def _filter_variants(genotypes: GenotypeSet, limits: QcLimits, test: str) -> GenotypeSet:
-    return genotypes.with_variants(assess_variants(genotypes, limits).where(test).select(*genotypes.variants.columns))
+    return genotypes.with_variants(assess_variants(genotypes, limits).variants.where(test).select(*VARIANT_COLUMNS))
 
 
 def filter_variant_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) -> GenotypeSet:
@@ -123,7 +134,7 @@ class QualityControl:
     """The combined cohort filter, in which each step sees only the previous step's survivors.
 
     People go first: those not kept or not phenotyped, those on the remove list, then the poorly called. Variants
-    follow by missingness, Hardy-Weinberg balance and frequency. It takes two passes over the dosages.
+    follow by missingness, Hardy-Weinberg balance and frequency. It takes two passes over stored genotypes.
     ``assessed`` has every variant with its tests over the surviving people, and ``passed`` the survivors.
     """
 
@@ -134,22 +145,23 @@ class QualityControl:
     }
 
     def __init__(self, genotypes: GenotypeSet, limits: QcLimits = QcLimits()):
-        self.imported = genotypes.stored()
-        everyone = collect_bounded(sample_missingness(self.imported, limits.max_sample_missing), MAX_PEOPLE, "people")
-        kept = [person for person in everyone if person.on_keep and person.phenotyped]
+        counts = sample_missingness(genotypes, limits.max_sample_missing)
+        self._counts = {row.sample_id: row for row in collect_bounded(counts, MAX_PEOPLE, "people")}
+        kept = [person for person in genotypes.people if person.on_keep and person.phenotyped]
         unremoved = [person for person in kept if not person.on_remove]
-        well_called = [person for person in unremoved if person.passes]
-        self._people_steps = {"input": everyone, "keep": kept, "remove": unremoved, "sample_missingness": well_called}
-
-        survivors = keep_samples(self.imported, (person.sample_id for person in well_called))
-        self.assessed = survivors.with_variants(assess_variants(survivors, limits))
+        well_called = [person for person in unremoved if self._counts[person.sample_id].passes]
+        self._people_steps = {
+            "input": genotypes.people, "keep": kept, "remove": unremoved, "sample_missingness": well_called,
+        }
+        self.assessed = assess_variants(genotypes, limits, well_called)
         self.passed = self.assessed.where(self._VARIANT_STEPS["maf"])
 
     def attrition(self) -> DataFrame:
         """For the input and each step: the people and variants left, the number dropped, and the genotyping rate."""
         steps, before = [], len(self._people_steps["input"])
         for step, people in self._people_steps.items():
-            called = sum(person.n_variants - person.n_missing for person in people)
+            counts = [self._counts[person.sample_id] for person in people]
+            called = sum(count.n_variants - count.n_missing for count in counts)
             steps.append((step, len(people), "count(*)", f"{before - len(people)}L", f"{called}L"))
             before = len(people)
         n_people, before = before, "count(*)"
@@ -199,7 +211,7 @@ def _tally_homozygosity(calls: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def inbreeding(genotypes: GenotypeSet) -> DataFrame:
-    """The sample sheet with n_sites, n_hom, expected_hom and the coefficient ``f``, over polymorphic variants."""
+    """Per person: n_sites, n_hom, expected_hom and the coefficient ``f``, over polymorphic variants."""
     totals = person_totals(genotypes, _tally_homozygosity)
     return derive(totals, f="try_divide(n_hom - expected_hom, n_sites - expected_hom)")
 

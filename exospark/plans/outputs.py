@@ -12,7 +12,7 @@ from exospark.sources.files import SUCCESS, exists, list_entries, qualified, rea
 from exospark.sources.stores import load_table, save_table
 
 _FINISHED = "_FINISHED"
-_CONCURRENT_WRITES = 8
+_CONCURRENT_STEPS = 16
 
 
 def require_complete(spark: SparkSession, folder: str) -> str:
@@ -44,7 +44,8 @@ class RunFolder:
         self.spark = spark
         self.root = qualified(spark, root)
         self._fingerprint = _fingerprint(spark, inputs, settings)
-        self._writers = ThreadPoolExecutor(_CONCURRENT_WRITES)
+        self._threads = ThreadPoolExecutor(_CONCURRENT_STEPS)
+        self._steps: list[Future] = []
         self._writes: dict[str, Future] = {}
 
     @classmethod
@@ -56,10 +57,17 @@ class RunFolder:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        self._writers.shutdown(cancel_futures=error is not None)
-        if error is None:
-            for write in self._writes.values():
-                write.result()
+        try:
+            while self._steps and error is None:
+                self._steps.pop(0).result()
+        finally:
+            self._threads.shutdown(cancel_futures=True)
+
+    def meanwhile(self, step: Callable[[], object]) -> Future:
+        """Start a step that the job's next ones don't depend on."""
+        started = self._threads.submit(inheritable_thread_target(self.spark)(step))
+        self._steps.append(started)
+        return started
 
     def path(self, name: str) -> str:
         """Where an output is, once any write to it has ended."""
@@ -82,7 +90,7 @@ class RunFolder:
             write_note(marker, self._fingerprint)
 
         if not self.finished(name):
-            self._writes[name] = self._writers.submit(inheritable_thread_target(self.spark)(write_and_mark))
+            self._writes[name] = self.meanwhile(write_and_mark)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """An output that later steps read back as a Parquet table; ``build`` isn't called if it is finished."""

@@ -23,7 +23,7 @@ from exospark.operators.pruning import PruneSettings, ld_prune
 from exospark.operators.qc import ON_X, QcLimits, QualityControl, check_sex
 from exospark.operators.samples import Person, collect_people, people_table, sample_sheet
 from exospark.plans.outputs import RunFolder
-from exospark.runtime import local_table, materialize
+from exospark.runtime import local_table, materialize, run_together
 from exospark.sources.delimited import read_phenotypes, read_sample_lists, read_table, write_list, write_table
 from exospark.sources.stores import load_cohort, load_genotypes, save_genotypes
 from exospark.sources.vcf import write_cohort_vcf
@@ -88,12 +88,15 @@ def control_quality(run: RunFolder, cohort: Cohort, files: PeopleFiles, settings
     """Write the sex reports, the ``attrition``, the surviving ``people``, and their ``genotypes`` (returned)."""
     if run.finished("sex_check", "imputed_sex", GENOTYPES, "people", "attrition"):
         return load_genotypes(run.spark, run.path(GENOTYPES))
-    control = QualityControl(to_genotypes(cohort, _load_people(cohort, files, settings.trait)), settings.limits)
+    imported = select_people(
+        *run_together(run.spark, to_genotypes(cohort).stored, lambda: _load_people(cohort, files, settings.trait))
+    )
+    run.meanwhile(lambda: report_sex(run, imported))
+    control = QualityControl(imported, settings.limits)
     passed = control.passed.stored()
     run.export(GENOTYPES, lambda path: save_genotypes(passed, path))
-    run.export("people", lambda path: write_table(people_table(run.spark, passed.people), path, order=["sample_id"]))
+    run.export("people", lambda path: write_table(people_table(run.spark, passed.people).coalesce(1), path))
     run.export("attrition", lambda path: write_table(control.attrition(), path, "\t"))
-    report_sex(run, control.imported)
     return passed
 
 
@@ -147,10 +150,10 @@ def report_results(run: RunFolder, results: DataFrame, n_hits: int = 30) -> Data
     """From stored, filtered results write ``manhattan``, ``qq``, the position lists and ``top_hits`` (returned)."""
     run.export("manhattan", lambda path: write_table(result_tables.manhattan_points(results), path))
     run.export("qq", lambda path: write_table(result_tables.qq_points(results), path))
+    if not run.finished("significant_positions", "all_positions"):
+        run.meanwhile(lambda: write_position_lists(run, results))
     hits = materialize(result_tables.top_hits(results, n_hits))
     run.export("top_hits", lambda path: write_table(hits, path))
-    if not run.finished("significant_positions", "all_positions"):
-        write_position_lists(run, results)
     return hits
 
 
@@ -216,13 +219,13 @@ def run_study(
     with RunFolder(spark, output, [cohort, *astuple(files)], settings) as run:
         annotated = load_cohort(spark, cohort)
         genotypes = control_quality(run, annotated, files, settings)
+        linkage = settings.index_snp and run.meanwhile(lambda: report_linkage(run, genotypes, settings))
         tested = fit_models(run, genotypes, derive_covariates(run, genotypes, settings))
-        results = materialize(result_tables.filter_results(tested))
+        results = result_tables.filter_results(tested)
         if not run.finished(*_GENE_OUTPUTS):
-            report_genes(run, results, annotated)
+            run.meanwhile(lambda: report_genes(run, results, annotated))
         hits = with_genes(report_results(run, results, settings.n_hits), annotated.records)
-        if settings.index_snp is None:
-            return derive(hits, index_r2="double(NULL)")
-        links = report_linkage(run, genotypes, settings).withColumnRenamed("bp_b", "pos")
-        closest = summarize(links, ["chr", "pos"], index_r2="max(r2)")
-        return hits.join(closest, ["chr", "pos"], "left").select(*hits.columns, "index_r2")
+    if not linkage:
+        return derive(hits, index_r2="double(NULL)")
+    closest = summarize(linkage.result().withColumnRenamed("bp_b", "pos"), ["chr", "pos"], index_r2="max(r2)")
+    return hits.join(closest, ["chr", "pos"], "left").select(*hits.columns, "index_r2")

@@ -7,11 +7,10 @@ from exospark.operators.ancestry import build_covariates, phenotype_covariates
 from exospark.operators.association import Design
 from exospark.operators.extraction import with_genes
 from exospark.operators.genotypes import LOCUS, GenotypeSet
-from exospark.operators.qc import QualityControl
 from exospark.operators.results import balanced_results, filter_results
 from exospark.plans import study
 from exospark.plans.outputs import RunFolder
-from exospark.queries.cohort import ancestry_components, controlled_genotypes
+from exospark.queries.cohort import ancestry_components, controlled_genotypes, quality_control
 from exospark.runtime import materialize
 from exospark.sources.delimited import write_table
 from exospark.sources.stores import save_genotypes
@@ -48,7 +47,7 @@ def gwas_without_ancestry(
     spark: SparkSession, folder: str, response: str = "severity", terms: tuple[str, ...] = ("sex", "age")
 ) -> DataFrame:
     """Every variant's test adjusted for sex and age only, to see what the ancestry adjustment changes."""
-    genotypes = QualityControl(StudyTables(spark, folder).genotypes()).passed
+    genotypes = quality_control(spark, folder).passed
     design = Design(genotypes, phenotype_covariates(spark, genotypes.people), response, terms)
     return association.ordinal_gwas(genotypes, design).selectExpr(
         *LOCUS, f"{design.model.n_people}L AS n_people", "effect", "lrt", "pval", "converged"
@@ -68,10 +67,9 @@ def conditional_gwas(spark: SparkSession, folder: str, index_snp: str = INDEX_SN
 
 def gene_burden(spark: SparkSession, folder: str) -> DataFrame:
     """Each gene's test through the rare protein-changing alleles that the frequency filter would drop."""
-    tables = StudyTables(spark, folder)
-    genotypes = QualityControl(tables.genotypes()).assessed.where("passes_missing AND passes_hwe")
+    genotypes = quality_control(spark, folder).assessed.where("passes_missing AND passes_hwe")
     design = Design(genotypes, phenotype_covariates(spark, genotypes.people))
-    return association.gene_burden(genotypes, tables["cohort_variants"], design)
+    return association.gene_burden(genotypes, StudyTables(spark, folder)["cohort_variants"], design)
 
 
 def candidate_linkage(spark: SparkSession, folder: str, index_snp: str = INDEX_SNP) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exospark.operators import calling, evidence, recalibration
+from exospark.operators import calling, evidence, haplotypes, recalibration
 from exospark.operators.alignments import READ_KEY, remove_duplicates, with_read_group
 from exospark.operators.evidence import EVIDENCE_COLUMNS, SITE_KEY
 from exospark.operators.filtering import exclude_filtered
@@ -33,6 +33,12 @@ def call_snps(spark: SparkSession, folder: str) -> DataFrame:
     return calling.call_snps(*_reads_and_genome(spark, folder)).select(*calling.CALL_COLUMNS)
 
 
+def haplotype_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's SNPs and indels from reassembled haplotypes, which is more accurate near gaps and repeats."""
+    reads, genome = _reads_and_genome(spark, folder)
+    return haplotypes.haplotype_calls(materialize(reads), genome)
+
+
 def site_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Quality by depth, mapping quality and strand bias at every call."""
     return calling.site_metrics(calling.call_snps(*_reads_and_genome(spark, folder))).select(

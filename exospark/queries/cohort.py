@@ -13,9 +13,14 @@ from exospark.sources.tables import StudyTables
 _GENOTYPE_COUNTS = ("n_hom_ref", "n_het", "n_hom_alt")
 
 
+def quality_control(spark: SparkSession, folder: str) -> qc.QualityControl:
+    """The cohort put through the combined filter."""
+    return qc.QualityControl(StudyTables(spark, folder).stored_genotypes())
+
+
 def controlled_genotypes(spark: SparkSession, folder: str) -> GenotypeSet:
     """The people and variants that pass quality control, checkpointed."""
-    return qc.QualityControl(StudyTables(spark, folder).genotypes()).passed.stored()
+    return quality_control(spark, folder).passed.stored()
 
 
 def ancestry_components(genotypes: GenotypeSet) -> ancestry.Components:
@@ -39,27 +44,27 @@ def sample_missingness(spark: SparkSession, folder: str) -> DataFrame:
 
 def call_rate_and_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Each variant's missingness and sex-aware minor allele frequency over all people."""
-    return qc.assess_variants(StudyTables(spark, folder).genotypes(with_phenotypes=False)).select(
+    return qc.assess_variants(StudyTables(spark, folder).genotypes()).variants.select(
         *LOCUS, "missing_rate", "passes_missing", "n_alleles", "alt_freq", "maf", "passes_maf"
     )
 
 
 def hardy_weinberg(spark: SparkSession, folder: str) -> DataFrame:
     """Each variant's exact Hardy-Weinberg test over all people."""
-    assessed = qc.assess_variants(StudyTables(spark, folder).genotypes(with_phenotypes=False))
+    assessed = qc.assess_variants(StudyTables(spark, folder).genotypes()).variants
     return assessed.selectExpr(*LOCUS, *_GENOTYPE_COUNTS, "hwe_p", "passes_hwe AS passes")
 
 
 def sex_check(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return each kept person's sex as inferred from X, beside the recorded one."""
-    genotypes = StudyTables(spark, folder).genotypes(kept_only=True, with_phenotypes=False, where=qc.ON_X)
+    genotypes = StudyTables(spark, folder).genotypes(kept_only=True, where=qc.ON_X)
     with RunFolder.fresh(spark, "sex-check") as run:
         return study.report_sex(run, genotypes)
 
 
 def heterozygosity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept person's autosomal inbreeding; the outliers are written as a removal list."""
-    genotypes = StudyTables(spark, folder).genotypes(kept_only=True, with_phenotypes=False, where=is_autosome())
+    genotypes = StudyTables(spark, folder).genotypes(kept_only=True, where=is_autosome())
     report = qc.heterozygosity_outliers(genotypes)
     with RunFolder.fresh(spark, "heterozygosity") as run:
         run.export("remove", lambda path: write_removal_list(report.where("low_het"), path))
@@ -68,12 +73,12 @@ def heterozygosity_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def qc_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """What each quality-control step removes, and the genotyping rate that remains."""
-    return qc.QualityControl(StudyTables(spark, folder).genotypes()).attrition()
+    return quality_control(spark, folder).attrition()
 
 
 def variant_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The frequency and chi-squared Hardy-Weinberg test of each variant that passes quality control."""
-    passed = qc.QualityControl(StudyTables(spark, folder).genotypes()).passed
+    passed = quality_control(spark, folder).passed
     return qc.variant_stats(passed.variants).select(*LOCUS, *_GENOTYPE_COUNTS, "maf", "chi2", "hwepval")
 
 
@@ -90,7 +95,7 @@ def ld_prune_single_pass(spark: SparkSession, folder: str) -> DataFrame:
 
 def relationship_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The genetic relationship of every two people who pass quality control."""
-    return ancestry.relationship_matrix(qc.QualityControl(StudyTables(spark, folder).genotypes()).passed)
+    return ancestry.relationship_matrix(quality_control(spark, folder).passed)
 
 
 def ancestry_pca(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def exchange_cohort_vcf(spark: SparkSession, folder: str) -> DataFrame:
 def exchange_ped(spark: SparkSession, folder: str) -> DataFrame:
     """Write the kept people as PED and MAP, and read back each one's letters per chromosome."""
     output = new_folder(spark, "ped")
-    ped.write_ped(StudyTables(spark, folder).genotypes(kept_only=True, with_phenotypes=False), output)
+    ped.write_ped(StudyTables(spark, folder).genotypes(kept_only=True), output)
     return summarize(
         ped.read_ped(spark, output),
         ["sample_id", "chr", "sex"],
@@ -60,6 +60,6 @@ def exchange_ped(spark: SparkSession, folder: str) -> DataFrame:
 def exchange_packed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the kept people as bed, bim and fam, and read back each variant's bytes and dosages."""
     output = new_folder(spark, "packed")
-    packed.write_packed(StudyTables(spark, folder).genotypes(kept_only=True), output)
+    packed.write_packed(StudyTables(spark, folder).genotypes(kept_only=True, with_phenotypes=True), output)
     described = ("chr", "pos", "nvl(snpid, '.') AS snpid", "alt AS allele1", "ref AS allele2")
     return packed.read_packed(spark, output).variants.selectExpr(*described, "lower(hex(packed)) AS packed", "dosages")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark import schemas
 from exospark.functions.expressions import derive, text
 from exospark.operators.alignments import distinct_reads
-from exospark.operators.genotypes import LOCUS, Cohort, GenotypeSet, to_genotypes
+from exospark.operators.genotypes import LOCUS, Cohort, GenotypeSet, select_people, to_genotypes
 from exospark.operators.samples import MAX_PEOPLE, Person, collect_people, sample_sheet
 from exospark.operators.trimming import PAIR_COLUMNS
 from exospark.runtime import collect_bounded, local_table, run_together, spread
@@ -41,16 +41,21 @@ class StudyTables:
     def cohort(self) -> Cohort:
         """The cohort's records with its samples in column order."""
         header = collect_bounded(self["cohort_samples"].select("column_no", "sample_id"), MAX_PEOPLE, "samples")
-        records = derive(self["cohort_variants"], format="'GT'", genotypes="array_join(genotypes, '\t', '.')")
-        return Cohort(spread(records, *LOCUS), tuple(sample for _, sample in sorted(header)))
+        records = spread(self["cohort_variants"], *LOCUS)
+        records = derive(records, format="'GT'", genotypes="array_join(genotypes, '\t', '.')")
+        return Cohort(records, tuple(sample for _, sample in sorted(header)))
 
     def people(self, with_phenotypes: bool = True) -> tuple[Person, ...]:
         """The genotyped people with what the lists, and optionally the phenotypes, say about them."""
         phenotypes = self["phenotypes"] if with_phenotypes else local_table(self.spark, [], schemas.PHENOTYPES)
         return collect_people(sample_sheet(self["cohort_samples"], self["sample_lists"], phenotypes))
 
-    def genotypes(self, kept_only: bool = False, with_phenotypes: bool = True, where: str = "true") -> GenotypeSet:
+    def genotypes(self, kept_only: bool = False, with_phenotypes: bool = False, where: str = "true") -> GenotypeSet:
         """The dosages of everyone, or of those on the keep list, at the records that meet ``where``."""
         cohort, people = run_together(self.spark, self.cohort, lambda: self.people(with_phenotypes))
         people = [person for person in people if person.on_keep or not kept_only]
         return to_genotypes(cohort.with_records(cohort.records.where(where)), people)
+
+    def stored_genotypes(self) -> GenotypeSet:
+        """The dosages of everyone, with their phenotypes, from a checkpoint."""
+        return select_people(*run_together(self.spark, lambda: to_genotypes(self.cohort()).stored(), self.people))

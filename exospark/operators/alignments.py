@@ -12,6 +12,7 @@ from exospark.functions.contigs import contig_rank
 from exospark.functions.expressions import derive, summarize
 from exospark.functions.sequences import PHRED_OFFSET
 from exospark.operators.ordering import number_rows
+from exospark.runtime import lookup_side
 
 PAIR_KEY = ("sample_id", "read_name")
 READ_KEY = (*PAIR_KEY, "mate")
@@ -55,7 +56,8 @@ def with_span(alignments: DataFrame) -> DataFrame:
 def reads_outside_genome(alignments: DataFrame, lengths: DataFrame) -> DataFrame:
     """Mapped reads on an unknown contig or beyond a contig's ends: the sign of another assembly."""
     spans = with_span(alignments.where(IS_MAPPED)).select(*READ_KEY, "contig", "genome_start", "genome_end")
-    return spans.join(lengths, "contig", "left").where("length IS NULL OR genome_start < 0 OR genome_end > length")
+    measured = spans.join(lookup_side(lengths), "contig", "left")
+    return measured.where("length IS NULL OR genome_start < 0 OR genome_end > length")
 
 
 def aligned_blocks(alignments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exospark.functions.expressions import derive, summarize
-from exospark.runtime import materialize
+from exospark.runtime import lookup_side, materialize
 
 
 def sort_by_range(frame: DataFrame, order: Sequence[str], n_ranges: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -
         f"sum(_size) OVER ({group} ORDER BY _range) - _size - _first + 1 AS _shift",
         f"sum(_size) OVER ({group}) AS n_rows",
     )
-    numbered = derive(ranged.join(offsets, [*keys, "_range"], "left"), row_no="_serial + _shift")
+    numbered = derive(ranged.join(lookup_side(offsets), [*keys, "_range"], "left"), row_no="_serial + _shift")
     return numbered.select(*frame.columns, "row_no", "n_rows")
 
 

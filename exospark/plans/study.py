@@ -1,6 +1,7 @@
 """Stage 5: from the annotated cohort and the phenotypes to the SNPs and genes associated with the trait.
 
-Each step takes a ``RunFolder`` and can be run on its own; ``run_study`` chains them all.
+The steps take DataFrames and a ``RunFolder``. Below them, each also has an entry point on files, and ``run_study``
+chains them all.
 """
 
 from dataclasses import astuple, dataclass
@@ -190,29 +191,58 @@ def report_linkage(run: RunFolder, genotypes: GenotypeSet, settings: StudySettin
 def filter_cohort(
     spark: SparkSession, cohort: str, files: PeopleFiles, output: str, settings: StudySettings = StudySettings()
 ) -> GenotypeSet:
-    """``control_quality`` as a job of its own, on the cohort VCF or store at ``cohort``."""
+    """Check sexes in a cohort VCF or store, and keep the people and variants that pass quality control."""
     with RunFolder(spark, output, [cohort, *astuple(files)], settings) as run:
         return control_quality(run, load_cohort(spark, cohort), files, settings)
 
 
-def associate(spark: SparkSession, genotypes: str, covariates: str, output: str, n_components: int = 10) -> DataFrame:
-    """``fit_models`` as a job of its own, on a stored genotype set and a covariate CSV."""
-    with RunFolder(spark, output, [genotypes, covariates], n_components) as run:
-        table = read_table(spark, covariates, covariate_schema(n_components))
+def estimate_ancestry(
+    spark: SparkSession, genotypes: str, output: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
+    """Prune a stored genotype set, compute its ancestry components and write the covariate file."""
+    with RunFolder(spark, output, [genotypes], settings) as run:
+        return derive_covariates(run, load_genotypes(spark, genotypes), settings)
+
+
+def associate(
+    spark: SparkSession, genotypes: str, covariates: str, output: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
+    """Test every variant of a stored genotype set against the trait, adjusted for a covariate CSV."""
+    with RunFolder(spark, output, [genotypes, covariates], settings) as run:
+        table = read_table(spark, covariates, covariate_schema(settings.n_covariate_components))
         return fit_models(run, load_genotypes(spark, genotypes), table)
 
 
-def summarize_results(spark: SparkSession, pvalues: str, output: str, n_hits: int = 30) -> DataFrame:
-    """``report_results`` as a job of its own, on any p-value CSV."""
-    with RunFolder(spark, output, [pvalues], n_hits) as run:
-        results = result_tables.filter_results(read_table(spark, pvalues, schemas.ASSOC_RESULTS))
-        return report_results(run, materialize(results), n_hits)
+def _read_results(spark: SparkSession, pvalues: str) -> DataFrame:
+    return materialize(result_tables.filter_results(read_table(spark, pvalues, schemas.ASSOC_RESULTS)))
+
+
+def summarize_results(
+    spark: SparkSession, pvalues: str, output: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
+    """Turn a p-value CSV into the top hits, the plot tables and the position lists."""
+    with RunFolder(spark, output, [pvalues], settings) as run:
+        return report_results(run, _read_results(spark, pvalues), settings.n_hits)
+
+
+def describe_tested_variants(spark: SparkSession, pvalues: str, cohort: str, output: str) -> DataFrame:
+    """Extract the SNPs of a p-value CSV from the annotated cohort, and report their gene-level effects."""
+    with RunFolder(spark, output, [pvalues, cohort]) as run:
+        return report_genes(run, _read_results(spark, pvalues), load_cohort(spark, cohort))
+
+
+def measure_linkage(spark: SparkSession, genotypes: str, output: str, settings: StudySettings) -> DataFrame:
+    """Measure the linkage between the index SNP and its neighbours in a stored genotype set."""
+    if not settings.index_snp:
+        raise ValueError("Name the index_snp whose linkage is to be measured.")
+    with RunFolder(spark, output, [genotypes], settings) as run:
+        return report_linkage(run, load_genotypes(spark, genotypes), settings)
 
 
 def run_study(
     spark: SparkSession, cohort: str, files: PeopleFiles, output: str, settings: StudySettings = StudySettings()
 ) -> DataFrame:
-    """Run every step of this module on the annotated cohort VCF or store at ``cohort``.
+    """Run quality control, ancestry, association, the reports and linkage on an annotated cohort.
 
     Returns the top hits with their ``genes``, ``top_impact`` and ``index_r2``, the linkage with the index SNP.
     """

@@ -50,7 +50,7 @@ def exchange_ped(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "ped")
     ped.write_ped(StudyTables(spark, folder).genotypes(kept_only=True), output)
     return summarize(
-        ped.read_ped(spark, output),
+        ped.read_ped_letters(spark, output),
         ["sample_id", "chr", "sex"],
         n_variants="sum(n_variants)",
         alleles="array_join(sort_array(collect_list(struct(stem, alleles))).alleles, '')",

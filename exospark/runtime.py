@@ -1,6 +1,7 @@
 """How the library uses its Spark session: shared storage, lineage cuts, task counts and size-checked collects."""
 
 import atexit
+import os
 import shutil
 import tempfile
 import threading
@@ -8,15 +9,21 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The most that ``lookup_side`` sends to every executor.
+MAX_LOOKUP_ROWS = 500_000
+MAX_LOOKUP_BYTES = 32 << 20
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -25,16 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out. It then gets a temporary folder that goes at exit.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-                folder = tempfile.mkdtemp(prefix="exospark-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            context.setCheckpointDir(folder)
+        current = context.getCheckpointDir() or ""
+        if configured and os.path.normpath(urlsplit(configured).path).lstrip("./") not in current:
+            context.setCheckpointDir(configured)
+        elif not current:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+            own = tempfile.mkdtemp(prefix="exospark-")
+            atexit.register(shutil.rmtree, own, ignore_errors=True)
+            context.setCheckpointDir(own)
         return context.getCheckpointDir()
 
 
@@ -69,6 +77,17 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """The usually small side of a join: broadcast if it measures small, and otherwise joined by a shuffle.
+
+    Adaptive execution would only learn its size after having shuffled the large side.
+    """
+    measured = frame.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if len(measured) > MAX_LOOKUP_ROWS or measured.nbytes > MAX_LOOKUP_BYTES:
+        return frame.hint("merge")
+    return F.broadcast(frame.sparkSession.createDataFrame(measured, frame.schema))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -12,9 +12,8 @@ from exospark.functions.arrays import text_rows, vectorized
 from exospark.functions.contigs import chromosome_name
 from exospark.functions.expressions import derive
 from exospark.operators.genotypes import GenotypeSet, dosage_matrix, kernel_rows
-from exospark.operators.samples import Person
 from exospark.sources.files import list_entries, locate, qualified, read_note, write_named_files
-from exospark.sources.ped import VARIANTS_PER_SET, in_file_sets, person_lines, read_map
+from exospark.sources.ped import VARIANTS_PER_SET, in_file_sets, parse_person, person_lines, read_map
 
 # A variant-major bed file starts with these bytes, and its two-bit values 0 to 3 stand for these dosages.
 MAGIC = bytes([0x6C, 0x1B, 0x01])
@@ -71,11 +70,6 @@ def _attach_genotypes(fam: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield run.append_column("dosages", text_rows(letters.take(values)))
 
 
-def _person(line: str) -> Person:
-    _, sample_id, _, _, sex, trait = line.split()
-    return Person(sample_id, sex=int(sex), severity=int(trait) if trait.isdigit() and int(trait) else None)
-
-
 def read_packed(spark: SparkSession, folder: str) -> GenotypeSet:
     """The genotypes of all file sets in ``folder``, with ``chr`` and the raw bytes ``packed`` as extra columns.
 
@@ -85,8 +79,8 @@ def read_packed(spark: SparkSession, folder: str) -> GenotypeSet:
     fams = [entry.base_name for entry in list_entries(folder) if entry.base_name.endswith(".fam")]
     fam = read_note(f"{folder}/{fams[0]}").strip() if fams else ""
     variants = read_map(spark, folder, "*.bim").selectExpr(
-        "stem", "no", "n_rows", "chr", "pos", "nullif(snpid, '.') AS snpid", "fields[5] AS ref", "fields[4] AS alt"
+        "stem", "no", "n_rows", "chr", "pos", "snpid", "fields[5] AS ref", "fields[4] AS alt"
     )
     schema = derive(variants, packed="binary(NULL)", dosages="string(NULL)").schema
     variants = derive(variants.mapInArrow(partial(_attach_genotypes, fam), schema), contig=chromosome_name())
-    return GenotypeSet(variants.drop("stem", "no", "n_rows"), tuple(map(_person, fam.splitlines())))
+    return GenotypeSet(variants.drop("stem", "no", "n_rows"), tuple(map(parse_person, fam.splitlines())))

@@ -4,18 +4,19 @@ A PED line grows with the genome, so the variants are cut into consecutive file
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.arrays import text_rows
-from exospark.functions.contigs import chromosome_code
+from exospark.functions.contigs import chromosome_code, chromosome_name
 from exospark.functions.expressions import derive, summarize
 from exospark.operators.genotypes import VARIANT_COLUMNS, GenotypeSet, as_calls
 from exospark.operators.ordering import number_rows
-from exospark.operators.samples import Person, sample_array
-from exospark.runtime import materialize
+from exospark.operators.samples import MAX_PEOPLE, Person, sample_array
+from exospark.runtime import collect_bounded, lookup_side, materialize
 from exospark.sources.files import write_named_files
 from exospark.sources.text import file_stem, read_lines, read_numbered_lines, split_fields
 
@@ -30,6 +31,12 @@ def person_fields(person: Person) -> str:
     return f"{person.sample_id} {person.sample_id} 0 0 {person.sex} {person.severity or -9}"
 
 
+def parse_person(fields: str) -> Person:
+    """The inverse of ``person_fields``."""
+    _, sample_id, _, _, sex, trait = fields.split()
+    return Person(sample_id, sex=int(sex), severity=int(trait) if trait.isdigit() and int(trait) else None)
+
+
 def in_file_sets(genotypes: GenotypeSet, variants_per_set: int) -> DataFrame:
     """The variants with ``chr``, the ``stem`` of their file set, their 0-based ``no`` in it, and their MAP line."""
     coded = derive(genotypes.variants.select(*VARIANT_COLUMNS), chr=f"nvl({chromosome_code()}, 0)")
@@ -90,34 +97,72 @@ def read_map(spark: SparkSession, folder: str, pattern: str = "*.map") -> DataFr
         "row_no - 1 AS no",
         "n_rows",
         f"{chromosome_code('fields[0]')} AS chr",
-        "fields[1] AS snpid",
+        "nullif(fields[1], '.') AS snpid",
         "bigint(fields[3]) AS pos",
         "fields",
     )
 
 
-def read_ped(spark: SparkSession, folder: str) -> DataFrame:
+def _read_people(spark: SparkSession, folder: str, stretches: DataFrame) -> DataFrame:
+    """Each PED line with its ``alleles`` in each of its file set's stretches (stem, n_rows, first, n_variants)."""
+    lines = read_lines(spark, folder, "*.ped").where("line != ''")
+    people = derive(lines, stem=file_stem(), fields=f"regexp_extract(line, r'^(\\S+\\s*){{{_PERSON_FIELDS}}}', 0)")
+    people = people.selectExpr(
+        "stem", "fields", "binary(replace(replace(substring(line, length(fields) + 1), ' '), '\t')) AS letters"
+    )
+    alleles = """IF(length(letters) = 2 * n_rows, string(substring(letters, 2 * first + 1, 2 * n_variants)),
+        raise_error('The line that starts ' || fields || 'does not fit the variants of ' || stem || '.map'))"""
+    return derive(people.join(lookup_side(stretches), "stem", "left"), alleles=alleles).drop("letters")
+
+
+def read_ped_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's letters per file set and chromosome: sample_id, sex, stem, chr, n_variants and ``alleles``.
 
     Fails if a line doesn't have two letters for every variant of its MAP, or a MAP mixes its chromosomes.
     """
-    stretches = summarize(
-        read_map(spark, folder), ["stem", "n_rows", "chr"], first="min(no)", last="max(no)", n_variants="count(*)"
+    n_variants = "IF(count(*) = max(no) - min(no) + 1, count(*), raise_error(stem || '.map mixes its chromosomes'))"
+    stretches = summarize(read_map(spark, folder), ["stem", "n_rows", "chr"], first="min(no)", n_variants=n_variants)
+    return derive(_read_people(spark, folder, stretches), fields="split(fields, '[ \t]+')").selectExpr(
+        "fields[1] AS sample_id", "int(fields[4]) AS sex", "stem", "chr", "n_variants", "alleles"
     )
-    people = (
-        read_lines(spark, folder, "*.ped")
-        .where("line != ''")
-        .selectExpr(f"{file_stem()} AS stem", f"split(line, '[ \t]+', {_PERSON_FIELDS + 1}) AS fields")
-        .selectExpr(
-            "stem",
-            "fields[1] AS sample_id",
-            "int(fields[4]) AS sex",
-            f"binary(replace(replace(nvl(get(fields, {_PERSON_FIELDS}), ''), ' '), '\t')) AS letters",
-        )
+
+
+def _count_letters(n_people: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in (row for batch in batches for row in batch.to_pylist()):
+        if len(chunk["letters"]) != 2 * n_people * chunk["n_variants"]:
+            raise ValueError(f"{chunk['stem']}.ped doesn't have one line for each of the {n_people} people.")
+        letters = np.frombuffer(chunk["letters"], np.uint8).reshape(n_people, -1, 2).transpose(1, 0, 2)
+        called = letters != ord("0")
+        last = letters.max(axis=(1, 2), keepdims=True)
+        first = np.where(letters == last, ord("0"), letters).max(axis=(1, 2), keepdims=True)
+        if (called & (letters != first) & (letters != last)).any():
+            raise ValueError(f"{chunk['stem']}.ped has a variant with more than two alleles.")
+        last_is_rarer = 2 * (letters == last).sum(axis=(1, 2), keepdims=True) <= called.sum(axis=(1, 2), keepdims=True)
+        ref, alt = np.where(last_is_rarer, first, last), np.where(last_is_rarer, last, first)
+        yield pa.record_batch({
+            "stem": pa.repeat(chunk["stem"], len(letters)),
+            "no": chunk["first"] + np.arange(len(letters)),
+            "ref": text_rows(ref[:, 0]),
+            "alt": text_rows(alt[:, 0]),
+            "dosages": text_rows(np.where(called.all(axis=2), ord("0") + (letters == alt).sum(axis=2), ord("."))),
+        })
+
+
+def read_ped(spark: SparkSession, folder: str) -> GenotypeSet:
+    """The genotypes of all file sets in ``folder``, transposed back chunk by chunk.
+
+    PED doesn't say which allele is the genome's, so alt is the rarer one, and ``0`` where only one occurs.
+    """
+    variants = read_map(spark, folder)
+    chunks = summarize(
+        derive(variants, first=f"no - no % {_VARIANTS_PER_CHUNK}"), ["stem", "n_rows", "first"], n_variants="count(*)"
     )
-    checked = people.join(stretches, "stem", "left").where(
-        """IF(length(letters) = 2 * n_rows AND last - first + 1 = n_variants, true,
-            raise_error('The line of ' || sample_id || ' does not fit the variants of ' || stem || '.map'))"""
+    pieces = _read_people(spark, folder, chunks)
+    leading = collect_bounded(pieces.select("fields").distinct(), MAX_PEOPLE, "people")
+    people = [parse_person(row.fields) for row in sorted(leading)]
+    letters = "binary(array_join(sort_array(collect_list(struct(fields, alleles))).alleles, ''))"
+    counted = summarize(pieces, ["stem", "first", "n_variants"], letters=letters).mapInArrow(
+        partial(_count_letters, len(people)), "stem string, no bigint, ref string, alt string, dosages string"
     )
-    alleles = "string(substring(letters, 2 * first + 1, 2 * n_variants)) AS alleles"
-    return checked.selectExpr("sample_id", "sex", "stem", "chr", "n_variants", alleles)
+    described = derive(counted.join(variants, ["stem", "no"]), contig=chromosome_name())
+    return GenotypeSet(described.select(*VARIANT_COLUMNS), tuple(people))

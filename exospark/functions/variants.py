@@ -63,8 +63,8 @@ def impact_rank(impact: str) -> str:
 
 
 def impact_name(rank: str) -> str:
-    """The impact class with the given rank."""
-    return f"element_at(array({texts(IMPACTS)}), {rank})"
+    """The impact class with the given rank, null for null."""
+    return f"elt({rank}, {texts(IMPACTS)})"
 
 
 def encode_field(value: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exospark.functions.alignments import IS_PRIMARY, SECOND_MATE
+from exospark.functions.alignments import SECOND_MATE
 from exospark.functions.contigs import contig_rank
 from exospark.functions.expressions import derive, text
 from exospark.operators.alignments import COORDINATE_ORDER
@@ -45,7 +45,7 @@ def _tag(prefix: str) -> str:
 
 
 def read_sam(spark: SparkSession, path: str) -> DataFrame:
-    """The primary records of all SAM files under ``path``, in the alignments schema.
+    """The records of all SAM files under ``path``, in the alignments schema.
 
     A read's sample is that of its read group, or else the file's name up to the first dot. Bases without
     qualities get quality 0.
@@ -65,7 +65,7 @@ def read_sam(spark: SparkSession, path: str) -> DataFrame:
         seq="IF(fields[9] = '*', '', upper(fields[9]))",
     )
     file_name = "substring_index(substring_index(file, '/', -1), '.', 1)"
-    return reads.where(IS_PRIMARY).join(owners, ["file", "read_group"], "left").selectExpr(
+    return reads.join(owners, ["file", "read_group"], "left").selectExpr(
         f"coalesce(owner, nullif(read_group, ''), {file_name}) AS sample_id",
         "fields[0] AS read_name",
         f"nvl(try_cast(nullif({_tag('FI:i:')}, '') AS int), {_MATE_BY_FLAG}) AS mate",

@@ -107,6 +107,7 @@ def test_sam_samples_come_from_read_groups_or_the_file_name(spark, home):
     ), True)
     put(home / "S2.sam", "r3\t0\tchr1\t3\t9\t1M\t*\t0\t0\tA\t*\n")
     assert rows(sam.read_sam(spark, home)) == [
+        ("S1", "r1", 2, None, 419, "chr2", 5, 0, "2M", None, None, 0, "", ""),
         ("S1", "r1", 2, "lane1", 163, "chr1", 1, 60, "2M", "chr1", 7, 10, "AC", "II"),
         ("S1", "r2", 1, None, 77, None, None, 0, None, None, None, 0, "AC", "!!"),
         ("S2", "r3", 1, None, 0, "chr1", 3, 9, "1M", None, None, 0, "A", "*"),

@@ -8,7 +8,6 @@ from exospark import cli
 from exospark.operators.genome import contig_lengths
 from exospark.plans import align, merge
 from exospark.plans.end_to_end import Settings, reads_to_genes
-from exospark.plans.ingest import ingest_calls
 from exospark.plans.outputs import RunFolder
 from exospark.plans.study import StudySettings
 from exospark.sources.delimited import read_table

@@ -11,6 +11,17 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """``derive`` for costly columns, which are then computed exactly once per row.
+
+    Spark copies a plain column's expression into every later filter on it, and into the loop of a later explode or
+    join. It does neither with the output of a generator.
+    """
+    kept = [f"`{name}`" for name in frame.columns if name not in columns]
+    members = ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items())
+    return frame.selectExpr(*kept, f"inline(array(struct({members})))")
+
+
 def summarize(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by ``keys`` and compute named SQL aggregates."""
     return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))

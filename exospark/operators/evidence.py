@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from exospark.functions.alignments import IS_REVERSE
 from exospark.functions.arrays import BASE_CODES, NOT_A_BASE, Ragged, in_slices
-from exospark.functions.expressions import bins, derive, summarize
+from exospark.functions.expressions import bins, derive, derive_once, summarize
 from exospark.functions.sequences import BASES, PHRED_OFFSET, is_base, phred
 from exospark.operators.alignments import aligned_blocks, covered_blocks
 from exospark.operators.genome import WINDOW, genome_windows
@@ -88,7 +88,8 @@ def unmatched_bases(compared: DataFrame) -> DataFrame:
         return f"{read} != {genome} OR contains(string({read}), 'N')"
 
     placed = (
-        compared.where(differs("bases", "genome_bases"))
+        derive_once(compared, bases="bases", genome_bases="genome_bases")
+        .where(differs("bases", "genome_bases"))
         .selectExpr("*", f"explode(sequence(1, size, {_WORD})) AS word")
         .where(differs(f"substring(bases, word, {_WORD})", f"substring(genome_bases, word, {_WORD})"))
         .selectExpr("*", f"explode(sequence(word, least(word + {_WORD - 1}, size))) AS place")
@@ -115,7 +116,7 @@ def mismatch_evidence(alignments: DataFrame, genome: DataFrame, rule: EvidenceRu
 def _over_sites(pieces: DataFrame, sites: DataFrame) -> DataFrame:
     """Pair segments with the sites they cover, within a sample if the sites name one; adds ``place``."""
     keys = ["sample_id", "contig", "window_no"] if "sample_id" in sites.columns else ["contig", "window_no"]
-    paired = pieces.drop("pos").join(derive(sites, window_no=f"(pos - 1) DIV {WINDOW}").hint("shuffle_hash"), keys)
+    paired = pieces.drop("pos").join(derive(sites, window_no=f"(pos - 1) DIV {WINDOW}"), keys)
     return derive(paired.where("pos > start AND pos <= start + size"), place="int(pos - start)")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exospark.functions.contigs import contig_key
-from exospark.functions.expressions import derive, finite, summarize
+from exospark.functions.expressions import derive, derive_once, finite, summarize
 from exospark.functions.variants import IS_SNP, VARIANT_TYPE, allele_number, info_value
 
 CALL_KEY = ("sample_id", "contig", "pos", "ref")
@@ -89,9 +89,7 @@ def label_snps(calls: DataFrame, rules: Rules = SNP_RULES) -> DataFrame:
 
 def exclude_filtered(calls: DataFrame) -> DataFrame:
     """The calls that failed no rule, or were never tested."""
-    # Generating the verdict keeps the filter above the labelling; pushed below, it would parse INFO many times.
-    verdicts = calls.selectExpr("*", "explode(array(nvl(filters, 'PASS') = 'PASS')) AS passes")
-    return verdicts.where("passes").drop("passes")
+    return derive_once(calls, passes="nvl(filters, 'PASS') = 'PASS'").where("passes").drop("passes")
 
 
 def metric_quantiles(

@@ -33,10 +33,11 @@ _TWO_ALLELES = re.compile(r"([0-9]{1,9})[/|]([0-9]{1,9})")
 @dataclass(frozen=True)
 class Cohort:
     """A multi-sample VCF. ``records`` has ``SITE_COLUMNS``, ``format``, and ``genotypes``: the sample columns
-    joined by tabs, in the order of ``samples``."""
+    joined by tabs, in the order of ``samples``. ``meta`` holds the ``##`` lines of the file it came from."""
 
     records: DataFrame
     samples: tuple[str, ...]
+    meta: tuple[str, ...] = ()
 
     def with_records(self, records: DataFrame) -> "Cohort":
         return replace(self, records=records)
@@ -122,7 +123,7 @@ def select_samples(cohort: Cohort, samples: Sequence[str]) -> Cohort:
     n_samples = len(cohort.samples)
     pick = partial(_pick_genotypes, n_samples, _columns_of(cohort.samples, samples))
     picked = vectorized(pick, "string", kernel_rows(n_samples))("genotypes")
-    return Cohort(cohort.records.withColumn("genotypes", picked), tuple(samples))
+    return Cohort(cohort.records.withColumn("genotypes", picked), tuple(samples), cohort.meta)
 
 
 def _to_dosages(n_samples: int, columns: np.ndarray, genotypes: pa.Array, n_alts: pa.Array) -> pa.StructArray:
@@ -151,7 +152,9 @@ def to_genotypes(cohort: Cohort, people: Sequence[Person] | None = None) -> Geno
     people = tuple(map(Person, sorted(cohort.samples)) if people is None else people)
     columns = _columns_of(cohort.samples, (person.sample_id for person in people))
     convert = vectorized(
-        partial(_to_dosages, len(cohort.samples), columns), "alt_no int, dosages string", kernel_rows(len(cohort.samples))
+        partial(_to_dosages, len(cohort.samples), columns),
+        "alt_no int, dosages string",
+        kernel_rows(len(cohort.samples)),
     )
     records = derive(
         cohort.records,

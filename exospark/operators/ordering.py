@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exospark.functions.expressions import derive, summarize
-from exospark.runtime import lookup_side, materialize
+from exospark.runtime import broadcast_if_small, materialize
 
 
 def sort_by_range(frame: DataFrame, order: Sequence[str], n_ranges: int | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -
 
     A window would sort each group in one task. Here every task numbers its own range, and only the ranges' row
     counts meet to give the offsets. The checkpoint pins the sampled range borders, so a retried task can't see
-    different ones.
+    different ones. The rows come back in sorted ranges.
     """
     keys = list(groups) or ["_everything"]
     ranged = sort_by_range(frame, [*groups, *order])
@@ -36,8 +36,10 @@ def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -
         f"sum(_size) OVER ({group} ORDER BY _range) - _size - _first + 1 AS _shift",
         f"sum(_size) OVER ({group}) AS n_rows",
     )
-    numbered = derive(ranged.join(lookup_side(offsets), [*keys, "_range"], "left"), row_no="_serial + _shift")
-    return numbered.select(*frame.columns, "row_no", "n_rows")
+    few_offsets = broadcast_if_small(offsets)
+    numbered = ranged.join(offsets if few_offsets is None else few_offsets, [*keys, "_range"], "left")
+    numbered = numbered.selectExpr(*frame.columns, "_serial + _shift AS row_no", "n_rows")
+    return sort_by_range(numbered, [*groups, "row_no"]) if few_offsets is None else numbered
 
 
 def number_loci(variants: DataFrame, section: int = 100_000) -> DataFrame:

@@ -7,7 +7,7 @@ from exospark.operators.alignments import READ_KEY
 from exospark.operators.samples import sample_ids
 from exospark.plans.outputs import RunFolder
 from exospark.sources.delimited import write_bedgraph
-from exospark.sources.stores import Region, save_alignments, save_by_sample, scan_regions
+from exospark.sources.stores import Region, save_alignments, save_table, scan_regions
 from exospark.sources.tables import StudyTables
 
 REGIONS_OF_INTEREST = (Region("chr1", 0, 2_000_000), Region("chr3", 1_000, 1_000_000), Region("chrM", 1_150, 1_250))
@@ -38,8 +38,9 @@ def alignment_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sort_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """Write each sample's reads in coordinate order, and return every read's place in it."""
     numbered = alignments.sort_alignments(StudyTables(spark, folder).reads())
+    in_order = numbered.sortWithinPartitions("sample_id", "sort_no")
     with RunFolder.fresh(spark, "sorted-alignments") as run:
-        run.export("sorted", lambda path: save_by_sample(numbered, path, ["sort_no"]))
+        run.export("sorted", lambda path: save_table(in_order, path, ["sample_id"]))
     return numbered.select("sample_id", "sort_no", "read_name", "mate", "contig", "pos")
 
 

@@ -96,7 +96,8 @@ BASE_DEPTHS = f"WITH {READS}, {_DEPTHS} SELECT * FROM depths"
 
 COVERAGE_RUNS = f"""
 SELECT sample_id, contig, min(pos) - 1 AS run_start, max(pos) AS run_end, depth
-FROM (SELECT *, pos - row_number() OVER (PARTITION BY sample_id, contig, depth ORDER BY pos) AS run FROM ({BASE_DEPTHS}))
+FROM (SELECT *, pos - row_number() OVER (PARTITION BY sample_id, contig, depth ORDER BY pos) AS run
+    FROM ({BASE_DEPTHS}))
 GROUP BY sample_id, contig, depth, run"""
 
 EXON_COVERAGE = f"""

@@ -29,7 +29,8 @@ FROM links"""
 
 LINKED_NEIGHBOURS = f"""
 WITH {CONTROLLED}, {_LINKS.format(condition="a.pos < b.pos")}
-SELECT contig, pos_a, pos_b, n::BIGINT AS n_people, agreement / spreads AS r2 FROM links WHERE 5 * agreement >= spreads"""
+SELECT contig, pos_a, pos_b, n::BIGINT AS n_people, agreement / spreads AS r2
+    FROM links WHERE 5 * agreement >= spreads"""
 
 REGIONAL_ASSOCIATION = f"""
 WITH {REPORTABLE}

@@ -41,8 +41,8 @@ _METRICS = """
     FROM (SELECT *, unnest(range(-least(a, d), least(b, c) + 1)) AS k FROM {p}calls)),
 {p}fisher AS (
     SELECT sample_id, contig, pos, if(peak <= ln(1 + 1e-7), 0,
-        10 / ln(10) * (peak + ln(sum(exp(weight - peak))) - ln(sum(exp(least(weight, 1))) FILTER (weight <= ln(1 + 1e-7))))
-        ) AS fs
+        10 / ln(10) * (peak + ln(sum(exp(weight - peak)))
+            - ln(sum(exp(least(weight, 1))) FILTER (weight <= ln(1 + 1e-7))))) AS fs
     FROM (SELECT *, max(weight) OVER (PARTITION BY sample_id, contig, pos) AS peak FROM {p}strand_tables)
     GROUP BY sample_id, contig, pos, peak),
 {p}ranks AS (
@@ -83,7 +83,8 @@ errors AS (
     SELECT sample_id AS read_group, q::INT AS reported_q, covariate, level, count(*) AS n_obs,
         count(*) FILTER (base <> ref) AS n_err, -10 * log10((n_err + 1) / (n_obs + 2)) AS empirical_q
     FROM (
-        SELECT *, unnest(['quality', 'cycle', 'context']) AS covariate, unnest(['', cycle_level, context_level]) AS level
+        SELECT *, unnest(['quality', 'cycle', 'context']) AS covariate,
+            unnest(['', cycle_level, context_level]) AS level
         FROM compared JOIN covariates USING (sample_id, read_name, mate, place, q)
         ANTI JOIN (SELECT * FROM labelled WHERE filters = 'PASS') USING (sample_id, contig, pos) WHERE q >= 6)
     WHERE level IS NOT NULL GROUP BY sample_id, q, covariate, level),
@@ -92,7 +93,8 @@ new_qualities AS (
     SELECT *, coalesce(by_quality, q) AS baseline, if(q < 6, q, least(93, greatest(1, floor(
         baseline + coalesce(by_cycle - baseline, 0) + coalesce(by_context - baseline, 0) + 0.5))))::INT AS new_q
     FROM covariates
-    LEFT JOIN (SELECT sample_id, q, empirical_q AS by_quality FROM cells WHERE covariate = 'quality') USING (sample_id, q)
+    LEFT JOIN (SELECT sample_id, q, empirical_q AS by_quality FROM cells WHERE covariate = 'quality')
+        USING (sample_id, q)
     LEFT JOIN (SELECT sample_id, q, level AS cycle_level, empirical_q AS by_cycle FROM cells WHERE covariate = 'cycle')
         USING (sample_id, q, cycle_level)
     LEFT JOIN (

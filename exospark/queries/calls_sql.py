@@ -40,7 +40,8 @@ cells AS (
     FROM (SELECT *, unnest((SELECT list(DISTINCT sample_id) FROM sample_calls)) AS sample_id FROM sites)
     LEFT JOIN merged_input USING (contig, pos, ref, sample_id)),
 merged AS (
-    SELECT *, array_to_string(merged_alts, ',') AS alt, coalesce(nullif(array_to_string(failed, ';'), ''), 'PASS') AS filters
+    SELECT *, array_to_string(merged_alts, ',') AS alt,
+        coalesce(nullif(array_to_string(failed, ';'), ''), 'PASS') AS filters
     FROM sites JOIN (
         SELECT contig, pos, ref, string_agg(
             CASE WHEN gt IS NULL THEN '{absent}' WHEN contains(gt, '.') THEN './.'
@@ -122,7 +123,8 @@ changes AS (
     FROM regions JOIN coding_bases USING (transcript_id, pos)),
 coding AS (
     SELECT contig, pos, ref, allele, transcript_id, cds_pos::INT AS cds_pos,
-        CASE WHEN was.residue IS NULL THEN 'coding_sequence_variant' WHEN codon_no = 1 AND codon = 'ATG' THEN 'start_lost'
+        CASE WHEN was.residue IS NULL THEN 'coding_sequence_variant'
+            WHEN codon_no = 1 AND codon = 'ATG' THEN 'start_lost'
             WHEN was.residue = now.residue THEN 'synonymous_variant' WHEN was.residue = '*' THEN 'stop_lost'
             WHEN now.residue = '*' THEN 'stop_gained' ELSE 'missense_variant' END AS effect,
         CASE effect WHEN 'coding_sequence_variant' THEN 'MODIFIER' WHEN 'synonymous_variant' THEN 'LOW'

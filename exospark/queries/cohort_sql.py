@@ -10,7 +10,8 @@ phenotyped AS (
 
 SHEET = f"""
 {PHENOTYPED},
-listed AS (SELECT * FROM sample_lists WHERE fid = iid QUALIFY line_no = max(line_no) OVER (PARTITION BY list_name, iid)),
+listed AS (SELECT * FROM sample_lists WHERE fid = iid
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY list_name, iid)),
 sheet AS (
     SELECT sample_id, sample_id IN (SELECT iid FROM listed WHERE list_name = 'keep') AS on_keep,
         sample_id IN (SELECT iid FROM listed WHERE list_name = 'remove') AS on_remove,
@@ -41,7 +42,8 @@ variants AS (
 calls AS (
     SELECT contig, pos, chr, sheet.*, CASE WHEN is_called AND one IN (0, alt_no) AND two IN (0, alt_no)
         THEN (one > 0)::INT + (two > 0)::INT END AS dosage
-    FROM alleles JOIN variants USING (contig, pos) JOIN cohort_samples USING (column_no) JOIN sheet USING (sample_id))"""
+    FROM alleles JOIN variants USING (contig, pos) JOIN cohort_samples USING (column_no) JOIN sheet
+        USING (sample_id))"""
 
 DOSAGE_TEXT = "string_agg(coalesce(dosage::VARCHAR, '.'), '' ORDER BY sample_id)"
 
@@ -62,7 +64,8 @@ outcomes AS (
         SELECT *, unnest(range(r % 2, r + 1, 2)) AS h
         FROM (SELECT *, n_hom_ref + n_het + n_hom_alt AS n, n_het + 2 * least(n_hom_ref, n_hom_alt) AS r FROM counts))),
 balance AS (
-    SELECT contig, pos, sum(exp(weight - peak)) FILTER (weight <= observed + ln(1 + 1e-7)) / sum(exp(weight - peak)) AS p
+    SELECT contig, pos, sum(exp(weight - peak))
+        FILTER (weight <= observed + ln(1 + 1e-7)) / sum(exp(weight - peak)) AS p
     FROM (
         SELECT *, max(weight) OVER site AS peak, max(weight) FILTER (h = n_het) OVER site AS observed
         FROM outcomes WINDOW site AS (PARTITION BY contig, pos))
@@ -87,7 +90,8 @@ variant_steps AS (
     SELECT *, CASE WHEN NOT passes_missing THEN 3 WHEN NOT passes_hwe THEN 4 WHEN NOT passes_maf THEN 5 ELSE 6 END
         AS last_step
     FROM tests),
-controlled AS (SELECT * FROM well_called SEMI JOIN (SELECT * FROM variant_steps WHERE last_step = 6) USING (contig, pos))"""
+controlled AS (SELECT * FROM well_called SEMI JOIN (SELECT * FROM variant_steps WHERE last_step = 6)
+    USING (contig, pos))"""
 
 _INBREEDING = """
 inbreeding AS (
@@ -135,7 +139,9 @@ SELECT sample_id, n_sites, n_hom, expected_hom, f,
     coalesce(f > avg(f) OVER () + 3 * stddev_samp(f) OVER (), false) AS low_het
 FROM inbreeding"""
 
-CONTROLLED_PEOPLE = f"WITH {CONTROLLED} SELECT sheet.* FROM sheet JOIN person_steps USING (sample_id) WHERE last_step = 6"
+CONTROLLED_PEOPLE = f"""
+WITH {CONTROLLED}
+SELECT sheet.* FROM sheet JOIN person_steps USING (sample_id) WHERE last_step = 6"""
 
 ASSESSED_VARIANTS = f"""
 WITH {CONTROLLED}
@@ -155,7 +161,8 @@ remaining AS (
 SELECT step_no,
     ['input', 'keep', 'remove', 'sample_missingness', 'variant_missingness', 'hwe', 'maf'][step_no + 1] AS step,
     n_people, n_variants,
-    coalesce(lag(n_people + n_variants) OVER (ORDER BY step_no) - n_people - n_variants, 0) AS n_dropped, genotyping_rate
+    coalesce(lag(n_people + n_variants) OVER (ORDER BY step_no) - n_people - n_variants, 0) AS n_dropped,
+    genotyping_rate
 FROM remaining"""
 
 # DuckDB has no chi-squared tail, so this stops at the statistic.

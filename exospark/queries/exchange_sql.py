@@ -12,7 +12,8 @@ SAM_RECORDS = "SELECT DISTINCT * REPLACE (sample_id AS read_group) FROM alignmen
 
 KEPT_COHORT = f"""
 WITH {SHEET},
-kept AS (SELECT list(column_no ORDER BY sample_id) AS places FROM cohort_samples JOIN sheet USING (sample_id) WHERE on_keep)
+kept AS (SELECT list(column_no ORDER BY sample_id) AS places FROM cohort_samples JOIN sheet
+    USING (sample_id) WHERE on_keep)
 SELECT contig, pos, nullif(snpid, '.') AS snpid, ref, alt, qual, nullif(filters, '.') AS filters,
     nullif(info, '.') AS info,
     array_to_string([coalesce(genotypes[place + 1], '.') FOR place IN places], ',') AS genotypes
@@ -26,7 +27,8 @@ FROM calls JOIN variants USING (contig, chr, pos) WHERE on_keep GROUP BY ALL"""
 
 PACKED_GENOTYPES = f"""
 WITH {DOSAGES},
-kept AS (SELECT *, row_number() OVER (PARTITION BY contig, pos ORDER BY sample_id) - 1 AS place FROM calls WHERE on_keep),
+kept AS (SELECT *, row_number() OVER (PARTITION BY contig, pos ORDER BY sample_id) - 1 AS place
+    FROM calls WHERE on_keep),
 bytes AS (
     SELECT contig, pos, place // 4 AS byte_no, sum(coalesce([3, 2, 0][dosage + 1], 1) << 2 * (place % 4))::INT AS byte
     FROM kept GROUP BY ALL)

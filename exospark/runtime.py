@@ -77,15 +77,21 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
+    """``frame`` computed and marked for broadcast, or None if it measures too large for that."""
+    measured = frame.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if len(measured) > MAX_LOOKUP_ROWS or measured.nbytes > MAX_LOOKUP_BYTES:
+        return None
+    return F.broadcast(frame.sparkSession.createDataFrame(measured, frame.schema))
+
+
 def lookup_side(frame: DataFrame) -> DataFrame:
     """The usually small side of a join: broadcast if it measures small, and otherwise joined by a shuffle.
 
     Adaptive execution would only learn its size after having shuffled the large side.
     """
-    measured = frame.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if len(measured) > MAX_LOOKUP_ROWS or measured.nbytes > MAX_LOOKUP_BYTES:
-        return frame.hint("merge")
-    return F.broadcast(frame.sparkSession.createDataFrame(measured, frame.schema))
+    small = broadcast_if_small(frame)
+    return frame.hint("merge") if small is None else small
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

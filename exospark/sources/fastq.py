@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark import schemas
 from exospark.functions.expressions import derive, summarize
+from exospark.operators.samples import MAX_PEOPLE
 from exospark.operators.trimming import MATES, PAIR_COLUMNS, per_read
-from exospark.runtime import local_table, task_count
-from exospark.sources.files import list_entries, qualified, stream_lines, write_named_files
+from exospark.runtime import collect_bounded, local_table
+from exospark.sources.files import list_entries, part_spans, qualified, stream_lines, write_named_files
 
 SUFFIX = ".fq.gz"
 
@@ -34,7 +35,7 @@ def sample_manifest(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> D
         if name.endswith(f"_{mate}{suffix}")
     ]
     return summarize(
-        local_table(spark, files, "sample_id string, mate int, name string").repartition(task_count(spark), "sample_id"),
+        local_table(spark, files, "sample_id string, mate int, name string"),
         ["sample_id"],
         **{f"file{mate}": f"max(IF(mate = {mate}, name, NULL))" for mate in MATES},
         complete="count(*) = 2",
@@ -54,9 +55,9 @@ def _parse_records(uri: str, mate: int, lines: pa.Array) -> list[pa.Array]:
     return [pc.if_else(pc.ends_with(names, f"/{mate}"), pc.utf8_slice_codeunits(names, 0, -2), names), bases, qualities]
 
 
-def _read_records(uri: str, mate: int) -> Iterator[list[pa.Array]]:
+def _read_records(uri: str, span: Sequence[int] | None, mate: int) -> Iterator[list[pa.Array]]:
     size, lines = _LINES_PER_RECORD * _RECORDS_PER_BATCH, pa.array([], pa.string())
-    for chunk in stream_lines(uri):
+    for chunk in stream_lines(uri, span):
         lines = pa.concat_arrays([lines, chunk])
         while len(lines) >= size:
             yield _parse_records(uri, mate, lines[:size])
@@ -68,7 +69,10 @@ def _read_records(uri: str, mate: int) -> Iterator[list[pa.Array]]:
 def _read_samples(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for sample in (row for batch in batches for row in batch.to_pylist()):
         files = [sample[f"file{mate}"] for mate in MATES]
-        streams = [_read_records(f"{folder}/{file}", mate) if file else () for mate, file in zip(MATES, files)]
+        streams = [
+            _read_records(f"{folder}/{file}", sample[f"span{mate}"], mate) if file else ()
+            for mate, file in zip(MATES, files)
+        ]
         for first, second in zip_longest(*streams):
             if sample["complete"] and not (first and second and first[0].equals(second[0])):
                 raise ValueError(f"{files[0]} and {files[1]} differ in their number of records or in read names.")
@@ -83,11 +87,19 @@ def _read_samples(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def read_fastq(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFrame:
     """The distinct pairs of all samples in ``folder``; the mates of a file that wasn't delivered are null.
 
-    Fails if two mate files differ in record count or names. Gzip can't be split, so one task unpacks a sample's
-    files in small batches, and the shuffle that drops repeated records spreads them for all that follows.
+    Fails if two mate files differ in record count or names. Files from ``write_fastq`` are read by as many tasks as
+    wrote them. Other gzip files can't be split, so one task unpacks a sample's in small batches, and the shuffle
+    that drops repeated records spreads them for all that follows.
     """
-    manifest = sample_manifest(spark, folder, suffix)
-    return manifest.mapInArrow(partial(_read_samples, qualified(spark, folder)), schemas.PAIRS).distinct()
+    folder = qualified(spark, folder)
+    spans = part_spans(folder)
+    shares = []
+    for sample in collect_bounded(sample_manifest(spark, folder, suffix), MAX_PEOPLE, "samples"):
+        first, second = spans.get(sample.file1, []), spans.get(sample.file2, [])
+        in_step = zip(first, second) if len(first) == len(second) > 0 else [(None, None)]
+        shares += [(*sample, *both) for both in in_step]
+    schema = "sample_id string, file1 string, file2 string, complete boolean, span1 array<bigint>, span2 array<bigint>"
+    return local_table(spark, shares, schema).mapInArrow(partial(_read_samples, folder), schemas.PAIRS).distinct()
 
 
 def write_fastq(pairs: DataFrame, folder: str, samples: Sequence[str] = (), suffix: str = SUFFIX) -> None:
@@ -99,5 +111,5 @@ def write_fastq(pairs: DataFrame, folder: str, samples: Sequence[str] = (), suff
     listed = local_table(pairs.sparkSession, zip(samples), "sample_id string")
     # The hash keeps mates in step where different pairs share a name.
     pairs = derive(pairs.unionByName(listed, allowMissingColumns=True), tie="xxhash64(seq1, qual1, seq2, qual2)")
-    pieces = per_read(pairs, "read_name", "tie", file=f"sample_id || '_#{suffix}'", content=record)
-    write_named_files(pieces, folder, ["read_name", "tie"])
+    pieces = per_read(pairs, "sample_id", "read_name", "tie", file=f"sample_id || '_#{suffix}'", content=record)
+    write_named_files(pieces, folder, ["read_name", "tie"], together="sample_id")

@@ -1,12 +1,14 @@
 """Direct file access, for what Spark's own sources can't do: small markers, prescribed names and raw bytes."""
 
 import gzip
+import io
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.arrays import Ragged, run_heads
 from exospark.functions.expressions import summarize
-from exospark.operators.ordering import sort_by_range
 from exospark.runtime import new_folder, task_count
 
 SUCCESS = "_SUCCESS"
 
+_PARTS_NOTE = "_parts.json"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 4
 _CHUNK_BYTES = 4 << 20
@@ -90,15 +92,32 @@ def is_gzip(uri: str) -> bool:
         return stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
 
 
-def stream_lines(uri: str, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
-    """The lines of a plain or gzip file, a chunk at a time."""
+class _ByteRange(io.RawIOBase):
+    """A stretch of an open file, read like a file of its own."""
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        self._file, self._at, self._end = file, start, end
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._end - self._at
+        data = self._file.read_at(left if size < 0 else min(size, left), self._at) if left else b""
+        self._at += len(data)
+        return data
+
+
+def stream_lines(uri: str, span: Sequence[int] | None = None, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The lines of a plain or gzip file, a chunk at a time; ``span`` picks one of its ``part_spans``."""
 
     def split(data: bytes) -> pa.Array:
         content = data.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
         return pc.split_pattern(pa.array([content]), "\n").flatten()
 
     system, path = locate(uri)
-    with system.open_input_stream(path, compression="gzip" if is_gzip(uri) else None) as stream:
+    with system.open_input_file(path) as file:
+        stream = pa.input_stream(_ByteRange(file, *span) if span else file, "gzip" if is_gzip(uri) else None)
         pending = b""
         while chunk := stream.read(chunk_bytes):
             whole, newline, pending = (pending + chunk).rpartition(b"\n")
@@ -128,38 +147,55 @@ def _write_parts(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _join_parts(staging: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = locate(staging)
-    for batch in batches:
-        for file in batch.to_pylist():
-            with _replacing(f"{target}/{file['file']}") as whole:
-                for part in file["parts"]:
-                    with system.open_input_stream(f"{folder}/{part}") as stream:
-                        while chunk := stream.read_buffer(_CHUNK_BYTES):
-                            whole.write(chunk)
-        yield batch.select(["file"])
-
-
-def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str]) -> None:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        ends = []
+        with _replacing(f"{target}/{file['file']}") as whole:
+            for part in file["parts"]:
+                with system.open_input_stream(f"{folder}/{part}") as stream:
+                    while chunk := stream.read_buffer(_CHUNK_BYTES):
+                        whole.write(chunk)
+                ends.append(whole.tell())
+        yield pa.record_batch({"file": [file["file"]], "ends": [ends]})
+
+
+def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str], together: str = "file") -> None:
     """Write the ``content`` of each piece, in ``order``, to the ``file`` it names; ``.gz`` files are compressed.
 
-    This is for formats whose file names carry meaning. A large file is sorted, compressed and staged by many tasks,
-    and only copying the finished bytes end to end is left to one. Writing again replaces each file by name.
+    This is for formats whose file names carry meaning. A large file is sorted, compressed and staged in parts by
+    many tasks, and only copying the finished bytes end to end is left to one. Files with equal values in the column
+    ``together`` are parted at the same places in ``order``. Writing again replaces each file by name.
     """
     spark = pieces.sparkSession
     folder, staging, n_tasks = qualified(spark, folder), new_folder(spark, "parts"), task_count(spark)
     for system, path in (locate(staging), locate(folder)):
         system.create_dir(path)
     parts = (
-        sort_by_range(pieces, ["file", *order], n_tasks)
+        pieces.repartitionByRange(n_tasks, together, *order)
+        .sortWithinPartitions("file", *order)
         .select("file", "content")
         .mapInArrow(partial(_write_parts, staging), "file string, part string")
     )
     files = summarize(parts.repartition(n_tasks, "file"), ["file"], parts="sort_array(collect_list(part))")
-    names = files.mapInArrow(partial(_join_parts, staging, folder), "file string").toArrow()["file"].to_pylist()
+    ends = dict(files.mapInArrow(partial(_join_parts, staging, folder), "file string, ends array<bigint>").collect())
     system, path = locate(staging)
     system.delete_dir(path)
 
-    suffixes = tuple({"." + name.rpartition(".")[2] for name in names})
-    strays = {entry.base_name for entry in list_entries(folder) if entry.base_name.endswith(suffixes)} - set(names)
-    if strays:
+    suffixes = tuple({"." + name.rpartition(".")[2] for name in ends})
+    stamps = {entry.base_name: entry.mtime_ns for entry in list_entries(folder) if entry.base_name.endswith(suffixes)}
+    if strays := stamps.keys() - ends.keys():
         raise FileExistsError(f"{folder} also holds files of another run, such as {min(strays)}; use a new folder.")
+    write_note(f"{folder}/{_PARTS_NOTE}", json.dumps({name: (stamps[name], ends[name]) for name in sorted(ends)}))
     write_note(f"{folder}/{SUCCESS}")
+
+
+def part_spans(folder: str) -> dict[str, list[tuple[int, int]]]:
+    """The byte ranges of the parts of each file that is still as ``write_named_files`` left it.
+
+    Each range can be read on its own, even in a gzip file.
+    """
+    noted, spans = json.loads(read_note(f"{folder}/{_PARTS_NOTE}") or "{}"), {}
+    for entry in list_entries(folder):
+        stamp, ends = noted.get(entry.base_name, (None, [None]))
+        if (stamp, ends[-1]) == (entry.mtime_ns, entry.size):
+            spans[entry.base_name] = list(pairwise([0, *ends]))
+    return spans

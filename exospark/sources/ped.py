@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.arrays import text_rows
 from exospark.functions.contigs import chromosome_code, chromosome_name
-from exospark.functions.expressions import derive, summarize
+from exospark.functions.expressions import derive, derive_once, summarize
 from exospark.operators.genotypes import VARIANT_COLUMNS, GenotypeSet, as_calls
 from exospark.operators.ordering import number_rows
 from exospark.operators.samples import MAX_PEOPLE, Person, sample_array
@@ -106,10 +106,8 @@ def read_map(spark: SparkSession, folder: str, pattern: str = "*.map") -> DataFr
 def _read_people(spark: SparkSession, folder: str, stretches: DataFrame) -> DataFrame:
     """Each PED line with its ``alleles`` in each of its file set's stretches (stem, n_rows, first, n_variants)."""
     lines = read_lines(spark, folder, "*.ped").where("line != ''")
-    people = derive(lines, stem=file_stem(), fields=f"regexp_extract(line, r'^(\\S+\\s*){{{_PERSON_FIELDS}}}', 0)")
-    people = people.selectExpr(
-        "stem", "fields", "binary(replace(replace(substring(line, length(fields) + 1), ' '), '\t')) AS letters"
-    )
+    people = derive_once(lines, stem=file_stem(), fields=f"regexp_extract(line, r'^(\\S+\\s*){{{_PERSON_FIELDS}}}', 0)")
+    people = derive_once(people, letters="binary(replace(replace(substring(line, length(fields) + 1), ' '), '\t'))")
     alleles = """IF(length(letters) = 2 * n_rows, string(substring(letters, 2 * first + 1, 2 * n_variants)),
         raise_error('The line that starts ' || fields || 'does not fit the variants of ' || stem || '.map'))"""
     return derive(people.join(lookup_side(stretches), "stem", "left"), alleles=alleles).drop("letters")

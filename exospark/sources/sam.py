@@ -9,7 +9,7 @@ from exospark.operators.alignments import COORDINATE_ORDER
 from exospark.runtime import collect_bounded, local_table
 from exospark.sources.text import read_headed_files, write_sample_lines
 
-FILE_NAMES = "*.{sam,txt,sam.gz,txt.gz}"
+FILE_NAMES = "{*.sam,part-*.txt}{,.gz}"
 
 # Every file's header lists all contigs, so the list has to fit in memory anyway.
 MAX_CONTIGS = 1_000_000

@@ -19,7 +19,7 @@ from exospark.sources.files import list_entries, qualified, read_note, write_not
 from exospark.sources.vcf import read_cohort_vcf
 
 _SCHEMA_NOTE = "_schema.json"
-_SAMPLES_NOTE = "_samples.json"
+_HEADER_NOTE = "_header.json"
 _PEOPLE_NOTE = "_people.json"
 _SPAN = ("genome_start", "genome_end")
 
@@ -50,11 +50,6 @@ def load_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (spark.read.schema(schema) if schema else spark.read).parquet(str(path))
 
 
-def save_by_sample(table: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Store rows in a folder per sample, in ``order`` across its files."""
-    save_table(sort_by_range(table, ["sample_id", *order], task_count(table.sparkSession)), path, ["sample_id"])
-
-
 def save_by_region(table: DataFrame, path: str, ties: Sequence[str] = ()) -> None:
     """Store rows with contig, genome_start and genome_end in a folder per contig, sorted by position.
 
@@ -87,15 +82,15 @@ def load_alignments(spark: SparkSession, path: str) -> DataFrame:
 def save_cohort(cohort: Cohort, path: str) -> None:
     """Store a cohort by region."""
     save_by_region(derive(cohort.records, genome_start="pos - 1", genome_end="pos - 1 + length(ref)"), path)
-    write_note(_note(cohort.records.sparkSession, path, _SAMPLES_NOTE), json.dumps(cohort.samples))
+    write_note(_note(cohort.records.sparkSession, path, _HEADER_NOTE), json.dumps([cohort.samples, cohort.meta]))
 
 
 def load_cohort(spark: SparkSession, path: str) -> Cohort:
     """A cohort from its store or from VCF files."""
-    samples = read_note(_note(spark, path, _SAMPLES_NOTE))
-    if samples is None:
+    header = read_note(_note(spark, path, _HEADER_NOTE))
+    if header is None:
         return read_cohort_vcf(spark, path)
-    return Cohort(load_table(spark, path).drop(*_SPAN), tuple(json.loads(samples)))
+    return Cohort(load_table(spark, path).drop(*_SPAN), *map(tuple, json.loads(header)))
 
 
 def save_genotypes(genotypes: GenotypeSet, path: str) -> None:

@@ -58,7 +58,8 @@ class HeadedFiles:
 def _inspect_files(marker: str, wanted: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch["file"].to_pylist():
-            lines = (line.as_py() for chunk in stream_lines(unquote(file), _HEADER_CHUNK_BYTES) for line in chunk)
+            chunks = stream_lines(unquote(file), chunk_bytes=_HEADER_CHUNK_BYTES)
+            lines = (line.as_py() for chunk in chunks for line in chunk)
             header = takewhile(lambda line: line.startswith(marker), lines)
             yield pa.record_batch({
                 "file": [file],

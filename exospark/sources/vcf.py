@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark.functions.contigs import locus_order
 from exospark.functions.expressions import derive, text, texts
 from exospark.functions.variants import ANN_FIELDS, info_value
+from exospark.operators.filtering import SNP_RULES
 from exospark.operators.genotypes import SITE_COLUMNS, Cohort, select_samples
 from exospark.runtime import local_table, spread
 from exospark.sources.text import HeadedFiles, read_headed_files, write_lines, write_sample_lines
 
-FILE_NAMES = "*.{vcf,txt,vcf.gz,vcf.bgz,txt.gz}"
+FILE_NAMES = "{*.vcf,part-*.txt}{,.gz,.bgz}"
 
-_HEADER = f"""\
-##fileformat=VCFv4.3
+_DEFINITIONS = f"""\
 ##INFO=<ID=DP,Number=1,Type=Integer,Description="Read depth">
 ##INFO=<ID=QD,Number=1,Type=Float,Description="Quality by depth">
 ##INFO=<ID=SOR,Number=1,Type=Float,Description="Symmetric odds ratio of allele by strand">
@@ -28,22 +28,33 @@ _HEADER = f"""\
 ##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">
 ##FORMAT=<ID=AD,Number=R,Type=Integer,Description="Reads per allele">
 ##FORMAT=<ID=DP,Number=1,Type=Integer,Description="Read depth">
-##FORMAT=<ID=GQ,Number=1,Type=Integer,Description="Genotype quality">
-#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO"""
+##FORMAT=<ID=GQ,Number=1,Type=Integer,Description="Genotype quality">""".splitlines()
+_FILTERS = [f'##FILTER=<ID={name},Description="{rule}">' for name, rule in SNP_RULES.items()]
+_COLUMNS = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO"
 
 _SITE_FIELDS = ", ".join(f"nvl(string({column}), '.')" for column in SITE_COLUMNS)
 _FIRST_SAMPLE = len(SITE_COLUMNS) + 1
 
 
-def _open(spark: SparkSession, path: str) -> HeadedFiles:
-    files = read_headed_files(spark, path, FILE_NAMES, marker="#", wanted="#CHROM\t")
-    if "" in files.headers:
-        raise ValueError(f"{files.headers[''][0]} has no #CHROM line.")
+def _header(inherited: Sequence[str] = ()) -> str:
+    """Our own definitions, and the inherited meta lines that define something else."""
+    lines = {}
+    for line in (*_DEFINITIONS, *_FILTERS, *inherited):
+        if not line.startswith("##fileformat"):
+            lines.setdefault(line.split(",")[0] if "=<ID=" in line else line, line)
+    return "\n".join(["##fileformat=VCFv4.3", *lines.values(), _COLUMNS])
+
+
+def _open(spark: SparkSession, path: str, header_lines: str = _COLUMNS) -> HeadedFiles:
+    files = read_headed_files(spark, path, FILE_NAMES, marker="#", wanted=header_lines)
+    for header, names in files.headers.items():
+        if _COLUMNS not in header:
+            raise ValueError(f"{names[0]} has no #CHROM line.")
     return files
 
 
 def _samples_of(header: str) -> tuple[str, ...]:
-    return tuple(header.split("\t")[_FIRST_SAMPLE:])
+    return tuple(header.rpartition("\n")[2].split("\t")[_FIRST_SAMPLE:])
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -104,27 +115,29 @@ def write_sample_vcfs(calls: DataFrame, path: str, samples: Sequence[str] = (),
     line = f"concat_ws('\t', {_SITE_FIELDS}, 'GT:AD:DP:GQ', array_join(array({values}), ':', '.'))"
     listed = local_table(calls.sparkSession, zip(samples), "sample_id string")
     lines = derive(calls, line=line).unionByName(listed, allowMissingColumns=True)
-    write_sample_lines(lines, path, [*locus_order(), "ref"], f"{text(_HEADER)} || '\tFORMAT\t' || sample_id", compress)
+    header = f"{text(_header())} || '\tFORMAT\t' || sample_id"
+    write_sample_lines(lines, path, [*locus_order(), "ref"], header, compress)
 
 
 def read_cohort_vcf(spark: SparkSession, path: str) -> Cohort:
     """The cohort in the files under ``path``. They must name the same people; the first file's order counts."""
-    files = _open(spark, path)
+    files = _open(spark, path, header_lines="#")
     if not files.headers:
         raise FileNotFoundError(f"No VCF files in {path}.")
-    records, samples = _records(spread(files.lines, "line")), _samples_of(next(iter(files.headers)))
+    first_header = next(iter(files.headers))
+    records, samples = _records(spread(files.lines, "line")), _samples_of(first_header)
     parts = []
     for header, names in files.headers.items():
         if sorted(_samples_of(header)) != sorted(set(samples)):
             raise ValueError(f"{names[0]} doesn't name each of the cohort's people once.")
         own = records if len(files.headers) == 1 else records.where(f"file IN ({texts(names)})")
         parts.append(select_samples(Cohort(own.drop("file"), _samples_of(header)), samples).records)
-    return Cohort(reduce(DataFrame.union, parts), samples)
+    return Cohort(reduce(DataFrame.union, parts), samples, tuple(first_header.split("\n")[:-1]))
 
 
 def write_cohort_vcf(cohort: Cohort, path: str, compress: bool = True) -> None:
     """Write a cohort in locus order as shards that follow each other by name, each a complete VCF."""
-    header, fields = _HEADER, _SITE_FIELDS
+    header, fields = _header(cohort.meta), _SITE_FIELDS
     if cohort.samples:
         header, fields = "\t".join([header, "FORMAT", *cohort.samples]), f"{fields}, format, genotypes"
     lines = cohort.records.selectExpr("contig", "pos", "ref", f"concat_ws('\t', {fields}) AS line")

@@ -142,7 +142,9 @@ class Study:
         self.assessed = sorted(assessed, key=lambda variant: (variant["chr"], variant["pos"]))
         self.variants = [variant for variant in self.assessed if variant["last_step"] == 6]
         self.dosages = dosage_rows([variant["dosages"] for variant in self.variants])
-        values = np.array([[person[name] for name in ("severity", "pheno_sex", "age")] for person in self.people], float)
+        values = np.array(
+            [[person[name] for name in ("severity", "pheno_sex", "age")] for person in self.people], float
+        )
         self.severity, self.sex_and_age = values[:, 0], values[:, 1:]
 
     def by_contig(self) -> list[list[int]]:
@@ -205,7 +207,9 @@ def placements(contigs: dict[str, str], seq: str, max_mismatches: int) -> list[t
     return sorted(found)
 
 
-def check_alignment(contigs: dict[str, str], seq: str, contig: str, pos: int, strand: str, cigar: str) -> tuple[int, int]:
+def check_alignment(
+    contigs: dict[str, str], seq: str, contig: str, pos: int, strand: str, cigar: str
+) -> tuple[int, int]:
     """Assert that an alignment is acceptable; returns where its first read base would lie, and its last position."""
     bases, offset, at, matches = seq if strand == "+" else reverse_complement(seq), 0, pos - 1, []
     operations = [(int(size), op) for size, op in re.findall(r"(\d+)(\D)", cigar)]

@@ -38,7 +38,9 @@ def qualities(*scores: int) -> str:
 
 
 def genome(spark: SparkSession, width: int = 250, **contigs: str) -> DataFrame:
-    tiles = [(name, at, bases[at : at + width]) for name, bases in contigs.items() for at in range(0, len(bases), width)]
+    tiles = [
+        (name, at, bases[at : at + width]) for name, bases in contigs.items() for at in range(0, len(bases), width)
+    ]
     return local_table(spark, tiles, schemas.GENOME_TILES)
 
 
@@ -51,7 +53,9 @@ def pairs(spark: SparkSession, **mates: tuple[str, str]) -> DataFrame:
 def read(name: str, pos: int | None, seq: str, **columns) -> dict:
     """An alignment of sample S1 to chr1, gap-free and at quality 30 unless ``columns`` say otherwise."""
     defaults = {"sample_id": "S1", "mate": 1, "flag": 0, "contig": "chr1", "mapq": 60, "tlen": 0}
-    return defaults | {"read_name": name, "pos": pos, "seq": seq, "cigar": f"{len(seq)}M", "qual": "?" * len(seq)} | columns
+    return defaults | {
+        "read_name": name, "pos": pos, "seq": seq, "cigar": f"{len(seq)}M", "qual": "?" * len(seq)
+    } | columns
 
 
 def alignments(spark: SparkSession, reads: list[dict]) -> DataFrame:

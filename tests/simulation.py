@@ -54,10 +54,14 @@ class SimulatedStudy:
 
     def _sequence(self, sample: str, haplotypes: list[str]) -> None:
         """Tile both haplotypes with fragments, and add one that is shorter than a read and a library duplicate."""
-        fragments = [bases[start : start + 250] for copy, bases in enumerate(haplotypes) for start in range(copy, 1550, 40)]
+        fragments = [
+            bases[start : start + 250] for copy, bases in enumerate(haplotypes) for start in range(copy, 1550, 40)
+        ]
         fragments += [haplotypes[0][5:95], fragments[9]]
         for mate in (1, 2):
-            reads = [((fragment if mate == 1 else reverse_complement(fragment)) + ADAPTER)[:105] for fragment in fragments]
+            reads = [
+                ((fragment if mate == 1 else reverse_complement(fragment)) + ADAPTER)[:105] for fragment in fragments
+            ]
             records = [f"@r{no}/{mate}\n{read}\n+\n{'F' * 102}###\n" for no, read in enumerate(reads)]
             content = "".join(records) + f"@damaged/{mate}\nAC\n+\nF\n"
             (self.fastq / f"{sample}_{mate}.fq.gz").write_bytes(gzip.compress(content.encode()))

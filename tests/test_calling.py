@@ -40,6 +40,7 @@ def test_only_sites_with_enough_trusted_evidence_are_called(sites):
 
 def test_genotype_and_quality(sites):
     assert (sites[1].ref, sites[1].gt, sites[1].qual) == ("A", "0/1", pytest.approx(56.254, abs=1e-3))
+    assert (sites[1].gq, sites[8].gq) == (56, 99)
     assert (sites[2].alt, sites[2].ad_alt, sites[2].dp) == ("C", 2, 4)
     deep = 10 * (3000 * math.log10(2997) + math.log10(0.0005 / 0.9985))
     assert (sites[8].gt, sites[8].qual) == ("1/1", pytest.approx(deep))
@@ -70,7 +71,11 @@ def test_errors_are_counted_as_sequenced_and_away_from_own_sites(spark):
     known = local_table(spark, [("S1", "chr1", 3), ("S2", "chr1", 2)], "sample_id string, contig string, pos bigint")
     table = recalibration.recalibration_table(reads, genome(spark, chr1="ACGT"), known)
     assert rows(table, "covariate", "level", "n_obs", "n_err") == [
-        ("context", "CC", 1, 1), ("context", "GA", 1, 0), ("cycle", "-2", 1, 0), ("cycle", "-4", 1, 1), ("quality", "", 2, 1),
+        ("context", "CC", 1, 1),
+        ("context", "GA", 1, 0),
+        ("cycle", "-2", 1, 0),
+        ("cycle", "-4", 1, 1),
+        ("quality", "", 2, 1),
     ]
 
 
@@ -133,10 +138,14 @@ def test_reassembly_confirms_the_clear_calls_of_the_pileup(spark, folder):
 
     snps = run_sql(folder, f"SELECT * FROM ({calling_sql.SNP_CALLS}) WHERE qual >= 100").to_pylist()
     assert sum(tuple(snp[name] for name in key) in called for snp in snps) >= 0.97 * len(snps) > 100
-    gaps = run_sql(folder, f"FROM ({calling_sql.INDEL_EVIDENCE}) WHERE n_support >= greatest(4, n_covering / 3)").to_pylist()
+    gaps = run_sql(
+        folder, f"FROM ({calling_sql.INDEL_EVIDENCE}) WHERE n_support >= greatest(4, n_covering / 3)"
+    ).to_pylist()
     found = [
         any(
-            (sample, contig, len(alt) - len(ref)) == (gap["sample_id"], gap["contig"], len(gap["alt"]) - len(gap["ref"]))
+            (sample, contig, len(alt) - len(ref)) == (
+                gap["sample_id"], gap["contig"], len(gap["alt"]) - len(gap["ref"])
+            )
             and abs(pos - gap["pos"]) < 20
             for sample, contig, pos, ref, alt in called
         )

@@ -15,7 +15,7 @@ from exospark.operators.genotypes import VARIANT_COLUMNS
 from exospark.operators.samples import Person
 from exospark.plans.study import PeopleFiles, load_sample_sheet
 from exospark.runtime import local_table
-from exospark.sources import delimited, fasta, fastq, packed, ped, sam, stores, vcf
+from exospark.sources import delimited, fasta, fastq, files, packed, ped, sam, stores, vcf
 from tests.builders import alignments, call, calls, cohort, dna, genome, genotype_set, linked_dosages, pairs, read
 from tests.comparison import rows
 
@@ -36,8 +36,10 @@ def put(path: Path, content: str, compress: bool = False) -> str:
 
 
 def shards(folder: Path) -> list[list[str]]:
-    files = sorted(folder.glob("part-*"))
-    return [(gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()).decode().splitlines() for file in files]
+    def content(file: Path) -> bytes:
+        return gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
+
+    return [content(file).decode().splitlines() for file in sorted(folder.glob("part-*"))]
 
 
 def test_the_manifest_strips_only_the_final_mate_suffix(spark, home):
@@ -59,7 +61,12 @@ def test_fastq_lines_are_known_by_their_place(spark, home):
 
 @pytest.mark.parametrize(
     ("second", "complaint"),
-    [("@other\nA\n+\nI\n", "differ"), ("", "differ"), ("@r\nA\n+\n", "middle of a record"), ("r\nA\n+\nI\n", "not FASTQ")],
+    [
+        ("@other\nA\n+\nI\n", "differ"),
+        ("", "differ"),
+        ("@r\nA\n+\n", "middle of a record"),
+        ("r\nA\n+\nI\n", "not FASTQ"),
+    ],
 )
 def test_mate_files_that_disagree_are_refused(spark, home, second, complaint):
     put(home / "S_1.fq.gz", "@r\nA\n+\nI\n", True)
@@ -77,6 +84,12 @@ def test_a_sample_written_by_many_tasks_is_one_ordered_file_per_mate(spark, home
         expected = "".join(f"@{name}/{mate}\n{mates[name][mate - 1]}\n+\nFFFFFFFFF\n" for name in sorted(mates))
         assert gzip.decompress((home / f"S1_{mate}.fq.gz").read_bytes()).decode() == expected
         assert gzip.decompress((home / f"empty_{mate}.fq.gz").read_bytes()) == b""
+    assert len(files.part_spans(f"file:{home}")["S1_1.fq.gz"]) > 1
+    assert rows(fastq.read_fastq(spark, home)) == rows(pairs(spark, **mates))
+
+    for mate in (1, 2):
+        put(home / f"S1_{mate}.fq.gz", "@replaced\nA\n+\nF\n", True)
+    assert rows(fastq.read_fastq(spark, home), "read_name") == [("replaced",)]
     with pytest.raises(FileExistsError, match="empty_1.fq.gz"):
         fastq.write_fastq(pairs(spark, **mates), home)
 
@@ -86,8 +99,12 @@ def test_fasta_records_are_followed_across_file_splits(spark, home, configure, s
     configure({"spark.sql.files.maxPartitionBytes": 300})
     rng = random.Random(15)
     contigs = {"chr1": dna(rng, 950).lower(), "chr2": "N", "chr3": dna(rng, 500)}
-    wrapped = {name: "\n".join(bases[at : at + width] for at in range(0, len(bases), width)) for name, bases in contigs.items()}
-    path = put(home / "genome.fa", ">empty\n" + "".join(f">{name}\tsome text\n{lines}\n\n" for name, lines in wrapped.items()))
+    wrapped = {
+        name: "\n".join(bases[at : at + width] for at in range(0, len(bases), width)) for name, bases in contigs.items()
+    }
+    path = put(
+        home / "genome.fa", ">empty\n" + "".join(f">{name}\tsome text\n{lines}\n\n" for name, lines in wrapped.items())
+    )
     assert rows(fasta.read_fasta(spark, path, 100)) == rows(genome(spark, 100, **contigs))
 
 
@@ -127,13 +144,18 @@ def test_every_sam_shard_has_a_header_and_continues_the_order(spark, home):
 
 def test_vcf_compression_is_told_by_content_and_the_sample_by_the_header(spark, home):
     record = "\nchr1\t5\t.\tA\tG\t.\tPASS\tQD=2\tGT:DP:AD:GQ\t0|1:7:3,4\n"
-    for sample, name, compress in [("A", "1.vcf", False), ("B", "2.vcf.gz", True), ("C", "3.vcf", True), ("D", "4.vcf.gz", False)]:
+    for sample, name, compress in [
+        ("A", "1.vcf", False), ("B", "2.vcf.gz", True), ("C", "3.vcf", True), ("D", "4.vcf.gz", False)
+    ]:
         put(home / name, VCF_COLUMNS + sample + record, compress)
     put(home / "5.vcf", VCF_COLUMNS + "silent\n")
     put(home / "2.vcf.gz.tbi", "an index")
+    put(home / "notes.txt", "not a VCF")
     records, samples = vcf.read_sample_vcfs(spark, home)
     assert samples == ["A", "B", "C", "D", "silent"]
-    assert rows(records) == [(name, "chr1", 5, None, "A", "G", None, "PASS", "QD=2", "0|1", [3, 4], 7, None) for name in "ABCD"]
+    assert rows(records) == [
+        (name, "chr1", 5, None, "A", "G", None, "PASS", "QD=2", "0|1", [3, 4], 7, None) for name in "ABCD"
+    ]
 
 
 def test_a_sample_without_calls_still_gets_a_vcf(spark, home):
@@ -152,10 +174,22 @@ def test_cohort_files_may_order_their_people_differently(spark, home):
         vcf.read_cohort_vcf(spark, home)
 
 
+def test_foreign_definitions_and_sample_fields_pass_through(spark, home):
+    own = ['##INFO=<ID=DB,Number=0,Type=Flag,Description="It\'s listed">', "##contig=<ID=chr1>"]
+    record = "chr1\t1\t.\tA\tG\t7.5\t.\tDB\tGT:AD\t0/1:3,4"
+    source = put(home / "in.vcf", VCF_COLUMNS.replace("#CHROM", "\n".join([*own, "#CHROM"])) + f"A\n{record}\n")
+    stores.save_cohort(stores.load_cohort(spark, source), home / "store")
+    vcf.write_cohort_vcf(stores.load_cohort(spark, home / "store"), home / "out")
+    (lines,) = shards(home / "out")
+    assert lines[-4:] == [*own, VCF_COLUMNS.splitlines()[1] + "A", record]
+
+
 @pytest.mark.parametrize("n_positions", [0, 20])
 def test_cohort_shards_are_complete_files_in_locus_order(spark, home, scattered, n_positions):
     loci = [(contig, pos) for contig in ("chr2", "chr10", "chrX", "chrMT") for pos in range(1, n_positions)]
-    vcf.write_cohort_vcf(cohort(spark, "A", *({"contig": contig, "pos": pos, "genotypes": "0/1"} for contig, pos in loci[::-1])), home)
+    vcf.write_cohort_vcf(
+        cohort(spark, "A", *({"contig": contig, "pos": pos, "genotypes": "0/1"} for contig, pos in loci[::-1])), home
+    )
     written = shards(home)
     assert all(lines[0].startswith("##fileformat") for lines in written)
     fields = [line.split("\t") for lines in written for line in lines if not line.startswith("#")]
@@ -173,7 +207,11 @@ def test_ped_and_map_text(spark, home, five_people):
     ped.write_ped(five_people, home)
     assert (home / "genotypes.00000.map").read_text() == "1\tkv1\t0\t2\n23\t.\t0\t1\n"
     assert (home / "genotypes.00000.ped").read_text().splitlines() == [
-        "A A 0 0 1 3 A A A A", "B B 0 0 0 -9 A G A A", "C C 0 0 0 -9 G G A A", "D D 0 0 0 -9 0 0 A A", "E E 0 0 0 -9 A A A G",
+        "A A 0 0 1 3 A A A A",
+        "B B 0 0 0 -9 A G A A",
+        "C C 0 0 0 -9 G G A A",
+        "D D 0 0 0 -9 0 0 A A",
+        "E E 0 0 0 -9 A A A G",
     ]
     read_back = ped.read_ped(spark, home)
     assert (read_back.people, rows(read_back.variants)) == (five_people.people, rows(five_people.variants))
@@ -203,10 +241,14 @@ def test_several_file_sets_read_back_as_one(spark, home, scattered):
 
 
 def test_lists_may_use_spaces_or_tabs_and_phenotypes_any_column_order(spark, home):
-    phenotypes = put(home / "pheno.txt", "FID IID age stage SEX\nA A 30 1 1\n  A   A  NA 3 2\n\nB\tB\t\t2\t1\nC \tC\t1\t1\t1\n")
+    phenotypes = put(
+        home / "pheno.txt", "FID IID age stage SEX\nA A 30 1 1\n  A   A  NA 3 2\n\nB\tB\t\t2\t1\nC \tC\t1\t1\t1\n"
+    )
     files = PeopleFiles(phenotypes, keep=phenotypes, sex=put(home / "sex.txt", "A A 1\nB B\n"))
     assert rows(load_sample_sheet(local_table(spark, "ABC", "sample_id string"), files, "stage")) == [
-        ("A", True, False, True, 1, 3, 2, None), ("B", True, False, True, 0, 2, 1, None), ("C", False, False, False, 0, None, None, None),
+        ("A", True, False, True, 1, 3, 2, None),
+        ("B", True, False, True, 0, 2, 1, None),
+        ("C", False, False, False, 0, None, None, None),
     ]
 
 
@@ -234,4 +276,6 @@ def test_a_region_fetch_reads_no_other_contig_and_storing_again_replaces(spark,
     assert rows(stores.load_alignments(spark, home)) == rows(alignments(spark, reads))
     for file in (home / "contig=2").glob("part-*"):
         file.write_text("no longer Parquet")
-    assert rows(stores.scan_regions(spark, home, [stores.Region("1", 10, 20)]), "read_name") == [("last base",), ("spliced over",)]
+    assert rows(stores.scan_regions(spark, home, [stores.Region("1", 10, 20)]), "read_name") == [
+        ("last base",), ("spliced over",)
+    ]

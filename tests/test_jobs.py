@@ -32,7 +32,9 @@ def output(tmp_path_factory) -> Path:
 
 
 def run_everything(spark, study, output):
-    return reads_to_genes(spark, str(study.fastq), [study.contaminants], study.annotation, study.people, str(output), SETTINGS)
+    return reads_to_genes(
+        spark, str(study.fastq), [study.contaminants], study.annotation, study.people, str(output), SETTINGS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +66,9 @@ def test_the_annotated_cohort_holds_exactly_the_true_genotypes(spark, study, out
 @pytest.mark.usefixtures("hits")
 def test_damaged_pairs_adapters_and_duplicates_are_accounted_for(spark, study, output):
     samples = sorted(study.dosages)
-    assert rows(load_table(spark, output / "trim/quarantine"), "sample_id", "status") == [(name, "length") for name in samples]
+    assert rows(load_table(spark, output / "trim/quarantine"), "sample_id", "status") == [
+        (name, "length") for name in samples
+    ]
     matched = read_table(spark, output / "trim/contaminant_stats", "sample_id string, n_reads int, bases_cut int", "\t")
     assert rows(matched) == [(name, 2, 30) for name in samples]
     duplicates = load_alignments(spark, output / "align/sorted").where("is_duplicate")
@@ -84,7 +88,8 @@ def test_a_restart_rewrites_only_unfinished_outputs_and_gives_the_same_hits(spar
 
 
 def test_the_study_steps_run_on_their_own_from_the_command_line(spark, study, output, hits, tmp_path, capsys):
-    cohort, genotypes, pvalues = output / "annotate/annotated.vcf", tmp_path / "qc/genotypes", tmp_path / "associate/pvalues"
+    cohort = output / "annotate/annotated.vcf"
+    genotypes, pvalues = tmp_path / "qc/genotypes", tmp_path / "associate/pvalues"
     steps = {
         "qc": ["--cohort", cohort, "--phenotypes", study.people.phenotypes],
         "ancestry": ["--genotypes", genotypes],
@@ -94,7 +99,9 @@ def test_the_study_steps_run_on_their_own_from_the_command_line(spark, study, ou
         "linkage": ["--genotypes", genotypes, "--set", "study.index_snp=kv1;77"],
     }
     for job, inputs in steps.items():
-        cli.main([job, *map(str, inputs), "--output", str(tmp_path / job), "--set", "study.n_covariate_components=1"], spark)
+        cli.main(
+            [job, *map(str, inputs), "--output", str(tmp_path / job), "--set", "study.n_covariate_components=1"], spark
+        )
     assert "kv1;77" in capsys.readouterr().out
     top = read_table(spark, tmp_path / "report/top_hits", "hit_no int, pos bigint, pval double")
     assert_same_rows(top, hits.select(["hit_no", "pos", "pval"]))
@@ -123,7 +130,9 @@ def test_sam_files_finish_like_mapped_reads_unless_the_genome_is_another(spark,
 
 def test_the_merge_waits_for_every_sample(spark, tmp_path):
     vcfs, out = str(tmp_path / "vcfs"), str(tmp_path / "out")
-    records = calls(spark, [call("A", 1), call("B", 1, "T", qual=1.0)]).selectExpr("*", "IF(qual < 30, 'QUAL30', 'PASS') AS filters")
+    records = calls(spark, [call("A", 1), call("B", 1, "T", qual=1.0)]).selectExpr(
+        "*", "IF(qual < 30, 'QUAL30', 'PASS') AS filters"
+    )
     write_sample_vcfs(records, f"{vcfs}/run1")
     with pytest.raises(FileNotFoundError, match="_SUCCESS"):
         merge.merge_cohort(spark, vcfs, out)

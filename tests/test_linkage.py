@@ -24,7 +24,9 @@ def test_the_index_is_paired_with_everything_in_reach(spark):
     assert rows(ld_r2(genotypes, "it's;7"), "bp_b", "n_people", "r2") == [
         (1_000_000, 6, pytest.approx(0.794118)), (1_500_000, 6, None), (2_000_000, 6, 1.0), (3_000_000, 6, 1.0),
     ]
-    assert rows(ld_r2(genotypes, "it's;7", LinkageWindow(variants=2)), "bp_b") == [(1_500_000,), (2_000_000,), (3_000_000,)]
+    assert rows(ld_r2(genotypes, "it's;7", LinkageWindow(variants=2)), "bp_b") == [
+        (1_500_000,), (2_000_000,), (3_000_000,)
+    ]
 
 
 @pytest.mark.parametrize("window", [LinkageWindow(60), LinkageWindow(500, 9)])
@@ -47,7 +49,9 @@ def test_clumps_match_going_through_the_results_in_order(spark, folder):
     dosages = {(variant["chr"], variant["pos"]): row for variant, row in zip(study.variants, study.dosages)}
     significant = run_sql(folder, f"FROM ({reports_sql.REPORTABLE_RESULTS}) WHERE pval < 0.05").to_pylist()
     pvalues = {(row["chr"], row["pos"]): row["pval"] for row in significant}
-    expected = brute_force.clumps({locus: (pval, dosages[locus]) for locus, pval in pvalues.items() if locus in dosages})
+    expected = brute_force.clumps(
+        {locus: (pval, dosages[locus]) for locus, pval in pvalues.items() if locus in dosages}
+    )
     assert_same_rows(queries.clumps(spark, folder), expected)
 
 
@@ -55,7 +59,11 @@ def test_members_never_lead_along_a_chain_of_linked_variants(spark):
     rng = random.Random(13)
     texts = linked_dosages(rng, 60, 40, 0.07)
     pvalues = [rng.choice([1e-9 * (1 + no // 4), 1e-9 * (1 + no // 4), 0.01]) for no in range(60)]
-    results = local_table(spark, [(1, no + 1, pval) for no, pval in enumerate(pvalues)], "chr int, pos bigint, pval double")
-    expected = brute_force.clumps({(1, no + 1): pair for no, pair in enumerate(zip(pvalues, brute_force.dosage_rows(texts)))})
+    results = local_table(
+        spark, [(1, no + 1, pval) for no, pval in enumerate(pvalues)], "chr int, pos bigint, pval double"
+    )
+    expected = brute_force.clumps(
+        {(1, no + 1): pair for no, pair in enumerate(zip(pvalues, brute_force.dosage_rows(texts)))}
+    )
     assert len(expected["lead_pos"].unique()) > 4
     assert_same_rows(clump(genotype_set(spark, texts), results), expected)

@@ -30,8 +30,12 @@ def test_filters_label_without_dropping_and_pass_what_they_cannot_judge(spark):
         "AS_QD=1;RAW_MQ=1;qd=1;SOR=NaN;FS=Infinity;MQ=.;QD": "PASS",
         None: "PASS",
     }
-    assert dict(rows(filtering.label_snps(calls(spark, [call("S1", 1, info=info) for info in labels])), "info", "filters")) == labels
-    weak = calls(spark, [call("S1", pos, qual=qual) for pos, qual in enumerate([29.9, 30.0, None, math.nan, -math.inf])])
+    assert dict(
+        rows(filtering.label_snps(calls(spark, [call("S1", 1, info=info) for info in labels])), "info", "filters")
+    ) == labels
+    weak = calls(
+        spark, [call("S1", pos, qual=qual) for pos, qual in enumerate([29.9, 30.0, None, math.nan, -math.inf])]
+    )
     assert rows(filtering.exclude_filtered(filtering.label_snps(weak)), "pos") == [(1,), (2,), (3,), (4,)]
 
 
@@ -48,7 +52,9 @@ def test_merging_renumbers_alleles_and_fills_absent_samples(spark):
         call("D", 2, "G", "./1", qual=None),
     ]
     labelled = filtering.label_snps(calls(spark, records))
-    assert rows(merging.merge_samples(labelled, list("ABCD")).records, "pos", "alt", "qual", "info", "filters", GENOTYPES) == [
+    assert rows(
+        merging.merge_samples(labelled, list("ABCD")).records, "pos", "alt", "qual", "info", "filters", GENOTYPES
+    ) == [
         (1, "G,T", 70.0, "DP=3", "FS60;QD2", "0/0 0/1 2/2 0/0"),
         (2, "C,G,T", None, None, "PASS", "1/3 0/0 0/0 ./."),
     ]

@@ -56,7 +56,9 @@ def test_values_exactly_at_a_limit_pass(spark):
     assert rows(qc.filter_variant_missingness(missing).variants, "pos") == [(1,)]
     rare = genotype_set(spark, ["1" * 10 + "2" * 90, "1" * 9 + "0" * 91, "." * 100])
     assert rows(qc.filter_maf(rare).variants, "pos") == [(1,)]
-    unbalanced = genotype_set(spark, ["0" * 80 + "1" * 17 + "2" * 3, "02" * 50, {"contig": "chrMT", "dosages": "02" * 50}])
+    unbalanced = genotype_set(
+        spark, ["0" * 80 + "1" * 17 + "2" * 3, "02" * 50, {"contig": "chrMT", "dosages": "02" * 50}]
+    )
     assert rows(qc.filter_hwe(unbalanced).variants, "pos") == [(1,), (3,)]
     assert qc.filter_sample_missingness(genotype_set(spark, [".."] * 5 + ["0."] + ["00"] * 94)).sample_ids == ["P000"]
 
@@ -70,7 +72,9 @@ def test_males_are_haploid_on_the_sex_chromosomes(spark):
 
 
 def test_each_step_sees_only_the_survivors(spark):
-    people = [Person("A", on_keep=False), Person("B", phenotyped=False), Person("C", on_remove=True), *map(Person, "DEF")]
+    people = [
+        Person("A", on_keep=False), Person("B", phenotyped=False), Person("C", on_remove=True), *map(Person, "DEF")
+    ]
     control = qc.QualityControl(genotype_set(spark, ["....01", "111100"], people))
     assert (control.passed.sample_ids, rows(control.passed.variants, "dosages")) == (["E", "F"], [("01",)])
     assert [row[1:] for row in rows(control.attrition())] == [
@@ -90,7 +94,9 @@ def test_nobody_and_nothing_left_is_no_error(spark):
 
 def test_sex_is_inferred_from_homozygosity_on_x(spark):
     people = [Person(name, sex=sex) for name, sex in zip("ABCD", (1, 2, 2, 1))]
-    variants = genotype_set(spark, [{"contig": "chrX", "dosages": dosages} for dosages in ("021.", "201.", "0000")], people)
+    variants = genotype_set(
+        spark, [{"contig": "chrX", "dosages": dosages} for dosages in ("021.", "201.", "0000")], people
+    )
     assert rows(qc.check_sex(variants), "sample_id", "n_sites", "f", "snp_sex", "status", "imputed_status") == [
         ("A", 2, 1.0, 1, "OK", "OK"),
         ("B", 2, 1.0, 1, "PROBLEM", "OK"),

@@ -52,7 +52,9 @@ def test_each_pair_is_cleaned_or_quarantined_exactly_once(spark, tiny_folder, tm
     monitor = monitors.TrimTotals(spark, output, tables["contaminants"])
     totals = deliver_with_a_stop(monitor, tables.path("read_pairs"), tmp_path / "inbox")
     assert_same_rows(totals, run_sql(tiny_folder, arrivals_sql.TRIM_TOTALS))
-    assert_same_rows(spark.read.parquet(f"{output}/cleaned").drop("batch"), run_sql(tiny_folder, reads_sql.CLEANED_PAIRS))
+    assert_same_rows(
+        spark.read.parquet(f"{output}/cleaned").drop("batch"), run_sql(tiny_folder, reads_sql.CLEANED_PAIRS)
+    )
     invalid = run_sql(tiny_folder, f"SELECT read_name, status FROM ({reads_sql.PAIR_STATUS}) WHERE status <> 'valid'")
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("read_name", "status"), invalid)
 

@@ -4,18 +4,22 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from exospark.plans import align, annotate, call, end_to_end, merge, study, trim
+from exospark.plans import align, annotate, call, end_to_end, ingest, merge, study, trim
 from exospark.plans.end_to_end import Settings
 from exospark.session import build_session
+from exospark.sources.fasta import read_contaminants
+from exospark.streaming.monitors import CoverageBins, CurrentCalls, DailyFilterCounts, TrimTotals
 
 _OPTIONS = {
     "fastq": {"help": "folder of <sample>_1.fq.gz and <sample>_2.fq.gz"},
     "contaminants": {"help": "FASTA files of adapters, artifacts and spike-in", "nargs": "+"},
     "genome": {"help": "FASTA file or folder, or a Parquet table of tiles"},
+    "fasta": {"help": "FASTA file or folder"},
     "sam": {"help": "folder of SAM files"},
     "alignments": {"help": "Parquet table of de-duplicated alignments"},
     "vcfs": {"help": "folder of single-sample VCF files, with a _SUCCESS file once all are there"},
@@ -35,37 +39,40 @@ _OPTIONS = {
 }
 _ANNOTATION = ("population", "clinical", "transcripts", "genome", "renames")
 _PEOPLE = ("phenotypes", "keep", "remove", "sex")
+_GROUPS = {_ANNOTATION: annotate.AnnotationFiles, _PEOPLE: study.PeopleFiles}
+_ALL_STAGES = "all"
 
 
 class _Job(NamedTuple):
-    """An entry point, its inputs in order (a tuple stands for a group of files), and its part of ``Settings``."""
+    """An entry point, its inputs in order (a tuple stands for a group of files), and its field of ``Settings``."""
 
     run: Callable
     inputs: tuple
-    settings: Callable[[Settings], object] | None = None
-    shows_hits: bool = False
+    stage: str | None = None
 
 
-_GROUPS = {_ANNOTATION: annotate.AnnotationFiles, _PEOPLE: study.PeopleFiles}
 _JOBS = {
-    "trim": _Job(trim.trim_reads, ("fastq", "contaminants"), lambda chosen: chosen.trim),
-    "align": _Job(align.align_reads, ("fastq", "genome"), lambda chosen: chosen.mapping),
+    "trim": _Job(trim.trim_reads, ("fastq", "contaminants"), "trim"),
+    "align": _Job(align.align_reads, ("fastq", "genome"), "mapping"),
     "finish": _Job(align.finish_alignments, ("sam", "genome")),
-    "call": _Job(call.call_variants, ("alignments", "genome"), lambda chosen: chosen.calling),
-    "merge": _Job(merge.merge_cohort, ("vcfs",), lambda chosen: chosen.merge),
+    "call": _Job(call.call_variants, ("alignments", "genome"), "calling"),
+    "merge": _Job(merge.merge_cohort, ("vcfs",), "merge"),
     "annotate": _Job(annotate.annotate_cohort, ("cohort", _ANNOTATION)),
-    "qc": _Job(study.filter_cohort, ("cohort", _PEOPLE), lambda chosen: chosen.study),
-    "ancestry": _Job(study.estimate_ancestry, ("genotypes",), lambda chosen: chosen.study),
-    "associate": _Job(study.associate, ("genotypes", "covariates"), lambda chosen: chosen.study),
-    "report": _Job(study.summarize_results, ("pvalues",), lambda chosen: chosen.study, True),
+    "study": _Job(study.run_study, ("cohort", _PEOPLE), "study"),
+    "calls-to-genes": _Job(end_to_end.calls_to_genes, ("vcfs", _ANNOTATION, _PEOPLE), _ALL_STAGES),
+    "reads-to-genes": _Job(end_to_end.reads_to_genes, ("fastq", "contaminants", _ANNOTATION, _PEOPLE), _ALL_STAGES),
+    "qc": _Job(study.filter_cohort, ("cohort", _PEOPLE), "study"),
+    "ancestry": _Job(study.estimate_ancestry, ("genotypes",), "study"),
+    "associate": _Job(study.associate, ("genotypes", "covariates"), "study"),
+    "report": _Job(study.summarize_results, ("pvalues",), "study"),
     "genes": _Job(study.describe_tested_variants, ("pvalues", "cohort")),
-    "linkage": _Job(study.measure_linkage, ("genotypes",), lambda chosen: chosen.study),
-    "study": _Job(study.run_study, ("cohort", _PEOPLE), lambda chosen: chosen.study, True),
-    "calls-to-genes": _Job(end_to_end.calls_to_genes, ("vcfs", _ANNOTATION, _PEOPLE), lambda chosen: chosen, True),
-    "reads-to-genes": _Job(
-        end_to_end.reads_to_genes, ("fastq", "contaminants", _ANNOTATION, _PEOPLE), lambda chosen: chosen, True
-    ),
+    "linkage": _Job(study.measure_linkage, ("genotypes",), "study"),
+    "export": _Job(study.export_genotypes, ("genotypes",)),
+    "ingest-fastq": _Job(ingest.ingest_fastq, ("fastq",)),
+    "ingest-fasta": _Job(ingest.ingest_fasta, ("fasta",)),
+    "ingest-calls": _Job(ingest.ingest_calls, ("vcfs",)),
 }
+_MONITORS = {"trim": TrimTotals, "calls": CurrentCalls, "filters": DailyFilterCounts, "coverage": CoverageBins}
 
 
 def with_setting(settings: object, assignment: str) -> object:
@@ -89,23 +96,44 @@ def _parser() -> argparse.ArgumentParser:
         for group in (*job.inputs, "output"):
             for option in group if group in _GROUPS else [group]:
                 command.add_argument(f"--{option}", **{"required": True} | _OPTIONS[option])
+
+    watch = commands.add_parser("watch", help="Keep a table up to date while Parquet files arrive.")
+    watch.add_argument("monitor", choices=_MONITORS)
+    watch.add_argument("--source", required=True, help="folder or pattern of the arriving files")
+    watch.add_argument("--output", required=True, **_OPTIONS["output"])
+    watch.add_argument("--contaminants", **_OPTIONS["contaminants"])
+    watch.add_argument("--every", help="interval such as '5 minutes' (default: stop after the files now there)")
+    for command in commands.choices.values():
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="e.g. trim.min_length=60")
     return parser
 
 
+def _run_job(spark: SparkSession, given: dict, settings: Settings) -> None:
+    job = _JOBS[given["job"]]
+    arguments = [_GROUPS[each](*map(given.get, each)) if each in _GROUPS else given[each] for each in job.inputs]
+    arguments.append(given["output"])
+    if job.stage:
+        arguments.append(settings if job.stage == _ALL_STAGES else getattr(settings, job.stage))
+    result = job.run(spark, *arguments)
+    if isinstance(result, DataFrame) and "hit_no" in result.columns:
+        result.orderBy("hit_no").show(settings.study.n_hits, truncate=False)
+
+
+def _watch(spark: SparkSession, given: dict, settings: Settings) -> None:
+    kind = _MONITORS[given["monitor"]]
+    own = (read_contaminants(spark, given["contaminants"]), settings.trim) if kind is TrimTotals else ()
+    kind(spark, given["output"], *own).start(given["source"], given["every"]).awaitTermination()
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job."""
     parser = _parser()
-    given, settings = vars(parser.parse_args(arguments)), Settings()
+    given = vars(parser.parse_args(arguments))
     try:
-        for assignment in given["set"]:
-            settings = with_setting(settings, assignment)
+        settings = reduce(with_setting, given["set"], Settings())
     except ValueError as error:
         parser.error(str(error))
-
-    job = _JOBS[given["job"]]
-    inputs = [_GROUPS[each](*map(given.get, each)) if each in _GROUPS else given[each] for each in job.inputs]
-    own_settings = [job.settings(settings)] if job.settings else []
-    result = job.run(spark or build_session(f"exospark {given['job']}"), *inputs, given["output"], *own_settings)
-    if job.shows_hits:
-        result.orderBy("hit_no").show(settings.study.n_hits, truncate=False)
+    if given.get("monitor") == "trim" and not given["contaminants"]:
+        parser.error("watch trim needs --contaminants")
+    action = _watch if given["job"] == "watch" else _run_job
+    action(spark or build_session(f"exospark {given['job']}"), given, settings)

@@ -126,13 +126,27 @@ def select_samples(cohort: Cohort, samples: Sequence[str]) -> Cohort:
     return Cohort(cohort.records.withColumn("genotypes", picked), tuple(samples), cohort.meta)
 
 
+def _distinct_spellings(genotypes: pa.Array, n_samples: int) -> tuple[list[str], np.ndarray]:
+    """The distinct genotypes of a batch as text, and for every cell which of them it is."""
+    rows = Ragged(genotypes)
+    # Nearly always a genotype and its tab are four bytes, which can be told apart as numbers without splitting.
+    if (rows.lengths == 4 * n_samples - 1).all():
+        words = np.pad(rows.values.reshape(len(genotypes), -1), ((0, 0), (0, 1)), constant_values=ord("\t"))
+        coded = pa.array(words.view(np.uint32).ravel()).dictionary_encode()
+        distinct = [word.tobytes() for word in coded.dictionary.to_numpy()]
+        if all(word.find(b"\t") == 3 for word in distinct):
+            return [word[:3].decode() for word in distinct], coded.indices.to_numpy()
+    coded = _split_genotypes(genotypes, n_samples).dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
 def _to_dosages(n_samples: int, columns: np.ndarray, genotypes: pa.Array, n_alts: pa.Array) -> pa.StructArray:
     """A batch has only a handful of distinct genotype spellings, so all the reasoning is done per spelling."""
-    spellings = _split_genotypes(genotypes, n_samples).dictionary_encode()
-    parsed = [_TWO_ALLELES.fullmatch(spelling) for spelling in spellings.dictionary.to_pylist()]
+    spellings, which = _distinct_spellings(genotypes, n_samples)
+    parsed = map(_TWO_ALLELES.fullmatch, spellings)
     alleles = np.array([(int(two[1]), int(two[2])) if two else (-1, -1) for two in parsed], int).reshape(-1, 2)
     n_alts, shape = n_alts.to_numpy(), (len(genotypes), len(alleles))
-    cells = spellings.indices.to_numpy().reshape(shape[0], n_samples) + shape[1] * np.arange(shape[0])[:, None]
+    cells = which.reshape(shape[0], n_samples) + shape[1] * np.arange(shape[0])[:, None]
 
     called = (alleles[:, 0] >= 0) & (alleles.max(axis=1) <= n_alts[:, None])
     copies = (alleles[:, :, None] == np.arange(n_alts.max() + 1)).sum(axis=1)

@@ -26,6 +26,8 @@ from exospark.operators.samples import Person, collect_people, people_table, sam
 from exospark.plans.outputs import RunFolder
 from exospark.runtime import local_table, materialize, run_together
 from exospark.sources.delimited import read_phenotypes, read_sample_lists, read_table, write_list, write_table
+from exospark.sources.packed import write_packed
+from exospark.sources.ped import write_ped
 from exospark.sources.stores import load_cohort, load_genotypes, save_genotypes
 from exospark.sources.vcf import write_cohort_vcf
 
@@ -239,6 +241,14 @@ def measure_linkage(spark: SparkSession, genotypes: str, output: str, settings:
         return report_linkage(run, load_genotypes(spark, genotypes), settings)
 
 
+def export_genotypes(spark: SparkSession, genotypes: str, output: str) -> None:
+    """Write a stored genotype set for other tools, as ``packed`` (bed, bim, fam) and as ``text`` (PED, MAP)."""
+    with RunFolder(spark, output, [genotypes]) as run:
+        stored = load_genotypes(spark, genotypes)
+        run.export("packed", lambda path: write_packed(stored, path))
+        run.export("text", lambda path: write_ped(stored, path))
+
+
 def run_study(
     spark: SparkSession, cohort: str, files: PeopleFiles, output: str, settings: StudySettings = StudySettings()
 ) -> DataFrame:

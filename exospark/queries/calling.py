@@ -61,7 +61,7 @@ def coverage_aware_genotypes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _learn_errors(run: RunFolder, reads: DataFrame, genome: DataFrame) -> DataFrame:
-    trusted = exclude_filtered(labelled_snps(reads, genome))
+    trusted = exclude_filtered(materialize(labelled_snps(reads, genome)))
     return run.keep("recalibration_table", lambda: recalibration.recalibration_table(reads, genome, trusted))
 
 

@@ -23,6 +23,10 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
+def _data_folder(number: int) -> str:
+    return f"data/{number:09d}"
+
+
 class UpsertTable:
     """A table whose rows are hashed into buckets by ``bucket_by``, for one writer at a time.
 
@@ -48,6 +52,13 @@ class UpsertTable:
         """The rows of a version, by default the latest."""
         return self._read_folders((version or self.latest()).folders.values())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions that the latest no longer uses, for the table's owner to clear away."""
+        current = self.latest()
+        in_use = {folder.rpartition("/")[0] for folder in current.folders.values()}
+        earlier = (_data_folder(number) for number in range(current.number))
+        return [path for folder in earlier if folder not in in_use and exists(path := f"{self._path}/{folder}")]
+
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         if not paths:
@@ -71,7 +82,7 @@ class UpsertTable:
         if number <= current.number:
             return current
 
-        bucket, target = f"pmod(xxhash64({self._bucket_by}), {current.n_buckets})", f"data/{number:09d}"
+        bucket, target = f"pmod(xxhash64({self._bucket_by}), {current.n_buckets})", _data_folder(number)
         touched = collect_bounded(changes.selectExpr(bucket).distinct(), current.n_buckets, "buckets")
         touched = {f"bucket={row[0]}" for row in touched}
         merged = merge(self._read_folders(current.folders[name] for name in touched & current.folders.keys()), changes)

@@ -11,6 +11,7 @@ from exospark.plans.end_to_end import Settings, reads_to_genes
 from exospark.plans.outputs import RunFolder
 from exospark.plans.study import StudySettings
 from exospark.sources.delimited import read_table
+from exospark.sources.packed import read_packed
 from exospark.sources.sam import write_sam
 from exospark.sources.stores import Region, load_alignments, load_table, scan_regions
 from exospark.sources.vcf import read_cohort_vcf, write_sample_vcfs
@@ -97,6 +98,8 @@ def test_the_study_steps_run_on_their_own_from_the_command_line(spark, study, ou
         "report": ["--pvalues", pvalues],
         "genes": ["--pvalues", pvalues, "--cohort", cohort],
         "linkage": ["--genotypes", genotypes, "--set", "study.index_snp=kv1;77"],
+        "export": ["--genotypes", genotypes],
+        "ingest-calls": ["--vcfs", output / "call/vcf"],
     }
     for job, inputs in steps.items():
         cli.main(
@@ -107,6 +110,11 @@ def test_the_study_steps_run_on_their_own_from_the_command_line(spark, study, ou
     assert_same_rows(top, hits.select(["hit_no", "pos", "pval"]))
     assert read_table(spark, tmp_path / "genes/gene_report", "pos bigint").count() == len(hits)
     assert read_table(spark, tmp_path / "linkage/linkage", "r2 double", "\t").count() >= len(hits)
+    exported = read_packed(spark, tmp_path / "export/packed").variants
+    assert rows(exported, "pos", "dosages") == rows(load_table(spark, genotypes), "pos", "dosages")
+    typed = load_table(spark, tmp_path / "ingest-calls/calls")
+    metrics = ("sample_id", "pos", "qd", "fs", "read_pos_rank_sum")
+    assert rows(typed, *metrics) == rows(load_table(spark, output / "call/snps"), *metrics)
 
 
 def test_settings_are_changed_by_their_path():

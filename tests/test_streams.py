@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from exospark import cli
 from exospark.queries import arrivals_sql, reads_sql
 from exospark.runtime import local_table
 from exospark.sources.tables import StudyTables
@@ -76,3 +77,12 @@ def test_an_upsert_rewrites_only_its_buckets_and_is_all_or_nothing(spark, tmp_pa
     second = table.add(change, ["key"], 1)
     assert rows(table.read()) == [(key, 6 if key == 3 else 1) for key in range(20)]
     assert len(second.folders.items() - first.folders.items()) == 1
+    assert table.superseded_folders() == []
+    table.add(table.read(), ["key"], 2)
+    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["000000000", "000000001"]
+
+
+def test_a_folder_is_watched_from_the_command_line(spark, tiny_folder, tmp_path):
+    cli.main(["watch", "coverage", "--source", f"{tiny_folder}/align*.parquet", "--output", str(tmp_path)], spark)
+    stored = monitors.CoverageBins(spark, str(tmp_path)).result()
+    assert_same_rows(stored, run_sql(tiny_folder, arrivals_sql.COVERAGE_BINS))

@@ -90,9 +90,10 @@ def with_setting(settings: object, assignment: str) -> object:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="exospark", description="Exome sequencing cohorts on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in _JOBS.items():
-        command = commands.add_parser(name, help=job.run.__doc__.splitlines()[0], description=job.run.__doc__)
+        description = job.run.__doc__.replace("``", "'")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for group in (*job.inputs, "output"):
             for option in group if group in _GROUPS else [group]:
                 command.add_argument(f"--{option}", **{"required": True} | _OPTIONS[option])

@@ -1,13 +1,14 @@
 """Tail probabilities that Spark SQL lacks: two exact tests and the chi-squared distribution."""
 
 import math
+from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from exospark.functions.arrays import nullable, places, running_total, vectorized
+from exospark.functions.arrays import nullable, running_total, vectorized
 
 # Outcomes within this relative distance of the observed probability count as equally probable.
 TIE_TOLERANCE = 1e-7
@@ -16,41 +17,50 @@ TIE_TOLERANCE = 1e-7
 CHI2_MEDIAN = 0.454936
 
 _BATCH_ROWS = 65_536
+_OUTCOMES_AT_A_TIME = 1 << 16
+_TABULATED_FACTORIALS = 1024
 
 
 def _log_factorials(counts: np.ndarray) -> np.ndarray:
-    """The sum of log(n!) over the rows of ``counts``."""
-    return np.array([math.lgamma(n + 1) for n in range(counts.max(initial=0) + 1)]).take(counts).sum(axis=0)
+    """log(n!) from a table, and beyond it from Stirling's series, which is exact to the last digit there."""
+    logs = np.array([math.lgamma(n + 1) for n in range(_TABULATED_FACTORIALS)]).take(counts, mode="clip")
+    is_large = counts >= _TABULATED_FACTORIALS
+    n = counts[is_large].astype(float)
+    logs[is_large] = n * (np.log(n) - 1) + np.log(2 * math.pi * n) / 2 + 1 / (12 * n) - 1 / (360 * n**3)
+    return logs
 
 
-def _log_two_sided(weights: np.ndarray, n_outcomes: np.ndarray, observed: np.ndarray) -> np.ndarray:
-    """For several tests laid end to end, the log of the share of weight on outcomes no likelier than the observed.
+def _log_exact_p(tables: np.ndarray, move: Sequence[int], log_gain: float = 0.0) -> np.ndarray:
+    """For each column of counts, the log of the share of weight on outcomes that are no likelier than it.
 
-    ``weights`` are logs. Both sums are scaled by their largest term, so the result is finite at any sample size.
+    The outcomes are the counts plus any whole multiple of ``move``. One weighs the inverse of its counts' factorials,
+    times exp(``log_gain``) per move. They are visited in slices and summed relative to the observed one, so neither
+    memory nor the range of a double limits the depth.
     """
-    starts = running_total(n_outcomes)[:-1]
-    weights = weights - np.repeat(weights[starts + observed], n_outcomes)
-    peaks, limit = np.maximum.reduceat(weights, starts), math.log1p(TIE_TOLERANCE)
-    tails = np.add.reduceat(np.exp(np.where(weights <= limit, weights, -np.inf)), starts)
-    totals = np.add.reduceat(np.exp(weights - np.repeat(peaks, n_outcomes)), starts)
-    return np.where(peaks <= limit, 0.0, np.log(tails / totals) - peaks)
+    move = np.array(move)
+    back, forth = ((tables[side] // np.abs(move[side, None])).min(axis=0) for side in (move > 0, move < 0))
+    offsets, observed = running_total(back + forth + 1), _log_factorials(tables).sum(axis=0)
+    tails, log_likelier = np.zeros(len(observed)), np.full(len(observed), -np.inf)
+    for start in range(0, offsets[-1], _OUTCOMES_AT_A_TIME):
+        outcomes = np.arange(start, min(start + _OUTCOMES_AT_A_TIME, offsets[-1]))
+        table = np.searchsorted(offsets, outcomes, side="right") - 1
+        moves = outcomes - offsets[table] - back[table]
+        counts = tables.take(table, axis=1) + np.outer(move, moves)
+        weights = observed[table] + moves * log_gain - _log_factorials(counts).sum(axis=0)
+        likelier = weights > math.log1p(TIE_TOLERANCE)
+        tails += np.bincount(table[~likelier], np.exp(weights[~likelier]), len(tails))
+        np.logaddexp.at(log_likelier, table[likelier], weights[likelier])
+    return -np.logaddexp(0, log_likelier - np.log(tails))
 
 
 def hardy_weinberg_p(hom_ref: np.ndarray, het: np.ndarray, hom_alt: np.ndarray) -> np.ndarray:
     """Exact Hardy-Weinberg p-values of genotype counts, without mid-p (Wigginton et al. 2005)."""
-    n_outcomes = het // 2 + np.minimum(hom_ref, hom_alt) + 1
-    crossed = places(n_outcomes) - np.repeat(het // 2, n_outcomes)
-    counts = np.repeat([hom_ref, het, hom_alt], n_outcomes, axis=1) + np.outer([-1, 2, -1], crossed)
-    return np.exp(_log_two_sided(counts[1] * math.log(2) - _log_factorials(counts), n_outcomes, het // 2))
+    return np.exp(_log_exact_p(np.array([hom_ref, het, hom_alt]), (-1, 2, -1), math.log(4)))
 
 
 def fisher_phreds(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
     """-10 log10 of the two-sided Fisher exact p-values of the tables with rows (a, b) and (c, d)."""
-    observed = np.minimum(a, d)
-    n_outcomes = observed + np.minimum(b, c) + 1
-    moved = places(n_outcomes) - np.repeat(observed, n_outcomes)
-    counts = np.repeat([a, b, c, d], n_outcomes, axis=1) + np.outer([1, -1, -1, 1], moved)
-    return np.abs(10 / math.log(10) * _log_two_sided(-_log_factorials(counts), n_outcomes, observed))
+    return -10 / math.log(10) * _log_exact_p(np.array([a, b, c, d]), (1, -1, -1, 1))
 
 
 def fisher_phred(a: str, b: str, c: str, d: str) -> Column:
@@ -59,7 +69,7 @@ def fisher_phred(a: str, b: str, c: str, d: str) -> Column:
     def fisher_test(*counts: pa.Array) -> pa.Array:
         return pa.array(fisher_phreds(*(column.to_numpy() for column in counts)))
 
-    return vectorized(fisher_test, "double")(a, b, c, d)
+    return vectorized(fisher_test, "double", _BATCH_ROWS)(a, b, c, d)
 
 
 def chi2_tails(statistics: np.ndarray) -> np.ndarray:

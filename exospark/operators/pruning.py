@@ -21,6 +21,7 @@ from exospark.operators.ordering import number_loci
 from exospark.runtime import materialize, task_count
 
 _TIED = 1e-9
+_ARITHMETIC_NOISE = 1e-12
 _BLOCK_KEY = ["contig", "block"]
 _OUTCOME = "contig string, block bigint, assumed array<boolean>, alive array<boolean>, positions array<bigint>"
 
@@ -75,7 +76,7 @@ def _prune_window(units: np.ndarray, max_inflation: float) -> np.ndarray:
     if not inflations.max(initial=0) < 0.01 / COLLINEAR:
         staying = staying[_independent(correlation)]
         inflations = _inflations(correlation[staying][:, staying])
-    while (worst := inflations.max(initial=0)) > max_inflation:
+    while (worst := inflations.max(initial=0)) > max_inflation * (1 + _ARITHMETIC_NOISE):
         staying = np.delete(staying, np.flatnonzero(inflations >= worst * (1 - _TIED))[-1])
         inflations = _inflations(correlation[staying][:, staying])
     return staying

@@ -62,6 +62,15 @@ def test_fisher_agrees_with_whole_number_arithmetic(a, b, c, d):
     assert fisher_phreds(*np.array([[a], [b], [c], [d]])) == pytest.approx([-10 * math.log10(p)], rel=1e-9, abs=0)
 
 
+def test_exact_tests_agree_with_whole_numbers_beyond_the_factorial_table():
+    weights = [math.comb(2600, x) * math.comb(2500, 2550 - x) for x in range(2551)]
+    p = Fraction(sum(weight for weight in weights if weight <= weights[1350]), sum(weights))
+    assert fisher_phreds(*np.array([[1350], [1250], [1200], [1300]])) == pytest.approx([-10 * math.log10(p)], rel=1e-9)
+    weights = {h: 2**h * math.comb(5000, h) * math.comb(5000 - h, (4800 - h) // 2) for h in range(0, 4801, 2)}
+    p = Fraction(sum(weight for weight in weights.values() if weight <= weights[2400]), sum(weights.values()))
+    assert hardy_weinberg_p(*np.array([[1400], [2400], [1200]])) == pytest.approx([float(p)], rel=1e-9)
+
+
 def test_fisher_stays_finite_at_great_depth():
     depth = 200_000
     expected = 10 * (math.lgamma(2 * depth + 1) - 2 * math.lgamma(depth + 1) - math.log(2)) / math.log(10)

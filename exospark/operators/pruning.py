@@ -2,8 +2,8 @@
 
 Each window depends on the removals before it, which would leave a whole chromosome to one task. But all that one
 block of windows hands to the next is which of their shared variants are still in. So all blocks run at once, each
-guessing that hand-over from a short run-up, and only blocks whose guess proves wrong run again. The result is that
-of one walk from end to end.
+guessing that hand-over from a short run-up, and only the stretches after a wrong guess run again. Those grow
+with every pass, so that even an error that keeps spreading takes few. The result is that of one walk from end to end.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from exospark.operators.genotypes import LOCUS, GenotypeSet, as_calls, mean_dosa
 from exospark.operators.ordering import number_loci
 from exospark.runtime import materialize, task_count
 
+_CHAIN_GROWTH = 4
 _TIED = 1e-9
 _ARITHMETIC_NOISE = 1e-12
 _BLOCK_KEY = ["contig", "block"]
@@ -90,20 +91,25 @@ def _walk(units: np.ndarray, alive: np.ndarray, first: int, last: int, settings:
         alive[members[_prune_window(units[members], settings.max_inflation)]] = True
 
 
-def _prune_blocks(settings: PruneSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prune_blocks(
+    settings: PruneSettings, guessing: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Unless ``guessing``, a block starts from its ``handed_over``, or without one from the block just before it."""
+    handed_on = None
     for batch in batches:
         for block in batch.to_pylist():
             calls = as_calls(block["dosages"], len(block["positions"]))
             centred = mean_filled(calls) - mean_dosages(calls)
             units = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), COLLINEAR)
             alive, own = np.ones(len(units), bool), block["run_up"]
-            handed_over = slice(own, own + settings.shared)
-            if block["handed_over"] is None:
+            shared = slice(own, own + settings.shared)
+            if guessing:
                 _walk(units, alive, 0, own, settings)
             else:
-                alive[handed_over] = block["handed_over"]
-            assumed = alive[handed_over].copy()
+                alive[shared] = handed_on if block["handed_over"] is None else block["handed_over"]
+            assumed = alive[shared].copy()
             _walk(units, alive, own, own + settings.block_size, settings)
+            handed_on = alive[own + settings.block_size :]
             yield pa.record_batch({
                 "contig": [block["contig"]],
                 "block": [block["block"]],
@@ -129,10 +135,33 @@ def _blocks(genotypes: GenotypeSet, settings: PruneSettings) -> DataFrame:
     )
 
 
-def _run(blocks: DataFrame, settings: PruneSettings) -> DataFrame:
-    if "handed_over" not in blocks.columns:
-        blocks = derive(blocks, handed_over="CAST(NULL AS array<boolean>)")
-    return blocks.mapInArrow(partial(_prune_blocks, settings), _OUTCOME)
+def _first_pass(blocks: DataFrame, settings: PruneSettings) -> DataFrame:
+    return blocks.mapInArrow(partial(_prune_blocks, settings, True), _OUTCOME)
+
+
+def _wrong_guesses(outcomes: DataFrame, settings: PruneSettings) -> DataFrame:
+    """The blocks that assumed something else than their predecessor ``handed_over``."""
+    handed_over = outcomes.selectExpr(
+        "contig", "block + 1 AS block", f"slice(alive, {settings.block_size + 1}, {settings.shared}) AS handed_over"
+    )
+    return handed_over.join(outcomes.select(*_BLOCK_KEY, "assumed"), _BLOCK_KEY).where("assumed != handed_over")
+
+
+def _corrected(
+    outcomes: DataFrame, wrong: DataFrame, blocks: DataFrame, n_chained: int, settings: PruneSettings
+) -> DataFrame:
+    """In every chain of ``n_chained`` blocks, walk again from the first wrong block to the chain's end."""
+    chain = f"block DIV {n_chained}"
+    restarts = summarize(derive(wrong, chain=chain), ["contig", "chain"], restart="min(struct(block, handed_over))")
+    redo = derive(blocks, chain=chain).join(restarts, ["contig", "chain"]).where("block >= restart.block")
+    redone = (
+        derive(redo, handed_over="IF(block = restart.block, restart.handed_over, NULL)")
+        .repartition(task_count(blocks.sparkSession), "contig", "chain")
+        .sortWithinPartitions(*_BLOCK_KEY)
+        .mapInArrow(partial(_prune_blocks, settings, False), _OUTCOME)
+    )
+    earlier = derive(outcomes, chain=chain).join(restarts, ["contig", "chain"], "left")
+    return earlier.where("restart IS NULL OR block < restart.block").select(*outcomes.columns).unionByName(redone)
 
 
 def _kept(outcomes: DataFrame) -> DataFrame:
@@ -148,16 +177,11 @@ def ld_prune(genotypes: GenotypeSet, settings: PruneSettings = PruneSettings())
     inflation 1 / (1 - R2) on all the others exceeds the limit, the worst goes, the later one on ties.
     """
     blocks = _blocks(genotypes, settings)
-    outcomes = materialize(_run(blocks, settings))
-    while True:
-        handed_over = outcomes.selectExpr(
-            "contig", "block + 1 AS block", f"slice(alive, {settings.block_size + 1}, {settings.shared}) AS handed_over"
-        )
-        wrong = handed_over.join(outcomes.select(*_BLOCK_KEY, "assumed"), _BLOCK_KEY).where("assumed != handed_over")
-        if wrong.isEmpty():
-            return _kept(outcomes)
-        redone = _run(blocks.join(wrong.drop("assumed"), _BLOCK_KEY), settings)
-        outcomes = materialize(outcomes.join(wrong, _BLOCK_KEY, "left_anti").unionByName(redone))
+    outcomes, n_chained = materialize(_first_pass(blocks, settings)), 1
+    while not (wrong := _wrong_guesses(outcomes, settings)).isEmpty():
+        n_chained *= _CHAIN_GROWTH
+        outcomes = materialize(_corrected(outcomes, wrong, blocks, n_chained, settings))
+    return _kept(outcomes)
 
 
 def ld_prune_single_pass(genotypes: GenotypeSet, settings: PruneSettings = PruneSettings()) -> DataFrame:
@@ -165,4 +189,4 @@ def ld_prune_single_pass(genotypes: GenotypeSet, settings: PruneSettings = Prune
 
     Every window still meets the limit, because removing a variant never raises another's inflation.
     """
-    return _kept(_run(_blocks(genotypes, settings), settings))
+    return _kept(_first_pass(_blocks(genotypes, settings), settings))

@@ -30,7 +30,8 @@ def write_sam(alignments: DataFrame, lengths: DataFrame, path: str, compress: bo
         IF(mate_contig = contig, '=', nvl(mate_contig, '*')), nvl(mate_pos, 0), tlen,
         IF(seq = '', '*', seq), IF(qual = '', '*', qual),
         'RG:Z:' || sample_id, IF(mate = {_MATE_BY_FLAG}, NULL, 'FI:i:' || mate))"""
-    write_sample_lines(derive(alignments, line=line), path, COORDINATE_ORDER, header, compress)
+    suffix = ".sam.gz" if compress else ".sam"
+    write_sample_lines(derive(alignments, line=line), path, COORDINATE_ORDER, header, suffix)
 
 
 def _read_groups(header: str) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark.functions.expressions import derive, summarize, text, texts
 from exospark.operators.ordering import number_rows, sort_by_range
 from exospark.runtime import local_table, task_count
-from exospark.sources.files import is_gzip, stream_lines
+from exospark.sources.files import is_gzip, list_entries, locate, qualified, stream_lines
 
 _HEADER_CHUNK_BYTES = 1 << 16
 
@@ -97,23 +98,34 @@ def read_headed_files(spark: SparkSession, path: str, pattern: str, marker: str,
     return HeadedFiles(lines, {group.header: group.files for group in sorted(groups, key=lambda group: group.files)})
 
 
-def _save(lines: DataFrame, path: str, compress: bool, *folders: str) -> None:
-    lines.write.mode("overwrite").partitionBy(*folders).text(str(path), compression="gzip" if compress else "none")
+def _save(lines: DataFrame, path: str, suffix: str, *folders: str) -> None:
+    """Spark names all text shards ``.txt``, but other tools go by the suffix. Readers here accept both."""
+    compression = "gzip" if suffix.endswith(".gz") else "none"
+    lines.write.mode("overwrite").partitionBy(*folders).text(str(path), compression=compression)
+    uri = qualified(lines.sparkSession, path)
+    system, _ = locate(uri)
+    shards = [entry.path for entry in list_entries(uri, recursive=True) if entry.base_name.startswith("part-")]
+    renames = {shard: re.sub(r"\.txt(\.gz)?$", suffix, shard) for shard in shards if not shard.endswith(suffix)}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(system.move, renames, renames.values()))
 
 
 def write_lines(
-    lines: DataFrame, path: str, order: Sequence[str], header: str | None = None, compress: bool = False
+    lines: DataFrame, path: str, order: Sequence[str], header: str | None = None, suffix: str = ".txt"
 ) -> None:
-    """Write the ``line`` column in ``order`` as shards that follow each other by name, each with ``header``."""
+    """Write the ``line`` column in ``order`` as shards that follow each other by name, each with ``header``.
+
+    A ``suffix`` that ends in ``.gz`` compresses them.
+    """
     if header is None:
-        _save(sort_by_range(lines, order).select("line"), path, compress)
+        _save(sort_by_range(lines, order).select("line"), path, suffix)
         return
     # The added row without a line makes sure that an empty table still gets its header.
     blank = local_table(lines.sparkSession, [(None,)], "line string")
     ordered = sort_by_range(lines.unionByName(blank, allowMissingColumns=True), order)
     placed = derive(ordered, is_first="monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
     headed = f"IF(is_first, concat_ws('\n', {text(header)}, line), line) AS line"
-    _save(placed.selectExpr(headed).where("line IS NOT NULL"), path, compress)
+    _save(placed.selectExpr(headed).where("line IS NOT NULL"), path, suffix)
 
 
 def _add_header_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +139,7 @@ def _add_header_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def write_sample_lines(
-    lines: DataFrame, path: str, order: Sequence[str], header: str | None = None, compress: bool = False
+    lines: DataFrame, path: str, order: Sequence[str], header: str | None = None, suffix: str = ".txt"
 ) -> None:
     """Write each sample's lines in ``order`` to its folder ``sample_id=<id>``; a large sample gets several shards.
 
@@ -143,4 +155,4 @@ def write_sample_lines(
         ranged = derive(ranged.mapInArrow(_add_header_rows, keyed.schema.toNullable()), is_record="line IS NOT NULL")
         ordered = ranged.sortWithinPartitions("sample_id", "is_record", *keys)
         ordered = ordered.selectExpr("sample_id", f"nvl(line, {header}) AS line")
-    _save(ordered, path, compress, "sample_id")
+    _save(ordered, path, suffix, "sample_id")

@@ -116,7 +116,7 @@ def write_sample_vcfs(calls: DataFrame, path: str, samples: Sequence[str] = (),
     listed = local_table(calls.sparkSession, zip(samples), "sample_id string")
     lines = derive(calls, line=line).unionByName(listed, allowMissingColumns=True)
     header = f"{text(_header())} || '\tFORMAT\t' || sample_id"
-    write_sample_lines(lines, path, [*locus_order(), "ref"], header, compress)
+    write_sample_lines(lines, path, [*locus_order(), "ref"], header, ".vcf.gz" if compress else ".vcf")
 
 
 def read_cohort_vcf(spark: SparkSession, path: str) -> Cohort:
@@ -141,7 +141,7 @@ def write_cohort_vcf(cohort: Cohort, path: str, compress: bool = True) -> None:
     if cohort.samples:
         header, fields = "\t".join([header, "FORMAT", *cohort.samples]), f"{fields}, format, genotypes"
     lines = cohort.records.selectExpr("contig", "pos", "ref", f"concat_ws('\t', {fields}) AS line")
-    write_lines(lines, path, [*locus_order(), "ref"], header, compress)
+    write_lines(lines, path, [*locus_order(), "ref"], header, ".vcf.gz" if compress else ".vcf")
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:

@@ -35,11 +35,11 @@ def put(path: Path, content: str, compress: bool = False) -> str:
     return str(path)
 
 
-def shards(folder: Path) -> list[list[str]]:
+def shards(folder: Path, suffix: str) -> list[list[str]]:
     def content(file: Path) -> bytes:
         return gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
 
-    return [content(file).decode().splitlines() for file in sorted(folder.glob("part-*"))]
+    return [content(file).decode().splitlines() for file in sorted(folder.glob(f"part-*{suffix}"))]
 
 
 def test_the_manifest_strips_only_the_final_mate_suffix(spark, home):
@@ -134,7 +134,7 @@ def test_sam_samples_come_from_read_groups_or_the_file_name(spark, home):
 def test_every_sam_shard_has_a_header_and_continues_the_order(spark, home):
     reads = [read(f"r{pos}", pos, "A", mate_contig="chr1", mate_pos=1) for pos in range(99, 0, -1)]
     sam.write_sam(alignments(spark, reads), contig_lengths(genome(spark, chr10="A", chr2="AA")), home)
-    written = shards(home / "sample_id=S1")
+    written = shards(home / "sample_id=S1", ".sam")
     header = ["@HD\tVN:1.6\tSO:coordinate", "@SQ\tSN:chr2\tLN:2", "@SQ\tSN:chr10\tLN:1", "@RG\tID:S1\tSM:S1"]
     assert len(written) > 1 and all(lines[:4] == header for lines in written)
     assert [line for lines in written for line in lines[4:]] == [
@@ -160,8 +160,8 @@ def test_vcf_compression_is_told_by_content_and_the_sample_by_the_header(spark,
 
 def test_a_sample_without_calls_still_gets_a_vcf(spark, home):
     vcf.write_sample_vcfs(calls(spark, [call("S1", 5, ad=[3, 4], dp=7)]), home, ["S1", "S2"])
-    assert shards(home / "sample_id=S1")[-1][-1] == "chr1\t5\t.\tA\tG\t50.0\t.\t.\tGT:AD:DP:GQ\t0/1:3,4:7:."
-    assert shards(home / "sample_id=S2")[0][-1].endswith("FORMAT\tS2")
+    assert shards(home / "sample_id=S1", ".vcf.gz")[-1][-1] == "chr1\t5\t.\tA\tG\t50.0\t.\t.\tGT:AD:DP:GQ\t0/1:3,4:7:."
+    assert shards(home / "sample_id=S2", ".vcf.gz")[0][-1].endswith("FORMAT\tS2")
 
 
 def test_cohort_files_may_order_their_people_differently(spark, home):
@@ -180,7 +180,7 @@ def test_foreign_definitions_and_sample_fields_pass_through(spark, home):
     source = put(home / "in.vcf", VCF_COLUMNS.replace("#CHROM", "\n".join([*own, "#CHROM"])) + f"A\n{record}\n")
     stores.save_cohort(stores.load_cohort(spark, source), home / "store")
     vcf.write_cohort_vcf(stores.load_cohort(spark, home / "store"), home / "out")
-    (lines,) = shards(home / "out")
+    (lines,) = shards(home / "out", ".vcf.gz")
     assert lines[-4:] == [*own, VCF_COLUMNS.splitlines()[1] + "A", record]
 
 
@@ -190,8 +190,8 @@ def test_cohort_shards_are_complete_files_in_locus_order(spark, home, scattered,
     vcf.write_cohort_vcf(
         cohort(spark, "A", *({"contig": contig, "pos": pos, "genotypes": "0/1"} for contig, pos in loci[::-1])), home
     )
-    written = shards(home)
-    assert all(lines[0].startswith("##fileformat") for lines in written)
+    written = shards(home, ".vcf.gz")
+    assert written and all(lines[0].startswith("##fileformat") for lines in written)
     fields = [line.split("\t") for lines in written for line in lines if not line.startswith("#")]
     assert [(contig, int(pos)) for contig, pos, *_ in fields] == loci
     assert vcf.read_cohort_vcf(spark, home).samples == ("A",)
@@ -255,12 +255,19 @@ def test_lists_may_use_spaces_or_tabs_and_phenotypes_any_column_order(spark, hom
 def test_tables_are_quoted_on_request_and_read_by_column_name(spark, home):
     table = local_table(spark, [(2, 'say "a,b"', None), (1, " x", 1e-300)], "pos bigint, note string, pval double")
     delimited.write_table(table, home, quote=True, order=["pos"])
-    assert shards(home) == [['"pos","note","pval"', '"1"," x","1.0E-300"', '"2","say ""a,b""","NA"']]
+    assert shards(home, ".csv") == [['"pos","note","pval"', '"1"," x","1.0E-300"', '"2","say ""a,b""","NA"']]
     assert rows(delimited.read_table(spark, home, "note string, pval double")) == rows(table, "note", "pval")
     with pytest.raises(ValueError, match="hwepval"):
         delimited.read_table(spark, home, schemas.ASSOC_RESULTS)
 
 
+def test_bedgraph_runs_in_genome_order(spark, home):
+    runs = [("S1", contig, start, start + 5, 1) for contig in ("chr2", "chr10", "chrM") for start in (9, 20, 100)]
+    schema = "sample_id string, contig string, run_start bigint, run_end bigint, depth bigint"
+    delimited.write_bedgraph(local_table(spark, runs[::-1], schema), home)
+    assert sum(shards(home / "sample_id=S1", ".bedGraph"), []) == ["\t".join(map(str, run[1:])) for run in runs]
+
+
 def test_a_region_fetch_reads_no_other_contig_and_storing_again_replaces(spark, home):
     stores.save_alignments(alignments(spark, [read("earlier", 12, "A", contig="1")]), home)
     reads = [

@@ -64,9 +64,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(stored: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan or checkpoint that has too few partitions; large ones stay put."""
+    """Give every core a share of a scan or checkpoint that would leave half of them idle; large ones stay put."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores, *keys) if 2 * stored.rdd.getNumPartitions() <= cores else stored
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -101,6 +101,14 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def work_list(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table of things for tasks to read, whose size the optimizer does not know.
+
+    It would otherwise take whatever the tasks read to be as small as the list, and broadcast it.
+    """
+    return spark.createDataFrame(list(rows), schema)
+
+
 class _WithItsCode:
     """Pickles the way tasks do, so that a class of this package arrives together with its instance."""
 

@@ -13,7 +13,7 @@ from exospark import schemas
 from exospark.functions.expressions import derive, summarize
 from exospark.operators.samples import MAX_PEOPLE
 from exospark.operators.trimming import MATES, PAIR_COLUMNS, per_read
-from exospark.runtime import collect_bounded, local_table
+from exospark.runtime import collect_bounded, local_table, work_list
 from exospark.sources.files import list_entries, part_spans, qualified, stream_lines, write_named_files
 
 SUFFIX = ".fq.gz"
@@ -99,7 +99,7 @@ def read_fastq(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFr
         in_step = zip(first, second) if len(first) == len(second) > 0 else [(None, None)]
         shares += [(*sample, *both) for both in in_step]
     schema = "sample_id string, file1 string, file2 string, complete boolean, span1 array<bigint>, span2 array<bigint>"
-    return local_table(spark, shares, schema).mapInArrow(partial(_read_samples, folder), schemas.PAIRS).distinct()
+    return work_list(spark, shares, schema).mapInArrow(partial(_read_samples, folder), schemas.PAIRS).distinct()
 
 
 def write_fastq(pairs: DataFrame, folder: str, samples: Sequence[str] = (), suffix: str = SUFFIX) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.expressions import derive, summarize, text, texts
 from exospark.operators.ordering import number_rows, sort_by_range
-from exospark.runtime import local_table, task_count
+from exospark.runtime import local_table, task_count, work_list
 from exospark.sources.files import is_gzip, list_entries, locate, qualified, stream_lines
 
 _HEADER_CHUNK_BYTES = 1 << 16
@@ -93,7 +93,7 @@ def read_headed_files(spark: SparkSession, path: str, pattern: str, marker: str,
 
     lines = scan.selectExpr("_metadata.file_path AS file", "value AS line")
     if misnamed := [file for group in groups for file in group.misnamed]:
-        streamed = local_table(spark, zip(misnamed), "file string").mapInArrow(_stream_files, lines.schema)
+        streamed = work_list(spark, zip(misnamed), "file string").mapInArrow(_stream_files, lines.schema)
         lines = lines.where(f"file NOT IN ({texts(misnamed)})").union(streamed)
     return HeadedFiles(lines, {group.header: group.files for group in sorted(groups, key=lambda group: group.files)})
 

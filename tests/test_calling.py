@@ -5,6 +5,7 @@ import pytest
 
 from exospark.operators import calling, evidence, recalibration
 from exospark.operators.haplotypes import haplotype_calls
+from exospark.plans.call import labelled_snps
 from exospark.queries import calling as queries
 from exospark.queries import calling_sql
 from exospark.runtime import local_table
@@ -127,8 +128,14 @@ def test_reassembly_recovers_gaps_that_the_aligner_only_clipped_or_mismatched(sp
             cigar = f"{lead}S" * bool(lead) + f"{100 - lead - tail}M" + f"{tail}S" * bool(tail)
             reads.append(read(f"{copy}-{start}", best + lead + 1, haplotype[start : start + 100], cigar=cigar))
 
-    called = haplotype_calls(alignments(spark, reads), genome(spark, chr1=bases))
-    assert {row[:3]: row[3] for row in rows(called, "pos", "ref", "alt", "gt")} == truth
+    # Reads that end just past the deletion, where the aligner saw mismatches instead.
+    reads += [read(f"end-{start}", start + 1, bases[start:500] + bases[508:512]) for start in range(410, 418)]
+
+    inputs = alignments(spark, reads), genome(spark, chr1=bases)
+    assert {row[:3]: row[3] for row in rows(haplotype_calls(*inputs), "pos", "ref", "alt", "gt")} == truth
+    assert (501,) in rows(labelled_snps(*inputs), "pos")
+    confirmed = labelled_snps(*inputs, calling.CallSettings(confirm_by_reassembly=True))
+    assert rows(confirmed, "pos") == [(151,), (1301,), (1305,)]
 
 
 def test_reassembly_confirms_the_clear_calls_of_the_pileup(spark, folder):

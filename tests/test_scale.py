@@ -9,8 +9,9 @@ import pytest
 from exospark import runtime
 from exospark.operators import calling, evidence, results
 from exospark.operators.ordering import number_rows
+from exospark.sources.fastq import read_fastq, write_fastq
 from exospark.sources.tables import StudyTables
-from tests.builders import alignments, dna, genome, mutate, read
+from tests.builders import alignments, dna, genome, mutate, pairs, read
 from tests.comparison import rows
 
 
@@ -55,6 +56,12 @@ def test_lookups_beyond_the_limit_are_joined_by_a_shuffle(spark, monkeypatch, sc
     assert number_rows(large, ["kind"], ["id"]).collect() == numbered
 
 
+def test_reads_from_a_short_list_of_files_are_not_taken_for_small(spark, tmp_path, capsys):
+    write_fastq(pairs(spark, r=("A", "C")), tmp_path)
+    reads = runtime.materialize(read_fastq(spark, tmp_path))
+    assert "Broadcast" not in plan_of(reads.join(reads.selectExpr("seq2 AS seq1"), "seq1"), capsys)
+
+
 @pytest.mark.parametrize(("operator", "n_joins"), [(evidence.pileup, 1), (calling.call_snps, 2)])
 def test_the_joins_of_a_hot_spot_are_split(spark, configure, scattered, capsys, operator, n_joins):
     rng = random.Random(19)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exospark.functions.contigs import contig_key
-from exospark.functions.expressions import derive, derive_once, finite, summarize
+from exospark.functions.expressions import derive, derive_once, finite, summarize, texts
 from exospark.functions.variants import IS_SNP, VARIANT_TYPE, allele_number, info_value
 
 CALL_KEY = ("sample_id", "contig", "pos", "ref")
@@ -34,10 +34,8 @@ SNP_RULES = {
 
 Rules = Mapping[str, str | Column]
 
-# The distinct ALT alleles of a complete genotype, each with its number of copies.
-CARRIED_ALLELES = """transform(
-    filter(array_distinct(array(allele1, allele2)), no -> no > 0 AND allele1 + allele2 IS NOT NULL),
-    no -> named_struct('allele', get(split(alt, ','), no - 1), 'copies', IF(allele1 = allele2, 2, 1)))"""
+# Substitutions within the purines or within the pyrimidines, as ref and alt.
+TRANSITIONS = ("AG", "GA", "CT", "TC")
 
 
 def current_calls(calls: DataFrame) -> DataFrame:
@@ -62,6 +60,20 @@ def with_alleles(calls: DataFrame) -> DataFrame:
     return derive(calls, allele1=allele_number(1), allele2=allele_number(2), phased="contains(gt, '|')")
 
 
+def with_carried_alleles(calls: DataFrame, condition: str = "true") -> DataFrame:
+    """``with_alleles`` plus carried1 and carried2, the distinct ALT alleles of a complete genotype, or null."""
+
+    def allele(number: str) -> str:
+        is_carried = f"{condition} AND allele1 + allele2 IS NOT NULL AND {number} > 0"
+        return f"IF({is_carried}, split_part(alt, ',', {number}), NULL)"
+
+    return derive(
+        with_alleles(calls),
+        carried1=allele("greatest(allele1, allele2)"),
+        carried2=allele("IF(allele1 = allele2, 0, least(allele1, allele2))"),
+    )
+
+
 def typed_calls(calls: DataFrame) -> DataFrame:
     """Call records with their variant type, parsed genotype and metrics in columns of their own."""
     return with_metrics(with_alleles(calls)).selectExpr(
@@ -118,20 +130,22 @@ def call_summary(calls: DataFrame, catalogue: DataFrame, rules: Rules = SNP_RULE
         ["contig", "pos", "ref"],
         listed="collect_set(allele)",
     )
-    labelled = with_alleles(hard_filter(with_metrics(calls), rules))
+    labelled = hard_filter(with_metrics(calls), rules)
     labelled = derive(labelled, contig=contig_key(), is_snp=IS_SNP, passes=f"{IS_SNP} AND filters = 'PASS'")
-    carrying = derive(labelled, carried=f"IF(passes, {CARRIED_ALLELES}.allele, array())")
-    transitions = "int(array_contains(carried, translate(ref, 'AGCT', 'GATC')))"
+
+    def count_carried(condition: str) -> str:
+        return " + ".join(f"count_if({condition.format(allele=column)})" for column in ("carried1", "carried2"))
+
     counts = summarize(
-        carrying.join(listed, ["contig", "pos", "ref"], "left"),
+        with_carried_alleles(labelled, "passes").join(listed, ["contig", "pos", "ref"], "left"),
         ["sample_id"],
         n_calls="count(*)",
         n_snps="count_if(is_snp)",
         n_pass="count_if(passes)",
-        n_het="count_if(size(carried) > 0 AND allele1 != allele2)",
-        n_hom_alt="count_if(size(carried) > 0 AND allele1 = allele2)",
-        n_transitions=f"sum({transitions})",
-        n_transversions=f"sum(size(carried) - {transitions})",
-        n_known="sum(size(array_intersect(carried, nvl(listed, array()))))",
+        n_het="count(carried1) FILTER (WHERE allele1 != allele2)",
+        n_hom_alt="count(carried1) FILTER (WHERE allele1 = allele2)",
+        n_transitions=count_carried(f"ref || {{allele}} IN ({texts(TRANSITIONS)})"),
+        n_transversions=count_carried(f"ref || {{allele}} NOT IN ({texts(TRANSITIONS)})"),
+        n_known=count_carried("array_contains(listed, {allele})"),
     )
     return derive(counts, ti_tv="try_divide(n_transitions, n_transversions)")

@@ -102,11 +102,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def work_list(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small table of things for tasks to read, whose size the optimizer does not know.
+    """A small table of things to read, dealt evenly to the tasks, whose size the optimizer does not know.
 
     It would otherwise take whatever the tasks read to be as small as the list, and broadcast it.
     """
-    return spark.createDataFrame(list(rows), schema)
+    return spark.createDataFrame(list(rows), schema).repartition(task_count(spark))
 
 
 class _WithItsCode:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.alignments import SECOND_MATE
 from exospark.functions.contigs import contig_rank
-from exospark.functions.expressions import derive, text
+from exospark.functions.expressions import derive, derive_once, text
 from exospark.operators.alignments import COORDINATE_ORDER
 from exospark.runtime import collect_bounded, local_table
 from exospark.sources.text import read_headed_files, write_sample_lines
@@ -60,7 +60,7 @@ def read_sam(spark: SparkSession, path: str) -> DataFrame:
     )
     records = files.lines.where("line != '' AND NOT (startswith(line, '@') AND line RLIKE '^@[A-Z]{2}\t')")
     reads = derive(
-        records.selectExpr("file", "split(line, '\t', 12) AS fields"),
+        derive_once(records, fields="split(line, '\t', 12)"),
         read_group=_tag("RG:Z:"),
         flag="int(fields[1])",
         seq="IF(fields[9] = '*', '', upper(fields[9]))",

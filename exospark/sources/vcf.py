@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.contigs import locus_order
-from exospark.functions.expressions import derive, text, texts
+from exospark.functions.expressions import derive, derive_once, text, texts
 from exospark.functions.variants import ANN_FIELDS, info_value
 from exospark.operators.filtering import SNP_RULES
 from exospark.operators.genotypes import SITE_COLUMNS, Cohort, select_samples
@@ -59,10 +59,8 @@ def _samples_of(header: str) -> tuple[str, ...]:
 
 def _records(lines: DataFrame) -> DataFrame:
     """The file, ``SITE_COLUMNS``, ``format`` and the unsplit sample columns; a lone ``.`` is null."""
-    fields = lines.where("line != '' AND NOT startswith(line, '#')").selectExpr(
-        "file", f"split(line, '\t', {_FIRST_SAMPLE + 1}) AS fields"
-    )
-    return fields.selectExpr(
+    records = lines.where("line != '' AND NOT startswith(line, '#')")
+    return derive_once(records, fields=f"split(line, '\t', {_FIRST_SAMPLE + 1})").selectExpr(
         "file",
         "fields[0] AS contig",
         "bigint(fields[1]) AS pos",

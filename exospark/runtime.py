@@ -35,8 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_setup:
         current = context.getCheckpointDir() or ""
-        if configured and os.path.normpath(urlsplit(configured).path).lstrip("./") not in current:
-            context.setCheckpointDir(configured)
+        if configured:
+            if not (current and os.path.normpath(urlsplit(configured).path).lstrip("./") in current):
+                context.setCheckpointDir(configured)
         elif not current:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")

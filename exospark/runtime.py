@@ -24,6 +24,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_LOOKUP_ROWS = 500_000
 MAX_LOOKUP_BYTES = 32 << 20
 
+# Small row groups, sized after every row, bound the memory of writers and readers even when single values are large.
+_STORE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -58,6 +61,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, by default a new one in the shared folder.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns and row groups that they need.
+    """
+    spark = frame.sparkSession
+    folder = folder or new_folder(spark, "table")
+    frame.write.options(**_STORE_OPTIONS).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is CPU or files, which adaptive execution would coalesce by its bytes."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -68,7 +68,7 @@ def read_note(uri: str) -> str | None:
 
 
 @contextmanager
-def _replacing(uri: str) -> Iterator[pa.NativeFile]:
+def replacing(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so that no reader or retried task sees half a file."""
     system, path = locate(uri)
     folder, _, name = path.rpartition("/")
@@ -81,7 +81,7 @@ def _replacing(uri: str) -> Iterator[pa.NativeFile]:
 
 def write_note(uri: str, content: str = "") -> None:
     """Write a small file all at once."""
-    with _replacing(uri) as stream:
+    with replacing(uri) as stream:
         stream.write(content.encode())
 
 
@@ -149,7 +149,7 @@ def _join_parts(staging: str, target: str, batches: Iterator[pa.RecordBatch]) ->
     system, folder = locate(staging)
     for file in (row for batch in batches for row in batch.to_pylist()):
         ends = []
-        with _replacing(f"{target}/{file['file']}") as whole:
+        with replacing(f"{target}/{file['file']}") as whole:
             for part in file["parts"]:
                 with system.open_input_stream(f"{folder}/{part}") as stream:
                     while chunk := stream.read_buffer(_CHUNK_BYTES):

@@ -84,12 +84,11 @@ NAMES = {
     "CC-BY-NC-ND-4.0": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
 }
 
-# The words that lead up to the name in a one-line notice.
+# The words that open a one-line notice.
 _OPENINGS = [
-    f"{subject} {verb} under {article}"
+    f"{subject} {verb} under"
     for subject in ("", "This work is", "This project is", "This software is")
     for verb in ("licensed", "released", "distributed", "available")
-    for article in ("", "a", "the", "the terms of the")
 ]
 
 
@@ -98,7 +97,8 @@ def known_texts() -> Iterator[tuple[str, str]]:
     yield from FULL_TEXTS.items()
     for licence, name in NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
-        yield from ((licence, f"{opening} {called}") for opening in _OPENINGS for called in (name, licence))
+        endings = (licence, f"the {licence}", name, f"a {name}", f"the {name}", f"the terms of the {name}")
+        yield from ((licence, f"{opening} {ending}") for opening in _OPENINGS for ending in endings)
         if licence in FULL_TEXTS:
             titles = (name, f"The {name}", f"The {name} ({licence})")
             yield from ((licence, f"{title}\n{FULL_TEXTS[licence]}") for title in titles)

@@ -71,7 +71,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     entire line, which finds the notice in a document that is about something else.
 
     Returns ``doc_id``, the entire text's ``digest``, ``is_licence_text`` (that digest is known), ``n_notices`` (known
-    lines, once per licence that they stand for) and all ``licences`` found, sorted and comma-joined, or null.
+    lines, once per licence that they stand for) and ``licences``: those of the entire text, or else those of its
+    notices, sorted and comma-joined; null if there are none.
 
     A null or empty text matches nothing. A wording that the catalogue gives to several licences reports them all.
     Rows without an id are left out, and rows that share one count once.
@@ -80,6 +81,10 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     units = derive_once(texts_of(docs), lines=_canonical_lines("text")).selectExpr(
         "doc_id", f"posexplode(array({_whole('lines')}) || split(lines, '\\n')) AS (line_no, unit)"
     )
+
+    def named(condition: str) -> str:
+        return joined_set(f"collect_set(licence) FILTER (WHERE {condition})", ",")
+
     found = derive(units, digest=_digest("unit")).join(lookup_side(digests), "digest", "left")
     return summarize(
         found.where("line_no = 0 OR licence IS NOT NULL"),
@@ -87,5 +92,5 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         digest="max(digest) FILTER (WHERE line_no = 0)",
         is_licence_text="bool_or(line_no = 0 AND licence IS NOT NULL)",
         n_notices="count_if(line_no > 0)",
-        licences=joined_set("collect_set(licence)", ","),
+        licences=f"coalesce({named('line_no = 0')}, {named('line_no > 0')})",
     )

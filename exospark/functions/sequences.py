@@ -55,12 +55,20 @@ def is_base(letters: str) -> str:
     return f"{letters} IN ({texts(BASES)})"
 
 
-def readings(bases: str) -> str:
-    """Every plain sequence that upper-case IUPAC text stands for."""
-    allowed = ", ".join(f"'{code}', array({texts(options)})" for code, options in IUPAC_CODES.items())
-    return f"""IF({bases} NOT RLIKE '[^{BASES}]', array({bases}), aggregate(
-        split({bases}, ''), array(''),
-        (stems, code) -> flatten(transform(stems, stem -> transform(map({allowed})[code], base -> stem || base)))))"""
+_ALLOWED = f"map({texts(text for entry in IUPAC_CODES.items() for text in entry)})[code]"
+
+
+def n_readings(bases: str) -> str:
+    """How many plain sequences upper-case IUPAC text stands for; null if it has any other letter."""
+    product = f"aggregate(split({bases}, ''), 1L, (n, code) -> n * length({_ALLOWED}))"
+    return f"IF({bases} RLIKE '[^{BASES}]', {product}, 1L)"
+
+
+def reading(bases: str, number: str) -> str:
+    """One of the ``n_readings`` of IUPAC text, by its number from 0."""
+    base = f"substring({_ALLOWED}, int(made.rest % length({_ALLOWED})) + 1, 1)"
+    return f"""IF({bases} NOT RLIKE '[^{BASES}]', {bases}, aggregate(split({bases}, ''), ({number} AS rest, '' AS stem),
+        (made, code) -> (made.rest DIV length({_ALLOWED}) AS rest, made.stem || {base} AS stem)).stem)"""
 
 
 def residue(codon: str) -> str:

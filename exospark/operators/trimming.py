@@ -170,6 +170,26 @@ def trim_pairs(pairs: DataFrame, screen: ContaminantScreen, settings: TrimSettin
     return mark_pair_length(derive(pairs, bases_left=PAIR_BASES), settings.min_length)
 
 
+def trim_delivery(pairs: DataFrame, screen: ContaminantScreen, settings: TrimSettings = TrimSettings()) -> DataFrame:
+    """``validate_pairs`` and ``trim_pairs`` in one pass over raw pairs.
+
+    An invalid pair goes through the chain without any bases, while ``refused`` keeps it as it came.
+    """
+    fields = PAIR_COLUMNS[2:]
+    usable = {name: f"upper({name})" if name.startswith("seq") else name for name in fields}
+    blanked = derive(
+        validate_pairs(pairs),
+        refused=f"IF(status = 'valid', NULL, struct({', '.join(fields)}))",
+        **{name: f"IF(status = 'valid', {value}, '')" for name, value in usable.items()},
+    )
+    return derive(trim_pairs(blanked, screen, settings), pair_kept="pair_kept AND status = 'valid'")
+
+
+def refused_pairs(trimmed: DataFrame, *keep: str) -> DataFrame:
+    """The invalid pairs of ``trim_delivery``, untouched and with their status."""
+    return invalid_pairs(trimmed).select(*PAIR_COLUMNS[:2], "refused.*", *keep, "status")
+
+
 def surviving_pairs(trimmed: DataFrame) -> DataFrame:
     """The cleaned pairs: those of ``trim_pairs`` that are still long enough, without the accounting."""
     return trimmed.where("pair_kept").select(*PAIR_COLUMNS)

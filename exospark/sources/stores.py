@@ -13,8 +13,10 @@ from exospark.operators.alignments import READ_KEY, with_span
 from exospark.operators.genotypes import LOCUS, VARIANT_COLUMNS, Cohort, GenotypeSet
 from exospark.operators.ordering import sort_by_range
 from exospark.operators.samples import Person
-from exospark.runtime import materialize, spread, task_count
+from exospark.operators.trimming import PAIR_COLUMNS, surviving_pairs
+from exospark.runtime import materialize, spread, store, task_count
 from exospark.sources.fasta import read_fasta
+from exospark.sources.fastq import read_fastq
 from exospark.sources.files import list_entries, qualified, read_note, write_note
 from exospark.sources.vcf import read_cohort_vcf
 
@@ -94,8 +96,8 @@ def load_cohort(spark: SparkSession, path: str) -> Cohort:
 
 
 def save_genotypes(genotypes: GenotypeSet, path: str) -> None:
-    """Store a genotype set with its people."""
-    save_table(genotypes.variants.select(*VARIANT_COLUMNS), path)
+    """Store a genotype set with its people, in a folder per contig so that one chromosome is read alone."""
+    save_table(genotypes.variants.select(*VARIANT_COLUMNS).hint("rebalance", "contig"), path, ["contig"])
     people = json.dumps([person._asdict() for person in genotypes.people])
     write_note(_note(genotypes.variants.sparkSession, path, _PEOPLE_NOTE), people)
 
@@ -109,8 +111,20 @@ def load_genotypes(spark: SparkSession, path: str) -> GenotypeSet:
     return GenotypeSet(variants, tuple(Person(**person) for person in json.loads(people)))
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return any(entry.base_name.endswith(".parquet") for entry in list_entries(qualified(spark, path)))
+
+
+def load_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct pairs of a FASTQ folder or a Parquet table, stored, less any that trimming has marked as lost."""
+    if not _is_parquet(spark, path):
+        return store(read_fastq(spark, path))
+    pairs = load_table(spark, path)
+    return surviving_pairs(pairs) if "pair_kept" in pairs.columns else store(pairs.select(*PAIR_COLUMNS).distinct())
+
+
 def load_genome(spark: SparkSession, path: str) -> DataFrame:
     """Genome tiles from a Parquet table or from FASTA files."""
-    if any(entry.base_name.endswith(".parquet") for entry in list_entries(qualified(spark, path))):
+    if _is_parquet(spark, path):
         return load_table(spark, path, schemas.GENOME_TILES)
     return materialize(read_fasta(spark, path))

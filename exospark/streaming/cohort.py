@@ -1,6 +1,7 @@
 """A merged cohort that takes in new and re-called samples without merging everyone again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from exospark.functions.expressions import derive, summarize
 from exospark.functions.variants import IS_SNP
@@ -8,7 +9,7 @@ from exospark.operators.filtering import SNP_RULES, Rules, current_calls, hard_f
 from exospark.operators.genotypes import Cohort
 from exospark.operators.merging import SITE, canonical_contigs, combine_records, fill_absent, with_sample_numbers
 from exospark.operators.samples import sample_ids
-from exospark.streaming.upserts import DEFAULT_BUCKETS, UpsertTable, Version
+from exospark.streaming.upserts import UpsertTable, Version
 
 _SCHEMA = """
     contig string, pos bigint, ref string,
@@ -19,13 +20,17 @@ _SCHEMA = """
     called array<struct<sample_no: int, gt: string>>"""
 
 
+def _combined(sites: DataFrame) -> DataFrame:
+    records = derive(sites, records="filter(latest, record -> record.is_snp)")
+    return combine_records(records).to(StructType.fromDDL(_SCHEMA))
+
+
 def _merge_sites(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Combine the touched sites anew from each sample's latest record; copy the others."""
-    sites = changes.join(stored.select(*SITE, "latest"), list(SITE), "left")
-    sites = derive(sites, both="sort_array(IF(latest IS NULL, arrived, latest || arrived))")
+    """Combine the touched sites anew from each sample's latest record; pass the others on."""
+    sites = changes.selectExpr(*SITE, "latest AS arrived").join(stored.select(*SITE, "latest"), list(SITE), "left")
+    sites = derive(sites, both="IF(latest IS NULL, arrived, sort_array(latest || arrived))")
     sites = derive(sites, latest="filter(both, (record, no) -> NOT record.sample_no <=> get(both, no + 1).sample_no)")
-    combined = combine_records(derive(sites, records="filter(latest, record -> record.is_snp)"))
-    return stored.join(changes, list(SITE), "left_anti").unionByName(combined.select(*stored.columns))
+    return stored.join(changes, list(SITE), "left_anti").unionByName(_combined(sites))
 
 
 class GrowingCohort:
@@ -35,8 +40,8 @@ class GrowingCohort:
     are numbered by arrival and absent ones are only filled in on reading, so a new sample touches just its own sites.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS):
-        self._table = UpsertTable(spark, path, _SCHEMA, "contig, pos DIV 1000000", n_buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = UpsertTable(spark, path, _SCHEMA, _merge_sites)
 
     def add(self, calls: DataFrame, rules: Rules = SNP_RULES) -> Version:
         """Merge in unfiltered calls, all or nothing. Calls that are no newer than the stored ones change nothing."""
@@ -44,8 +49,8 @@ class GrowingCohort:
         samples = known + sorted(set(sample_ids(calls)) - set(known))
         labelled = hard_filter(with_metrics(current_calls(canonical_contigs(calls))), rules)
         record = f"struct(sample_no, called_at, {IS_SNP} AS is_snp, alt, gt, qual, dp, filters)"
-        changes = summarize(with_sample_numbers(labelled, samples), SITE, arrived=f"collect_list({record})")
-        return self._table.upsert(changes, _merge_sites, notes={"samples": samples})
+        changes = summarize(with_sample_numbers(labelled, samples), SITE, latest=f"sort_array(collect_list({record}))")
+        return self._table.upsert(_combined(changes), notes={"samples": samples})
 
     def read(self, version: Version | None = None, missing_to_ref: bool = True) -> Cohort:
         """The cohort of a version, by default the latest, as ``merge_samples`` would give it."""

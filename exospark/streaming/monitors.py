@@ -17,11 +17,10 @@ from exospark.operators.alignments import PAIR_KEY, READ_KEY
 from exospark.operators.contaminants import ContaminantScreen
 from exospark.operators.coverage import coverage_bins
 from exospark.operators.filtering import CALL_KEY, SNP_RULES, Rules, label_snps, select_variant_type
-from exospark.operators.trimming import (
-    TrimSettings, invalid_pairs, surviving_pairs, trim_pairs, valid_pairs, validate_pairs,
-)
-from exospark.runtime import materialize, run_together
-from exospark.streaming.upserts import DEFAULT_BUCKETS, UpsertTable
+from exospark.operators.trimming import TrimSettings, refused_pairs, surviving_pairs, trim_delivery
+from exospark.runtime import run_together, store
+from exospark.session import STATE_ON_DISK
+from exospark.streaming.upserts import UpsertTable, adding
 
 
 def utc_day(timestamp: str) -> str:
@@ -34,11 +33,15 @@ class Monitor(ABC):
 
     input_schema: str
     table_schema: str
-    bucket_by: str
+    table_key: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
-        self.table = UpsertTable(spark, f"{output}/table", self.table_schema, self.bucket_by, n_buckets)
+        self.table = UpsertTable(spark, f"{output}/table", self.table_schema, self.merge)
+
+    def merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        """One row per key from stored and newer rows; by default their other columns are added up."""
+        return adding(*self.table_key)(older, newer)
 
     @abstractmethod
     def new_rows(self, arrivals: DataFrame) -> DataFrame:
@@ -53,7 +56,12 @@ class Monitor(ABC):
         return self.table.read()
 
     def start(self, source: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Watch ``source`` at an interval such as '5 minutes', or by default stop after the files now there."""
+        """Watch ``source`` at an interval such as '5 minutes', or by default stop after the files now there.
+
+        Every key seen is remembered, so the state is kept in RocksDB unless the session has chosen otherwise.
+        """
+        for name, value in STATE_ON_DISK.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         reader = self.spark.readStream.schema(self.input_schema)
         arrivals = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(str(source))
         writer = self.new_rows(arrivals).writeStream.foreachBatch(self.store)
@@ -72,7 +80,7 @@ class TrimTotals(Monitor):
     input_schema = schemas.READ_PAIRS
     table_schema = """
         sample_id string, run_day date, pairs_seen bigint, pairs_invalid bigint, pairs_out bigint, bases_out bigint"""
-    bucket_by = "trunc(run_day, 'month')"
+    table_key = ("sample_id", "run_day")
 
     def __init__(
         self, spark: SparkSession, output: str, contaminants: DataFrame, settings: TrimSettings = TrimSettings()
@@ -84,15 +92,13 @@ class TrimTotals(Monitor):
         return arrivals.dropDuplicates(list(PAIR_KEY))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        keys = ["sample_id", "run_day"]
-        validated = materialize(validate_pairs(derive(batch, run_day=utc_day("sequenced_at"))))
-        invalid = invalid_pairs(validated)
-        trimmed = materialize(trim_pairs(valid_pairs(validated), self._screen, self._settings))
+        trimmed = store(trim_delivery(derive(batch, run_day=utc_day("sequenced_at")), self._screen, self._settings))
+        invalid = refused_pairs(trimmed, "sequenced_at", "run_day")
         totals = summarize(
-            trimmed.unionByName(invalid.select(*keys), allowMissingColumns=True),
-            keys,
+            trimmed,
+            self.table_key,
             pairs_seen="count(*)",
-            pairs_invalid="count_if(pair_kept IS NULL)",
+            pairs_invalid="count_if(status != 'valid')",
             pairs_out="count_if(pair_kept)",
             bases_out="sum(IF(pair_kept, bases_left, 0))",
         )
@@ -100,7 +106,7 @@ class TrimTotals(Monitor):
             self.spark,
             lambda: surviving_pairs(trimmed).write.parquet(f"{self.output}/cleaned/batch={number}", "overwrite"),
             lambda: invalid.write.parquet(f"{self.output}/quarantine/batch={number}", "overwrite"),
-            lambda: self.table.add(totals, keys, number),
+            lambda: self.table.upsert(totals, number),
         )
 
 
@@ -113,17 +119,20 @@ class CurrentCalls(Monitor):
     table_schema = """
         sample_id string, contig string, pos bigint, ref string, alt string, gt string, qual double, dp int,
         info string, called_at timestamp, n_versions bigint"""
-    bucket_by = "sample_id"
+    table_key = CALL_KEY
 
     def new_rows(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select(*CALL_KEY, *self._FIELDS).dropDuplicates([*CALL_KEY, "called_at"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(derive(batch, n_versions="1L"), self._keep_latest, number)
+        self.table.upsert(self._latest(derive(batch, n_versions="1L")), number)
+
+    def merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return self._latest(older.unionByName(newer))
 
-    def _keep_latest(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _latest(self, records: DataFrame) -> DataFrame:
         latest = f"max_by(struct({', '.join(self._FIELDS)}), called_at)"
-        calls = summarize(stored.unionByName(new), CALL_KEY, latest=latest, n_versions="sum(n_versions)")
+        calls = summarize(records, CALL_KEY, latest=latest, n_versions="sum(n_versions)")
         return calls.select(*CALL_KEY, "latest.*", "n_versions")
 
 
@@ -135,7 +144,7 @@ class DailyFilterCounts(Monitor):
 
     input_schema = schemas.SAMPLE_CALLS
     table_schema = "call_day date, label string, sample_id string, n_records bigint"
-    bucket_by = "trunc(call_day, 'month')"
+    table_key = ("call_day", "label", "sample_id")
 
     def __init__(self, spark: SparkSession, output: str, rules: Rules = SNP_RULES):
         super().__init__(spark, output)
@@ -149,7 +158,7 @@ class DailyFilterCounts(Monitor):
         labels = label_snps(batch, self._rules).selectExpr(
             f"{utc_day('called_at')} AS call_day", "explode(split(filters, ';')) AS label", "sample_id"
         )
-        self.table.add(summarize(labels, labels.columns, n_records="count(*)"), labels.columns, number)
+        self.table.upsert(summarize(labels, self.table_key, n_records="count(*)"), number)
 
     def result(self) -> DataFrame:
         return summarize(self.table.read(), ["call_day", "label"], n_records="sum(n_records)", n_samples="count(*)")
@@ -160,11 +169,11 @@ class CoverageBins(Monitor):
 
     input_schema = schemas.ALIGNMENTS
     table_schema = "sample_id string, contig string, bin_start bigint, n_reads bigint, aligned_bases bigint"
-    bucket_by = "sample_id"
+    table_key = ("sample_id", "contig", "bin_start")
 
     def new_rows(self, arrivals: DataFrame) -> DataFrame:
         mapped = arrivals.where(IS_MAPPED).select(*READ_KEY, "flag", "contig", "pos", "cigar")
         return mapped.dropDuplicates(list(READ_KEY))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.add(coverage_bins(batch), ["sample_id", "contig", "bin_start"], number)
+        self.table.upsert(coverage_bins(batch), number)

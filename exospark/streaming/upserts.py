@@ -1,101 +1,120 @@
-"""All-or-nothing upserts into plain Parquet folders."""
+"""All-or-nothing upserts into plain Parquet folders, at a cost that follows the size of the change."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exospark.functions.expressions import derive, summarize
-from exospark.runtime import collect_bounded, local_table, materialize
-from exospark.sources.files import exists, list_entries, qualified, read_note, write_note
+from exospark.functions.expressions import summarize
+from exospark.runtime import local_table, store
+from exospark.sources.files import exists, list_entries, locate, qualified, read_note, write_note
 
-DEFAULT_BUCKETS = 16
+# Merges older and newer rows, each with distinct keys, into rows with distinct keys. It must be associative.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+# A layer is kept at least this many times as large as the one after it.
+_LAYER_RATIO = 2
+
+
+def adding(*keys: str) -> Merge:
+    """The merge that adds up every column that is not one of ``keys``."""
+
+    def add(older: DataFrame, newer: DataFrame) -> DataFrame:
+        sums = {name: f"sum({name})" for name in older.columns if name not in keys}
+        return summarize(older.unionByName(newer), keys, **sums)
+
+    return add
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder that holds each bucket, and whatever its writer wants to remember."""
+    """One state of a table: its layers' folders and row counts, oldest first, and what its writer wants to remember."""
 
     number: int = -1
-    n_buckets: int = DEFAULT_BUCKETS
-    folders: dict[str, str] = field(default_factory=dict)
+    layers: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
-def _data_folder(number: int) -> str:
-    return f"data/{number:09d}"
-
-
 class UpsertTable:
-    """A table whose rows are hashed into buckets by ``bucket_by``, for one writer at a time.
+    """A table kept as layers of changes that are merged on reading, for one writer at a time.
 
-    An upsert writes new copies of just the buckets it touches, then a small file that names the folders in use.
-    A stop before that leaves the previous version whole. ``n_buckets`` only counts when the table is created.
-    Superseded folders stay on disk, so earlier versions remain readable.
+    An upsert writes its changes as a new layer, then a small file that names the layers in use; a stop before that
+    leaves the previous version whole. The newest layers are compacted when they approach the one before in size, so
+    there are only logarithmically many, and a row is rewritten only logarithmically often. Merges shuffle on the
+    whole key, which spreads a large sample over all tasks.
+
+    A writer removes the layers that it wrote itself once none of its last ``keep_versions`` versions uses them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: str, n_buckets: int = DEFAULT_BUCKETS):
-        self._spark, self._path, self._schema = spark, qualified(spark, path), schema
-        self._bucket_by, self._n_buckets = bucket_by, n_buckets
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, keep_versions: int = 10):
+        self._spark, self._path, self._schema, self._merge = spark, qualified(spark, path), schema, merge
+        self._own_layers: set[str] = set()
+        self._kept_versions: deque[Version] = deque(maxlen=max(keep_versions, 1))
+
+    def _names_in(self, folder: str) -> list[str]:
+        folder = f"{self._path}/{folder}"
+        return [entry.base_name for entry in list_entries(folder)] if exists(folder) else []
 
     def latest(self) -> Version:
         """The last version that was completed."""
-        folder = f"{self._path}/versions"
-        names = [entry.base_name for entry in list_entries(folder)] if exists(folder) else []
-        complete = [name for name in names if name.endswith(".json")]
-        if not complete:
-            return Version(n_buckets=self._n_buckets)
-        return Version(**json.loads(read_note(f"{folder}/{max(complete)}")))
+        complete = [name for name in self._names_in("versions") if name.endswith(".json")]
+        return Version(**json.loads(read_note(f"{self._path}/versions/{max(complete)}"))) if complete else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        return self._read_folders((version or self.latest()).folders.values())
+        return self._read_layers(list((version or self.latest()).layers))
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions that the latest no longer uses, for the table's owner to clear away."""
-        current = self.latest()
-        in_use = {folder.rpartition("/")[0] for folder in current.folders.values()}
-        earlier = (_data_folder(number) for number in range(current.number))
-        return [path for folder in earlier if folder not in in_use and exists(path := f"{self._path}/{folder}")]
-
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        if not paths:
-            return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        """The layers that the latest version doesn't use, earlier writers' included, for the owner to clear away."""
+        return [self._folder(name) for name in sorted(self._names_in("data") - self.latest().layers.keys())]
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        number: int | None = None,
-        notes: dict | None = None,
-    ) -> Version:
-        """Replace the touched buckets by ``merge(their rows, changes)``.
+    def _folder(self, layer: str) -> str:
+        return f"{self._path}/data/{layer}"
+
+    def _read_layers(self, layers: Sequence[str]) -> DataFrame:
+        if not layers:
+            return local_table(self._spark, [], self._schema)
+        newest_first = (self._spark.read.schema(self._schema).parquet(self._folder(name)) for name in reversed(layers))
+        return reduce(lambda newer, older: self._merge(older, newer), newest_first)
+
+    def _write_layer(self, rows: DataFrame, number: int) -> dict[str, int]:
+        name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        n_rows = store(rows, self._folder(name)).count()
+        self._own_layers.add(name)
+        return {name: n_rows} if n_rows else {}
+
+    def _compacted(self, layers: dict[str, int], number: int) -> dict[str, int]:
+        names, sizes, first = list(layers), list(layers.values()), len(layers) - 1
+        while first > 0 and _LAYER_RATIO * sum(sizes[first:]) > sizes[first - 1]:
+            first -= 1
+        if first == len(layers) - 1:
+            return layers
+        return dict(zip(names[:first], sizes)) | self._write_layer(self._read_layers(names[first:]), number)
+
+    def _expire_own_layers(self) -> None:
+        for name in self._own_layers.difference(*(version.layers for version in self._kept_versions)):
+            system, path = locate(self._folder(name))
+            system.delete_dir(path)
+            self._own_layers.remove(name)
+
+    def upsert(self, changes: DataFrame, number: int | None = None, notes: dict | None = None) -> Version:
+        """Merge in rows of the table's schema, at most one per key.
 
         A ``number`` that the table has already reached is a replay and changes nothing. The changes are computed
         even then, because a streaming batch only commits its state once it has been read.
         """
-        current, changes = self.latest(), materialize(changes)
-        number = current.number + 1 if number is None else number
-        if number <= current.number:
-            return current
-
-        bucket, target = f"pmod(xxhash64({self._bucket_by}), {current.n_buckets})", _data_folder(number)
-        touched = collect_bounded(changes.selectExpr(bucket).distinct(), current.n_buckets, "buckets")
-        touched = {f"bucket={row[0]}" for row in touched}
-        merged = merge(self._read_folders(current.folders[name] for name in touched & current.folders.keys()), changes)
-        writer = derive(merged, bucket=bucket).hint("rebalance", "bucket").write
-        writer.mode("overwrite").partitionBy("bucket").parquet(f"{self._path}/{target}")
-
-        folders = {name: folder for name, folder in current.folders.items() if name not in touched}
-        folders |= {name: f"{target}/{name}" for name in touched if exists(f"{self._path}/{target}/{name}")}
-        version = Version(number, current.n_buckets, folders, current.notes if notes is None else notes)
+        version = self.latest()
+        number = version.number + 1 if number is None else number
+        if number <= version.number:
+            changes.write.format("noop").mode("append").save()
+            return version
+        layers = self._compacted(version.layers | self._write_layer(changes, number), number)
+        version = Version(number, layers, version.notes if notes is None else notes)
+        self._kept_versions.append(version)
         write_note(f"{self._path}/versions/{number:09d}.json", json.dumps(asdict(version)))
+        self._expire_own_layers()
         return version
-
-    def add(self, counts: DataFrame, keys: Sequence[str], number: int) -> Version:
-        """Upsert by adding every column that is not one of ``keys`` to the stored one."""
-        sums = {name: f"sum({name})" for name in counts.columns if name not in keys}
-        return self.upsert(counts, lambda stored, new: summarize(stored.unionByName(new), keys, **sums), number)

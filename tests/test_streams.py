@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from exospark import cli
 from exospark.queries import arrivals_sql, reads_sql
 from exospark.runtime import local_table
+from exospark.session import STATE_ON_DISK
 from exospark.sources.tables import StudyTables
 from exospark.streaming import monitors, upserts
 from tests.comparison import assert_same_rows, rows, run_sql
@@ -60,29 +61,43 @@ def test_each_pair_is_cleaned_or_quarantined_exactly_once(spark, tiny_folder, tm
     assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("read_name", "status"), invalid)
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_is_all_or_nothing(spark, tmp_path, monkeypatch):
+def test_an_upsert_is_all_or_nothing_and_old_layers_are_compacted_and_expire(spark, tmp_path, monkeypatch):
     schema = "key int, n bigint"
-    table = upserts.UpsertTable(spark, str(tmp_path), schema, "key", n_buckets=4)
-    first = table.add(local_table(spark, [(key, 1) for key in range(20)], schema), ["key"], 0)
-    change = local_table(spark, [(3, 5)], schema)
+
+    def writer():
+        return upserts.UpsertTable(spark, str(tmp_path), schema, upserts.adding("key"), keep_versions=1)
 
     def fail(*_):
         raise OSError("stopped for the test")
 
+    (inherited,) = writer().upsert(local_table(spark, [(key, 1) for key in range(5)], schema)).layers
+    table = writer()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(upserts, "write_note", fail)
-        table.add(change, ["key"], 1)
-    assert rows(table.read()) == [(key, 1) for key in range(20)]
+        table.upsert(local_table(spark, [(3, 50)], schema))
+    assert rows(table.read()) == [(key, 1) for key in range(5)]
+
+    sizes = [list(table.upsert(local_table(spark, [(key, 5)], schema)).layers.values()) for key in range(3, 7)]
+    assert sizes == [[5, 1], [5, 2], [5, 2, 1], [7]]
+    assert rows(table.read()) == [(key, (key < 5) + 5 * (key >= 3)) for key in range(7)]
+    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == [inherited]
+
+
+def test_a_small_batch_over_every_sample_writes_little(spark, folder, tmp_path):
+    calls, monitor = StudyTables(spark, folder)["sample_calls"], monitors.CurrentCalls(spark, str(tmp_path))
+
+    def stored_bytes(batch, number):
+        monitor.store(batch, number)
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
 
-    second = table.add(change, ["key"], 1)
-    assert rows(table.read()) == [(key, 6 if key == 3 else 1) for key in range(20)]
-    assert len(second.folders.items() - first.folders.items()) == 1
-    assert table.superseded_folders() == []
-    table.add(table.read(), ["key"], 2)
-    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["000000000", "000000001"]
+    whole = stored_bytes(calls, 0)
+    assert stored_bytes(calls.dropDuplicates(["sample_id"]), 1) < 1.06 * whole
 
 
-def test_a_folder_is_watched_from_the_command_line(spark, tiny_folder, tmp_path):
+def test_a_folder_is_watched_from_the_command_line_with_its_state_on_disk(spark, tiny_folder, tmp_path):
+    for setting in STATE_ON_DISK:
+        spark.conf.unset(setting)
     cli.main(["watch", "coverage", "--source", f"{tiny_folder}/align*.parquet", "--output", str(tmp_path)], spark)
     stored = monitors.CoverageBins(spark, str(tmp_path)).result()
     assert_same_rows(stored, run_sql(tiny_folder, arrivals_sql.COVERAGE_BINS))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()

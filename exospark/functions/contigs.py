@@ -1,5 +1,7 @@
 """Contig names, which differ between sources, and their numeric codes and order."""
 
+from collections.abc import Sequence
+
 from exospark.functions.expressions import texts
 
 AUTOSOMES = tuple(f"chr{number}" for number in range(1, 23))
@@ -28,14 +30,23 @@ def chromosome_name(code: str = "chr") -> str:
     return f"concat('chr', CASE {code} {named} ELSE string({code}) END)"
 
 
+def is_chromosome(code: int, contig: str = "contig") -> str:
+    """True for every spelling of one chromosome; a plain list, so that it reaches the scan."""
+    keys = [str(code), *(name for name, number in CHROMOSOME_CODES.items() if number == code)]
+    keys += ["M"] * ("MT" in keys)
+    return f"{contig} IN ({texts(prefix + key for key in keys for prefix in ('chr', ''))})"
+
+
 def is_autosome(contig: str = "contig") -> str:
     """True for chromosomes 1 to 22 in either spelling; a plain list, so that it reaches the scan."""
     return f"{contig} IN ({texts(AUTOSOMES)}, {texts(name.removeprefix('chr') for name in AUTOSOMES)})"
 
 
-def contig_rank(contig: str = "contig") -> str:
-    """The leading sort key of genome order: chr1 to chr22, X, Y, the mitochondrion, then all others."""
-    ordered = (*CANONICAL_CONTIGS, "chrMT")
+def contig_rank(contig: str = "contig", ordered: Sequence[str] = (*CANONICAL_CONTIGS, "chrMT")) -> str:
+    """The leading sort key of genome order: the ``ordered`` contigs, then all others.
+
+    By default the mitochondrion keeps its place when annotation has renamed it.
+    """
     return f"pmod(array_position(array({texts(ordered)}), {contig}) - 1, {len(ordered) + 1})"
 
 

@@ -20,6 +20,10 @@ IS_SNP = f"({is_base('ref')} AND ({is_base('alt')} OR alt RLIKE '^[ACGT](,[ACGT]
 VARIANT_TYPE = f"""CASE WHEN {IS_SNP} THEN 'SNP'
     WHEN {is_base("ref")} AND alt RLIKE '(^|,)[ACGT](,|$)' THEN 'MIXED' ELSE 'OTHER' END"""
 
+# A record's type by whether its ALT alleles change the length of the sequence: all, none or some of them.
+TYPE_BY_LENGTH = """CASE WHEN forall(split(alt, ','), allele -> length(allele) = length(ref)) THEN 'SNP'
+    WHEN forall(split(alt, ','), allele -> length(allele) != length(ref)) THEN 'INDEL' ELSE 'MIXED' END"""
+
 
 def info_value(key: str, info: str = "info") -> str:
     """The text under an INFO key, matched whole and by case; null if the key is absent or empty."""
@@ -81,6 +85,11 @@ def decode_field(value: str) -> str:
     return value
 
 
-# The sorted gene symbols and the worst impact among the ANN entries in ``info``.
-ANN_GENES = joined_set(f"array_remove({ann_values('gene')}, '')", ",")
+def ann_genes(decoded: bool = False) -> str:
+    """The sorted gene symbols among the ANN entries in ``info``, as written or with ``encode_field`` undone."""
+    genes = f"array_remove({ann_values('gene')}, '')"
+    return joined_set(f"transform({genes}, gene -> {decode_field('gene')})" if decoded else genes, ",")
+
+
+# The worst impact among the ANN entries in ``info``.
 ANN_TOP_IMPACT = impact_name(f"array_min(transform({ann_values('impact')}, name -> {impact_rank('name')}))")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from exospark.functions.alignments import CIGAR_OPERATIONS, GENOME_END, IS_MAPPED, advances_genome, is_aligned
 from exospark.functions.arrays import Ragged, vectorized
-from exospark.functions.contigs import contig_rank
+from exospark.functions.contigs import CANONICAL_CONTIGS, contig_rank
 from exospark.functions.expressions import derive, summarize
 from exospark.functions.sequences import PHRED_OFFSET
 from exospark.operators.ordering import number_rows
@@ -20,9 +20,11 @@ FRAGMENT_KEY = ("sample_id", "contig", "outer_start", "outer_end")
 
 _IS_PLACED = "contig IS NOT NULL AND pos IS NOT NULL"
 
+CONTIG_RANK = contig_rank(ordered=CANONICAL_CONTIGS)
+
 # Genome order. Unmapped reads that carry their mate's position sort there; those without one come last.
 COORDINATE_ORDER = (
-    f"IF({_IS_PLACED}, {contig_rank()}, 1000)",
+    f"IF({_IS_PLACED}, {CONTIG_RANK}, 1000)",
     f"IF({_IS_PLACED}, contig, NULL)",
     f"IF({_IS_PLACED}, pos, NULL)",
     "read_name",

@@ -70,6 +70,17 @@ def with_genome_bases(pieces: DataFrame, genome: DataFrame) -> DataFrame:
     return derive(joined, genome_bases=padded).drop("window_bases")
 
 
+def placed_segments(alignments: DataFrame, genome: DataFrame) -> DataFrame:
+    """The segments with their genome bases and the ``lead_in``, the base sequenced just before each.
+
+    This is all that calling and recalibration need of the reads, so a job that does both stores it once.
+    """
+    return with_genome_bases(segments(alignments), genome).selectExpr(
+        *"sample_id mate mapq reverse read_length contig window_no start offset size bases quals genome_bases".split(),
+        "substring('N' || seq || 'N', IF(reverse, offset + size + 2, offset + 1), 1) AS lead_in",
+    )
+
+
 def _single_bases(placed: DataFrame) -> DataFrame:
     """Pick the base at the 1-based ``place`` of each segment: pos, read_offset, base and quality."""
     return derive(
@@ -103,14 +114,13 @@ def _is_evidence(rule: EvidenceRule) -> str:
 
 
 def trusted_reads(alignments: DataFrame, rule: EvidenceRule) -> DataFrame:
-    """The reads that are mapped well enough to count."""
+    """The reads, or the segments of reads, that are mapped well enough to count."""
     return alignments.where(f"mapq >= {rule.min_mapq}")
 
 
-def mismatch_evidence(alignments: DataFrame, genome: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:
-    """One row per evidence base that is not the genome's."""
-    compared = with_genome_bases(segments(trusted_reads(alignments, rule)), genome)
-    return unmatched_bases(compared).where(_is_evidence(rule))
+def mismatch_evidence(placed: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:
+    """One row per evidence base of ``placed_segments`` that is not the genome's."""
+    return unmatched_bases(trusted_reads(placed, rule)).where(_is_evidence(rule))
 
 
 def _over_sites(pieces: DataFrame, sites: DataFrame) -> DataFrame:
@@ -120,9 +130,9 @@ def _over_sites(pieces: DataFrame, sites: DataFrame) -> DataFrame:
     return derive(paired.where("pos > start AND pos <= start + size"), place="int(pos - start)")
 
 
-def evidence_at(alignments: DataFrame, sites: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:
-    """One row per evidence base at the given distinct sites (contig, pos, ref and optionally sample_id)."""
-    return _single_bases(_over_sites(segments(trusted_reads(alignments, rule)), sites)).where(_is_evidence(rule))
+def evidence_at(pieces: DataFrame, sites: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:
+    """One row per evidence base of some segments at distinct sites (contig, pos, ref and optionally sample_id)."""
+    return _single_bases(_over_sites(trusted_reads(pieces, rule), sites)).where(_is_evidence(rule))
 
 
 def _pile_up(min_quality: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

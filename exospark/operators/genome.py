@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from exospark.functions.contigs import contig_rank
 from exospark.functions.expressions import derive, summarize
+from exospark.runtime import collect_bounded
 
 # The width of the genome windows that reads and exons are joined to.
 WINDOW = 1000
 
+# A SAM or VCF header lists all contigs, so the list has to fit in memory anyway.
+MAX_CONTIGS = 1_000_000
+
 
 def retile(pieces: DataFrame, width: int, overhang: int = 0) -> DataFrame:
     """Cut gapless pieces of any size into tiles that start at multiples of ``width``.
@@ -40,6 +45,12 @@ def contig_lengths(genome: DataFrame) -> DataFrame:
     return summarize(genome, ["contig"], length="max(tile_start + octet_length(seq))")
 
 
+def listed_contigs(lengths: DataFrame, rank: str = contig_rank()) -> list[tuple[str, int]]:
+    """``contig_lengths`` in the order of a file header."""
+    ranked = collect_bounded(lengths.selectExpr(rank, "contig", "length"), MAX_CONTIGS, "contigs")
+    return [(contig, length) for _, contig, length in sorted(ranked)]
+
+
 def describe_tiles(genome: DataFrame) -> DataFrame:
     """Upper-case the tiles, counting the bases that were soft-masked (n_masked) and unknown (n_unknown)."""
     return derive(

@@ -1,19 +1,20 @@
 """Stage 4: known ids and predicted effects for every record of the cohort."""
 
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark import schemas
 from exospark.operators.catalogues import annotate_ids, rename_contigs
 from exospark.operators.effects import annotate_effects, attach_effects, effect_summary, snp_alleles
+from exospark.operators.genome import MAX_CONTIGS
 from exospark.operators.genotypes import Cohort
 from exospark.plans.outputs import RunFolder
-from exospark.runtime import local_table, run_together
+from exospark.runtime import collect_bounded, local_table, run_together
 from exospark.sources.delimited import read_renames, write_table
 from exospark.sources.stores import load_cohort, load_genome, load_table, save_cohort
-from exospark.sources.vcf import read_catalogue, read_cohort_vcf, write_cohort_vcf
+from exospark.sources.vcf import read_catalogue, read_cohort_vcf, rename_contig_lines, write_cohort_vcf
 
 ANNOTATED = "annotated.vcf"
 DEFAULT_RENAMES = {"chrM": "chrMT"}
@@ -30,6 +31,12 @@ class AnnotationFiles:
     renames: str | None = None
 
 
+def _renames(spark: SparkSession, files: AnnotationFiles) -> DataFrame:
+    if files.renames:
+        return read_renames(spark, files.renames).select("old_name", "new_name").dropna()
+    return local_table(spark, DEFAULT_RENAMES.items(), "old_name string, new_name string")
+
+
 def annotate_cohort(spark: SparkSession, cohort: str, files: AnnotationFiles, output: str) -> Cohort:
     """Annotate the cohort VCF or store at ``cohort``, leaving genotypes, filters and other INFO as they are.
 
@@ -38,7 +45,9 @@ def annotate_cohort(spark: SparkSession, cohort: str, files: AnnotationFiles, ou
     the table ``effects`` and its counts, ``effect_summary``.
     """
     with RunFolder(spark, output, [cohort, *astuple(files)]) as run:
-        source = load_cohort(spark, cohort)
+        source, renames = load_cohort(spark, cohort), _renames(spark, files)
+        names = dict(sorted(collect_bounded(renames, MAX_CONTIGS, "renames"), reverse=True))
+        source = replace(source, meta=rename_contig_lines(source.meta, names))
 
         def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
             return run.keep(
@@ -48,11 +57,6 @@ def annotate_cohort(spark: SparkSession, cohort: str, files: AnnotationFiles, ou
                 lambda session, path: read_cohort_vcf(session, path).records,
             )
 
-        def renames() -> DataFrame:
-            if files.renames:
-                return read_renames(spark, files.renames)
-            return local_table(spark, DEFAULT_RENAMES.items(), "old_name string, new_name string")
-
         def add_ids() -> DataFrame:
             common = step("population_ids.vcf", lambda: annotate_ids(renamed, read_catalogue(spark, files.population)))
             return step("clinical_ids.vcf", lambda: annotate_ids(common, read_catalogue(spark, files.clinical)))
@@ -61,7 +65,7 @@ def annotate_cohort(spark: SparkSession, cohort: str, files: AnnotationFiles, ou
             transcripts = load_table(spark, files.transcripts, schemas.TRANSCRIPTS)
             return annotate_effects(snp_alleles(renamed), transcripts, load_genome(spark, files.genome))
 
-        renamed = step("renamed.vcf", lambda: rename_contigs(source.records, renames()))
+        renamed = step("renamed.vcf", lambda: rename_contigs(source.records, renames))
         run.export("renamed", lambda path: save_cohort(source.with_records(renamed), path))
         named, effects = run_together(spark, add_ids, lambda: run.keep("effects", predict))
         run.export("effect_summary", lambda path: write_table(effect_summary(effects), path, "\t"))

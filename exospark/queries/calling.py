@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark.operators import calling, evidence, haplotypes, recalibration
 from exospark.operators.alignments import READ_KEY, remove_duplicates, with_read_group
 from exospark.operators.evidence import EVIDENCE_COLUMNS, SITE_KEY
-from exospark.operators.filtering import exclude_filtered
 from exospark.operators.samples import sample_ids
-from exospark.plans.call import call_with_recalibration, labelled_snps
+from exospark.plans.call import call_raw_variants, call_with_recalibration, learn_errors
 from exospark.plans.outputs import RunFolder
-from exospark.runtime import materialize
+from exospark.runtime import new_folder, store
 from exospark.sources.tables import StudyTables
 
 
@@ -36,7 +35,7 @@ def call_snps(spark: SparkSession, folder: str) -> DataFrame:
 def haplotype_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's SNPs and indels from reassembled haplotypes, which is more accurate near gaps and repeats."""
     reads, genome = _reads_and_genome(spark, folder)
-    return haplotypes.haplotype_calls(materialize(reads), genome)
+    return haplotypes.haplotype_calls(store(reads), genome)
 
 
 def site_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,24 +59,19 @@ def coverage_aware_genotypes(spark: SparkSession, folder: str) -> DataFrame:
     return calling.coverage_aware_genotypes(reads, calling.call_snps(reads, genome), samples)
 
 
-def _learn_errors(run: RunFolder, reads: DataFrame, genome: DataFrame) -> DataFrame:
-    trusted = exclude_filtered(materialize(labelled_snps(reads, genome)))
-    return run.keep("recalibration_table", lambda: recalibration.recalibration_table(reads, genome, trusted))
-
-
 def recalibration_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return each sample's error rates by quality, cycle and context, away from its own trusted SNPs."""
     reads, genome = _reads_and_genome(spark, folder)
     with RunFolder.fresh(spark, "recalibration") as run:
-        return _learn_errors(run, materialize(reads), genome)
+        return learn_errors(run, reads, genome)
 
 
 def recalibrated_qualities(spark: SparkSession, folder: str) -> DataFrame:
     """Write all alignments with recalibrated qualities, and return each read's new ones."""
     tables = StudyTables(spark, folder)
-    reads = materialize(tables.reads())
+    reads = store(tables.reads())
     with RunFolder.fresh(spark, "recalibration") as run:
-        errors = _learn_errors(run, reads, tables["genome_tiles"])
+        errors = learn_errors(run, reads, tables["genome_tiles"])
         rewritten = run.table("recalibrated", lambda: recalibration.apply_recalibration(reads, errors))
     return rewritten.select(*READ_KEY, "qual", "n_changed")
 
@@ -85,6 +79,16 @@ def recalibrated_qualities(spark: SparkSession, folder: str) -> DataFrame:
 def recalibrated_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Run the two-pass calling job on the de-duplicated alignments, and return its labelled SNPs."""
     tables = StudyTables(spark, folder)
-    reads = materialize(remove_duplicates(with_read_group(tables.reads())))
+    reads = store(remove_duplicates(with_read_group(tables.reads())))
     with RunFolder.fresh(spark, "call") as run:
         return call_with_recalibration(run, reads, tables["genome_tiles"]).select(*calling.CALL_COLUMNS, "filters")
+
+
+def raw_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the de-duplicated alignments' raw SNPs and indels as VCF files, and return their records."""
+    tables, job = StudyTables(spark, folder), new_folder(spark, "raw-variants")
+    store(remove_duplicates(with_read_group(tables.reads())), f"{job}/alignments")
+    records = call_raw_variants(spark, f"{job}/alignments", tables.path("genome_tiles"), f"{job}/output")
+    ad, pl = (f"array_join(CAST({name} AS array<string>), ',') AS {name}" for name in ("ad", "pl"))
+    call = ("ref", "alt", "variant_type", "gt", "qual", ad, "bigint(dp) AS dp", "gq", pl)
+    return records.selectExpr("call_round", *SITE_KEY, *call, "contig_length")

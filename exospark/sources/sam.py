@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.alignments import SECOND_MATE
-from exospark.functions.contigs import contig_rank
 from exospark.functions.expressions import derive, derive_once, text
-from exospark.operators.alignments import COORDINATE_ORDER
-from exospark.runtime import collect_bounded, local_table
+from exospark.operators.alignments import CONTIG_RANK, COORDINATE_ORDER
+from exospark.operators.genome import listed_contigs
+from exospark.runtime import local_table
 from exospark.sources.text import read_headed_files, write_sample_lines
 
 FILE_NAMES = "{*.sam,part-*.txt}{,.gz}"
 
-# Every file's header lists all contigs, so the list has to fit in memory anyway.
-MAX_CONTIGS = 1_000_000
-
 _MATE_BY_FLAG = f"IF((flag & {SECOND_MATE}) = 0, 1, 2)"
 
 
@@ -22,8 +19,7 @@ def write_sam(alignments: DataFrame, lengths: DataFrame, path: str, compress: bo
 
     ``lengths`` is the genome's (contig, length). A mate number that the flag doesn't give travels in the FI tag.
     """
-    contigs = sorted(collect_bounded(lengths.selectExpr(contig_rank(), "contig", "length"), MAX_CONTIGS, "contigs"))
-    sequences = "".join(f"@SQ\tSN:{contig}\tLN:{length}\n" for _, contig, length in contigs)
+    sequences = "".join(f"@SQ\tSN:{contig}\tLN:{length}\n" for contig, length in listed_contigs(lengths, CONTIG_RANK))
     header = f"'@HD\tVN:1.6\tSO:coordinate\n' || {text(sequences)} || '@RG\tID:' || sample_id || '\tSM:' || sample_id"
     line = f"""concat_ws(
         '\t', read_name, flag, nvl(contig, '*'), nvl(pos, 0), mapq, nvl(cigar, '*'),

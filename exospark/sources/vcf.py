@@ -1,17 +1,22 @@
 """VCF text, plain or gzip: single-sample call files, multi-sample cohorts and sites-only catalogues."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.contigs import locus_order
 from exospark.functions.expressions import derive, derive_once, text, texts
 from exospark.functions.variants import ANN_FIELDS, info_value
-from exospark.operators.filtering import SNP_RULES
+from exospark.operators.filtering import SNP_RULES, Rules
+from exospark.operators.genome import listed_contigs
 from exospark.operators.genotypes import SITE_COLUMNS, Cohort, select_samples
 from exospark.runtime import local_table, spread
-from exospark.sources.text import HeadedFiles, read_headed_files, write_lines, write_sample_lines
+from exospark.sources.files import stream_lines
+from exospark.sources.text import HeadedFiles, read_headed_files, read_lines, write_lines, write_sample_lines
 
 FILE_NAMES = "{*.vcf,part-*.txt}{,.gz,.bgz}"
 
@@ -28,18 +33,41 @@ _DEFINITIONS = f"""\
 ##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">
 ##FORMAT=<ID=AD,Number=R,Type=Integer,Description="Reads per allele">
 ##FORMAT=<ID=DP,Number=1,Type=Integer,Description="Read depth">
-##FORMAT=<ID=GQ,Number=1,Type=Integer,Description="Genotype quality">""".splitlines()
-_FILTERS = [f'##FILTER=<ID={name},Description="{rule}">' for name, rule in SNP_RULES.items()]
+##FORMAT=<ID=GQ,Number=1,Type=Integer,Description="Genotype quality">
+##FORMAT=<ID=PL,Number=G,Type=Integer,Description="Phred-scaled genotype likelihoods">""".splitlines()
+_CONTIG = "##contig=<ID="
 _COLUMNS = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO"
 
 _SITE_FIELDS = ", ".join(f"nvl(string({column}), '.')" for column in SITE_COLUMNS)
 _FIRST_SAMPLE = len(SITE_COLUMNS) + 1
 
 
+def filter_lines(rules: Rules) -> list[str]:
+    """The meta lines that declare hard filters."""
+    return [f'##FILTER=<ID={name},Description="{rule}">' for name, rule in rules.items()]
+
+
+def contig_lines(lengths: DataFrame) -> list[str]:
+    """The meta lines that declare a genome's (contig, length), which tools that merge or index files expect."""
+    return [f"{_CONTIG}{contig},length={length}>" for contig, length in listed_contigs(lengths)]
+
+
+def rename_contig_lines(meta: Sequence[str], names: Mapping[str, str]) -> tuple[str, ...]:
+    """Meta lines with the contigs that they declare renamed."""
+    return tuple(re.sub(f"(?<=^{_CONTIG})[^,>]+", lambda old: names.get(old[0], old[0]), line) for line in meta)
+
+
+def first_meta_lines(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The meta lines of the first file under ``path``, if there is one."""
+    files = sorted(read_lines(spark, path, FILE_NAMES).inputFiles())[:1]
+    lines = (line.as_py() for file in files for chunk in stream_lines(unquote(file)) for line in chunk)
+    return tuple(takewhile(lambda line: line.startswith("##"), lines))
+
+
 def _header(inherited: Sequence[str] = ()) -> str:
-    """Our own definitions, and the inherited meta lines that define something else."""
+    """Our own definitions, the inherited meta lines that define something else, and any other customary filters."""
     lines = {}
-    for line in (*_DEFINITIONS, *_FILTERS, *inherited):
+    for line in (*_DEFINITIONS, *inherited, *filter_lines(SNP_RULES)):
         if not line.startswith("##fileformat"):
             lines.setdefault(line.split(",")[0] if "=<ID=" in line else line, line)
     return "\n".join(["##fileformat=VCFv4.3", *lines.values(), _COLUMNS])
@@ -75,10 +103,11 @@ def _records(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_sample_vcfs(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def read_sample_vcfs(spark: SparkSession, path: str, detailed: bool = False) -> tuple[DataFrame, list[str]]:
     """The calls of all single-sample files under ``path``, and their sorted samples, also those without a call.
 
     Calls have sample_id, ``SITE_COLUMNS``, gt, ad, dp and gq. A file's sample is the one its header names.
+    ``detailed`` adds ``pl``, and the ``contig_length`` that the record's own file declares.
     """
     files, owners = _open(spark, path), []
     for header, names in files.headers.items():
@@ -90,6 +119,15 @@ def read_sample_vcfs(spark: SparkSession, path: str) -> tuple[DataFrame, list[st
     def value(key: str) -> str:
         return f"nullif(get(split(genotypes, ':'), find_in_set('{key}', replace(format, ':', ',')) - 1), '.')"
 
+    details = []
+    if detailed:
+        declared = files.lines.where(f"startswith(line, '{_CONTIG}')").selectExpr(
+            "file",
+            f"regexp_extract(line, '{_CONTIG}([^,>]+)') AS contig",
+            "try_cast(regexp_extract(line, ',length=([0-9]+)') AS bigint) AS contig_length",
+        )
+        records = records.join(declared.hint("merge"), ["file", "contig"], "left")
+        details = [f"try_cast(split({value('PL')}, ',') AS array<bigint>) AS pl", "contig_length"]
     calls = records.selectExpr(
         "sample_id",
         *SITE_COLUMNS,
@@ -97,24 +135,30 @@ def read_sample_vcfs(spark: SparkSession, path: str) -> tuple[DataFrame, list[st
         f"try_cast(split({value('AD')}, ',') AS array<int>) AS ad",
         f"int({value('DP')}) AS dp",
         f"try_cast({value('GQ')} AS int) AS gq",
+        *details,
     )
     return calls, sorted({sample for _, sample in owners})
 
 
-def write_sample_vcfs(calls: DataFrame, path: str, samples: Sequence[str] = (), compress: bool = True) -> None:
+def write_sample_vcfs(
+    calls: DataFrame, path: str, samples: Sequence[str] = (), compress: bool = True, meta: Sequence[str] = ()
+) -> None:
     """Write each sample's calls in locus order. ``samples`` get a file even if they have no calls.
 
     Calls need sample_id, contig, pos, ref, alt and gt; any other column of ``read_sample_vcfs`` may be absent.
+    ``meta`` lines are added to every header.
     """
     absent = dict.fromkeys(("snpid", "qual", "filters", "info", "dp", "gq"), "string(NULL)")
     absent["ad"] = "CAST(NULL AS array<int>)"
     calls = derive(calls, **{name: null for name, null in absent.items() if name not in calls.columns})
-    values = "gt, array_join(CAST(ad AS array<string>), ',', '.'), string(dp), string(gq)"
-    line = f"concat_ws('\t', {_SITE_FIELDS}, 'GT:AD:DP:GQ', array_join(array({values}), ':', '.'))"
+    keys, values = "GT:AD:DP:GQ", "gt, array_join(CAST(ad AS array<string>), ',', '.'), string(dp), string(gq)"
+    if "pl" in calls.columns:
+        keys, values = f"{keys}:PL", f"{values}, array_join(CAST(pl AS array<string>), ',', '.')"
+    line = f"concat_ws('\t', {_SITE_FIELDS}, '{keys}', array_join(array({values}), ':', '.'))"
     listed = local_table(calls.sparkSession, zip(samples), "sample_id string")
     lines = derive(calls, line=line).unionByName(listed, allowMissingColumns=True)
-    header = f"{text(_header())} || '\tFORMAT\t' || sample_id"
-    write_sample_lines(lines, path, [*locus_order(), "ref"], header, ".vcf.gz" if compress else ".vcf")
+    header = f"{text(_header(meta))} || '\tFORMAT\t' || sample_id"
+    write_sample_lines(lines, path, [*locus_order(), "ref", "alt"], header, ".vcf.gz" if compress else ".vcf")
 
 
 def read_cohort_vcf(spark: SparkSession, path: str) -> Cohort:

@@ -1,3 +1,4 @@
+import gzip
 import math
 import random
 
@@ -5,7 +6,7 @@ import pytest
 
 from exospark.operators import calling, evidence, recalibration
 from exospark.operators.haplotypes import haplotype_calls
-from exospark.plans.call import labelled_snps
+from exospark.plans.call import call_raw_variants, labelled_snps
 from exospark.queries import calling as queries
 from exospark.queries import calling_sql
 from exospark.runtime import local_table
@@ -70,7 +71,7 @@ def test_gaps_are_anchored_also_across_genome_windows(spark):
 def test_errors_are_counted_as_sequenced_and_away_from_own_sites(spark):
     reads = alignments(spark, [read("r", 1, "AGGTC", flag=16, mate=2, cigar="4M1S", qual=qualities(5, 30, 30, 30, 30))])
     known = local_table(spark, [("S1", "chr1", 3), ("S2", "chr1", 2)], "sample_id string, contig string, pos bigint")
-    table = recalibration.recalibration_table(reads, genome(spark, chr1="ACGT"), known)
+    table = recalibration.recalibration_table(evidence.placed_segments(reads, genome(spark, chr1="ACGT")), known)
     assert rows(table, "covariate", "level", "n_obs", "n_err") == [
         ("context", "CC", 1, 1),
         ("context", "GA", 1, 0),
@@ -159,3 +160,69 @@ def test_reassembly_confirms_the_clear_calls_of_the_pileup(spark, folder):
         for gap in gaps
     ]
     assert sum(found) >= 0.9 * len(gaps) > 10
+
+
+def gapped(name, bases, pos, deleted=0, inserted="", n_reads=30):
+    """Reads of 100 genome bases with a gap after ``pos``."""
+    gap = f"{deleted}D" if deleted else f"{len(inserted)}I"
+    return [
+        read(
+            f"{name}-{lead}",
+            pos - lead + 1,
+            bases[pos - lead : pos] + inserted + bases[pos + deleted : pos + deleted + 100 - lead],
+            cigar=f"{lead}M{gap}{100 - lead}M",
+        )
+        for lead in range(35, 35 + n_reads)
+    ]
+
+
+def test_neither_a_pile_nearby_nor_the_length_of_a_deletion_loses_a_call(spark):
+    bases, truth = dna(random.Random(9), 2000), {}
+    truth["piled", 321, bases[320], mutate(bases[320], 0)] = ("1/1", 30)
+    reads = [read(f"snp{at}", at + 1, mutate(bases, 320)[at : at + 100], sample_id="piled") for at in range(250, 280)]
+    reads += [read(f"pile{no}", 431, bases[430:530], sample_id="piled") for no in range(4000)]
+    for size in (39, 120, 500):
+        for pos in (*range(500, 700, 13), 501, 699):
+            reads += [each | {"sample_id": f"{size}@{pos}"} for each in gapped("r", bases, pos, size)]
+            leftmost = next(at for at in range(pos, 0, -1) if bases[at - 1] != bases[at - 1 + size])
+            truth[f"{size}@{pos}", leftmost, bases[leftmost - 1 : leftmost + size], bases[leftmost - 1]] = ("1/1", 30)
+    called = haplotype_calls(alignments(spark, reads), genome(spark, chr1=bases))
+    assert {row[:4]: row[4:] for row in rows(called, "sample_id", "pos", "ref", "alt", "gt", "ad_alt")} == truth
+
+
+def test_raw_files_join_alleles_on_opposite_haplotypes_and_declare_the_genome(spark, tmp_path):
+    rng = random.Random(10)
+    bases = "".join(dna(rng, 295) + "CAGTC" for _ in range(4)) + dna(rng, 100)
+
+    def plain(pos, base, n_reads=10):
+        changed = bases[: pos - 1] + base + bases[pos:]
+        return [read(f"{pos}{base}{at}", at + 1, changed[at : at + 100]) for at in range(pos - 50, pos - 50 + n_reads)]
+
+    reads = plain(297, "T") + plain(297, "C", 8)
+    reads += plain(597, "T") + gapped("opposite", bases, 597, deleted=2, n_reads=9)
+    reads += plain(897, "A") + gapped("together", mutate(bases, 896), 897, inserted="TT", n_reads=10)
+    reads += plain(1197, "G", 4) + [read("quiet", 1, bases[:100], sample_id="S2")]
+    alignments(spark, reads).write.parquet(f"{tmp_path}/reads")
+    genome(spark, chr1=bases, chrM="ACGT").write.parquet(f"{tmp_path}/genome")
+    records = call_raw_variants(spark, f"{tmp_path}/reads", f"{tmp_path}/genome", f"{tmp_path}/out").collect()
+
+    for no in (1, 2):
+        assert sorted((r.pos, r.ref, r.alt, r.variant_type, r.gt, r.ad) for r in records if r.call_round == no) == [
+            (297, "A", "C,T", "SNP", "1/2", [0, 8, 10]),
+            (597, "AGT", "A,TGT", "MIXED", "1/2", [0, 9, 10]),
+            (896, "C", "CCT", "INDEL", "0/1", [10, 10]),
+            (897, "A", "T", "SNP", "0/1", [10, 10]),
+            (1197, "A", "G", "SNP", "1/1", [0, 4]),
+        ]
+    for record in records:
+        assert "0/0 0/1 1/1 0/2 1/2 2/2".split()[record.pl.index(0)] == record.gt
+        assert (record.gq, record.contig_length) == (min(sorted(record.pl)[1], 99), len(bases))
+    homozygous = next(record for record in records if (record.call_round, record.pos) == (1, 1197))
+    assert homozygous.pl == [round(40 * math.log10(2997)), round(40 * math.log10(2)), 0]
+
+    def lines(output, sample):
+        files = sorted((tmp_path / "out" / output / f"sample_id={sample}").glob("*.vcf.gz"))
+        return [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+
+    assert {"##contig=<ID=chrM,length=4>", "##contig=<ID=chr1,length=1300>"} < set(lines("raw_1.vcf", "S2"))
+    assert [line.split()[1] for line in lines("raw_2_snps.vcf", "S1") if line[0] != "#"] == ["297", "897", "1197"]

@@ -176,7 +176,7 @@ def ld_prune(genotypes: GenotypeSet, settings: PruneSettings = PruneSettings())
     Each window first loses its constant variants and those linear in earlier ones. Then, while a variant's
     inflation 1 / (1 - R2) on all the others exceeds the limit, the worst goes, the later one on ties.
     """
-    blocks = _blocks(genotypes, settings)
+    blocks = materialize(_blocks(genotypes, settings))
     outcomes, n_chained = materialize(_first_pass(blocks, settings)), 1
     while not (wrong := _wrong_guesses(outcomes, settings)).isEmpty():
         n_chained *= _CHAIN_GROWTH

@@ -6,7 +6,7 @@ import pytest
 from exospark.operators.linkage import LinkageWindow, clump, ld_r2, linked_pairs
 from exospark.queries import association as queries
 from exospark.queries import reports_sql
-from exospark.runtime import local_table
+from exospark.runtime import local_table, materialize
 from tests import brute_force
 from tests.builders import genotype_set, linked_dosages
 from tests.comparison import assert_same_rows, rows, run_sql
@@ -67,3 +67,15 @@ def test_members_never_lead_along_a_chain_of_linked_variants(spark):
     )
     assert len(expected["lead_pos"].unique()) > 4
     assert_same_rows(clump(genotype_set(spark, texts), results), expected)
+
+
+def test_a_long_chain_of_leads_takes_no_more_passes_than_a_short_one(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr("exospark.operators.linkage.materialize", lambda frame: passes.append(1) or materialize(frame))
+    for n_variants in (10, 2000):
+        # Every variant is linked to the next, and is a little more significant.
+        results = [(1, pos, 1e-12 * pos) for pos in range(1, n_variants + 1)]
+        results = local_table(spark, results, "chr int, pos bigint, pval double")
+        clumps = clump(genotype_set(spark, ["0112"] * n_variants), results, max_bases=1)
+        assert rows(clumps, "pos", "lead_pos") == [(pos, pos - 1 + pos % 2) for pos in range(1, n_variants + 1)]
+    assert len(passes) == 2 * 3

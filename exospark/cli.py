@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -28,13 +28,14 @@ _OPTIONS = {
     "clinical": {"help": "sites-only VCF of clinical variants"},
     "transcripts": {"help": "Parquet table of gene models"},
     "renames": {"help": "two-column map of contig names (default: chrM to chrMT)", "required": False},
-    "phenotypes": {"help": "text file with the header FID IID severity sex age"},
+    "phenotypes": {"help": "text file with the header FID IID, the trait and any other columns"},
     "keep": {"help": "list of FID and IID to keep (default: everyone)", "required": False},
     "remove": {"help": "list of FID and IID to remove", "required": False},
     "sex": {"help": "list of FID, IID and sex", "required": False},
     "genotypes": {"help": "genotype set written by the qc job"},
     "covariates": {"help": "covariate CSV written by the ancestry job"},
     "pvalues": {"help": "p-value CSV"},
+    "partner": {"help": "p-value CSV of a study of other people"},
     "output": {"help": "folder for the job's outputs; run again with the same one to resume"},
 }
 _ANNOTATION = ("population", "clinical", "transcripts", "genome", "renames")
@@ -56,6 +57,7 @@ _JOBS = {
     "align": _Job(align.align_reads, ("fastq", "genome"), "mapping"),
     "finish": _Job(align.finish_alignments, ("sam", "genome")),
     "call": _Job(call.call_variants, ("alignments", "genome"), "calling"),
+    "raw-variants": _Job(call.call_raw_variants, ("alignments", "genome"), "calling"),
     "merge": _Job(merge.merge_cohort, ("vcfs",), "merge"),
     "annotate": _Job(annotate.annotate_cohort, ("cohort", _ANNOTATION)),
     "study": _Job(study.run_study, ("cohort", _PEOPLE), "study"),
@@ -64,6 +66,8 @@ _JOBS = {
     "qc": _Job(study.filter_cohort, ("cohort", _PEOPLE), "study"),
     "ancestry": _Job(study.estimate_ancestry, ("genotypes",), "study"),
     "associate": _Job(study.associate, ("genotypes", "covariates"), "study"),
+    "model": _Job(study.model_phenotype, ("cohort", _PEOPLE), "study"),
+    "replicate": _Job(study.replicate_results, ("pvalues", "partner")),
     "report": _Job(study.summarize_results, ("pvalues",), "study"),
     "genes": _Job(study.describe_tested_variants, ("pvalues", "cohort")),
     "linkage": _Job(study.measure_linkage, ("genotypes",), "study"),
@@ -76,15 +80,22 @@ _MONITORS = {"trim": TrimTotals, "calls": CurrentCalls, "filters": DailyFilterCo
 
 
 def with_setting(settings: object, assignment: str) -> object:
-    """A copy of nested settings with one value changed, given like ``trim.kmers.k=21``."""
+    """A copy of nested settings with one value changed, given like ``trim.kmers.k=21``.
+
+    A list is comma-separated. An entry of a table such as ``calling.filters`` is added, replaced or, if empty, removed.
+    """
     path, _, value = assignment.partition("=")
+    if isinstance(settings, Mapping) and path:
+        return {name: entry for name, entry in {**settings, path: value}.items() if name != path or value}
     name, _, rest = path.partition(".")
     known = [field.name for field in fields(settings)] if is_dataclass(settings) else []
     if name not in known:
         raise ValueError(f"Unknown setting {name!r}; choose from {known}.")
     current = getattr(settings, name)
-    if rest or is_dataclass(current):
+    if rest or is_dataclass(current) or isinstance(current, Mapping):
         return replace(settings, **{name: with_setting(current, f"{rest}={value}")})
+    if isinstance(current, tuple):
+        return replace(settings, **{name: tuple(filter(None, value.split(",")))})
     return replace(settings, **{name: value if isinstance(current, str | None) else json.loads(value)})
 
 

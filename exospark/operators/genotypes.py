@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from exospark.functions.arrays import Ragged, in_slices, struct_of, text_rows, vectorized
-from exospark.functions.contigs import chromosome_code
+from exospark.functions.contigs import is_chromosome
 from exospark.functions.expressions import derive, summarize
 from exospark.operators.samples import Person
 from exospark.runtime import materialize
@@ -213,7 +213,7 @@ def extract_variants(genotypes: GenotypeSet, loci: DataFrame) -> GenotypeSet:
 
 def select_chromosome(genotypes: GenotypeSet, code: int) -> GenotypeSet:
     """Keep the variants of one chromosome, given by its number."""
-    return genotypes.where(f"{chromosome_code()} = {code}")
+    return genotypes.where(is_chromosome(code))
 
 
 def person_totals(genotypes: GenotypeSet, tally: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:

@@ -4,7 +4,7 @@ Genotype rows hold one entry per person, so the list of people is the one table
 size is checked against ``MAX_PEOPLE`` wherever it is collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,10 @@ MALE, FEMALE, UNKNOWN_SEX = 1, 2, 0
 
 
 class Person(NamedTuple):
-    """One row of the sample sheet. ``sex`` is from the sex list and ``pheno_sex`` from the phenotype file."""
+    """One row of the sample sheet. ``sex`` is from the sex list and ``pheno_sex`` from the phenotype file.
+
+    ``phenotypes`` holds every column of the person's phenotype line as text, by its name in lower case.
+    """
 
     sample_id: str
     on_keep: bool = True
@@ -32,6 +35,7 @@ class Person(NamedTuple):
     severity: int | None = None
     pheno_sex: int | None = None
     age: float | None = None
+    phenotypes: Mapping[str, str | None] | None = None
 
 
 def sample_ids(frame: DataFrame) -> list[str]:
@@ -54,16 +58,22 @@ def _naming_lines(lines: DataFrame) -> DataFrame:
 
 
 def current_phenotypes(phenotypes: DataFrame, trait: str = "severity") -> DataFrame:
-    """Each person's last phenotype line, with the ordinal column ``trait`` as severity and unknown codes as null."""
-    latest = summarize(
-        _naming_lines(phenotypes), ["sample_id"], line=f"max_by(struct(`{trait}` AS trait, sex, age), line_no)"
-    )
+    """Each person's last phenotype line, with the ordinal column ``trait`` as severity and unknown codes as null.
+
+    Sex and age may be absent. The map ``phenotypes`` holds the line as it is.
+    """
+    names = [name.lower() for name in phenotypes.columns if name.lower() not in ("line_no", "fid", "iid")]
+    sex, age = (name if name in names else f"{kind}(NULL)" for name, kind in (("sex", "int"), ("age", "double")))
+    whole = ", ".join(f"{text(name)}, string(`{name}`)" for name in names)
+    line = f"struct(`{trait}` AS trait, {sex} AS sex, {age} AS age, map({whole}) AS phenotypes)"
+    latest = summarize(_naming_lines(phenotypes), ["sample_id"], line=f"max_by({line}, line_no)")
     return latest.selectExpr(
         "sample_id",
         "true AS phenotyped",
         "IF(line.trait >= 1, line.trait, NULL) AS severity",
         f"IF(line.sex IN ({MALE}, {FEMALE}), line.sex, NULL) AS pheno_sex",
         "IF(line.age >= 0 AND NOT isnan(line.age), line.age, NULL) AS age",
+        "line.phenotypes",
     )
 
 
@@ -78,8 +88,10 @@ def list_membership(lists: DataFrame) -> DataFrame:
     )
 
 
-def sample_sheet(samples: DataFrame, lists: DataFrame, phenotypes: DataFrame, trait: str = "severity") -> DataFrame:
-    """One row of ``SHEET_SCHEMA`` per genotyped sample.
+def sample_sheet(
+    samples: DataFrame, lists: DataFrame, phenotypes: DataFrame, trait: str = "severity", whole_lines: bool = False
+) -> DataFrame:
+    """One row of ``SHEET_SCHEMA`` per genotyped sample, and with ``whole_lines`` the map of all its ``phenotypes``.
 
     A line names the person whose sample id equals both its fid and iid exactly; other lines are ignored. Where a
     file names someone twice, its last line counts.
@@ -96,6 +108,7 @@ def sample_sheet(samples: DataFrame, lists: DataFrame, phenotypes: DataFrame, tr
         "severity",
         "pheno_sex",
         "age",
+        *["phenotypes"] * whole_lines,
     )
 
 
@@ -107,4 +120,4 @@ def collect_people(sheet: DataFrame) -> tuple[Person, ...]:
 
 def people_table(spark: SparkSession, people: Sequence[Person]) -> DataFrame:
     """People as a sample sheet."""
-    return local_table(spark, people, SHEET_SCHEMA)
+    return local_table(spark, (person[:-1] for person in people), SHEET_SCHEMA)

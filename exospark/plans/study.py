@@ -13,7 +13,7 @@ from exospark import schemas
 from exospark.functions.contigs import locus_order
 from exospark.functions.expressions import derive, summarize, text
 from exospark.operators import results as result_tables
-from exospark.operators.ancestry import build_covariates, covariate_schema, pca
+from exospark.operators.ancestry import build_covariates, component_names, pca
 from exospark.operators.association import RESULT_SCHEMA, Design, association_results
 from exospark.operators.extraction import extract_fields, extract_positions, variant_report, with_genes
 from exospark.operators.genotypes import (
@@ -37,6 +37,9 @@ COVARIATES = "covariates"
 _ANCESTRY_OUTPUTS = ("kept_variants", "pruned_variants", "pruned_genotypes", "components", "eigenvalues", COVARIATES)
 _GENE_OUTPUTS = ("tested.vcf", "tested_fields", "significant.vcf", "significant_fields", "gene_report")
 _LINKAGE_SCHEMA = "chr int, bp_a bigint, snp_a string, bp_b bigint, snp_b string, n_people bigint, r2 double"
+_COMBINED_SCHEMA = """
+    chr int, pos bigint, snpid string, effect double, pval double, partner_pval double, combined_pval double,
+    q_value double, replicated boolean"""
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,15 @@ class PeopleFiles:
 
 @dataclass(frozen=True)
 class StudySettings:
-    """The parameters of the study. Linkage is only measured if an ``index_snp`` is named."""
+    """The parameters of the study. Linkage is only measured if an ``index_snp`` is named.
+
+    The model explains the phenotype column ``trait`` by the columns ``terms`` and the first ancestry components. A
+    term is categorical if it holds text or is named in ``categorical``.
+    """
 
     trait: str = "severity"
+    terms: tuple[str, ...] = ("sex", "age")
+    categorical: tuple[str, ...] = ()
     limits: QcLimits = QcLimits()
     pruning: PruneSettings = PruneSettings()
     n_components: int = 20
@@ -64,17 +73,19 @@ class StudySettings:
     linkage: LinkageWindow = LinkageWindow()
 
 
-def load_sample_sheet(samples: DataFrame, files: PeopleFiles, trait: str = "severity") -> DataFrame:
+def load_sample_sheet(
+    samples: DataFrame, files: PeopleFiles, trait: str = "severity", whole_lines: bool = False
+) -> DataFrame:
     """The sample sheet of the genotyped ``samples``, from the hand-kept files."""
     spark = samples.sparkSession
     lists = read_sample_lists(spark, keep=files.keep, remove=files.remove, sex=files.sex)
-    sheet = sample_sheet(samples, lists, read_phenotypes(spark, files.phenotypes, trait), trait)
+    sheet = sample_sheet(samples, lists, read_phenotypes(spark, files.phenotypes, trait), trait, whole_lines)
     return sheet if files.keep else derive(sheet, on_keep="true")
 
 
 def _load_people(cohort: Cohort, files: PeopleFiles, trait: str) -> tuple[Person, ...]:
     samples = local_table(cohort.records.sparkSession, zip(cohort.samples), "sample_id string")
-    return collect_people(load_sample_sheet(samples, files, trait))
+    return collect_people(load_sample_sheet(samples, files, trait, whole_lines=True))
 
 
 def report_sex(run: RunFolder, genotypes: GenotypeSet) -> DataFrame:
@@ -112,25 +123,29 @@ def prune_variants(run: RunFolder, genotypes: GenotypeSet, settings: PruneSettin
 
 
 def derive_covariates(run: RunFolder, genotypes: GenotypeSet, settings: StudySettings = StudySettings()) -> DataFrame:
-    """Prune, then write ``pruned_genotypes``, ``components``, ``eigenvalues`` and the ``covariates`` (returned)."""
+    """Prune, then write ``pruned_genotypes``, ``components``, ``eigenvalues`` and ``covariates`` (returned as text)."""
     spark = run.spark
     if not run.finished(*_ANCESTRY_OUTPUTS):
         pruned = extract_variants(genotypes, prune_variants(run, genotypes, settings.pruning).where("kept"))
         run.export("pruned_genotypes", lambda path: save_genotypes(pruned, path))
         components = pca(pruned, settings.n_components)
         tables = {
-            COVARIATES: build_covariates(spark, components, settings.n_covariate_components),
+            COVARIATES: build_covariates(spark, components, settings.n_covariate_components, settings.trait),
             "components": components.wide_table(spark, settings.n_components),
             "eigenvalues": local_table(spark, enumerate(components.eigenvalues, 1), "component int, eigenvalue double"),
         }
         for name, table in tables.items():
             run.export(name, partial(write_table, table.coalesce(1)))
-    return read_table(spark, run.path(COVARIATES), covariate_schema(settings.n_covariate_components))
+    return read_table(spark, run.path(COVARIATES))
+
 
+def _design(genotypes: GenotypeSet, covariates: DataFrame, settings: StudySettings) -> Design:
+    terms = [*settings.terms, *component_names(settings.n_covariate_components)]
+    return Design(genotypes, covariates, settings.trait, terms, settings.categorical)
 
-def fit_models(run: RunFolder, genotypes: GenotypeSet, covariates: DataFrame) -> DataFrame:
+
+def fit_models(run: RunFolder, genotypes: GenotypeSet, design: Design) -> DataFrame:
     """Write the ``null_model`` and every variant's test, ``pvalues``, which is returned."""
-    design = Design(genotypes, covariates)
     run.export("null_model", lambda path: write_table(design.null_model().coalesce(1), path))
     return run.keep(
         "pvalues",
@@ -211,8 +226,35 @@ def associate(
 ) -> DataFrame:
     """Test every variant of a stored genotype set against the trait, adjusted for a covariate CSV."""
     with RunFolder(spark, output, [genotypes, covariates], settings) as run:
-        table = read_table(spark, covariates, covariate_schema(settings.n_covariate_components))
-        return fit_models(run, load_genotypes(spark, genotypes), table)
+        stored = load_genotypes(spark, genotypes)
+        return fit_models(run, stored, _design(stored, read_table(spark, covariates), settings))
+
+
+def model_phenotype(
+    spark: SparkSession, cohort: str, files: PeopleFiles, output: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
+    """Test a cohort's variants against any ordinal phenotype column, adjusted for any others and for ancestry.
+
+    Runs quality control, ancestry and association, with the trait and terms of the settings. Returns ``pvalues``
+    with ``n_people``, the number of people who have the trait and every term.
+    """
+    with RunFolder(spark, output, [cohort, *astuple(files)], settings) as run:
+        genotypes = control_quality(run, load_cohort(spark, cohort), files, settings)
+        design = _design(genotypes, derive_covariates(run, genotypes, settings), settings)
+        return derive(fit_models(run, genotypes, design), n_people=f"{design.model.n_people}L")
+
+
+def replicate_results(spark: SparkSession, pvalues: str, partner: str, output: str) -> DataFrame:
+    """Check a p-value CSV against that of a partner study, and write and return the ``combined`` results."""
+    with RunFolder(spark, output, [pvalues, partner]) as run:
+        own = read_table(spark, pvalues, schemas.ASSOC_RESULTS)
+        other = read_table(spark, partner, "chr int, pos bigint, hwepval double, pval double")
+        return run.keep(
+            "combined",
+            lambda: result_tables.replicate(own, other),
+            lambda results, path: write_table(results, path, order=["chr", "pos"]),
+            lambda session, path: read_table(session, path, _COMBINED_SCHEMA),
+        )
 
 
 def _read_results(spark: SparkSession, pvalues: str) -> DataFrame:
@@ -234,11 +276,12 @@ def describe_tested_variants(spark: SparkSession, pvalues: str, cohort: str, out
 
 
 def measure_linkage(spark: SparkSession, genotypes: str, output: str, settings: StudySettings) -> DataFrame:
-    """Measure the linkage between the index SNP and its neighbours in a stored genotype set."""
+    """Measure the linkage around the index SNP, reading only its chromosome from a stored genotype set."""
     if not settings.index_snp:
         raise ValueError("Name the index_snp whose linkage is to be measured.")
     with RunFolder(spark, output, [genotypes], settings) as run:
-        return report_linkage(run, load_genotypes(spark, genotypes), settings)
+        chromosome = select_chromosome(load_genotypes(spark, genotypes), settings.index_chromosome)
+        return report_linkage(run, chromosome, settings)
 
 
 def export_genotypes(spark: SparkSession, genotypes: str, output: str) -> None:
@@ -250,21 +293,27 @@ def export_genotypes(spark: SparkSession, genotypes: str, output: str) -> None:
 
 
 def run_study(
-    spark: SparkSession, cohort: str, files: PeopleFiles, output: str, settings: StudySettings = StudySettings()
+    spark: SparkSession,
+    cohort: str,
+    files: PeopleFiles,
+    output: str,
+    settings: StudySettings = StudySettings(),
+    decode_genes: bool = False,
 ) -> DataFrame:
     """Run quality control, ancestry, association, the reports and linkage on an annotated cohort.
 
     Returns the top hits with their ``genes``, ``top_impact`` and ``index_r2``, the linkage with the index SNP.
+    Genes are as written in the cohort, or with ``decode_genes`` as they were before annotation escaped them.
     """
     with RunFolder(spark, output, [cohort, *astuple(files)], settings) as run:
         annotated = load_cohort(spark, cohort)
         genotypes = control_quality(run, annotated, files, settings)
         linkage = settings.index_snp and run.meanwhile(lambda: report_linkage(run, genotypes, settings))
-        tested = fit_models(run, genotypes, derive_covariates(run, genotypes, settings))
+        tested = fit_models(run, genotypes, _design(genotypes, derive_covariates(run, genotypes, settings), settings))
         results = result_tables.filter_results(tested)
         if not run.finished(*_GENE_OUTPUTS):
             run.meanwhile(lambda: report_genes(run, results, annotated))
-        hits = with_genes(report_results(run, results, settings.n_hits), annotated.records)
+        hits = with_genes(report_results(run, results, settings.n_hits), annotated.records, decode_genes)
     if not linkage:
         return derive(hits, index_r2="double(NULL)")
     closest = summarize(linkage.result().withColumnRenamed("bp_b", "pos"), ["chr", "pos"], index_r2="max(r2)")

@@ -11,7 +11,7 @@ from exospark.operators.results import balanced_results, filter_results
 from exospark.plans import study
 from exospark.plans.outputs import RunFolder
 from exospark.queries.cohort import ancestry_components, controlled_genotypes, quality_control
-from exospark.runtime import materialize
+from exospark.runtime import materialize, new_folder, run_together
 from exospark.sources.delimited import write_table
 from exospark.sources.stores import save_genotypes
 from exospark.sources.tables import StudyTables
@@ -33,9 +33,9 @@ def null_model(spark: SparkSession, folder: str) -> DataFrame:
     return model
 
 
-def ordinal_gwas(spark: SparkSession, folder: str) -> DataFrame:
+def ordinal_gwas(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the genotypes and covariates, run the association job on them, and return its p-values."""
-    with RunFolder.fresh(spark, "association") as run:
+    with RunFolder(spark, output or new_folder(spark, "association")) as run:
         genotypes = controlled_genotypes(spark, folder)
         run.export(study.GENOTYPES, lambda path: save_genotypes(genotypes, path))
         covariates = build_covariates(spark, ancestry_components(genotypes))
@@ -46,9 +46,11 @@ def ordinal_gwas(spark: SparkSession, folder: str) -> DataFrame:
 def gwas_without_ancestry(
     spark: SparkSession, folder: str, response: str = "severity", terms: tuple[str, ...] = ("sex", "age")
 ) -> DataFrame:
-    """Every variant's test adjusted for sex and age only, to see what the ancestry adjustment changes."""
-    genotypes = quality_control(spark, folder).passed
-    design = Design(genotypes, phenotype_covariates(spark, genotypes.people), response, terms)
+    """Every variant's test without ancestry, to see what that adjustment changes. Any phenotype can be named."""
+    genotypes, people = run_together(
+        spark, lambda: quality_control(spark, folder).passed, lambda: StudyTables(spark, folder).phenotyped(response)
+    )
+    design = Design(genotypes, phenotype_covariates(spark, people, response), response, terms)
     return association.ordinal_gwas(genotypes, design).selectExpr(
         *LOCUS, f"{design.model.n_people}L AS n_people", "effect", "lrt", "pval", "converged"
     )

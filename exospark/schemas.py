@@ -41,6 +41,7 @@ ASSOC_RESULTS = "chr int, pos bigint, snpid string, maf double, hwepval double,
 
 TABLES = {
     "read_pairs": READ_PAIRS,
+    "deep_read_pairs": READ_PAIRS,
     "contaminants": CONTAMINANTS,
     "genome_tiles": GENOME_TILES,
     "alignments": ALIGNMENTS,

@@ -35,9 +35,9 @@ def write_table(
     )
 
 
-def _typed(value: str, field: StructField) -> str:
+def _typed(value: str, field: StructField, cast: str = "CAST") -> str:
     kind = field.dataType.simpleString()
-    value = value if kind == "string" else f"CAST(IF({value} IN ('', 'NA'), NULL, {value}) AS {kind})"
+    value = value if kind == "string" else f"{cast}(IF({value} IN ('', 'NA'), NULL, {value}) AS {kind})"
     return f"{value} AS `{field.name}`"
 
 
@@ -53,12 +53,12 @@ def _require_columns(path: str, names: Sequence[str], wanted: Sequence[str]) ->
         raise ValueError(f"{path} lacks the columns {sorted(absent)}.")
 
 
-def read_table(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
-    """The columns of ``schema`` from CSV files with a header, found by name. ``NA`` in a number column is null."""
-    fields = StructType.fromDDL(schema).fields
+def read_table(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
+    """The columns of ``schema``, or else all as text, from CSV files with a header. ``NA`` as a number is null."""
     names = [name.strip('"') for name in _first_line(spark, path).split(sep)]
-    _require_columns(path, names, [field.name for field in fields])
     as_text = ", ".join(f"`{name}` string" for name in names)
+    fields = StructType.fromDDL(schema or as_text).fields
+    _require_columns(path, names, [field.name for field in fields])
     rows = spark.read.csv(str(path), as_text, sep=sep, header=True, escape='"', enforceSchema=False)
     return rows.selectExpr(*(_typed(f"`{field.name}`", field) for field in fields))
 
@@ -66,7 +66,8 @@ def read_table(spark: SparkSession, path: str, schema: str, sep: str = ",") -> D
 def read_list(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
     """The columns of ``schema`` from a file separated by tabs or spaces, by name if it has a header.
 
-    Also gives a ``line_no`` that sorts like the lines. Fields that a short line lacks are null.
+    Also gives a ``line_no`` that sorts like the lines. Fields that a short line lacks are null, and since such files
+    are kept by hand, so is anything but a number in a number column.
     """
     fields = StructType.fromDDL(schema).fields
     names, lines = [field.name.lower() for field in fields], read_lines(spark, path).where("trim(line) != ''")
@@ -76,7 +77,7 @@ def read_list(spark: SparkSession, path: str, schema: str, header: bool = False)
         names, lines = title.lower().split(), lines.where(f"line != {text(title)}")
     return derive(lines, fields=split_fields()).selectExpr(
         "struct(file, line_order.split, line_order.serial) AS line_no",
-        *(_typed(f"get(fields, {names.index(field.name.lower())})", field) for field in fields),
+        *(_typed(f"get(fields, {names.index(field.name.lower())})", field, "TRY_CAST") for field in fields),
     )
 
 
@@ -103,8 +104,14 @@ def read_sample_lists(
 
 
 def read_phenotypes(spark: SparkSession, path: str, trait: str = "severity") -> DataFrame:
-    """A phenotype file whose header names FID, IID, sex, age and the ordinal ``trait``, in any order and case."""
-    return read_list(spark, path, f"fid string, iid string, `{trait}` int, sex int, age double", header=True)
+    """All columns of a file whose header names FID, IID and the ordinal ``trait``, in any order and case.
+
+    The trait, sex and age are numbers, and any other column is text.
+    """
+    kinds = {"sex": "int", "age": "double", trait.lower(): "int"}
+    names = dict.fromkeys(["fid", "iid", trait.lower(), *_first_line(spark, path).lower().split()])
+    names.pop("line_no", None)
+    return read_list(spark, path, ", ".join(f"`{name}` {kinds.get(name, 'string')}" for name in names), header=True)
 
 
 def read_renames(spark: SparkSession, path: str) -> DataFrame:

@@ -50,6 +50,11 @@ class StudyTables:
         phenotypes = self["phenotypes"] if with_phenotypes else local_table(self.spark, [], schemas.PHENOTYPES)
         return collect_people(sample_sheet(self["cohort_samples"], self["sample_lists"], phenotypes))
 
+    def phenotyped(self, trait: str) -> tuple[Person, ...]:
+        """The genotyped people with every column that the phenotype table has, and ``trait`` as their severity."""
+        phenotypes = self.spark.read.parquet(self.path("phenotypes"))
+        return collect_people(sample_sheet(self["cohort_samples"], self["sample_lists"], phenotypes, trait, True))
+
     def genotypes(self, kept_only: bool = False, with_phenotypes: bool = False, where: str = "true") -> GenotypeSet:
         """The dosages of everyone, or of those on the keep list, at the records that meet ``where``."""
         cohort, people = run_together(self.spark, self.cohort, lambda: self.people(with_phenotypes))

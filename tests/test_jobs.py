@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from exospark import cli
+from exospark.functions.expressions import derive
 from exospark.operators.genome import contig_lengths
 from exospark.plans import align, merge
 from exospark.plans.end_to_end import Settings, reads_to_genes
@@ -15,11 +16,13 @@ from exospark.sources.packed import read_packed
 from exospark.sources.sam import write_sam
 from exospark.sources.stores import Region, load_alignments, load_table, scan_regions
 from exospark.sources.vcf import read_cohort_vcf, write_sample_vcfs
-from tests.builders import call, calls, genome
+from tests.builders import call, calls, genome, pairs
 from tests.comparison import assert_same_rows, rows
 from tests.simulation import CAUSAL_PLACE, SNP_PLACES, SimulatedStudy
 
-SETTINGS = Settings(study=StudySettings(n_covariate_components=1, index_snp="kv1;77"))
+SETTINGS = cli.with_setting(
+    Settings(study=StudySettings(n_covariate_components=1, index_snp="kv1;77")), "calling.filters.Early=pos <= 301"
+)
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +60,8 @@ def test_the_planted_snp_comes_first_with_its_ids_and_gene(hits):
 def test_the_annotated_cohort_holds_exactly_the_true_genotypes(spark, study, output):
     cohort = read_cohort_vcf(spark, output / "annotate/annotated.vcf")
     assert list(cohort.samples) == sorted(study.dosages)
+    assert {"##contig=<ID=chr3,length=1800>", '##FILTER=<ID=Early,Description="pos <= 301">'} < set(cohort.meta)
+    assert rows(cohort.records.where("contains(filters, 'Early')"), "pos") == [(301,)]
     assert rows(cohort.records, "pos", "genotypes") == [
         (place + 1, "\t".join(["0/0", "0/1", "1/1"][study.dosages[sample][place]] for sample in cohort.samples))
         for place in SNP_PLACES
@@ -120,6 +125,10 @@ def test_the_study_steps_run_on_their_own_from_the_command_line(spark, study, ou
 def test_settings_are_changed_by_their_path():
     assert cli.with_setting(Settings(), "trim.kmers.k=21").trim.kmers.k == 21
     assert cli.with_setting(Settings(), "merge.pass_only=true").merge.pass_only is True
+    assert cli.with_setting(Settings(), "study.terms=age,batch").study.terms == ("age", "batch")
+    stricter = cli.with_setting(Settings(), "calling.filters.MQRankSum-12.5=mq_rank_sum <= -5").calling.filters
+    assert stricter == Settings().calling.filters | {"MQRankSum-12.5": "mq_rank_sum <= -5"}
+    assert "QD2" not in cli.with_setting(Settings(), "calling.filters.QD2=").calling.filters
     for wrong in ("trim.nonsense=1", "trim=1", "trim.quality.more=1", "trim.kmers.k=2"):
         with pytest.raises(ValueError, match="Unknown setting|min_k"):
             cli.with_setting(Settings(), wrong)
@@ -128,14 +137,25 @@ def test_settings_are_changed_by_their_path():
 @pytest.mark.usefixtures("hits")
 def test_sam_files_finish_like_mapped_reads_unless_the_genome_is_another(spark, study, output, tmp_path):
     lengths = contig_lengths(genome(spark, chr3=study.bases))
-    write_sam(load_alignments(spark, output / "align/sorted"), lengths, tmp_path / "sam", compress=True)
+    reads = load_alignments(spark, output / "align/sorted")
+    secondary = derive(reads.where("read_name = 'r1'"), flag="flag | 256", pos="pos + 7")
+    write_sam(reads.union(secondary), lengths, tmp_path / "sam", compress=True)
     finished = align.finish_alignments(spark, str(tmp_path / "sam"), study.annotation.genome, str(tmp_path / "out"))
     assert_same_rows(finished, load_alignments(spark, output / "align/deduplicated"))
+    aside = load_table(spark, tmp_path / "out/non_primary")
+    assert rows(aside, "sample_id", "flag", "pos") == rows(secondary, "sample_id", "flag", "pos")
     (tmp_path / "short.fa").write_text(">chr3\nACGT\n")
     with pytest.raises(ValueError, match="lies outside chr3"):
         align.finish_alignments(spark, str(tmp_path / "sam"), str(tmp_path / "short.fa"), str(tmp_path / "out"))
 
 
+def test_mapping_sets_invalid_pairs_aside(spark, study, tmp_path):
+    pairs(spark, good=(study.bases[:90], study.bases[200:290]), bad=("AC.T", "ACGT")).write.parquet(f"{tmp_path}/pairs")
+    mapped = align.align_reads(spark, f"{tmp_path}/pairs", study.annotation.genome, f"{tmp_path}/out")
+    assert rows(mapped, "read_name", "pos") == [("good", 1), ("good", 201)]
+    assert rows(load_table(spark, tmp_path / "out/quarantine"), "read_name", "status") == [("bad", "bad_base")]
+
+
 def test_the_merge_waits_for_every_sample(spark, tmp_path):
     vcfs, out = str(tmp_path / "vcfs"), str(tmp_path / "out")
     records = calls(spark, [call("A", 1), call("B", 1, "T", qual=1.0)]).selectExpr(

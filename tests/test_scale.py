@@ -1,6 +1,7 @@
 """What only matters on large data: size checks and their fallbacks, hot spots, pushdown and shared storage."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,10 +9,14 @@ import pytest
 
 from exospark import runtime
 from exospark.operators import calling, evidence, results
+from exospark.operators.genotypes import select_chromosome
 from exospark.operators.ordering import number_rows
+from exospark.queries.alignments import alignment_summary
+from exospark.queries.reads import trim_summary
 from exospark.sources.fastq import read_fastq, write_fastq
+from exospark.sources.stores import load_genotypes, save_genotypes
 from exospark.sources.tables import StudyTables
-from tests.builders import alignments, dna, genome, mutate, pairs, read
+from tests.builders import alignments, dna, genome, genotype_set, mutate, pairs, read
 from tests.comparison import rows
 
 
@@ -88,3 +93,16 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_folder, capsys):
     assert "GreaterThanOrEqual(mapq,20)" in plan and "mate_contig" not in plan
     plan = plan_of(tables.genotypes(where="contig = 'chrX'").variants, capsys)
     assert "EqualTo(contig,chrX)" in plan and "info" not in plan
+
+
+def test_summaries_read_their_input_once(spark, tiny_folder, capsys):
+    for summary in (trim_summary, alignment_summary):
+        assert plan_of(summary(spark, tiny_folder), capsys).count("ReadSchema") == 1
+
+
+def test_one_chromosome_of_stored_genotypes_is_read_alone(spark, tmp_path, capsys):
+    variants = [{"contig": contig, "dosages": "012"} for contig in ("chr3", "3", "chr13", "chrM", "MT")]
+    save_genotypes(genotype_set(spark, variants), tmp_path)
+    third, mitochondrial = (select_chromosome(load_genotypes(spark, tmp_path), code).variants for code in (3, 26))
+    assert re.search(r"PartitionFilters: \[contig#\d+ IN \(chr3,3\)", plan_of(third, capsys))
+    assert (rows(third, "contig"), rows(mitochondrial, "contig")) == ([("3",), ("chr3",)], [("MT",), ("chrM",)])

@@ -1,6 +1,8 @@
 """Token ids for whole batches of texts, from a public tokenizer's definition."""
 
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,9 +17,10 @@ from exospark.functions.arrays import Ragged, running_total
 from exospark.llm.blocks import in_text_slices
 
 _REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 128
-_SEPARATOR = "~"
-_PROBE = " It's  a\tprobe,\r\nwith 12 ÉTÉS \x0b́and\x0c'more' . "
+_CLOSING_MARKS = ".,;:!?#$%&*"
+# The Latin, Greek and Cyrillic scripts end here.
+_LAST_PLAIN_LETTER = 0x52F
+_PROBE = " It's  a\tprobe,\r\nwith 12 ÉTÉS?! \x0b\u0301and\x0c'more' . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,6 +28,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
+class _WordIds(dict):
+    """The packed ids of each word, worked out when it is first asked for.
+
+    Normalising and splitting a word cost more than its merges. So the tokenizer is asked once how it spells each
+    letter that it keeps inside a word, and a word of only such letters goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge, self._spellings = tokenizer, tokenizer.model.tokenize, {}
+        for letter in filter(str.isalpha, map(chr, range(_LAST_PLAIN_LETTER + 1))):
+            alone, inside = (self._pieces(text) for text in (letter, f"a{letter}a"))
+            if len(alone) == 1 and inside == [f"a{alone[0]}a"]:
+                self._spellings[ord(letter)] = alone[0]
+        letters = f"[{''.join(map(chr, self._spellings))}]+" if self._spellings else "(?!)"
+        self._plain = re.compile(f"({letters})([{_CLOSING_MARKS}]*)").fullmatch
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if not (plain := self._plain(text := word.decode())):
+            ids = _encode(self._tokenizer, text)
+        elif n_marks := len(plain[2]):
+            return self[word[:-n_marks]] + self[word[-n_marks:]]
+        else:
+            ids = array("I", [token.id for token in self._merge(text.translate(self._spellings))]).tobytes()
+        self[word] = ids
+        return ids
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns a document into its token ids, without special tokens, followed by ``end_id``.
@@ -41,10 +80,9 @@ class Encoder:
     def from_file(cls, path: str, end_id: int, word_wise: bool = False) -> "Encoder":
         """Read a JSON file of the ``tokenizers`` library. Its content travels with the job; executors need no copy."""
         definition = Path(path).read_text(encoding="utf-8")
-        if word_wise:
-            whole, *words = cls(definition, end_id)._each([_PROBE, *_PROBE.split()])
-            if whole != sum(words, []):
-                raise ValueError(f"{path} keeps white space, so its words can't be encoded one by one.")
+        trial = cls(definition, end_id)
+        if word_wise and trial._by_word(pa.array([_PROBE]))[0].tobytes() != _encode(trial._tokenizer, _PROBE):
+            raise ValueError(f"{path} keeps white space or punctuation in its words, so it must encode whole texts.")
         return cls(definition, end_id, word_wise)
 
     def largest_id(self) -> int:
@@ -59,32 +97,14 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _remembered(self) -> dict[bytes, bytes]:
-        return {}
-
-    def _each(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. One call for many words is cheaper, if a separator can tell them apart again."""
-        separator, joined = self._each([_SEPARATOR, f" {_SEPARATOR} ".encode().join(words).decode()])
-        ids = np.array(joined, np.uint32)
-        cuts = (4 * np.flatnonzero(np.isin(ids, separator))).tolist()
-        if len(separator) != 1 or len(cuts) != len(words) - 1:
-            return [np.array(each, np.uint32).tobytes() for each in self._each([word.decode() for word in words])]
-        data = ids.tobytes()
-        return [data[start + 4 : end] for start, end in zip([-4, *cuts], [*cuts, len(data)])]
+    def _remembered(self) -> _WordIds:
+        return _WordIds(self._tokenizer)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().cast(pa.binary()).dictionary_encode()
         words, remembered = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self._remembered
-        known = list(map(remembered.get, words))
-        new = [no for no, ids in enumerate(known) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            for no, ids in zip(some, self._words([words[no] for no in some])):
-                known[no] = remembered[words[no]] = ids
+        known = list(map(remembered.__getitem__, words))
         # Frequent words are met early, so the latest arrivals are the ones to forget.
         for _ in range(len(remembered) - _REMEMBERED_WORDS):
             remembered.popitem()
@@ -92,8 +112,8 @@ class Encoder:
         return ids.values.view(np.uint32), ids.offsets[running_total(split.value_lengths().to_numpy())] // 4
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        each = [np.array(self._each([text])[0], np.uint32) for text in texts.to_pylist()]
-        return np.concatenate(each), running_total([len(ids) for ids in each])
+        ids = Ragged(pa.array([_encode(self._tokenizer, text) for text in texts.to_pylist()], pa.large_binary()))
+        return ids.values.view(np.uint32), ids.offsets // 4
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the batches, each with the ids of all its ``text`` values end to end, and their offsets."""

@@ -1,5 +1,8 @@
 """The tables of a corpus, and the identity of their rows."""
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def constant_table(spark: SparkSession, rows: Iterable[Sequence[str]], *names: str) -> DataFrame:
+    """A small table of text columns as a constant of the plan."""
+    records = F.lit(json.dumps([dict(zip(names, row, strict=True)) for row in rows]))
+    kind = f"array<struct<{', '.join(f'{name}: string' for name in names)}>>"
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, kind)))
+
+
 def one_per_id(rows: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
     """``key`` and ``columns``, once for each non-null key. Of rows with one key, the greatest in ``columns`` stays.
 

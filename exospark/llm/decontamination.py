@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from exospark.functions.expressions import derive, derive_once, summarize, text
 from exospark.llm.corpus import texts_of
-from exospark.llm.scratch import settle
-from exospark.runtime import lookup_side
+from exospark.llm.scratch import settle, small_side
 
 _TOKENS = f"regexp_extract_all(lower(text), {text(r'[\p{L}\p{M}\p{N}]+')}, 0)"
 
@@ -56,7 +55,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataF
     items = benchmark.where("text IS NOT NULL").selectExpr("item_id", f"{_TOKENS} AS tokens").distinct()
     items = settle(derive(items, wording="xxhash64(tokens)", n_tokens="size(tokens)"))
     item_seeds = _seeds(items, overlap.masks, "wording", "n_tokens").withColumnRenamed("at", "item_at").distinct()
-    hits = _seeds(derive(texts, tokens=_TOKENS), overlap.masks, "doc_id").join(lookup_side(item_seeds), "seed")
+    hits = _seeds(derive(texts, tokens=_TOKENS), overlap.masks, "doc_id").join(small_side(settle(item_seeds)), "seed")
 
     # All hits that lay an item over the same tokens of a document are verified together.
     placements = summarize(hits, ["doc_id"], placements="collect_set((wording, n_tokens, at - item_at AS shift))")
@@ -68,7 +67,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataF
         )
     )
     compared = derive_once(
-        excerpts.join(lookup_side(items), "wording"),
+        excerpts.join(small_side(items), "wording"),
         differs="transform(excerpt, (token, i) -> NOT token <=> get(tokens, i - least(shift, 0)))",
         width=f"least(n_tokens, {overlap.window})",
         allowed=f"IF(n_tokens < {overlap.window}, 0, {overlap.substitutions})",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.expressions import derive, derive_once, joined_set, summarize, text
-from exospark.llm.corpus import texts_of
+from exospark.llm.corpus import constant_table, texts_of
 from exospark.llm.licence_texts import known_texts
-from exospark.runtime import local_table, lookup_side
+from exospark.llm.scratch import settle, small_side
 
 # Spellings that mean the same in a licence, as they read once spaces and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
@@ -53,7 +53,7 @@ def _digest(canonical: str) -> str:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence``, ``text``: the built-in catalogue, to which more texts can be added by a union."""
-    return local_table(spark, known_texts(), "licence string, text string")
+    return constant_table(spark, known_texts(), "licence", "text")
 
 
 def licence_digests(catalogue: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     def named(condition: str) -> str:
         return joined_set(f"collect_set(licence) FILTER (WHERE {condition})", ",")
 
-    found = derive(units, digest=_digest("unit")).join(lookup_side(digests), "digest", "left")
+    found = derive(units, digest=_digest("unit")).join(small_side(settle(digests)), "digest", "left")
     return summarize(
         found.where("line_no = 0 OR licence IS NOT NULL"),
         ["doc_id"],

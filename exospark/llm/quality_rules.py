@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from exospark.functions.expressions import derive, derive_once, double, exact, summarize, text
 from exospark.llm.corpus import texts_of
 from exospark.llm.quantile_sketch import quantiles, sketch
-from exospark.llm.scratch import settle
-from exospark.runtime import lookup_side
+from exospark.llm.scratch import settle, small_side
 
 REPEAT_WINDOW = 8
 
@@ -152,7 +151,7 @@ def judge_quality(
     sketches = settle(sketches if earlier_sketches is None else sketches.unionByName(earlier_sketches))
     thresholds = derive(adaptive_thresholds(sketches, rules), **_SCOPE_KEYS)
     ranges = {f"{each.name}_range": f"max((low, high)) FILTER (WHERE signal = '{each.name}')" for each in rules.signals}
-    thresholds = lookup_side(summarize(thresholds, list(_SCOPE_KEYS), **ranges))
+    thresholds = small_side(settle(summarize(thresholds, list(_SCOPE_KEYS), **ranges)))
 
     outside = ", ".join(
         f"IF(({each.sql}) NOT BETWEEN {limits}.low AND {limits}.high, {text(each.name)}, NULL)"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exospark.llm.corpus import read_table
+from exospark.llm.corpus import constant_table, read_table
 from exospark.llm.decontamination import flag_contaminated
 from exospark.llm.jaccard_join import near_duplicates
 from exospark.llm.licences import scan_licences
@@ -14,7 +14,7 @@ from exospark.llm.quality_rules import judge_quality
 from exospark.llm.token_store import write_token_store
 from exospark.llm.tokenizing import Encoder, tokenizer_file
 from exospark.llm.url_filter import filter_urls
-from exospark.runtime import local_table, new_folder, spread
+from exospark.runtime import new_folder, spread
 
 # The crawl policy: action, host and path.
 URL_RULES = (
@@ -37,7 +37,7 @@ def training_encoder() -> Encoder:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl policy allows or blocks each page."""
-    rules = local_table(spark, URL_RULES, "action string, host string, path string")
+    rules = constant_table(spark, URL_RULES, "action", "host", "path")
     return filter_urls(read_table(spark, folder, "pages"), rules)
 
 

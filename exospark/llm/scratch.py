@@ -4,8 +4,9 @@ from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from exospark.runtime import new_folder, store
+from exospark.runtime import MAX_LOOKUP_BYTES, MAX_LOOKUP_ROWS, new_folder, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,6 +22,12 @@ def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def small_side(stored: DataFrame) -> DataFrame:
+    """The usually small side of a join: broadcast if SQL measures it as small, and otherwise joined by a shuffle."""
+    n_rows, n_bytes = stored.selectExpr("count(*)", "nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(stored) if n_rows <= MAX_LOOKUP_ROWS and n_bytes <= MAX_LOOKUP_BYTES else stored.hint("merge")
+
+
 class Scratch:
     """A new folder under ``spark.checkpoint.dir`` that is removed at the end of the ``with`` block.
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from exospark.functions.expressions import derive, derive_once, summarize, text
 from exospark.llm.components import connected_components
 from exospark.llm.corpus import one_per_id
-from exospark.llm.scratch import Scratch, settle
-from exospark.runtime import lookup_side
+from exospark.llm.scratch import Scratch, settle, small_side
 
 _HOST_AND_PATH = text(r"://([^/?#]*)([^?#]*)")
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
@@ -94,7 +93,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
     fitting = (
         derive(with_host_and_path(urls), domain=f"explode({domains})")
-        .join(lookup_side(rules), "domain")
+        .join(small_side(rules), "domain")
         .where("startswith(path, prefix)")
     )
     longest = summarize(fitting, ["url"], best="max((length(domain || prefix), allowed, domain || prefix AS rule))")

@@ -29,7 +29,7 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
 
 @pytest.mark.parametrize("max_lookup_rows", [500_000, 0])
 def test_matches_brute_force_with_and_without_a_broadcast(spark, scattered, monkeypatch, max_lookup_rows):
-    monkeypatch.setattr("exospark.runtime.MAX_LOOKUP_ROWS", max_lookup_rows)
+    monkeypatch.setattr("exospark.llm.scratch.MAX_LOOKUP_ROWS", max_lookup_rows)
     rng = random.Random(6)
     items, texts = ([rng.choices("ab", k=rng.randint(13, 22)) for _ in range(n)] for n in (5, 80))
 
@@ -37,7 +37,8 @@ def test_matches_brute_force_with_and_without_a_broadcast(spark, scattered, monk
         one, other = (sliding_window_view(np.array(tokens), 13) for tokens in (text, item))
         return (one[:, None] != other).sum(axis=2).min() <= 2
 
-    flagged = flag_contaminated(documents(spark, map(" ".join, texts)), benchmark(spark, enumerate(map(" ".join, items))))
+    docs = documents(spark, map(" ".join, texts))
+    flagged = flag_contaminated(docs, benchmark(spark, enumerate(map(" ".join, items))))
     expected = [[no for no, item in enumerate(items) if overlap(text, item)] for text in texts]
     assert by_id(flagged, "item_ids") == dict(enumerate(expected))
     assert 10 < sum(map(bool, expected)) < 75
@@ -47,7 +48,8 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
     words = [f"é{no}" for no in range(30)]
     item = " ".join(words)
     docs = documents(spark, [f"one two {edited(item, 15).upper().replace(' ', ', ')}. three", " ".join(words[15:])])
-    assert rows(find_overlaps(docs, benchmark(spark, [(7, item)]))) == [(0, 7, 2, 32, 29, 29 / 30), (1, 7, 0, 15, 15, 0.5)]
+    overlaps = find_overlaps(docs, benchmark(spark, [(7, item)]))
+    assert rows(overlaps) == [(0, 7, 2, 32, 29, 29 / 30), (1, 7, 0, 15, 15, 0.5)]
 
 
 def test_odd_documents_and_items(spark):
@@ -59,7 +61,8 @@ def test_odd_documents_and_items(spark):
 
 
 def test_empty_tables(spark):
-    assert by_id(flag_contaminated(documents(spark, [prose(1, 20)]), benchmark(spark, [])), "contaminated") == {0: False}
+    unopposed = flag_contaminated(documents(spark, [prose(1, 20)]), benchmark(spark, []))
+    assert by_id(unopposed, "contaminated") == {0: False}
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).collect() == []
 
 
@@ -69,12 +72,14 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_query_finds_quoted_items_and_nothing_unrelated(spark, folder, corpus_texts):
+    items = pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()
+
     def runs(text: str, n: int) -> set[tuple]:
         tokens = re.findall(r"[^\W_]+", text.lower())
         return {tuple(tokens[at : at + n]) for at in range(len(tokens) - n + 1)}
 
     def sharing(n: int) -> set[int]:
-        known = set().union(*(runs(item, n) for item in pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()))
+        known = set().union(*(runs(item, n) for item in items))
         return {doc_id for doc_id, text in corpus_texts.items() if runs(text, n) & known}
 
     flagged = {doc_id for doc_id, found in by_id(queries.contamination(spark, folder), "contaminated").items() if found}

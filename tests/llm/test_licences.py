@@ -13,9 +13,10 @@ MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 
 def test_form_is_ignored_and_wording_is_not(spark):
     bulleted = BSD.replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "- ").replace("HOLDER OR", "OWNER OR")
+    shouted = MIT.upper().replace('"', "“").replace("SUBLICENSE", "SUB-LICENCE")
     expected = {
         f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 Ada Example\r\n© Bo Example\r\n\r\n{MIT}": "MIT",
-        textwrap.indent(textwrap.fill(MIT.upper().replace('"', "“").replace("SUBLICENSE", "SUB-LICENCE")), " * "): "MIT",
+        textwrap.indent(textwrap.fill(shouted), " * "): "MIT",
         f"# Copyright 1999-2004, Example & Co.\n# All rights reserved.\n{bulleted}": "BSD-3-Clause",
         FULL_TEXTS["Apache-2.0"].replace("http:", "https:").replace(" and ", " & "): "Apache-2.0",
         MIT.replace("without restriction", "for good, not evil"): None,

@@ -89,11 +89,11 @@ def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark):
         (3, "https://trusted.test/a", canonical("https://mirror.test/a")),
         (4, "https://other.test/a", canonical("https://trusted.test/b")),
     ]
-    redirects = [("https://short.test/1", "https://hop.test/"), ("https://hop.test/", "https://spam.test/x"), ("", None)]
+    redirects = [("https://short.test/1", "https://hop.test/"), ("https://hop.test/", "https://spam.test/x")]
     judged = filter_urls(
         local_table(spark, pages, TABLES["pages"]),
         local_table(spark, [("block", "spam.test", "/"), ("allow", "trusted.test", "/")], RULES),
-        local_table(spark, redirects, "url string, target string"),
+        local_table(spark, [*redirects, ("", None)], "url string, target string"),
     )
     assert by_id(judged, "rule", "verdict", "blocked_alias") == {
         1: (None, "block", "https://spam.test/x"),

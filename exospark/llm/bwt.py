@@ -44,35 +44,55 @@ def _last_to_first(bwt: np.ndarray) -> np.ndarray:
     return rows
 
 
-def merge(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _leading_symbols(shards: Sequence[np.ndarray], n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row its suffix's first symbols as one number, and the row of the suffix that is so much longer."""
+    firsts = running_total([len(shard) for shard in shards])
+    shorter = np.concatenate([first + np.argsort(shard, kind="stable") for first, shard in zip(firsts, shards)])
+    bwt, rows = np.concatenate(shards), np.arange(len(shorter))
+    leading, symbols, longer = np.zeros(len(rows), np.uint64), np.ones_like(bwt), np.empty_like(rows)
+    for _ in range(n_symbols):
+        rows = shorter[rows]
+        symbols = bwt[rows] * (symbols != END)
+        leading = leading << np.uint64(8) | symbols
+    longer[rows] = np.arange(len(rows))
+    return leading, longer
+
+
+def merge(shards: Sequence[np.ndarray], depth: int, max_stride: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several transforms so that all suffixes are in order by their first ``depth`` symbols.
 
-    Returns the interleave, as row numbers of the shards laid end to end, and the length of the prefix that each row
-    has in common with the one before, up to ``depth``.
+    No suffixes are compared. Starting from the shards one after another, each pass deals the rows into buckets by the
+    symbols before their suffixes, keeping their order, and extends the suffixes by those symbols; the interleave is
+    then right to that many symbols more. Rows that are still tied form a block, and two stay tied if they had the
+    same block and bucket. A pass takes a stride of up to ``max_stride`` symbols that divides ``depth``.
 
-    No suffixes are compared. Starting from the shards one after another, each pass deals the rows into one bucket per
-    symbol, keeping their order, and extends their suffixes by that symbol; the interleave is then right to one more
-    symbol. Rows that are still tied form a block, and two stay tied if they had the same block and symbol.
+    Returns the interleave, as row numbers of the shards laid end to end, and the length of the prefix that each row
+    has in common with the one before, in whole strides up to ``depth``.
     """
-    bwt = np.concatenate(shards)
-    firsts = running_total([len(shard) for shard in shards])
-    longer = np.concatenate([first + _last_to_first(shard) for first, shard in zip(firsts, shards)])
-    ends = np.concatenate([first + np.arange(np.sum(shard == END)) for first, shard in zip(firsts, shards)])
-    bucket_heads = np.zeros(len(bwt), bool)
-    bucket_heads[running_total(np.bincount(bwt))[:-1]] = bucket_heads[: len(ends)] = True
-
-    interleave, blocks = np.arange(len(bwt)), np.zeros(len(bwt), np.int32)
-    common = np.zeros(len(bwt), np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = np.argsort(bwt[interleave], kind="stable")
+    n_rows = sum(map(len, shards))
+    place_bits = n_rows.bit_length()
+    stride = max(each for each in range(1, max_stride + 1) if depth % each == 0 and 8 * each + place_bits <= 64)
+    leading, longer = _leading_symbols(shards, stride)
+    places, place_mask = np.arange(n_rows, dtype=np.uint64), np.uint64((1 << place_bits) - 1)
+
+    def deal(buckets: np.ndarray) -> np.ndarray:
+        return (np.sort(buckets << np.uint64(place_bits) | places) & place_mask).view(np.int64)
+
+    # A suffix that ends within the stride has its final place after the first pass.
+    interleave, preceding = deal(leading), leading[longer]
+    is_short = leading[interleave].astype(np.uint8) == END
+    short_places, short_rows = np.flatnonzero(is_short), interleave[is_short]
+    heads = bucket_heads = changes(leading[interleave]) | is_short
+    n_tied_passes = (~heads).astype(np.min_scalar_type(depth))
+    for _ in range(1, depth // stride):
+        dealt = deal(preceding[interleave])
         interleave = longer[interleave[dealt]]
-        interleave[: len(ends)] = ends
-        heads = bucket_heads | changes(blocks[dealt])
+        interleave[short_places] = short_rows
+        heads = bucket_heads | changes(np.cumsum(heads, dtype=np.int32)[dealt])
         if heads.all():
             break
-        common += ~heads
-        np.cumsum(heads, out=blocks)
-    return interleave, common
+        n_tied_passes += ~heads
+    return interleave, n_tied_passes * stride
 
 
 def suffix_starts(bwt: np.ndarray, lengths: np.ndarray) -> np.ndarray:

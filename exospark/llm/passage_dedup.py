@@ -19,8 +19,8 @@ from exospark.llm.blocks import BLOCK_BYTES, in_text_slices
 from exospark.llm.corpus import texts_of
 from exospark.llm.hashing import changes
 from exospark.llm.passage_routing import route_passages
-from exospark.llm.scratch import Scratch, settle
-from exospark.runtime import lookup_side, task_count
+from exospark.llm.scratch import Scratch, settle, small_side
+from exospark.runtime import task_count
 
 _SHARD = "batch bigint, shard bigint, bwt binary, passages array<struct<digest binary, doc_id bigint, length bigint>>"
 _SECTION_BYTES = 1024
@@ -32,7 +32,7 @@ class PassageSearch:
     """``window`` is the shortest repeat in bytes. The other fields size the work and never change the result."""
 
     window: int = 50
-    anchor: int = 24
+    anchor: int = 32
     block_bytes: int = BLOCK_BYTES
     batch_bytes: int = 128 << 10
     max_group_bytes: int = 1 << 20
@@ -115,7 +115,7 @@ def _earliest_documents(texts: DataFrame, search: PassageSearch, anchor: int, sc
     sizes = scratch.table(derive(sizes, crowded="false" if final else f"n_bytes > {search.max_group_bytes}"))
     n_bytes, any_crowded = sizes.selectExpr("coalesce(sum(n_bytes), 0)", "bool_or(crowded)").first()
     if any_crowded:
-        groups = lookup_side(sizes.where("crowded").select("passage_group"))
+        groups = small_side(sizes.where("crowded").select("passage_group"))
         crowded = distinct.join(groups, "passage_group", "semi")
         earlier = _earliest_documents(derive(crowded, origin="digest", start="0L"), search, search.window, scratch)
         own = crowded.selectExpr("digest", "0L", f"length(text) - {search.window - 1}L", "doc_id")

@@ -1,9 +1,4 @@
-"""Shuffling very many small entries, such as one per word, as arrays rather than as rows.
-
-Texts are stored in numbered blocks. A block sends each hash bucket one row with all its entries for that bucket, and
-the bucket answers the block. A key that fills the corpus thus reaches its bucket once per block, and an entry costs a
-few bytes. When buckets outnumber a block's entries, this becomes an ordinary shuffle of one row per entry.
-"""
+"""Texts in blocks of a bounded size, and numpy arrays as binary columns."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -65,11 +60,3 @@ def unpacked(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray
     """The values and offsets of a ``packed`` column."""
     data = Ragged(column.combine_chunks())
     return data.values.view(kind).copy(), data.offsets // np.dtype(kind).itemsize
-
-
-def deal(block: int, buckets: np.ndarray, **entries: np.ndarray) -> pa.RecordBatch:
-    """``block``, ``bucket`` and the packed ``entries``, which are sorted by bucket: one row per bucket with any."""
-    heads = run_heads(buckets)
-    offsets = np.append(heads, len(buckets))
-    columns = {name: packed(values, offsets) for name, values in entries.items()}
-    return pa.record_batch({"block": np.full(len(heads), block, np.int64), "bucket": buckets[heads], **columns})

@@ -1,6 +1,7 @@
 """64-bit hashes of the words and word n-grams of a whole batch of texts."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -75,11 +76,21 @@ class Words:
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[texts.offsets] = False
-        starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-        self.hashes = _hash_spans(texts.values, starts, lasts + 1 - starts)
-        self.offsets = np.searchsorted(starts, texts.offsets)
+        self._data, self._is_last = texts.values, inside & ~joined[1:]
+        self._starts = np.flatnonzero(inside & ~joined[:-1])
+        self.offsets = np.searchsorted(self._starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return _hash_spans(self._data, self._starts, np.flatnonzero(self._is_last) + 1 - self._starts)
+
+    def ends_ngram(self, n: int) -> np.ndarray:
+        """Whether each word is at least the n-th of its text."""
+        late, early = np.ones(self.offsets[-1], bool), np.minimum(self.counts, n - 1)
+        late[np.repeat(self.offsets[:-1], early) + places(early)] = False
+        return late
+
     def rows(self) -> np.ndarray:
         """The row that each word is from."""
         return np.repeat(np.arange(len(self.counts)), self.counts)

@@ -2,23 +2,24 @@
 
 The model is never in one place. Documents are exploded into n-grams, which are joined to the count table's partitions
 by their hash, and the counts that come back are summed into one score per document. Both relations travel as the
-packed rows of ``blocks``. Within its partition an n-gram is known by 48 bits of its hash, so it is mistaken for
+packed rows of ``exchange``. Within its partition an n-gram is known by 48 bits of its hash, so it is mistaken for
 another about once in a billion lookups.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from exospark.functions.arrays import places
-from exospark.llm.blocks import BLOCK_BYTES, deal, open_blocks, packed, to_blocks, unpacked
+from exospark.llm.blocks import BLOCK_BYTES, open_blocks, to_blocks, unpacked
 from exospark.llm.corpus import texts_of, total
-from exospark.llm.hashing import Words, bucket_of, changes, look_up
+from exospark.llm.exchange import ANSWERS, ENTRIES, Exchange
+from exospark.llm.hashing import Words, changes, look_up
 from exospark.llm.scratch import Scratch, settle
 
 # A partition of the count table is fed by about this much text.
@@ -33,89 +34,82 @@ class NgramModel:
     """For each order from 1 up, a table of ``bucket``, its sorted ``keys``, their ``counts`` and their ``total``."""
 
     tables: tuple[DataFrame, ...]
-    n_buckets: int
+    exchange: Exchange
 
 
-def _narrow(hashes: np.ndarray) -> np.ndarray:
-    return np.ndarray(len(hashes), f"V{_KEY_BYTES}", hashes, strides=(8,))
+def _add(counts: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(counts, heads, dtype=np.float64)
 
 
-def _widen(keys: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(keys), "<u8")
-    _narrow(hashes)[:] = keys
-    return hashes
-
-
-def _exploded(blocks: DataFrame, order: int, n_buckets: int) -> DataFrame:
-    """``block``, ``bucket``, ``keys``, ``counts``: each block's distinct n-grams of one order, by ascending hash."""
+def _exploded(blocks: DataFrame, order: int, exchange: Exchange) -> DataFrame:
+    """Each block's distinct n-grams of one order with their counts in it, dealt by hash."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in open_blocks(batches):
             words = Words(rows["text"])
             *_, grams = words.ngrams(order)
-            hashes, counts = np.unique(grams[places(words.counts) >= order - 1], return_counts=True)
-            yield deal(block, bucket_of(hashes, n_buckets), keys=_narrow(hashes), counts=counts.astype("<u4"))
+            yield exchange.deal(block, *np.unique(grams[words.ends_ngram(order)], return_counts=True))
 
-    return blocks.mapInArrow(explode, "block bigint, bucket int, keys binary, counts binary")
+    return blocks.mapInArrow(explode, ENTRIES)
 
 
-def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
-    def add_up(parts: pa.Table) -> pa.Table:
-        keys, inverse = np.unique(_widen(unpacked(parts["keys"], f"V{_KEY_BYTES}")[0]), return_inverse=True)
-        counts = np.bincount(inverse, unpacked(parts["counts"], "<u4")[0]).astype("<u8")
+def _count_table(ngrams: GroupedData, exchange: Exchange, min_count: int) -> DataFrame:
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys, counts, _ = exchange.gather(rows)
         kept = counts >= min_count
         return pa.table({
-            "bucket": parts["bucket"][:1],
-            "keys": [_narrow(keys[kept]).tobytes()],
-            "counts": [counts[kept].tobytes()],
+            "bucket": rows["bucket"][:1],
+            "keys": [exchange.sent_bytes(keys[kept]).tobytes()],
+            "counts": [counts[kept].astype("<u8").tobytes()],
             "total": [int(counts.sum())],
         })
 
-    return ngrams.groupBy("bucket").applyInArrow(add_up, "bucket int, keys binary, counts binary, total bigint")
+    return ngrams.applyInArrow(add_up, "bucket int, keys binary, counts binary, total bigint")
 
 
-def _joined(ngrams: DataFrame, table: DataFrame) -> DataFrame:
-    """``block``, ``bucket``, ``counts``: the left join of exploded n-grams to a count table, in their own order."""
+def _joined(ngrams: GroupedData, table: DataFrame, exchange: Exchange) -> DataFrame:
+    """The left join of exploded n-grams to a count table, partition by partition; an unknown one counts 0."""
 
     def join(asked: pa.Table, partition: pa.Table) -> pa.Table:
-        wanted, offsets = unpacked(asked["keys"], f"V{_KEY_BYTES}")
-        keys, counts = unpacked(partition["keys"], f"V{_KEY_BYTES}")[0], unpacked(partition["counts"], "<u8")[0]
-        found = look_up(_widen(keys), counts, _widen(wanted)).astype("<f4")
-        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "counts": packed(found, offsets)})
+        counts, _ = unpacked(partition["counts"], "<u8")
+        return exchange.answer(asked, look_up(exchange.keys_of(partition), counts, exchange.keys_of(asked)))
 
-    both = ngrams.drop("counts").groupBy("bucket").cogroup(table.groupBy("bucket"))
-    return both.applyInArrow(join, "block bigint, bucket int, counts binary")
+    return ngrams.cogroup(table.groupBy("bucket")).applyInArrow(join, ANSWERS)
 
 
 def _own_counts(gram_nos: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in its own document."""
-    gram_nos, ranked = np.divmod(np.sort(gram_nos * len(rows) + np.arange(len(rows))), max(len(rows), 1))
-    sizes = np.diff(np.flatnonzero(changes(gram_nos, rows[ranked])), append=len(rows))
-    counts = np.empty(len(rows), np.int64)
-    counts[ranked] = np.repeat(sizes, sizes)
+    """How often each n-gram occurs in its own document. Most occur only once in their whole block."""
+    counts = np.bincount(gram_nos)[gram_nos]
+    again = np.flatnonzero(counts > 1)
+    ranked = np.sort(gram_nos[again] << 32 | again)
+    again = ranked & 0xFFFFFFFF
+    sizes = np.diff(np.flatnonzero(changes(ranked >> 32, rows[again])), append=len(again))
+    counts[again] = np.repeat(sizes, sizes)
     return counts
 
 
-def _scores(blocks: DataFrame, model: NgramModel, backoff: float, held_out: bool, scratch: Scratch) -> DataFrame:
-    n_orders, corpus_words = len(model.tables), total(model.tables[0], "total")
+def _scores(
+    blocks: DataFrame, joins: list[DataFrame], exchange: Exchange, corpus_words: int, backoff: float, held_out: bool
+) -> DataFrame:
+    """Sum up each document from the counts that were joined to its block's n-grams of each order."""
+    n_orders = len(joins)
 
     def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
         ((_, docs),) = open_blocks([block])
-        counts = unpacked(found.sort_by([("n", "ascending"), ("bucket", "ascending")])["counts"], "<f4")[0]
         words = Words(docs["text"])
-        rows, place = words.rows(), places(words.counts)
+        rows = words.rows()
         context = np.maximum(corpus_words - held_out * words.counts, 1.0)[rows]
         score, backed_off = 1 / context, np.zeros(len(rows), bool)
         for order, grams in enumerate(words.ngrams(n_orders), 1):
-            at = np.flatnonzero(place >= order - 1)
-            distinct, gram_nos = np.unique(grams[at], return_inverse=True)
+            at, counts = words.ends_ngram(order), exchange.answered(found.filter(pc.equal(found["n"], order)))
+            _, gram_nos = np.unique(grams[at], return_inverse=True)
             seen = counts[gram_nos] - (_own_counts(gram_nos, rows[at]) if held_out else 0)
             score[at] = np.where(seen > 0, seen / np.maximum(context[at], 1), backoff * score[at])
             backed_off[at] = seen <= 0
             if order == 1:
                 unknown = backed_off.copy()
             context[at] = seen
-            context, counts = np.roll(context, 1), counts[len(distinct) :]
+            context = np.roll(context, 1)
         return pa.table({
             "doc_id": docs["doc_id"],
             "n_words": words.counts,
@@ -124,10 +118,7 @@ def _scores(blocks: DataFrame, model: NgramModel, backoff: float, held_out: bool
             "log10_score": np.bincount(rows, np.log10(score), len(docs)).astype(np.float64),
         })
 
-    found = [
-        scratch.table(_joined(_exploded(blocks, order, model.n_buckets), table)).withColumn("n", F.lit(order))
-        for order, table in enumerate(model.tables, 1)
-    ]
+    found = (joined.withColumn("n", F.lit(order)) for order, joined in enumerate(joins, 1))
     both = blocks.groupBy("block").cogroup(reduce(DataFrame.union, found).groupBy("block"))
     scores = both.applyInArrow(add_up, _SCORES)
     return settle(scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))")))
@@ -137,8 +128,17 @@ def _blocks(docs: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     return scratch.table(to_blocks(texts_of(docs).withColumn("text", F.lower("text")), block_bytes))
 
 
-def _bucket_count(blocks: DataFrame) -> int:
-    return max(total(blocks, "n_bytes") // PARTITION_BYTES, blocks.sparkSession.sparkContext.defaultParallelism)
+def _exchange(blocks: DataFrame) -> Exchange:
+    n_buckets = max(total(blocks, "n_bytes") // PARTITION_BYTES, blocks.sparkSession.sparkContext.defaultParallelism)
+    return Exchange(n_buckets, _KEY_BYTES, "<f4", _add)
+
+
+def _corpus_words(blocks: DataFrame) -> int:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in open_blocks(batches):
+            yield pa.record_batch({"n_words": Words(rows["text"]).offsets[-1:]})
+
+    return total(blocks.mapInArrow(count, "n_words bigint"), "n_words")
 
 
 def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, block_bytes: int = BLOCK_BYTES) -> NgramModel:
@@ -148,9 +148,9 @@ def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, block_byte
     """
     with Scratch(docs.sparkSession) as scratch:
         blocks = _blocks(docs, block_bytes, scratch)
-        n_buckets = _bucket_count(blocks)
-        tables = (settle(_count_table(_exploded(blocks, n, n_buckets), min_count)) for n in range(1, order + 1))
-        return NgramModel(tuple(tables), n_buckets)
+        exchange = _exchange(blocks)
+        ngrams = (exchange.by_bucket(_exploded(blocks, n, exchange)) for n in range(1, order + 1))
+        return NgramModel(tuple(settle(_count_table(each, exchange, min_count)) for each in ngrams), exchange)
 
 
 def score_documents(
@@ -166,7 +166,10 @@ def score_documents(
     perplexity. Rows without an id are left out, and rows that share one count once.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return _scores(_blocks(docs, block_bytes, scratch), model, backoff, False, scratch)
+        blocks, exchange = _blocks(docs, block_bytes, scratch), model.exchange
+        lookups = (partial(_joined, table=table, exchange=exchange) for table in model.tables)
+        joins = [scratch.table(exchange.ask(_exploded(blocks, n, exchange), join)) for n, join in enumerate(lookups, 1)]
+        return _scores(blocks, joins, exchange, total(model.tables[0], "total"), backoff, held_out=False)
 
 
 def score_against_rest(
@@ -175,10 +178,15 @@ def score_against_rest(
     """``score_documents`` for each document under the counts of all the others.
 
     With its own n-grams counted, no document would ever back off. An n-gram that occurs once is known to no other
-    document, so leaving those out of the count tables changes no score. Copies under other ids do count.
+    document, so leaving those out of the count tables changes no score. Copies under other ids do count. The
+    same exploded n-grams make each table and are joined to it, so they are shuffled only once.
     """
     with Scratch(docs.sparkSession) as scratch:
         blocks = _blocks(docs, block_bytes, scratch)
-        n_buckets = _bucket_count(blocks)
-        tables = (scratch.table(_count_table(_exploded(blocks, n, n_buckets), 2)) for n in range(1, order + 1))
-        return _scores(blocks, NgramModel(tuple(tables), n_buckets), backoff, True, scratch)
+        exchange = _exchange(blocks)
+
+        def count_and_join(ngrams: GroupedData) -> DataFrame:
+            return _joined(ngrams, _count_table(ngrams, exchange, min_count=2), exchange)
+
+        joins = [scratch.table(exchange.ask(_exploded(blocks, n + 1, exchange), count_and_join)) for n in range(order)]
+        return _scores(blocks, joins, exchange, _corpus_words(blocks), backoff, held_out=True)

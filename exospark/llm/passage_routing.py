@@ -3,7 +3,7 @@
 This is what lets suffixes be ordered group by group rather than all together. It loses no repeat and decides none.
 A window's anchor is the smallest hash among its substrings of a fixed length (Schleimer et al. 2003), so equal
 windows have equal anchors, and a window whose anchor is in no other document is in no other document either. Each
-remaining anchor belongs to the first section of text that has it. Neighbouring windows mostly agree in that, so a
+remaining anchor belongs to one of the sections of text that have it. Neighbouring windows mostly agree in that, so a
 copied stretch travels in a few long passages, to the group of the section that it repeats.
 """
 
@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from exospark.functions.arrays import Ragged, places
-from exospark.llm.blocks import deal, open_blocks, packed, to_blocks, unpacked
+from exospark.llm.blocks import open_blocks, to_blocks
 from exospark.llm.corpus import total
-from exospark.llm.hashing import GOLDEN_RATIO, bucket_of, changes, look_up, mix, octets
+from exospark.llm.exchange import ANSWERS, ENTRIES, Exchange
+from exospark.llm.hashing import GOLDEN_RATIO, changes, mix, octets
 from exospark.llm.scratch import Scratch
 
 _ANCHORS_PER_BUCKET = 400_000
@@ -41,13 +42,9 @@ def _window_anchors(view: np.ndarray, window: int, anchor: int) -> np.ndarray:
 
 
 class _Runs:
-    """The runs of windows with one anchor in a block's texts: ``starts``, ``ends``, ``rows`` and anchor ``keys``.
+    """The runs of windows with one anchor in a block's texts: ``starts``, ``ends``, ``rows`` and anchor ``keys``."""
 
-    A key holds the anchor's bucket in its high half and 32 bits of its hash in the low one. Anchors with equal keys
-    are routed together, which is harmless.
-    """
-
-    def __init__(self, texts: Ragged, window: int, anchor: int, n_buckets: int):
+    def __init__(self, texts: Ragged, window: int, anchor: int):
         view, n_windows = octets(texts.values), len(texts.values) - window + 1
         is_first = np.zeros(len(view), bool)
         is_first[texts.starts] = True
@@ -58,44 +55,38 @@ class _Runs:
             heads = np.flatnonzero(changes(found) | is_first[at:end])
             starts.append(at + heads)
             anchors.append(found[heads])
-        starts, anchors = np.concatenate(starts), mix(np.concatenate(anchors))
+        starts, keys = np.concatenate(starts), mix(np.concatenate(anchors))
         rows = texts.row_of(starts)
         ends = np.minimum(np.append(starts[1:], n_windows), texts.offsets[rows + 1] - window + 1)
-        keys = bucket_of(anchors, n_buckets).astype(np.int64) << 32 | anchors.astype(np.uint32)
         self.starts, self.ends, self.rows, self.keys = (each[starts < ends] for each in (starts, ends, rows, keys))
 
 
-def _block_anchors(blocks: DataFrame, window: int, anchor: int, section: int, n_buckets: int) -> DataFrame:
-    """Each block's distinct anchors with a mark: twice their first section, plus one if several documents have them."""
+def _first_marks(marks: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """An anchor's mark is twice the number of its first section, plus one if several documents may have it."""
+    return np.minimum.reduceat(marks, heads) | (np.diff(heads, append=len(marks)) > 1)
+
+
+def _groups(blocks: DataFrame, window: int, anchor: int, section: int, exchange: Exchange) -> DataFrame:
+    """For each distinct anchor of each block, its mark over the whole corpus if that says it is shared.
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Anchors with equal keys are taken for one, and so are sections with equal numbers. That only adds to a group.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in open_blocks(batches):
-            runs = _Runs(Ragged(rows["text"]), window, anchor, n_buckets)
+            runs = _Runs(Ragged(rows["text"]), window, anchor)
             order = np.argsort(runs.keys)
             heads = np.flatnonzero(changes(runs.keys[order]))
-            keys, docs = runs.keys[order[heads]], rows["doc_id"].to_numpy()[runs.rows[order]]
+            docs = rows["doc_id"].to_numpy()[runs.rows[order]]
             shared = np.minimum.reduceat(docs, heads) != np.maximum.reduceat(docs, heads)
-            marks = 2 * (np.minimum.reduceat(runs.starts[order], heads) // section) + shared
-            yield deal(block, (keys >> 32).astype(np.int32), anchors=keys.astype("<u4"), marks=marks.astype("<u2"))
-
-    return blocks.mapInArrow(gather, "block bigint, bucket int, anchors binary, marks binary")
+            first = mix(np.array([block])).view(np.int64) + np.minimum.reduceat(runs.starts[order], heads) // section
+            yield exchange.deal(block, runs.keys[order[heads]], 2 * first + shared)
 
+    def assign(asked: pa.Table) -> pa.Table:
+        _, marks, anchor_nos = exchange.gather(asked)
+        return exchange.answer(asked, np.where(marks & 1, marks, _UNSHARED)[anchor_nos])
 
-def _assign_groups(asked: pa.Table) -> pa.Table:
-    """Answer each block with those of its anchors that several documents have, and their groups."""
-    (anchors, offsets), (marks, _) = unpacked(asked["anchors"], "<u4"), unpacked(asked["marks"], "<u2")
-    blocks, block_nos = np.unique(asked["block"].to_numpy(), return_inverse=True)
-    order = np.argsort(anchors)
-    heads = np.flatnonzero(changes(anchors[order]))
-    sizes = np.diff(heads, append=len(order))
-    first = np.minimum.reduceat((np.repeat(block_nos, np.diff(offsets)) << 16 | marks)[order], heads)
-    named = mix(mix(blocks)[first >> 16] + (first.astype(np.uint16) >> 1)).astype("<u4") | 1
-    groups = np.empty(len(order), "<u4")
-    groups[order] = np.repeat(np.where((sizes > 1) | (first & 1 == 1), named, _UNSHARED), sizes)
-    shared = np.flatnonzero(groups != _UNSHARED)
-    offsets = np.searchsorted(shared, offsets)
-    answers = {"anchors": packed(anchors[shared], offsets), "groups": packed(groups[shared], offsets)}
-    return pa.table({"block": asked["block"], "bucket": asked["bucket"], **answers}).filter(np.diff(offsets) > 0)
+    return exchange.ask(blocks.mapInArrow(mark, ENTRIES), lambda buckets: buckets.applyInArrow(assign, ANSWERS))
 
 
 def route_passages(
@@ -109,14 +100,13 @@ def route_passages(
     blocks = scratch.table(to_blocks(texts.select("origin", "start", "doc_id", "text"), block_bytes))
     n_anchors = 2 * total(blocks, "n_bytes") // (window - anchor + 2)
     n_buckets = max(n_anchors // _ANCHORS_PER_BUCKET, texts.sparkSession.sparkContext.defaultParallelism)
+    exchange = Exchange(n_buckets, 4, "<u4", _first_marks)
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
         ((_, rows),) = open_blocks([block])
         data = Ragged(rows["text"])
-        runs, answers = _Runs(data, window, anchor, n_buckets), answers.sort_by("bucket")
-        (anchors, offsets), (groups, _) = unpacked(answers["anchors"], "<u4"), unpacked(answers["groups"], "<u4")
-        keys = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | anchors
-        groups = look_up(keys, groups, runs.keys, _UNSHARED)
+        runs = _Runs(data, window, anchor)
+        groups = exchange.answered(answers)[np.unique(runs.keys, return_inverse=True)[1]]
 
         heads = np.flatnonzero(changes(runs.rows, groups))
         starts, ends = runs.starts[heads], np.maximum.reduceat(runs.ends, heads)
@@ -132,8 +122,7 @@ def route_passages(
             "passage_group": groups[heads].astype(np.int64),
         })
 
-    by_bucket = _block_anchors(blocks, window, anchor, section, n_buckets).groupBy("bucket")
-    answers = by_bucket.applyInArrow(_assign_groups, "block bigint, bucket int, anchors binary, groups binary")
-    both = blocks.groupBy("block").cogroup(scratch.table(answers).groupBy("block"))
+    answers = scratch.table(_groups(blocks, window, anchor, section, exchange))
+    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     origin = texts.schema["origin"].dataType.simpleString()
     return both.applyInArrow(cut, f"origin {origin}, start bigint, doc_id bigint, text binary, passage_group bigint")

@@ -46,7 +46,10 @@ def test_scores_under_another_corpus_by_hand(spark):
     }
 
 
-def test_held_out_scores_across_many_blocks_and_odd_rows(spark, scattered):
+@pytest.mark.parametrize("fan_out", [512, 3], ids=["direct", "two relays"])
+def test_held_out_scores_across_many_blocks_and_odd_rows(spark, scattered, monkeypatch, fan_out):
+    monkeypatch.setattr("exospark.llm.exchange.FAN_OUT", fan_out)
+    monkeypatch.setattr("exospark.llm.lm_scoring.PARTITION_BYTES", 10_000)
     rng = random.Random(2)
     texts = [" ".join(rng.choices("a B b c dé e f g h".split(), k=rng.randint(0, 25))) for _ in range(60)]
     docs, seen = odd_corpus(spark, texts + texts[:5])

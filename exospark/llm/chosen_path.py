@@ -18,6 +18,7 @@ from exospark.llm.scratch import Scratch
 
 N_TOKENS = 128
 
+# A bucket's density is judged by up to this many members.
 _SAMPLED_MEMBERS = 48
 # A bucket is dense from this share of the threshold as its members' mean similarity.
 _DENSE_SHARE = 0.8
@@ -71,40 +72,47 @@ def _split(members: DataFrame, branches: str) -> DataFrame:
     return branched.selectExpr("id", "probe", f"xxhash64(bucket, branch, {token}) AS bucket")
 
 
-def _loose_buckets(large: DataFrame, search: ChosenPath) -> DataFrame:
-    """The buckets worth splitting, by the one-bit sketches (``probe``) of some members. This only steers the cost."""
-    sampled = large.where(f"pmod(xxhash64(id, bucket), size) < {_SAMPLED_MEMBERS}")
-    probes = summarize(sampled, ["bucket"], probes="sort_array(collect_list((xxhash64(id), probe))).probe")
+def _buckets(paths: DataFrame, search: ChosenPath) -> DataFrame:
+    """The buckets of two or more: ``size``, ``first`` id, a ``leaf`` name for the members, and whether to ``split``.
+
+    Density is estimated from the one-bit sketches (``probe``) of some members, and only steers the cost.
+    """
+    sampled = paths.where(f"pmod(xxhash64(id), {search.leaf_size}) < {_SAMPLED_MEMBERS}")
+    strata = derive(sampled, stratum=f"pmod(xxhash64(id, bucket), {_SAMPLED_MEMBERS})")
+    strata = summarize(strata, ["bucket", "stratum"], probe="min_by(probe, xxhash64(bucket, id))")
+    probes = summarize(strata, ["bucket"], probes="sort_array(collect_list((stratum, probe))).probe")
     distances = "transform(slice(probes, 2, size(probes)), (probe, i) -> bit_count(probe ^ probes[i]))"
-    similarity = f"1 - try_divide(aggregate({distances}, 0, (sum, each) -> sum + each), 32 * (size(probes) - 1))"
-    return probes.where(f"{similarity} < {double(_DENSE_SHARE * search.threshold)}").select("bucket")
+    similarity = f"1 - aggregate({distances}, 0, (sum, each) -> sum + each) / (32 * (size(probes) - 1))"
+    densities = probes.where("size(probes) > 1").selectExpr("bucket", f"{similarity} AS similarity")
+
+    sizes = summarize(paths, ["bucket"], size="count(*)", first="min(id)", leaf="bit_xor(xxhash64(id))")
+    split = f"size > {search.leaf_size} AND nvl(similarity, 1) < {double(_DENSE_SHARE * search.threshold)}"
+    return derive(sizes.where("size > 1").join(densities, "bucket", "left"), split=split).drop("similarity")
 
 
 def _grow_trees(sets: DataFrame, runs: range, search: ChosenPath, scratch: Scratch) -> list[DataFrame]:
     """The leaves of several runs at once, level by level."""
     roots = derive(sets, bucket=f"{search.seed}L")
     paths, levels = _split(roots, f"sequence({runs[0]}, {runs[-1]})"), []
-    chance = "pmod(xxhash64(bucket), 1000000) / 1000000"
+    branches = f"sequence(1, int({double(1 / search.threshold)} + pmod(xxhash64(bucket), 1000000) / 1000000))"
     while True:
-        sizes = summarize(paths, ["bucket"], size="count(*)", first="min(id)", leaf="bit_xor(xxhash64(id))")
-        members = scratch.table(paths.join(scratch.table(sizes.where("size > 1")), "bucket"))
-        large = members.where(f"size > {search.leaf_size}")
-        if large.isEmpty() or (loose := scratch.table(_loose_buckets(large, search))).isEmpty():
-            return [*levels, members]
-        levels.append(members.join(loose, "bucket", "anti"))
-        parents = large.join(loose, "bucket", "semi").join(sets.select("id", "tokens"), "id")
-        paths = _split(parents, f"sequence(1, int({double(1 / search.threshold)} + {chance}))")
+        members = scratch.table(paths.drop("probe").join(scratch.table(_buckets(paths, search)), "bucket"))
+        levels.append(members.where("NOT split"))
+        if members.where("split").isEmpty():
+            return levels
+        parents = summarize(members.where("split"), ["id"], buckets="collect_list(bucket)").join(sets, "id")
+        paths = scratch.table(_split(derive(parents, bucket="explode(buckets)"), branches))
 
 
 def leaves(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
     """``leaf``, its ``size`` and ``first`` id, and each member's ``id``, for sets (``id``, ``tokens``, ``probe``).
 
     Runs are added until they reach the recall at the depth to which the trees really grew. Leaves with the same
-    members are reported once.
+    members have the same name.
     """
     depth = 3 + ceil(log(max(sets.count() / search.leaf_size, 1), 4))
     found, n_runs = [], 0
     while n_runs < (needed := search.runs_for(depth)):
         levels = _grow_trees(sets, range(n_runs, needed), search, scratch)
         found, n_runs, depth = found + levels, needed, max(depth, len(levels))
-    return scratch.table(reduce(DataFrame.unionByName, found).select("leaf", "size", "first", "id").distinct())
+    return reduce(DataFrame.unionByName, found).select("leaf", "size", "first", "id")

@@ -22,7 +22,7 @@ from exospark.llm.chosen_path import N_TOKENS, ChosenPath, binomial, leaves
 from exospark.llm.components import connected_components
 from exospark.llm.corpus import texts_of
 from exospark.llm.hashing import Words, changes, mix
-from exospark.llm.scratch import Scratch, settle
+from exospark.llm.scratch import Scratch, settle, small_side
 from exospark.runtime import task_count
 
 _SKETCH_BITS = 4
@@ -98,12 +98,18 @@ def _sketch_candidates(small: DataFrame, search: ChosenPath) -> DataFrame:
 def _candidates(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
     """``id``, ``home``, ``other``: each text once for every home in which it may have partners."""
     members = derive(leaves(sets, search, scratch), small=f"size <= {search.leaf_size}")
-    homes = summarize(members, ["id"], home="coalesce(min(first) FILTER (WHERE NOT small), min(first))")
-    members = scratch.table(members.join(homes, "id").join(sets.select("id", "sketch"), "id"))
-    dense = members.where("NOT small")
-    dense_homes = scratch.table(dense.selectExpr("leaf", "home AS other").distinct())
-    in_dense = dense.join(dense_homes, "leaf").select("id", "home", "other")
-    return _sketch_candidates(members.where("small"), search).union(in_dense).distinct()
+    texts = summarize(
+        members,
+        ["id"],
+        home="coalesce(min(first) FILTER (WHERE NOT small), min(first))",
+        small_leaves="collect_set(leaf) FILTER (WHERE small)",
+        dense_leaves="collect_set(leaf) FILTER (WHERE NOT small)",
+    )
+    texts = scratch.table(texts.join(sets.select("id", "sketch"), "id"))
+    homes = texts.selectExpr("home", "explode(dense_leaves) AS leaf").distinct()
+    neighbours = scratch.table(homes.join(homes.withColumnRenamed("home", "other"), "leaf").drop("leaf").distinct())
+    in_dense = texts.where("size(dense_leaves) > 0").join(neighbours, "home").select("id", "home", "other")
+    return _sketch_candidates(derive(texts, leaf="explode(small_leaves)"), search).union(in_dense).distinct()
 
 
 def _tiles(candidates: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -112,8 +118,9 @@ def _tiles(candidates: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFra
     sides = scratch.table(summarize(candidates, ["home", "other"], n_own=f"ceil({weight})"))
     facing = sides.selectExpr("other AS home", "home AS other", "n_own AS n_facing")
     sized = candidates.join(scratch.table(sides.join(facing, ["home", "other"])), ["home", "other"])
+    wanted = texts.withColumnRenamed("doc_id", "id").join(small_side(candidates.select("id")), "id", "semi")
     dealt = derive(
-        sized.join(texts.withColumnRenamed("doc_id", "id"), "id"),
+        sized.join(wanted, "id"),
         own="(home, pmod(xxhash64(id), n_own) AS side)",
         facing="explode(transform(sequence(0, n_facing - 1), side -> (other AS home, side)))",
     )

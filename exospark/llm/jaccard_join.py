@@ -3,10 +3,12 @@
 ``chosen_path`` deals the distinct texts into leaves. Small leaves are brute-forced on sketches, and what passes is
 verified on the whole shingle sets. A pair turns up in many leaves but is never a row: every text has a ``home``,
 which its near copies mostly share, and a pair is verified once, in a tile of bounded size between its two homes.
+In a crowded home, the texts close to its consensus are all linked by the triangle inequality, without comparisons.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from exospark.functions.arrays import Ragged, in_slices, places, running_total, text_rows
 from exospark.functions.expressions import derive, summarize
-from exospark.llm.blocks import in_text_slices
+from exospark.llm.blocks import in_text_slices, unpacked
 from exospark.llm.chosen_path import N_TOKENS, ChosenPath, binomial, leaves
 from exospark.llm.components import connected_components
 from exospark.llm.corpus import texts_of
@@ -32,6 +34,7 @@ _COLUMNS_AT_ONCE = 2048
 # One side of a tile has about this many texts, or fewer if they have this many shingles.
 _SIDE_TEXTS = 256
 _SIDE_SHINGLES = 1 << 18
+_CONSENSUS_TEXTS = 24
 
 
 def _shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,15 +115,51 @@ def _candidates(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFr
     return _sketch_candidates(derive(texts, leaf="explode(small_leaves)"), search).union(in_dense).distinct()
 
 
+def _n_sides() -> str:
+    return f"ceil(sum(1 / {_SIDE_TEXTS} + least(n_shingles / {_SIDE_SHINGLES}, 1)))"
+
+
+def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each id's text. While the ids are few, the other texts are not shuffled."""
+    wanted = texts.withColumnRenamed("doc_id", "id").join(small_side(stored.select("id")), "id", "semi")
+    return stored.join(wanted, "id")
+
+
+def _cores(members: DataFrame, homes: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
+    """``id``, ``home``, ``n_copies`` of the members within half the allowed distance of their home's consensus.
+
+    Jaccard distance is a metric, so any two of them are linked. That holds around any set, so the consensus, which is
+    the shingles that most of a few members have, only decides how many comparisons are saved.
+    """
+    nearness = (1 + threshold) / 2
+
+    def distinct_shingles(rows: pa.Table) -> list[np.ndarray]:
+        shingles, counts = _shingles(rows["text"].combine_chunks(), n_words)
+        return [np.unique(shingles[start:end]) for start, end in pairwise(running_total(counts))]
+
+    def vote(voters: pa.Table) -> pa.Table:
+        shingles, votes = np.unique(np.concatenate(distinct_shingles(voters)), return_counts=True)
+        return pa.table({"home": voters["home"][:1], "consensus": [shingles[2 * votes > len(voters)].tobytes()]})
+
+    def close_ones(side: pa.Table, elected: pa.Table) -> pa.Table:
+        (consensus, _), sets = unpacked(elected["consensus"], "<u8"), distinct_shingles(side)
+        shared = [len(np.intersect1d(own, consensus, assume_unique=True)) for own in sets]
+        close = [n >= nearness * (len(own) + len(consensus) - n) for n, own in zip(shared, sets)]
+        return side.select(["id", "home", "n_copies"]).filter(pa.array(close, pa.bool_()))
+
+    voters = members.where(f"pmod(xxhash64(id), n_texts) < {_CONSENSUS_TEXTS}")
+    elected = voters.groupBy("home").applyInArrow(vote, "home bigint, consensus binary").join(homes, "home")
+    sides = derive(members, side="pmod(xxhash64(id), n_sides)").groupBy("home", "side")
+    elected = derive(elected, side="explode(sequence(0, n_sides - 1))").groupBy("home", "side")
+    return sides.cogroup(elected).applyInArrow(close_ones, "id bigint, home bigint, n_copies bigint")
+
+
 def _tiles(candidates: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The candidates with their texts, once for each tile (``one``, ``two``) that they are on a side of."""
-    weight = f"sum(1 / {_SIDE_TEXTS} + least(n_shingles / {_SIDE_SHINGLES}, 1))"
-    sides = scratch.table(summarize(candidates, ["home", "other"], n_own=f"ceil({weight})"))
+    sides = scratch.table(summarize(candidates, ["home", "other"], n_own=_n_sides()))
     facing = sides.selectExpr("other AS home", "home AS other", "n_own AS n_facing")
-    sized = candidates.join(scratch.table(sides.join(facing, ["home", "other"])), ["home", "other"])
-    wanted = texts.withColumnRenamed("doc_id", "id").join(small_side(candidates.select("id")), "id", "semi")
     dealt = derive(
-        sized.join(wanted, "id"),
+        _with_texts(candidates, texts).join(scratch.table(sides.join(facing, ["home", "other"])), ["home", "other"]),
         own="(home, pmod(xxhash64(id), n_own) AS side)",
         facing="explode(transform(sequence(0, n_facing - 1), side -> (other AS home, side)))",
     )
@@ -158,13 +197,38 @@ def _verify(tile: pa.Table, n_words: int, threshold: Fraction) -> pa.Table:
     return pa.table({"id": ids, "n_links": linked @ copies, "root": ids[roots]}).filter(linked.any(axis=1))
 
 
+def _links(candidates: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """``id``, ``n_links``, ``root``: shares of each text's links, and edges that connect all linked texts."""
+    at_home = candidates.where("home = other")
+    crowded = summarize(at_home, ["home"], n_texts="count(*)", n_sides=_n_sides()).where(f"n_texts > {_SIDE_TEXTS}")
+    certain = []
+    if not (crowded := scratch.table(crowded)).isEmpty():
+        members = _with_texts(scratch.table(at_home.join(crowded, "home")), texts)
+        cores = scratch.table(_cores(members, crowded, n_words, threshold))
+        totals = scratch.table(summarize(cores, ["home"], total="sum(n_copies)", root="min(id)"))
+        certain = [cores.join(totals, "home").selectExpr("id", "total - n_copies AS n_links", "root")]
+        # A core becomes a home of its own that faces every home but itself.
+        divided = derive(
+            candidates.join(cores.selectExpr("id", "true AS in_core"), "id", "left"),
+            home="(home AS id, in_core IS NOT NULL AS core)",
+            other="explode(array((other AS id, false AS core), (other AS id, true AS core)))",
+        )
+        candidates = scratch.table(divided.where("NOT (home.core AND home = other)"))
+    tiles = _tiles(candidates, texts, scratch).repartition(task_count(texts.sparkSession), "one", "two")
+    verified = tiles.groupBy("one", "two").applyInArrow(
+        lambda tile: _verify(tile, n_words, threshold), "id bigint, n_links bigint, root bigint"
+    )
+    return scratch.table(reduce(DataFrame.union, certain, verified))
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, search: ChosenPath = ChosenPath()) -> DataFrame:
     """Link documents (``doc_id``, ``text``) whose sets of ``n_words``-shingles reach the search's Jaccard threshold.
 
     Words are separated by ASCII white space and taken in lower case. Returns for every document ``doc_id``,
     ``class_id`` (the smallest id that a chain of links leads to) and ``n_links`` (the other documents linked to it,
-    copies included). No link is false, and a pair exactly at the threshold is linked. Copies cost as much as one text.
-    Counting the links among n different texts that are all alike takes n²/2 comparisons, spread over many tasks.
+    copies included). No link is false, and a pair exactly at the threshold is linked. Copies cost as much as one text,
+    and slight variants of a text in proportion to their number. Only texts near the threshold are compared with
+    every one like them, spread over many tasks.
 
     A text shorter than a shingle is linked only to its copies. A null or wordless text is a class of its own. Rows
     without an id are left out, and rows that share one count once.
@@ -178,12 +242,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, search: ChosenPath = Chos
         sets = scratch.table(sets)
 
         candidates = _candidates(sets, search, scratch).join(sets.select("id", "n_copies", "n_shingles"), "id")
-        tiles = _tiles(scratch.table(candidates), texts, scratch).repartition(task_count(spark), "one", "two")
-        links = scratch.table(
-            tiles.groupBy("one", "two").applyInArrow(
-                lambda tile: _verify(tile, n_words, threshold), "id bigint, n_links bigint, root bigint"
-            )
-        )
+        links = _links(scratch.table(candidates), texts, n_words, threshold, scratch)
 
         classes = connected_components(links, "id", "root").withColumnRenamed("node", "id")
         degrees = summarize(links, ["id"], n_links="sum(n_links)")

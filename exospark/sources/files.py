@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.arrays import Ragged, run_heads
 from exospark.functions.expressions import summarize
-from exospark.runtime import new_folder, task_count
+from exospark.runtime import collect_bounded, materialize, new_folder, task_count
 
 SUCCESS = "_SUCCESS"
 
+# The most files of one folder whose names or headers are kept in memory.
+MAX_FILES = 2_000_000
+
 _PARTS_NOTE = "_parts.json"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 4
@@ -176,7 +179,8 @@ def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str], toge
         .mapInArrow(partial(_write_parts, staging), "file string, part string")
     )
     files = summarize(parts.repartition(n_tasks, "file"), ["file"], parts="sort_array(collect_list(part))")
-    ends = dict(files.mapInArrow(partial(_join_parts, staging, folder), "file string, ends array<bigint>").collect())
+    joined = files.mapInArrow(partial(_join_parts, staging, folder), "file string, ends array<bigint>")
+    ends = dict(collect_bounded(materialize(joined), MAX_FILES, "files"))
     system, path = locate(staging)
     system.delete_dir(path)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark.functions.expressions import derive, summarize, text, texts
 from exospark.operators.ordering import number_rows, sort_by_range
 from exospark.runtime import local_table, task_count, work_list
-from exospark.sources.files import is_gzip, list_entries, locate, qualified, stream_lines
+from exospark.sources.files import MAX_FILES, is_gzip, list_entries, locate, qualified, stream_lines
 
 _HEADER_CHUNK_BYTES = 1 << 16
 
@@ -84,6 +84,8 @@ def read_headed_files(spark: SparkSession, path: str, pattern: str, marker: str,
     """
     scan = spark.read.text(str(path), pathGlobFilter=pattern, recursiveFileLookup=True)
     files = [(re.sub(r"^(\w+):///", r"\1:/", file),) for file in scan.inputFiles()]
+    if len(files) > MAX_FILES:
+        raise ValueError(f"More than {MAX_FILES:,} files in {path}.")
     inspected = local_table(spark, files, "file string").mapInArrow(
         partial(_inspect_files, marker, wanted), "file string, header string, misnamed boolean"
     )

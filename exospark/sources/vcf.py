@@ -65,11 +65,12 @@ def first_meta_lines(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def _header(inherited: Sequence[str] = ()) -> str:
-    """Our own definitions, the inherited meta lines that define something else, and any other customary filters."""
+    """Our own definitions, and the inherited meta lines that define something else or redefine a filter."""
     lines = {}
-    for line in (*_DEFINITIONS, *inherited, *filter_lines(SNP_RULES)):
-        if not line.startswith("##fileformat"):
-            lines.setdefault(line.split(",")[0] if "=<ID=" in line else line, line)
+    for line in (*_DEFINITIONS, *filter_lines(SNP_RULES), *inherited):
+        key = line.split(",")[0] if "=<ID=" in line else line
+        if line.startswith("##FILTER") or not (key in lines or line.startswith("##fileformat")):
+            lines[key] = line
     return "\n".join(["##fileformat=VCFv4.3", *lines.values(), _COLUMNS])
 
 

@@ -54,8 +54,7 @@ def test_held_out_accuracy_on_the_corpus(spark, large_folder):
     graded = grade_documents(docs, fit_ordinal_model(docs, rated.where("doc_id % 4 > 0")), queries.GOOD)
     outcomes = Counter(rows(graded.join(rated.where("doc_id % 4 = 0"), "doc_id"), "grade", "kept"))
     kept = {grade: outcomes[grade, True] / (outcomes[grade, True] + outcomes[grade, False]) for grade in range(3)}
-    # About a third of the documents that are labelled toxic have no toxic word to know them by.
-    assert kept[2] > 0.99 and kept[1] < 0.1 and kept[0] < 0.4
+    assert kept[2] > 0.99 and kept[1] < 0.03 and kept[0] < 0.2
 
 
 def test_query_grades_every_document(spark, folder, corpus_texts):

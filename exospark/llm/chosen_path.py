@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from exospark.functions.expressions import derive, double, summarize
-from exospark.llm.scratch import Scratch
+from exospark.llm.scratch import Scratch, small_side
 
 N_TOKENS = 128
 
@@ -96,12 +96,12 @@ def _grow_trees(sets: DataFrame, runs: range, search: ChosenPath, scratch: Scrat
     paths, levels = _split(roots, f"sequence({runs[0]}, {runs[-1]})"), []
     branches = f"sequence(1, int({double(1 / search.threshold)} + pmod(xxhash64(bucket), 1000000) / 1000000))"
     while True:
-        members = scratch.table(paths.drop("probe").join(scratch.table(_buckets(paths, search)), "bucket"))
+        members = scratch.table(paths.drop("probe").join(small_side(scratch.table(_buckets(paths, search))), "bucket"))
         levels.append(members.where("NOT split"))
-        if members.where("split").isEmpty():
+        parents = scratch.table(summarize(members.where("split"), ["id"], buckets="collect_list(bucket)"))
+        if parents.isEmpty():
             return levels
-        parents = summarize(members.where("split"), ["id"], buckets="collect_list(bucket)").join(sets, "id")
-        paths = scratch.table(_split(derive(parents, bucket="explode(buckets)"), branches))
+        paths = scratch.table(_split(derive(sets.join(small_side(parents), "id"), bucket="explode(buckets)"), branches))
 
 
 def leaves(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:

@@ -121,8 +121,7 @@ def _n_sides() -> str:
 
 def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each id's text. While the ids are few, the other texts are not shuffled."""
-    wanted = texts.withColumnRenamed("doc_id", "id").join(small_side(stored.select("id")), "id", "semi")
-    return stored.join(wanted, "id")
+    return texts.withColumnRenamed("doc_id", "id").join(small_side(stored), "id")
 
 
 def _cores(members: DataFrame, homes: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
@@ -238,8 +237,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, search: ChosenPath = Chos
     with Scratch(spark) as scratch:
         signatures = scratch.table(_signatures(texts, n_words, search.seed))
         distinct = scratch.table(summarize(signatures, ["digest"], id="min(doc_id)", n_copies="count(*)"))
-        sets = signatures.drop("digest").withColumnRenamed("doc_id", "id").join(distinct.drop("digest"), "id")
-        sets = scratch.table(sets)
+        sets = signatures.join(small_side(distinct.where("n_copies > 1")), "digest", "left")
+        sets = derive(sets.where("id IS NULL OR id = doc_id"), id="doc_id", n_copies="nvl(n_copies, 1)")
+        sets = scratch.table(sets.drop("doc_id", "digest"))
 
         candidates = _candidates(sets, search, scratch).join(sets.select("id", "n_copies", "n_shingles"), "id")
         links = _links(scratch.table(candidates), texts, n_words, threshold, scratch)

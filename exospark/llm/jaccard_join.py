@@ -71,6 +71,17 @@ def _signatures(texts: DataFrame, n_words: int, seed: int) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
+def _distinct_texts(texts: DataFrame, n_words: int, seed: int, scratch: Scratch) -> tuple[DataFrame, ...]:
+    """Each document's ``digest``, each digest's smallest ``id`` and ``n_copies``, and the signatures of those ids."""
+    with Scratch(texts.sparkSession) as briefly:
+        signatures = briefly.table(_signatures(texts, n_words, seed))
+        digests = scratch.table(signatures.select("doc_id", "digest"))
+        distinct = scratch.table(summarize(digests, ["digest"], id="min(doc_id)", n_copies="count(*)"))
+        sets = signatures.join(small_side(distinct.where("n_copies > 1")), "digest", "left")
+        sets = derive(sets.where("id IS NULL OR id = doc_id"), id="doc_id", n_copies="nvl(n_copies, 1)")
+        return digests, distinct, scratch.table(sets.drop("doc_id", "digest"))
+
+
 def _sketch_candidates(small: DataFrame, search: ChosenPath) -> DataFrame:
     """``id``, ``home``, ``other``: the homes in which a member of a small leaf has a partner by its sketch."""
     agreement = search.threshold + (1 - search.threshold) / 2**_SKETCH_BITS
@@ -235,19 +246,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, search: ChosenPath = Chos
     spark, texts = docs.sparkSession, texts_of(docs).withColumn("text", F.lower("text"))
     threshold = Fraction(search.threshold).limit_denominator(10**6)
     with Scratch(spark) as scratch:
-        signatures = scratch.table(_signatures(texts, n_words, search.seed))
-        distinct = scratch.table(summarize(signatures, ["digest"], id="min(doc_id)", n_copies="count(*)"))
-        sets = signatures.join(small_side(distinct.where("n_copies > 1")), "digest", "left")
-        sets = derive(sets.where("id IS NULL OR id = doc_id"), id="doc_id", n_copies="nvl(n_copies, 1)")
-        sets = scratch.table(sets.drop("doc_id", "digest"))
-
+        digests, distinct, sets = _distinct_texts(texts, n_words, search.seed, scratch)
         candidates = _candidates(sets, search, scratch).join(sets.select("id", "n_copies", "n_shingles"), "id")
         links = _links(scratch.table(candidates), texts, n_words, threshold, scratch)
 
         classes = connected_components(links, "id", "root").withColumnRenamed("node", "id")
         degrees = summarize(links, ["id"], n_links="sum(n_links)")
         by_digest = distinct.join(degrees, "id", "left").join(classes, "id", "left")
-        found = signatures.select("doc_id", "digest").join(by_digest, "digest")
+        found = digests.join(by_digest, "digest")
         return settle(
             texts.join(found, "doc_id", "left").selectExpr(
                 "doc_id",

@@ -81,9 +81,18 @@ class Words:
         self.offsets = np.searchsorted(self._starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
+    @property
+    def _lengths(self) -> np.ndarray:
+        return np.flatnonzero(self._is_last) + 1 - self._starts
+
     @cached_property
     def hashes(self) -> np.ndarray:
-        return _hash_spans(self._data, self._starts, np.flatnonzero(self._is_last) + 1 - self._starts)
+        return _hash_spans(self._data, self._starts, self._lengths)
+
+    def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words go on after ``n_bytes``, and a hash of those first bytes that is unlike any whole word's."""
+        long = np.flatnonzero(self._lengths > n_bytes)
+        return long, mix(_hash_spans(self._data, self._starts[long], np.full(len(long), n_bytes)))
 
     def ends_ngram(self, n: int) -> np.ndarray:
         """Whether each word is at least the n-th of its text."""

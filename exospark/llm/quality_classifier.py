@@ -22,6 +22,9 @@ from exospark.runtime import broadcast_object
 
 FEATURE_BITS = 24
 
+# The inflections and compounds of a word share its first bytes, and so what is learnt from any one of them.
+STEM_BYTES = (4, 6, 8)
+
 _SYMBOLS = bytes(byte in b"#$%&*+<=>@[\\]^_`{|}~" for byte in range(256))
 _STYLE_STEPS = 10
 _BATCH_ROWS = 64
@@ -56,29 +59,41 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _distinct(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Each row's distinct features, sorted, with the row number in the high bits."""
-    keys = np.sort(rows << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64))
-    return keys[changes(keys)]
+def _keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Feature numbers with the row number in the high bits."""
+    return rows << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+
+
+def _distinct(*keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(np.concatenate(keys))
+    return ordered[changes(ordered)]
+
+
+def _recurring(*keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(np.concatenate(keys))
+    return ordered[~changes(ordered)]
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the binary features of all texts, and each text's offsets among them.
 
-    A text has a feature for each of its words, and for each step that it reaches on four scales of style: shortness,
-    symbols per word, words repeated at once, and repeated runs of three words.
+    A text has a feature for each of its words, for each stem that it uses more than once (a lone use may be chance),
+    and for each step that it reaches on four scales of style: shortness, symbols per word, words repeated at once,
+    and repeated runs of three words.
     """
     words, data = Words(texts, ALPHANUMERIC), Ragged(texts)
     rows, (*_, triples), n_words = words.rows(), words.ngrams(3), np.maximum(words.counts, 1)
     symbols = np.flatnonzero(np.frombuffer(data.values.tobytes().translate(_SYMBOLS), bool))
+    n_triples = np.bincount(_distinct(_keys(rows, triples)) >> FEATURE_BITS, minlength=len(texts))
     scales = np.stack([
         1 - np.log2(n_words) / 8,
         np.diff(np.searchsorted(symbols, data.offsets)) / n_words,
         np.bincount(rows[~changes(rows, words.hashes)], minlength=len(texts)) / n_words,
-        (words.counts - np.bincount(_distinct(rows, triples) >> FEATURE_BITS, minlength=len(texts))) / n_words,
+        (words.counts - n_triples) / n_words,
     ])
     scale, row, step = np.nonzero(scales[..., None] * _STYLE_STEPS >= np.arange(1, _STYLE_STEPS + 1))
-    keys = _distinct(np.concatenate([rows, row]), np.concatenate([words.hashes, mix(scale * _STYLE_STEPS + step)]))
+    stems = _recurring(*(_keys(rows[long], hashes) for long, hashes in map(words.stems, STEM_BYTES)))
+    keys = _distinct(_keys(rows, words.hashes), stems, _keys(row, mix(scale * _STYLE_STEPS + step)))
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS)
     return (keys & (1 << FEATURE_BITS) - 1).astype("<i4"), offsets
 

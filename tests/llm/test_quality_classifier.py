@@ -31,6 +31,15 @@ def test_held_out_grades_and_odd_rows(spark):
         assert abs(graded[doc_id][0] - grades[doc_id]) < 0.4 and graded[doc_id][2] == (grades[doc_id] >= 3)
 
 
+def test_unseen_inflections_are_graded_by_their_stem(spark):
+    stems, grades = ("grümble", "sparkle"), [0, 1] * 150
+    # Every ending occurs in one document only, so no whole word tells the grade of another.
+    texts = [f"{stems[grade]}a{no} {prose(no, 30)} {stems[grade]}b{no}" for no, grade in enumerate(grades)]
+    docs = documents(spark, texts)
+    model = fit_ordinal_model(docs, ratings(spark, enumerate(grades[:200])))
+    assert by_id(grade_documents(docs, model, min_grade=1), "kept") == dict(enumerate(map(bool, grades)))
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "_fit", lambda features, offsets, *_: (features.tolist(), len(offsets) - 1))
     docs, rated = documents(spark, [prose(no, 30) for no in range(50)]), ratings(spark, enumerate([0, 1] * 25))
@@ -54,7 +63,7 @@ def test_held_out_accuracy_on_the_corpus(spark, large_folder):
     graded = grade_documents(docs, fit_ordinal_model(docs, rated.where("doc_id % 4 > 0")), queries.GOOD)
     outcomes = Counter(rows(graded.join(rated.where("doc_id % 4 = 0"), "doc_id"), "grade", "kept"))
     kept = {grade: outcomes[grade, True] / (outcomes[grade, True] + outcomes[grade, False]) for grade in range(3)}
-    assert kept[2] > 0.99 and kept[1] < 0.03 and kept[0] < 0.2
+    assert kept[2] > 0.99 and kept[1] < 0.03 and kept[0] < 0.03
 
 
 def test_query_grades_every_document(spark, folder, corpus_texts):

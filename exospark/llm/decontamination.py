@@ -20,11 +20,15 @@ class Overlap:
     ``window`` consecutive tokens of an item and of a document overlap if they differ in at most ``substitutions``
     places. A mask hashes the tokens at its ones and ignores those at its zeros. The masks must be lossless: wherever
     the substitutions fall, one of them fits into the window without a one on any (Burkhardt and Kärkkäinen 2003).
+
+    An item shorter than the window must occur whole and unchanged. One of under ``min_item_tokens`` is taken for a
+    common phrase and is not looked for.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("1111111", "111010111", "111000010111")
+    min_item_tokens: int = 7
 
     def __post_init__(self):
         placed = [
@@ -40,22 +44,34 @@ def _ones(mask: str) -> list[int]:
 
 
 def _seeds(tokenized: DataFrame, masks: Sequence[str], *columns: str) -> DataFrame:
-    """``columns``, ``at``, ``seed``: one row for each mask at each token where it fits."""
+    """``columns``, ``at``, ``mask`` (its number), ``seed``: one row for each mask at each token where it fits."""
     seeds = ", ".join(
-        f"IF(at + {len(mask)} <= size(hashes), xxhash64({no}, {', '.join(f'hashes[at + {i}]' for i in _ones(mask))}),"
-        " NULL)"
+        f"{no}, IF(at + {len(mask)} <= size(hashes),"
+        f" xxhash64({no}, {', '.join(f'hashes[at + {i}]' for i in _ones(mask))}), NULL)"
         for no, mask in enumerate(masks)
     )
     hashed = derive_once(tokenized, hashes="transform(tokens, token -> xxhash64(token))")
     placed = hashed.selectExpr(*columns, "hashes", "posexplode(hashes) AS (at, hash)")
-    return placed.selectExpr(*columns, "at", f"stack({len(masks)}, {seeds}) AS seed").where("seed IS NOT NULL")
+    return placed.selectExpr(*columns, "at", f"stack({len(masks)}, {seeds}) AS (mask, seed)").where("seed IS NOT NULL")
+
+
+def _item_seeds(items: DataFrame, masks: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The seeds of the items, and all masks used: an item that none of ``masks`` fits gets a solid one of its size."""
+    shortest = min(map(len, masks))
+    (sizes,) = items.where(f"n_tokens < {shortest}").selectExpr("sort_array(collect_set(n_tokens))").first()
+    used = [*masks, *("1" * size for size in sizes)]
+    wanted = [f"mask < {len(masks)}", *(f"mask = {no} AND n_tokens = {n}" for no, n in enumerate(sizes, len(masks)))]
+    seeds = _seeds(items, used, "wording", "n_tokens").where(" OR ".join(wanted))
+    return settle(seeds.selectExpr("wording", "n_tokens", "at AS item_at", "seed").distinct()), used
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    items = benchmark.where("text IS NOT NULL").selectExpr("item_id", f"{_TOKENS} AS tokens").distinct()
-    items = settle(derive(items, wording="xxhash64(tokens)", n_tokens="size(tokens)"))
-    item_seeds = _seeds(items, overlap.masks, "wording", "n_tokens").withColumnRenamed("at", "item_at").distinct()
-    hits = _seeds(derive(texts, tokens=_TOKENS), overlap.masks, "doc_id").join(small_side(settle(item_seeds)), "seed")
+    items = benchmark.selectExpr("item_id", "make_valid_utf8(text) AS text").where("text IS NOT NULL")
+    items = items.selectExpr("item_id", f"{_TOKENS} AS tokens").distinct()
+    items = derive(items, wording="xxhash64(tokens)", n_tokens="size(tokens)")
+    items = settle(items.where(f"n_tokens >= {max(overlap.min_item_tokens, 1)}"))
+    item_seeds, masks = _item_seeds(items, overlap.masks)
+    hits = _seeds(derive(texts, tokens=_TOKENS), masks, "doc_id").join(small_side(item_seeds), "seed")
 
     # All hits that lay an item over the same tokens of a document are verified together.
     placements = summarize(hits, ["doc_id"], placements="collect_set((wording, n_tokens, at - item_at AS shift))")
@@ -92,8 +108,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     benchmark, without a shuffle if these measure small enough, and the tokens around each hit are then compared.
 
     Returns ``doc_id``, ``item_id``, the document's ``token_start`` and ``token_end``, ``n_matched`` (equal tokens
-    inside overlapping windows) and their ``item_share``. An item shorter than the window must occur whole and
-    unchanged, and one shorter than every mask is never found. Repeated items count once; their id may be null.
+    inside overlapping windows) and their ``item_share``. A null or wordless item overlaps nothing. Repeated items
+    count once; their id may be null.
     """
     return _overlaps(texts_of(docs), benchmark, overlap)
 

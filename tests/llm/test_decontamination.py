@@ -60,6 +60,19 @@ def test_odd_documents_and_items(spark):
     assert found == dict.fromkeys(seen, (False, [])) | {0: (True, [1, 2]), 3: (True, []), 1 << 62: (True, [4])}
 
 
+@pytest.mark.parametrize("min_item_tokens", [0, 3])
+def test_items_shorter_than_every_mask_are_found_whole(spark, min_item_tokens):
+    rng = random.Random(8)
+    items = [" ".join(rng.choices("abcd", k=size)) for size in (0, 1, 2, 3, 3, 4, 5, 6, 7, 8)]
+    texts = [*items, *(" ".join(rng.choices("abcd", k=rng.randint(1, 40))) for _ in range(60))]
+    flagged = flag_contaminated(
+        documents(spark, texts), benchmark(spark, enumerate(items)), Overlap(min_item_tokens=min_item_tokens)
+    )
+    sought = {no: item for no, item in enumerate(items) if item and len(item.split()) >= min_item_tokens}
+    expected = [[no for no, item in sought.items() if item in text] for text in texts]
+    assert by_id(flagged, "item_ids") == dict(enumerate(expected))
+
+
 def test_empty_tables(spark):
     unopposed = flag_contaminated(documents(spark, [prose(1, 20)]), benchmark(spark, []))
     assert by_id(unopposed, "contaminated") == {0: False}

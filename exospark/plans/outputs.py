@@ -37,7 +37,7 @@ class RunFolder:
     """One subfolder per output; use it in a ``with`` block, which ends once all of them are written.
 
     A finished output holds a marker with a fingerprint of the job's input files and settings. An output without a
-    matching marker, because the job stopped or something changed, is written again over whatever is there.
+    matching marker, because the job stopped or something changed, is written again; see ``make_room``.
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: Iterable[str | None] = (), settings: object = None):

@@ -11,7 +11,7 @@ from exospark.functions.contigs import locus_order
 from exospark.functions.expressions import derive, text
 from exospark.operators.ordering import sort_by_range
 from exospark.runtime import local_table
-from exospark.sources.files import stream_lines
+from exospark.sources.files import make_room, stream_lines
 from exospark.sources.text import read_lines, split_fields, write_lines, write_sample_lines
 
 _LIST_FIELDS = "fid string, iid string, sex int"
@@ -22,9 +22,9 @@ def write_table(
     table: DataFrame, path: str, sep: str = ",", header: bool = True, quote: bool = False, order: Sequence[str] = ()
 ) -> None:
     """Write CSV or TSV shards, in ``order`` if one is given. Without ``quote`` only fields that need it are quoted."""
-    writer = (sort_by_range(table, order) if order else table).write.mode("overwrite")
+    writer = (sort_by_range(table, order) if order else table).write.mode("append")
     writer.option("extension", "tsv" if sep == "\t" else "csv").csv(
-        str(path),
+        make_room(table.sparkSession, path),
         sep=sep,
         header=header,
         quoteAll=quote,

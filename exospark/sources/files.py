@@ -21,10 +21,14 @@ from exospark.functions.expressions import summarize
 from exospark.runtime import collect_bounded, materialize, new_folder, task_count
 
 SUCCESS = "_SUCCESS"
+SUPERSEDED = "_superseded"
 
 # The most files of one folder whose names or headers are kept in memory.
 MAX_FILES = 2_000_000
 
+# What the folder of a table holds: shards and markers, their checksums and drafts, and partition folders.
+_TABLE_ENTRY = re.compile(r"\.?(part-|_)|\w+=")
+
 _PARTS_NOTE = "_parts.json"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 4
@@ -61,6 +65,24 @@ def list_entries(uri: str, recursive: bool = False) -> list[fs.FileInfo]:
     return sorted(entries, key=lambda each: each.path)
 
 
+def make_room(spark: SparkSession, path: str) -> str:
+    """Return ``path`` ready for a new table to be appended to it, without deleting anything.
+
+    An earlier table, finished or not, is kept in ``_superseded`` beside it, which Spark's readers skip and the owner
+    may clear. A path that holds anything but a table is refused.
+    """
+    uri = qualified(spark, path)
+    if exists(uri) and (entries := list_entries(uri)):
+        if foreign := [entry.base_name for entry in entries if not _TABLE_ENTRY.match(entry.base_name)]:
+            raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table; use a new folder.")
+        parent, _, name = uri.rpartition("/")
+        earlier, kept = map(spark._jvm.org.apache.hadoop.fs.Path, (uri, f"{parent}/{SUPERSEDED}/{name}-{uuid.uuid4()}"))
+        system = earlier.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not (system.mkdirs(kept.getParent()) and system.rename(earlier, kept)):
+            raise OSError(f"The earlier table at {path} could not be set aside.")
+    return str(path)
+
+
 def read_note(uri: str) -> str | None:
     """The text of a small file, None if it doesn't exist."""
     if not exists(uri):

@@ -17,7 +17,7 @@ from exospark.operators.trimming import PAIR_COLUMNS, surviving_pairs
 from exospark.runtime import materialize, spread, store, task_count
 from exospark.sources.fasta import read_fasta
 from exospark.sources.fastq import read_fastq
-from exospark.sources.files import list_entries, qualified, read_note, write_note
+from exospark.sources.files import list_entries, make_room, qualified, read_note, write_note
 from exospark.sources.vcf import read_cohort_vcf
 
 _SCHEMA_NOTE = "_schema.json"
@@ -39,8 +39,8 @@ def _note(spark: SparkSession, path: str, name: str) -> str:
 
 
 def save_table(table: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path``. Its schema is noted, so that loading needn't infer one."""
-    table.write.mode("overwrite").partitionBy(*folders).parquet(str(path))
+    """Write a Parquet table, superseding any at ``path``. Its schema is noted, so that loading needn't infer one."""
+    table.write.mode("append").partitionBy(*folders).parquet(make_room(table.sparkSession, path))
     write_note(_note(table.sparkSession, path, _SCHEMA_NOTE), table.schema.json())
 
 

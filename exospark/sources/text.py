@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark.functions.expressions import derive, summarize, text, texts
 from exospark.operators.ordering import number_rows, sort_by_range
 from exospark.runtime import local_table, task_count, work_list
-from exospark.sources.files import MAX_FILES, is_gzip, list_entries, locate, qualified, stream_lines
+from exospark.sources.files import MAX_FILES, is_gzip, list_entries, locate, make_room, qualified, stream_lines
 
 _HEADER_CHUNK_BYTES = 1 << 16
 
@@ -103,7 +103,7 @@ def read_headed_files(spark: SparkSession, path: str, pattern: str, marker: str,
 def _save(lines: DataFrame, path: str, suffix: str, *folders: str) -> None:
     """Spark names all text shards ``.txt``, but other tools go by the suffix. Readers here accept both."""
     compression = "gzip" if suffix.endswith(".gz") else "none"
-    lines.write.mode("overwrite").partitionBy(*folders).text(str(path), compression=compression)
+    lines.write.mode("append").partitionBy(*folders).text(make_room(lines.sparkSession, path), compression=compression)
     uri = qualified(lines.sparkSession, path)
     system, _ = locate(uri)
     shards = [entry.path for entry in list_entries(uri, recursive=True) if entry.base_name.startswith("part-")]

@@ -20,6 +20,7 @@ from exospark.operators.filtering import CALL_KEY, SNP_RULES, Rules, label_snps,
 from exospark.operators.trimming import TrimSettings, refused_pairs, surviving_pairs, trim_delivery
 from exospark.runtime import run_together, store
 from exospark.session import STATE_ON_DISK
+from exospark.sources.files import make_room
 from exospark.streaming.upserts import UpsertTable, adding
 
 
@@ -102,10 +103,11 @@ class TrimTotals(Monitor):
             pairs_out="count_if(pair_kept)",
             bases_out="sum(IF(pair_kept, bases_left, 0))",
         )
+        cleaned, quarantine = (f"{self.output}/{name}/batch={number}" for name in ("cleaned", "quarantine"))
         run_together(
             self.spark,
-            lambda: surviving_pairs(trimmed).write.parquet(f"{self.output}/cleaned/batch={number}", "overwrite"),
-            lambda: invalid.write.parquet(f"{self.output}/quarantine/batch={number}", "overwrite"),
+            lambda: surviving_pairs(trimmed).write.parquet(make_room(self.spark, cleaned), "append"),
+            lambda: invalid.write.parquet(make_room(self.spark, quarantine), "append"),
             lambda: self.table.upsert(totals, number),
         )
 

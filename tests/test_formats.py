@@ -286,3 +286,24 @@ def test_a_region_fetch_reads_no_other_contig_and_storing_again_replaces(spark,
     assert rows(stores.scan_regions(spark, home, [stores.Region("1", 10, 20)]), "read_name") == [
         ("last base",), ("spliced over",)
     ]
+
+
+@pytest.mark.parametrize(
+    "write",
+    [stores.save_table, delimited.write_table, lambda table, path: delimited.write_list(table, path, ["id"], ["id"])],
+    ids=["parquet", "csv", "text"],
+)
+def test_writing_again_deletes_nothing_and_refuses_other_files(spark, home, write):
+    def contents(folder: Path) -> dict[str, bytes]:
+        return {file.name: file.read_bytes() for file in folder.glob("part-*")}
+
+    write(spark.range(3), home)
+    first = contents(home)
+    write(spark.range(5), home)
+    second, (kept,) = contents(home), (home.parent / files.SUPERSEDED).iterdir()
+    assert first and second and contents(kept) == first and not first.keys() & second.keys()
+
+    put(home / "thesis.txt", "the only copy")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        write(spark.range(1), home)
+    assert (home / "thesis.txt").exists() and contents(home) == second

@@ -47,7 +47,8 @@ def hits(spark, study, output):
 
 
 def written_at(output: Path) -> dict[str, int]:
-    return {str(marker.parent.relative_to(output)): marker.stat().st_mtime_ns for marker in output.rglob("_FINISHED")}
+    markers = output.glob("*/*/_FINISHED")
+    return {str(marker.parent.relative_to(output)): marker.stat().st_mtime_ns for marker in markers}
 
 
 def test_the_planted_snp_comes_first_with_its_ids_and_gene(hits):
@@ -90,7 +91,7 @@ def test_a_restart_rewrites_only_unfinished_outputs_and_gives_the_same_hits(spar
     before = written_at(output)
     assert_same_rows(run_everything(spark, study, output), hits)
     assert {name for name, _ in written_at(output).items() - before.items()} == unfinished
-    assert not list(output.rglob("part-99999.txt"))
+    assert [stray.parent.parent.name for stray in output.rglob("part-99999.txt")] == ["_superseded"] * len(unfinished)
 
 
 def test_the_study_steps_run_on_their_own_from_the_command_line(spark, study, output, hits, tmp_path, capsys):

@@ -16,6 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Joins on genome position meet hot spots; split them even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A compressed megabyte of reads is seconds of work, so a small stage is still worth spreading over idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs run the same plans in several passes; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     **STATE_ON_DISK,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

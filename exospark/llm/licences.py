@@ -26,26 +26,34 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# After any comment marks, a line may start with a copyright statement, which fills it, or with a list item's number.
-_COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|[\d<\[])|©|\(c\)\h*+\d).*?(?=all rights reserved|$)"
+# The words with which terms begin. A copyright statement ends before them, or else with its line.
+_TERMS = (
+    "all rights reserved|permission (?:is hereby|to use)|redistribution and use|spdx-licen[sc]e"
+    "|this (?:work|project|program|software) is|(?:licen[sc]ed|released|distributed|available) under"
+)
+_COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|[\d<\[])|©|\(c\)\h*+\d)"
 _ITEM_NUMBER = r"(?:\d{1,2}|[a-z])[.)]\h"
-_LINE_START = text(rf"(?m)^[^\p{{L}}\p{{N}}\v(©]*+(?:{_COPYRIGHT}|\(?{_ITEM_NUMBER})")
+# After any comment marks, a line may start with a copyright statement or with a list item's number.
+_LINE_START = rf"^[^\p{{L}}\p{{N}}\v(©]*+(?:{_COPYRIGHT}.*?(?={_TERMS}|$)|\(?{_ITEM_NUMBER})"
+# In a text that has lost its line breaks, they are known by the terms that follow or the sentence that precedes them.
+_RUN_IN = rf"{_COPYRIGHT}.{{0,300}}?(?={_TERMS})|\d(?<=(?:[:;]|\p{{L}}{{4}}\.)\h\d)[.)]\h"
+_NOT_WORDING = text(f"(?m){_LINE_START}|{_RUN_IN}")
 _PUNCTUATION = text(r"[^\p{L}\p{N}\n]+")
 _RESERVATION = "allrightsreserved"
 
 
 def _canonical_lines(wording: str) -> str:
-    lines = f"regexp_replace(replace(lower({wording}), '&', 'and'), {_LINE_START}, '')"
+    lines = f"regexp_replace(replace(lower({wording}), '&', 'and'), {_NOT_WORDING}, '')"
     return f"regexp_replace({lines}, {_PUNCTUATION}, '')"
 
 
 def _whole(lines: str) -> str:
-    """The lines as one. 'All rights reserved' is part of a copyright statement unless it is all that there is."""
-    joined = f"replace({lines}, '\\n', '')"
-    return f"coalesce(nullif(replace({joined}, '{_RESERVATION}', ''), ''), {joined})"
+    return f"replace({lines}, '\\n', '')"
 
 
 def _digest(canonical: str) -> str:
+    """'All rights reserved' is part of a copyright statement unless it is all that there is."""
+    canonical = f"coalesce(nullif(replace({canonical}, '{_RESERVATION}', ''), ''), {canonical})"
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         canonical = f"replace({canonical}, {text(variant)}, {text(spelling)})"
     return f"sha2({canonical}, 256)"
@@ -66,9 +74,9 @@ def licence_digests(catalogue: DataFrame) -> DataFrame:
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up every document (``doc_id``, ``text``) in a ``catalogue`` (``licence``, ``text``) by its digest.
 
-    The digest ignores case, spacing, punctuation, list numbers, copyright lines and ``EQUIVALENT_SPELLINGS``; any
-    other change of wording is another text. The entire text is looked up, which finds licence files, and so is each
-    entire line, which finds the notice in a document that is about something else.
+    The digest ignores case, spacing, line breaks, punctuation, list numbers, copyright statements and
+    ``EQUIVALENT_SPELLINGS``; any other change of wording is another text. The entire text is looked up, which finds
+    licence files, and so is each entire line, which finds the notice in a document that is about something else.
 
     Returns ``doc_id``, the entire text's ``digest``, ``is_licence_text`` (that digest is known), ``n_notices`` (known
     lines, once per licence that they stand for) and ``licences``: those of the entire text, or else those of its

@@ -10,9 +10,14 @@ from exospark.llm.scratch import Scratch, settle, small_side
 
 _HOST_AND_PATH = text(r"://([^/?#]*)([^?#]*)")
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
+_WEB_ADDRESS = text(r"(?is)^(https?://)([^/?#]*)([^?#]*)(.*)")
+_HOST_EXTRAS = text(r"(?s)^.*@|\.?(?::(?:80|443)?)?\z")
+# The hexadecimal codes of letters, digits and "-._~", which mean the same whether they are escaped or not.
+_UNRESERVED_CODE = text("(?i)^(?:2[de]|3[0-9]|[46][1-9a-f]|5[0-9af]|7[0-9ae])")
 
 # Comments and scripts are matched only to skip the tags inside them.
-_LINKING_TAG = text(r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)")
+_LINKING_TAG = text(r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta|base)\s[^<>]*+)>)")
+_BASE_TARGET = text(r"""(?is)^base.*\shref\s*=\s*["']?\s*([^"'\s]+)""")
 _CANONICAL_TARGET = text(r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*\shref\s*=\s*["']?\s*([^"'\s]+)""")
 _REFRESH_TARGET = text(r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s]+)""")
 
@@ -29,34 +34,69 @@ def _prefix(url: str, pattern: str) -> str:
     return f"regexp_extract({url}, {text('^' + pattern)}, 0)"
 
 
-def _resolved(links: DataFrame) -> DataFrame:
-    """Make each ``target`` absolute, reading it relative to ``url``."""
-    site = _prefix("url", _SCHEME + "//[^/?#]*")
-    absolute = f"""CASE
-        WHEN target RLIKE {text("^" + _SCHEME)} THEN target
-        WHEN startswith(target, '//') THEN {_prefix("url", _SCHEME)} || target
-        WHEN startswith(target, '/') THEN {site} || target
-        WHEN startswith(target, '?') THEN {_prefix("url", "[^?#]*")} || target
-        WHEN startswith(target, '#') THEN {_prefix("url", "[^#]*")}
-        ELSE {site} || regexp_extract(url, '://[^/?#]*+((?:[^?#]*(?=/))?)', 1) || '/' || target END"""
+def _without_dot_segments(path: str) -> str:
+    segments = f"split(regexp_replace({path}, '(/[.][.]?)$', '$1/'), '/')"
+    walked = f"""aggregate({segments}, CAST(array() AS array<string>), (kept, segment) ->
+        CASE segment WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 1))
+        ELSE array_append(kept, segment) END)"""
+    return f"IF(contains({path}, '/.'), array_join({walked}, '/'), {path})"
+
+
+def _unescaped(path: str) -> str:
+    letter = "char(bigint(conv(left(part, 2), 16, 10))) || substring(part, 3)"
+    plain = f"CASE WHEN i = 0 THEN part WHEN part RLIKE {_UNRESERVED_CODE} THEN {letter} ELSE '%' || part END"
+    return f"array_join(transform(split({path}, '%'), (part, i) -> {plain}), '')"
+
+
+def _absolute(reference: str, base: str) -> str:
+    site = _prefix(base, _SCHEME + "//[^/?#]*")
+    return f"""CASE
+        WHEN {reference} RLIKE {text("^" + _SCHEME)} THEN {reference}
+        WHEN startswith({reference}, '//') THEN {_prefix(base, _SCHEME)} || {reference}
+        WHEN startswith({reference}, '/') THEN {site} || {reference}
+        WHEN startswith({reference}, '?') THEN {_prefix(base, "[^?#]*")} || {reference}
+        WHEN startswith({reference}, '#') THEN {_prefix(base, "[^#]*")}
+        ELSE {site} || regexp_extract({base}, '://[^/?#]*+((?:[^?#]*(?=/))?)', 1) || '/' || {reference} END"""
+
+
+def declared_links(pages: DataFrame) -> DataFrame:
+    """``url``, ``target``: the canonical links and refresh redirects in each page's ``html``.
+
+    A relative target is read against the page's first ``<base>`` address, or else against its url.
+    """
+
+    def named(*patterns: str) -> str:
+        address = " || ".join(f"regexp_extract(tag, {pattern}, 1)" for pattern in patterns)
+        return f"array_remove(transform(tags, tag -> replace({address}, '&amp;', '&')), '')"
+
+    tagged = derive_once(pages.select("url", "html"), tags=f"regexp_extract_all(html, {_LINKING_TAG}, 1)")
+    tagged = derive_once(tagged, base=f"get({named(_BASE_TARGET)}, 0)", tags=named(_CANONICAL_TARGET, _REFRESH_TARGET))
+    links = tagged.selectExpr("url", "base", "explode(tags) AS target")
+    links = derive_once(links, base=f"coalesce({_absolute('base', 'url')}, url)")
     parts = derive(
-        derive_once(links, target=absolute),
+        derive_once(links, target=_absolute("target", "base")),
         site=_prefix("target", _SCHEME + "//[^/?#]*"),
         path=f"regexp_extract(target, {_HOST_AND_PATH}, 2)",
     )
-    plain_path = """array_join(aggregate(split(path, '/'), CAST(array() AS array<string>), (kept, segment) ->
-        CASE segment WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 1))
-        ELSE array_append(kept, segment) END), '/')"""
     return parts.where("site != ''").selectExpr(
-        "url", f"site || {plain_path} || substring(target, length(site || path) + 1) AS target"
+        "url", f"site || {_without_dot_segments('path')} || substring(target, length(site || path) + 1) AS target"
     )
 
 
-def declared_links(pages: DataFrame) -> DataFrame:
-    """``url``, ``target``: the canonical links and refresh redirects in each page's ``html``."""
-    tags = pages.selectExpr("url", f"explode(regexp_extract_all(html, {_LINKING_TAG}, 1)) AS tag")
-    target = f"regexp_extract(tag, {_CANONICAL_TARGET}, 1) || regexp_extract(tag, {_REFRESH_TARGET}, 1)"
-    return _resolved(tags.selectExpr("url", f"replace({target}, '&amp;', '&') AS target").where("target != ''"))
+def respelled_links(urls: DataFrame) -> DataFrame:
+    """``url``, ``target``: the plain spelling of each web address that is written in a roundabout way (RFC 3986).
+
+    It has no user name, closing dot of the host, default port, needless escapes or dot segments, and its path is at
+    least ``/``. Rules are written for that spelling, so this link keeps the others from slipping past a block.
+    """
+    names = ("scheme", "host", "path", "rest")
+    parts = derive_once(
+        urls.select("url").where("url RLIKE '^(?i)https?://'"),
+        **{name: f"regexp_extract(url, {_WEB_ADDRESS}, {no})" for no, name in enumerate(names, 1)},
+    )
+    parts = derive_once(parts, host=f"regexp_replace(host, {_HOST_EXTRAS}, '')", path=_unescaped("path"))
+    plain = derive_once(parts, target=f"scheme || host || IF(path = '', '/', {_without_dot_segments('path')}) || rest")
+    return plain.where("target != url").select("url", "target")
 
 
 def conventional_links(urls: DataFrame) -> DataFrame:
@@ -104,9 +144,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """Judge every page (``page_id``, ``url``, ``html``) by ``rules`` (``action``, ``host``, ``path``).
 
     A rule fits its host and all subdomains if the url's path starts with its own. Addresses are aliases if any chain
-    of ``redirects`` (``url``, ``target``), ``declared_links`` and ``conventional_links`` connects them, also through
-    addresses that were never fetched. A page that a rule fits takes that rule's verdict, so an explicit allow
-    outranks any blocked alias. Any other page is blocked if one of its aliases is, and allowed otherwise.
+    of ``redirects`` (``url``, ``target``), ``declared_links``, ``respelled_links`` and ``conventional_links`` connects
+    them, also through addresses that were never fetched. A page that a rule fits takes that rule's verdict, so an
+    explicit allow outranks any blocked alias. Any other page is blocked if one of its aliases is, and else allowed.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``alias_class`` (the smallest
     alias) and, for an inherited block, the smallest ``blocked_alias``.
@@ -122,8 +162,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
             links = links.unionByName(redirects.select("url", "target"))
         links = scratch.table(links.where("url != '' AND target != ''"))
         seen = pages.select("url").union(links.selectExpr("explode(array(url, target))"))
-        seen = scratch.table(seen.where("url != ''").distinct())
-        classes = connected_components(links.union(conventional_links(seen)), "url", "target")
+        respelled = scratch.table(respelled_links(seen))
+        seen = scratch.table(seen.union(respelled.select("target")).where("url != ''").distinct())
+        classes = connected_components(links.union(respelled).union(conventional_links(seen)), "url", "target")
         judged = seen.join(match_rules(seen, rules), "url", "left").join(classes, F.expr("url = node"), "left")
         judged = scratch.table(judged.selectExpr("url", "rule", "allowed", "coalesce(component, url) AS alias_class"))
         blocked = scratch.table(summarize(judged.where("NOT allowed"), ["alias_class"], blocked_alias="min(url)"))

@@ -27,6 +27,21 @@ def test_form_is_ignored_and_wording_is_not(spark):
     assert found == {no: (licence is not None, licence) for no, licence in enumerate(expected.values())}
 
 
+def test_terms_on_the_line_of_a_copyright_statement_are_kept(spark):
+    def run_in(wording: str) -> str:
+        return " ".join(wording.split())
+
+    expected = {
+        run_in(f"MIT License Copyright (c) 2031 Ada Example {MIT}"): (True, "MIT"),
+        run_in(f"Copyright 1999 Example & Co. All rights reserved. {BSD}"): (True, "BSD-3-Clause"),
+        f"{prose(3, 30)}\n// © 2030 Bo Example. All rights reserved. Licensed under the MIT License.": (False, "MIT"),
+        run_in(f"Copyright (c) 2031 Ada Example {MIT} Not for sale."): (False, None),
+        "see copyright 2031 " * 20_000: (False, None),
+    }
+    found = by_id(scan_licences(documents(spark, list(expected))), "is_licence_text", "licences")
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_notices_must_fill_a_line_and_odd_rows_match_nothing(spark):
     docs, seen = odd_corpus(spark, [
         f"// SPDX-License-Identifier: MPL-2.0\n{prose(1, 50)}\nreleased under the MIT licence!",

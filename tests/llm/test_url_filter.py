@@ -3,7 +3,7 @@ import random
 from exospark.llm import queries, queries_sql
 from exospark.llm.components import connected_components
 from exospark.llm.corpus import TABLES
-from exospark.llm.url_filter import conventional_links, declared_links, filter_urls
+from exospark.llm.url_filter import conventional_links, declared_links, filter_urls, respelled_links
 from exospark.runtime import local_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, run_sql, with_clashing_columns
@@ -38,6 +38,9 @@ def test_declared_links_are_found_and_made_absolute(spark):
         canonical("next"): "https://a.test/one/two/next",
         canonical("./../up"): "https://a.test/one/up",
         canonical("../../../../up"): "https://a.test/up",
+        canonical(".."): "https://a.test/one/",
+        '<base href="//b.test/root/"><base href="/later/">' + canonical("next"): "https://b.test/root/next",
+        '<base target="_top"><BASE HREF=../>' + canonical("beside"): "https://a.test/one/beside",
         canonical("?page=1"): "https://a.test/one/two/page?page=1",
         "<LINK HREF=/bare REL=canonical>": "https://a.test/bare",
         """<meta http-equiv="Refresh" content="0; URL='/moved'">""": "https://a.test/moved",
@@ -60,6 +63,35 @@ def test_conventional_links(spark):
     assert by_id(conventional_links(urls), "target") == expected
 
 
+def test_roundabout_spellings_lead_to_the_plain_one(spark):
+    expected = {
+        "http://trusted.test@Spam.test.:80/a?b=%41#c": "http://Spam.test/a?b=%41#c",
+        "https://site.test:443?x": "https://site.test/?x",
+        "https://site.test/a/%2e%2E/%64%65/%7Eme%2Fyou%20%zz%": "https://site.test/de/~me%2Fyou%20%zz%",
+        "https://site.test/../a/./b/..": "https://site.test/a/",
+    }
+    plain = ["https://site.test:8080/.well-known/a..b", "https://site.test/?to=me@site.test", "ftp://a@b", "", None]
+    urls = local_table(spark, [(url,) for url in (*expected, *plain)], "url string")
+    assert by_id(respelled_links(urls), "target") == expected
+
+
+def test_a_roundabout_spelling_does_not_slip_past_a_block(spark):
+    expected = {
+        "http://spam.test:80/": "block",
+        "https://spam.test.": "block",
+        "https://guest@spam.test/a": "block",
+        "https://mixed.test/fine/../%62ad/b": "block",
+        "https://short.test/1": "block",
+        "https://spam.test@mixed.test/fine": "allow",
+    }
+    judged = filter_urls(
+        local_table(spark, [(no, url, None) for no, url in enumerate(expected)], TABLES["pages"]),
+        local_table(spark, [("block", "spam.test", "/"), ("block", "mixed.test", "/bad/")], RULES),
+        local_table(spark, [("https://short.test/1", "https://spam.test:443/c")], "url string, target string"),
+    )
+    assert by_id(judged, "rule", "verdict") == {no: (None, verdict) for no, verdict in enumerate(expected.values())}
+
+
 def test_the_longest_rule_decides_and_odd_urls_have_no_parts(spark):
     expected = {
         "https://A.Example.ORG/es/X?y#z": ("a.example.org", "/es/X", "example.org/es/", "block"),

@@ -23,18 +23,32 @@ SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRU
 THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
 ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-# The wording of short licences, and the standard headers of long ones.
-FULL_TEXTS = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+Software, and to permit persons to whom the Software is furnished to do so"""
+
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
+
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details.
+You should have received a copy of the GNU {kind} Public License along with this program. If not, see
+<https://www.gnu.org/licenses/>."""
+
+# The wording of short licences, and the standard headers of long ones.
+FULL_TEXTS = {
+    "MIT": f"""{_MIT_GRANT}, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+{_MIT_DISCLAIMER}""",
+    "MIT-0": f"{_MIT_GRANT}.\n{_MIT_DISCLAIMER}",
     "ISC": f"""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 {_ISC_DISCLAIMER}""",
@@ -51,19 +65,19 @@ in compliance with the License. You may obtain a copy of the License at http://w
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License.""",
-    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of
-the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-your option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
-You should have received a copy of the GNU General Public License along with this program. If not, see
-<https://www.gnu.org/licenses/>.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "GPL-2.0-or-later": _GNU_HEADER.format(kind="General", version=2),
+    "GPL-3.0-or-later": _GNU_HEADER.format(kind="General", version=3),
+    "LGPL-3.0-or-later": _GNU_HEADER.format(kind="Lesser General", version=3),
+    "AGPL-3.0-or-later": _GNU_HEADER.format(kind="Affero General", version=3),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
 # What titles and one-line notices call a licence, besides its identifier.
 NAMES = {
     "MIT": "MIT License",
+    "MIT-0": "MIT No Attribution",
     "ISC": "ISC License",
     "0BSD": "BSD Zero Clause License",
     "BSD-2-Clause": "BSD 2-Clause License",
@@ -71,10 +85,13 @@ NAMES = {
     "Apache-2.0": "Apache License, Version 2.0",
     "MPL-2.0": "Mozilla Public License, version 2.0",
     "GPL-2.0-only": "GNU General Public License, version 2",
+    "GPL-2.0-or-later": "GNU General Public License, version 2 or later",
     "GPL-3.0-only": "GNU General Public License, version 3",
     "GPL-3.0-or-later": "GNU General Public License, version 3 or later",
     "LGPL-3.0-only": "GNU Lesser General Public License, version 3",
+    "LGPL-3.0-or-later": "GNU Lesser General Public License, version 3 or later",
     "AGPL-3.0-only": "GNU Affero General Public License, version 3",
+    "AGPL-3.0-or-later": "GNU Affero General Public License, version 3 or later",
     "CC0-1.0": "CC0 1.0 Universal",
     "CC-BY-4.0": "Creative Commons Attribution 4.0 International License",
     "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License",

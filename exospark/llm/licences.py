@@ -29,14 +29,16 @@ EQUIVALENT_SPELLINGS = {
 # The words with which terms begin. A copyright statement ends before them, or else with its line.
 _TERMS = (
     "all rights reserved|permission (?:is hereby|to use)|redistribution and use|spdx-licen[sc]e"
-    "|this (?:work|project|program|software) is|(?:licen[sc]ed|released|distributed|available) under"
+    r"|this (?:work|project|program|software) is|(?<=[.;]\h)(?:licen[sc]ed|released|distributed|available) under"
 )
 _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|[\d<\[])|©|\(c\)\h*+\d)"
-_ITEM_NUMBER = r"(?:\d{1,2}|[a-z])[.)]\h"
+# What follows a list item's number, but not the "v" of "v. 2.0".
+_ITEM_MARK = r"[.)](?=\s++\D)"
+_ITEM_NUMBER = rf"(?:\d{{1,2}}|[a-z]){_ITEM_MARK}"
 # After any comment marks, a line may start with a copyright statement or with a list item's number.
 _LINE_START = rf"^[^\p{{L}}\p{{N}}\v(©]*+(?:{_COPYRIGHT}.*?(?={_TERMS}|$)|\(?{_ITEM_NUMBER})"
 # In a text that has lost its line breaks, they are known by the terms that follow or the sentence that precedes them.
-_RUN_IN = rf"{_COPYRIGHT}.{{0,300}}?(?={_TERMS})|\d(?<=(?:[:;]|\p{{L}}{{4}}\.)\h\d)[.)]\h"
+_RUN_IN = rf"{_COPYRIGHT}.{{0,300}}?(?={_TERMS})|\d(?<=(?:[:;]|\p{{L}}{{4}}\.)\h{{1,2}}\d){_ITEM_MARK}"
 _NOT_WORDING = text(f"(?m){_LINE_START}|{_RUN_IN}")
 _PUNCTUATION = text(r"[^\p{L}\p{N}\n]+")
 _RESERVATION = "allrightsreserved"
@@ -64,6 +66,17 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return constant_table(spark, known_texts(), "licence", "text")
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """``licence``, ``text`` from a folder with one file for each licence, named by its identifier.
+
+    The SPDX licence list is published like that, and has the long licences that the built-in catalogue knows only by
+    their headers. A ``.txt`` suffix is not part of the identifier.
+    """
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    files = spark.read.text(str(folder), wholetext=True)
+    return files.selectExpr(f"regexp_replace({name}, '[.]txt$', '') AS licence", "make_valid_utf8(value) AS text")
+
+
 def licence_digests(catalogue: DataFrame) -> DataFrame:
     """``licence``, ``digest`` for the named entries of a catalogue that have any wording."""
     wordings = derive_once(catalogue.select("licence", "text"), lines=_canonical_lines("text"))

@@ -3,7 +3,7 @@ import textwrap
 
 from exospark.llm import queries
 from exospark.llm.licence_texts import FULL_TEXTS
-from exospark.llm.licences import known_licences, licence_digests, scan_licences
+from exospark.llm.licences import known_licences, licence_digests, read_catalogue, scan_licences
 from exospark.runtime import local_table
 from tests.llm.corpora import by_id, documents, odd_corpus, prose
 
@@ -36,6 +36,7 @@ def test_terms_on_the_line_of_a_copyright_statement_are_kept(spark):
         run_in(f"Copyright 1999 Example & Co. All rights reserved. {BSD}"): (True, "BSD-3-Clause"),
         f"{prose(3, 30)}\n// © 2030 Bo Example. All rights reserved. Licensed under the MIT License.": (False, "MIT"),
         run_in(f"Copyright (c) 2031 Ada Example {MIT} Not for sale."): (False, None),
+        "Copyright 2031 Ada Example. This was never released under the MIT License.": (False, None),
         "see copyright 2031 " * 20_000: (False, None),
     }
     found = by_id(scan_licences(documents(spark, list(expected))), "is_licence_text", "licences")
@@ -63,6 +64,21 @@ def test_own_catalogue_with_ties_and_odd_entries(spark):
     assert scan_licences(documents(spark, []), catalogue.limit(0)).collect() == []
 
 
+def test_every_known_wording_is_found_at_any_line_width(spark):
+    cases = [(licence, width) for licence in FULL_TEXTS for width in (*range(20, 130), 10_000)]
+    texts = [textwrap.fill(FULL_TEXTS[licence], width, break_long_words=False) for licence, width in cases]
+    found = by_id(scan_licences(documents(spark, texts)), "is_licence_text", "licences")
+    assert found == {no: (True, licence) for no, (licence, _) in enumerate(cases)}
+
+
+def test_a_folder_of_licence_files_is_a_catalogue(spark, tmp_path):
+    (tmp_path / "Postcard-1.0+.txt").write_text("Copyright <year> <owner>\n\n1. Use it.\n2. Send a postcard.\n")
+    (tmp_path / "House rules").write_text("Ask first.")
+    docs = documents(spark, ["© 2031 Ada Example\n* Use it,\n* send a postcard!", "ASK FIRST", "Use it."])
+    found = by_id(scan_licences(docs, read_catalogue(spark, tmp_path)), "licences")
+    assert found == {0: "Postcard-1.0+", 1: "House rules", 2: None}
+
+
 def test_no_two_known_licences_share_a_digest(spark):
     assert licence_digests(known_licences(spark)).groupBy("digest").count().where("count > 1").isEmpty()
 

@@ -125,6 +125,6 @@ def write_removal_list(people: DataFrame, path: str) -> None:
 
 
 def write_bedgraph(runs: DataFrame, path: str) -> None:
-    """Write each sample's coverage runs as bedGraph, in position order."""
+    """Write each sample's coverage runs as bedGraph (``.bdg``), in position order."""
     lines = derive(runs, line="concat_ws('\t', contig, run_start, run_end, depth)")
-    write_sample_lines(lines, path, locus_order("run_start"), suffix=".bedGraph")
+    write_sample_lines(lines, path, locus_order("run_start"), suffix=".bdg")

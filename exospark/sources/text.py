@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
@@ -14,10 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark.functions.expressions import derive, summarize, text, texts
 from exospark.operators.ordering import number_rows, sort_by_range
 from exospark.runtime import local_table, task_count, work_list
-from exospark.sources.files import MAX_FILES, is_gzip, list_entries, locate, make_room, qualified, stream_lines
+from exospark.sources.files import MAX_FILES, is_gzip, make_room, stream_lines
 
 _HEADER_CHUNK_BYTES = 1 << 16
 
+# These make the CSV sink write a single column as it is: its only special character is one that no line holds.
+_VERBATIM = {
+    "sep": "\n",
+    "comment": "\n",
+    "lineSep": "\n",
+    "quote": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*") -> DataFrame:
     """The lines (file, line_order, line) of all files under ``paths`` whose names match ``pattern``.
@@ -101,15 +110,17 @@ def read_headed_files(spark: SparkSession, path: str, pattern: str, marker: str,
 
 
 def _save(lines: DataFrame, path: str, suffix: str, *folders: str) -> None:
-    """Spark names all text shards ``.txt``, but other tools go by the suffix. Readers here accept both."""
-    compression = "gzip" if suffix.endswith(".gz") else "none"
-    lines.write.mode("append").partitionBy(*folders).text(make_room(lines.sparkSession, path), compression=compression)
-    uri = qualified(lines.sparkSession, path)
-    system, _ = locate(uri)
-    shards = [entry.path for entry in list_entries(uri, recursive=True) if entry.base_name.startswith("part-")]
-    renames = {shard: re.sub(r"\.txt(\.gz)?$", suffix, shard) for shard in shards if not shard.endswith(suffix)}
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(system.move, renames, renames.values()))
+    """Other tools go by the suffix, which Spark's text sink fixes as ``.txt`` but its CSV sink can be told.
+
+    Tasks thus give the shards their final names, and nothing is renamed after the job has committed.
+    """
+    writer = lines.write.mode("append").partitionBy(*folders)
+    writer = writer.option("compression", "gzip" if suffix.endswith(".gz") else "none")
+    path, extension = make_room(lines.sparkSession, path), suffix.removesuffix(".gz").removeprefix(".")
+    if extension == "txt":
+        writer.text(path)
+    else:
+        writer.options(extension=extension, **_VERBATIM).csv(path)
 
 
 def write_lines(
@@ -117,7 +128,7 @@ def write_lines(
 ) -> None:
     """Write the ``line`` column in ``order`` as shards that follow each other by name, each with ``header``.
 
-    A ``suffix`` that ends in ``.gz`` compresses them.
+    The ``suffix`` has three letters, and a further ``.gz`` compresses the shards. Only ``.txt`` keeps empty lines.
     """
     if header is None:
         _save(sort_by_range(lines, order).select("line"), path, suffix)
@@ -126,7 +137,7 @@ def write_lines(
     blank = local_table(lines.sparkSession, [(None,)], "line string")
     ordered = sort_by_range(lines.unionByName(blank, allowMissingColumns=True), order)
     placed = derive(ordered, is_first="monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
-    headed = f"IF(is_first, concat_ws('\n', {text(header)}, line), line) AS line"
+    headed = f"explode(IF(is_first, array_append(split({text(header)}, '\n'), line), array(line))) AS line"
     _save(placed.selectExpr(headed).where("line IS NOT NULL"), path, suffix)
 
 
@@ -152,9 +163,10 @@ def write_sample_lines(
     keyed = derive(lines, **keys).select("sample_id", "line", *keys)
     ranged = keyed.repartitionByRange(task_count(lines.sparkSession), "sample_id", *keys)
     if header is None:
-        ordered = ranged.sortWithinPartitions("sample_id", *keys).select("sample_id", "line")
+        ordered = ranged.sortWithinPartitions("sample_id", *keys)
     else:
         ranged = derive(ranged.mapInArrow(_add_header_rows, keyed.schema.toNullable()), is_record="line IS NOT NULL")
-        ordered = ranged.sortWithinPartitions("sample_id", "is_record", *keys)
-        ordered = ordered.selectExpr("sample_id", f"nvl(line, {header}) AS line")
-    _save(ordered, path, suffix, "sample_id")
+        headed = f"posexplode(IF(is_record, array(line), split({header}, '\n'))) AS (header_line, line)"
+        ranged = ranged.selectExpr("sample_id", "is_record", *keys, headed)
+        ordered = ranged.sortWithinPartitions("sample_id", "is_record", *keys, "header_line")
+    _save(ordered.select("sample_id", "line"), path, suffix, "sample_id")

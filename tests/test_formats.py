@@ -16,6 +16,7 @@ from exospark.operators.samples import Person
 from exospark.plans.study import PeopleFiles, load_sample_sheet
 from exospark.runtime import local_table
 from exospark.sources import delimited, fasta, fastq, files, packed, ped, sam, stores, vcf
+from exospark.sources.text import write_lines, write_sample_lines
 from tests.builders import alignments, call, calls, cohort, dna, genome, genotype_set, linked_dosages, pairs, read
 from tests.comparison import rows
 
@@ -261,11 +262,24 @@ def test_tables_are_quoted_on_request_and_read_by_column_name(spark, home):
         delimited.read_table(spark, home, schemas.ASSOC_RESULTS)
 
 
+@pytest.mark.parametrize("suffix", [".sam", ".vcf.gz", ".txt"])
+def test_shards_are_committed_under_their_final_names_with_their_lines_unchanged(spark, home, suffix):
+    lines = ["#hash", '"quoted", and \\"escaped\\', " padded\t", "\0nul\x1f", "é語", "x" * 100_000]
+    table = local_table(spark, [("S1", *each) for each in enumerate(lines)], "sample_id string, no int, line string")
+    write_lines(table, home / "all", ["no"], '##a="b"\n#c', suffix)
+    write_sample_lines(table, home / "each", ["no"], "'##a=\"b\"\n#c'", suffix)
+    for folder in (home / "all", home / "each" / "sample_id=S1"):
+        written = shards(folder, suffix)
+        assert {tuple(shard[:2]) for shard in written} == {('##a="b"', "#c")}
+        assert [line for shard in written for line in shard[2:]] == lines
+        assert all((folder / f".{file.name}.crc").exists() for file in folder.glob("part-*"))
+
+
 def test_bedgraph_runs_in_genome_order(spark, home):
     runs = [("S1", contig, start, start + 5, 1) for contig in ("chr2", "chr10", "chrM") for start in (9, 20, 100)]
     schema = "sample_id string, contig string, run_start bigint, run_end bigint, depth bigint"
     delimited.write_bedgraph(local_table(spark, runs[::-1], schema), home)
-    assert sum(shards(home / "sample_id=S1", ".bedGraph"), []) == ["\t".join(map(str, run[1:])) for run in runs]
+    assert sum(shards(home / "sample_id=S1", ".bdg"), []) == ["\t".join(map(str, run[1:])) for run in runs]
 
 
 def test_a_region_fetch_reads_no_other_contig_and_storing_again_replaces(spark, home):

@@ -36,17 +36,21 @@ _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|[\d<\[])|©|\(c\)\h*+\d)"
 _ITEM_MARK = r"[.)](?=\s++\D)"
 _ITEM_NUMBER = rf"(?:\d{{1,2}}|[a-z]){_ITEM_MARK}"
 # After any comment marks, a line may start with a copyright statement or with a list item's number.
-_LINE_START = rf"^[^\p{{L}}\p{{N}}\v(©]*+(?:{_COPYRIGHT}.*?(?={_TERMS}|$)|\(?{_ITEM_NUMBER})"
+_LINE_START = text(rf"(?m)^[^\p{{L}}\p{{N}}\v(©]*+(?:{_COPYRIGHT}.*?(?={_TERMS}|$)|\(?{_ITEM_NUMBER})")
 # In a text that has lost its line breaks, they are known by the terms that follow or the sentence that precedes them.
-_RUN_IN = rf"{_COPYRIGHT}.{{0,300}}?(?={_TERMS})|\d(?<=(?:[:;]|\p{{L}}{{4}}\.)\h{{1,2}}\d){_ITEM_MARK}"
-_NOT_WORDING = text(f"(?m){_LINE_START}|{_RUN_IN}")
+_RUN_IN_COPYRIGHT = text(rf"{_COPYRIGHT}.{{0,300}}?(?={_TERMS})")
+_RUN_IN_NUMBER = text(rf"\d(?<=(?:[:;]|\p{{L}}{{4}}\.)\h{{1,2}}\d){_ITEM_MARK}")
 _PUNCTUATION = text(r"[^\p{L}\p{N}\n]+")
 _RESERVATION = "allrightsreserved"
 
 
-def _canonical_lines(wording: str) -> str:
-    lines = f"regexp_replace(replace(lower({wording}), '&', 'and'), {_NOT_WORDING}, '')"
-    return f"regexp_replace({lines}, {_PUNCTUATION}, '')"
+def _with_canonical_lines(wordings: DataFrame) -> DataFrame:
+    """Replace ``text`` by its canonical ``lines``. Separate patterns scan much faster than their alternation."""
+    lines = f"regexp_replace(replace(lower(text), '&', 'and'), {_LINE_START}, '')"
+    stated = " OR ".join(f"contains(lines, '{mark}')" for mark in ("copyright", "©", "(c)"))
+    unclaimed = f"IF({stated}, regexp_replace(lines, {_RUN_IN_COPYRIGHT}, ''), lines)"
+    bare = f"regexp_replace(regexp_replace({unclaimed}, {_RUN_IN_NUMBER}, ''), {_PUNCTUATION}, '')"
+    return derive_once(derive_once(wordings, lines=lines).drop("text"), lines=bare)
 
 
 def _whole(lines: str) -> str:
@@ -79,7 +83,7 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def licence_digests(catalogue: DataFrame) -> DataFrame:
     """``licence``, ``digest`` for the named entries of a catalogue that have any wording."""
-    wordings = derive_once(catalogue.select("licence", "text"), lines=_canonical_lines("text"))
+    wordings = _with_canonical_lines(catalogue.select("licence", "text"))
     wordings = derive_once(wordings, whole=_whole("lines")).where("licence IS NOT NULL AND whole != ''")
     return wordings.selectExpr("licence", f"{_digest('whole')} AS digest").distinct()
 
@@ -99,7 +103,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     Rows without an id are left out, and rows that share one count once.
     """
     digests = licence_digests(known_licences(docs.sparkSession) if catalogue is None else catalogue)
-    units = derive_once(texts_of(docs), lines=_canonical_lines("text")).selectExpr(
+    units = _with_canonical_lines(texts_of(docs)).selectExpr(
         "doc_id", f"posexplode(array({_whole('lines')}) || split(lines, '\\n')) AS (line_no, unit)"
     )
 

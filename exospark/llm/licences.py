@@ -45,7 +45,7 @@ _RESERVATION = "allrightsreserved"
 
 
 def _with_canonical_lines(wordings: DataFrame) -> DataFrame:
-    """Replace ``text`` by its canonical ``lines``. Separate patterns scan much faster than their alternation."""
+    """Replace ``text`` by its canonical ``lines``. Separate patterns scan faster than their alternation."""
     lines = f"regexp_replace(replace(lower(text), '&', 'and'), {_LINE_START}, '')"
     stated = " OR ".join(f"contains(lines, '{mark}')" for mark in ("copyright", "©", "(c)"))
     unclaimed = f"IF({stated}, regexp_replace(lines, {_RUN_IN_COPYRIGHT}, ''), lines)"

@@ -1,7 +1,10 @@
 """Each operator with its production settings, over a corpus that is kept as the Parquet tables of one folder."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
+from exospark.functions.expressions import derive, double, summarize, texts
 from exospark.llm.corpus import constant_table, read_table
 from exospark.llm.decontamination import flag_contaminated
 from exospark.llm.jaccard_join import near_duplicates
@@ -11,9 +14,14 @@ from exospark.llm.packing import cut_pieces, pack_pieces
 from exospark.llm.passage_dedup import remove_repeats
 from exospark.llm.quality_classifier import fit_ordinal_model, grade_documents
 from exospark.llm.quality_rules import judge_quality
+from exospark.llm.scratch import settle, small_side
+from exospark.llm.secret_scan import PATTERNS, scan_secrets
 from exospark.llm.token_store import write_token_store
 from exospark.llm.tokenizing import Encoder, tokenizer_file
 from exospark.llm.url_filter import filter_urls
+from exospark.llm.vector_codes import encode_vectors, fit_codebooks
+from exospark.llm.vectors import finite_vectors
+from exospark.llm.whitening import fit_whitening, whiten
 from exospark.runtime import new_folder, spread
 
 # The crawl policy: action, host and path.
@@ -29,6 +37,9 @@ URL_RULES = (
 GRADE = "CASE toxic WHEN 1 THEN 0 WHEN 0 THEN 1 + quality END"
 GOOD = 2
 
+# The fixed-point form in which vectors are whitened: whole 64ths, counted from a million.
+FIXED_POINT = "transform(embedding, x -> floor(64 * x) + 1000000)"
+
 
 def training_encoder() -> Encoder:
     """The vocabulary that the corpus is delivered in."""
@@ -97,3 +108,54 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    codes = settle(encode_vectors(embeddings, codebooks, keep=["label"]))
+    totals = small_side(settle(summarize(derive(codes, of_label="label"), ["of_label"], label_error="sum(error)")))
+    digest = sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return codes.join(totals, codes.label.eqNullSafe(totals.of_label)).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: how many match each pattern, a digest of those, and all with the confirmed ones."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    scanned = scan_secrets(read_table(spark, folder, "documents"))
+    return derive(scanned, matched=f"filter(spans, span -> span.kind IN ({texts(PATTERNS)}))").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        f"sha2({listed('matched')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(spans) - size(matched)) AS n_confirmed",
+    )
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fixed-point vector along its 32 leading components, with the figures that show the whitening to be right.
+
+    ``deviation`` is the vector's exact squared distance from the mean times n², or null if that exceeds 64 bits.
+    """
+    vectors = settle(derive(finite_vectors(read_table(spark, folder, "embeddings")), embedding=FIXED_POINT))
+    model = fit_whitening(vectors)
+    entries = vectors.where(f"size(embedding) = {len(model.mean)}").selectExpr("posexplode(embedding) AS (place, x)")
+    sums = ", ".join(f"{total}L" for _, total in sorted(summarize(entries, ["place"], total="sum(x)").collect()))
+    gaps = f"zip_with(embedding, CAST(array({sums}) AS array<bigint>), (x, sum) -> try_multiply({model.n}, x) - sum)"
+    measured = derive(vectors, deviation=f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap)))")
+    placed = whiten(measured, model, keep=["deviation"]).selectExpr("*", "posexplode(whitened) AS (no, value)")
+    return placed.selectExpr(
+        "vec_id",
+        "no + 1 AS component",
+        f"{model.n}L AS n",
+        "deviation",
+        "value AS whitened",
+        f"double(get(array({', '.join(map(double, model.explained))}), no)) AS explained",
+        f"{double(model.identity_error)} AS identity_error",
+    )

@@ -22,6 +22,9 @@ from exospark.operators.genome import WINDOW, genome_windows
 
 SITE_KEY = ("sample_id", "contig", "pos")
 
+# What segments and sites are joined on, as far as the sites have it. Only a read store deals windows into lanes.
+WINDOW_KEY = ("sample_id", "contig", "window_no", "lane")
+
 # The alignment columns that evidence is made from, besides the read's key.
 EVIDENCE_COLUMNS = ("flag", "contig", "pos", "mapq", "cigar", "seq", "qual")
 
@@ -62,25 +65,32 @@ def segments(alignments: DataFrame) -> DataFrame:
     )
 
 
-def with_genome_bases(pieces: DataFrame, genome: DataFrame) -> DataFrame:
-    """Add ``genome_bases`` to stretches (contig, window_no, start, size) that lie inside one window."""
-    joined = pieces.join(genome_windows(genome), ["contig", "window_no"], "left")
+def cut_genome_bases(pieces: DataFrame) -> DataFrame:
+    """Replace the ``window_bases`` of stretches by the ``genome_bases`` under them, which are N beyond the genome."""
     under = f"substring(binary(window_bases), start - window_no * {WINDOW} + 1, size)"
     padded = f"rpad(nvl({under}, binary('')), size, binary('N'))"
-    return derive(joined, genome_bases=padded).drop("window_bases")
+    return derive(pieces, genome_bases=padded).drop("window_bases")
 
 
-def placed_segments(alignments: DataFrame, genome: DataFrame) -> DataFrame:
-    """The segments with their genome bases and the ``lead_in``, the base sequenced just before each.
+def with_genome_bases(pieces: DataFrame, genome: DataFrame) -> DataFrame:
+    """Add ``genome_bases`` to stretches (contig, window_no, start, size) that lie inside one window."""
+    return cut_genome_bases(pieces.join(genome_windows(genome), ["contig", "window_no"], "left"))
 
-    This is all that calling and recalibration need of the reads, so a job that does both stores it once.
-    """
-    return with_genome_bases(segments(alignments), genome).selectExpr(
-        *"sample_id mate mapq reverse read_length contig window_no start offset size bases quals genome_bases".split(),
+
+def compact_segments(pieces: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and what calling and recalibration need of segments; ``lead_in`` is the base sequenced before one."""
+    return pieces.selectExpr(
+        *"sample_id mate mapq reverse read_length contig window_no start offset size bases quals".split(),
         "substring('N' || seq || 'N', IF(reverse, offset + size + 2, offset + 1), 1) AS lead_in",
+        *columns,
     )
 
 
+def placed_segments(alignments: DataFrame, genome: DataFrame) -> DataFrame:
+    """The ``compact_segments`` with their genome bases. A job that needs them twice keeps them in a read store."""
+    return with_genome_bases(compact_segments(segments(alignments)), genome)
+
+
 def _single_bases(placed: DataFrame) -> DataFrame:
     """Pick the base at the 1-based ``place`` of each segment: pos, read_offset, base and quality."""
     return derive(
@@ -123,10 +133,15 @@ def mismatch_evidence(placed: DataFrame, rule: EvidenceRule = EvidenceRule()) ->
     return unmatched_bases(trusted_reads(placed, rule)).where(_is_evidence(rule))
 
 
+def by_window(sites: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Sites with their ``window_no``, and the keys on which they meet segments."""
+    windowed = sites if "window_no" in sites.columns else derive(sites, window_no=f"(pos - 1) DIV {WINDOW}")
+    return windowed, [key for key in WINDOW_KEY if key in windowed.columns]
+
+
 def _over_sites(pieces: DataFrame, sites: DataFrame) -> DataFrame:
     """Pair segments with the sites they cover, within a sample if the sites name one; adds ``place``."""
-    keys = ["sample_id", "contig", "window_no"] if "sample_id" in sites.columns else ["contig", "window_no"]
-    paired = pieces.drop("pos").join(derive(sites, window_no=f"(pos - 1) DIV {WINDOW}"), keys)
+    paired = pieces.drop("pos").join(*by_window(sites))
     return derive(paired.where("pos > start AND pos <= start + size"), place="int(pos - start)")
 
 
@@ -167,12 +182,17 @@ def _pile_up(min_quality: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def pileup(alignments: DataFrame, genome: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:
-    """The evidence per sample, position and base: the genome's base, counts by strand, and summed quality.
+    """The evidence per sample, position and base: the genome's base, counts by strand, and summed quality."""
+    return pile_up_segments(placed_segments(alignments, genome), rule)
+
+
+def pile_up_segments(placed: DataFrame, rule: EvidenceRule = EvidenceRule()) -> DataFrame:
+    """The ``pileup`` of ``placed_segments``.
 
     Each task piles up its own segments first, so a position reaches the shuffle once per task, not once per read.
     """
     piles = (
-        with_genome_bases(segments(trusted_reads(alignments, rule)), genome)
+        trusted_reads(placed, rule)
         .select("sample_id", "contig", "start", "reverse", "bases", "quals", "genome_bases")
         .sortWithinPartitions("sample_id", "contig", "start")
         .mapInArrow(

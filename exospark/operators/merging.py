@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from exospark.functions.contigs import CANONICAL_CONTIGS
-from exospark.functions.expressions import derive, joined_set, summarize, texts
+from exospark.functions.expressions import derive, derive_once, joined_set, summarize, texts
 from exospark.functions.variants import allele_number
 from exospark.operators.genotypes import Cohort
 from exospark.runtime import local_table
@@ -17,11 +17,16 @@ from exospark.runtime import local_table
 SITE = ("contig", "pos", "ref")
 RECORD_FIELDS = ("sample_no", "alt", "gt", "qual", "dp", "filters")
 
+_ONE_PER_SAMPLE = "filter(records, (record, no) -> no = 0 OR record.sample_no != get(records, no - 1).sample_no)"
+
+
+def _numbered(frame: DataFrame, samples: Sequence[str]) -> DataFrame:
+    return local_table(frame.sparkSession, enumerate(samples), "sample_no int, sample_id string")
+
 
 def with_sample_numbers(calls: DataFrame, samples: Sequence[str]) -> DataFrame:
     """Add each call's 0-based ``sample_no`` in ``samples``; calls of other samples go."""
-    numbers = local_table(calls.sparkSession, enumerate(samples), "sample_no int, sample_id string")
-    return calls.join(numbers, "sample_id")
+    return calls.join(_numbered(calls, samples), "sample_id")
 
 
 def combine_records(sites: DataFrame) -> DataFrame:
@@ -37,7 +42,6 @@ def combine_records(sites: DataFrame) -> DataFrame:
 
     gt = f"""IF(size(alts) = 1 AND record.gt IN ('0/1', '1/1'), record.gt, transform(
         array(sort_array(array({renumbered(1)}, {renumbered(2)}))), two -> nvl(two[0] || '/' || two[1], './.'))[0])"""
-    once = "filter(records, (record, no) -> no = 0 OR record.sample_no != get(records, no - 1).sample_no)"
     failed = "array_except(split(array_join(array_distinct(records.filters), ';'), ';'), array('PASS', ''))"
     alts = "sort_array(array_distinct(split(array_join(array_distinct(records.alt), ','), ',')))"
     return derive(
@@ -47,7 +51,7 @@ def combine_records(sites: DataFrame) -> DataFrame:
         dp="aggregate(records.dp, bigint(NULL), (total, depth) -> coalesce(total + depth, total, depth))",
         filters=f"nvl({joined_set(failed, ';')}, 'PASS')",
         n_records="bigint(size(records))",
-        called=f"transform({once}, record -> named_struct('sample_no', record.sample_no, 'gt', {gt}))",
+        called=f"transform({_ONE_PER_SAMPLE}, record -> named_struct('sample_no', record.sample_no, 'gt', {gt}))",
     ).drop("alts")
 
 
@@ -74,6 +78,37 @@ def merge_samples(calls: DataFrame, samples: Sequence[str], missing_to_ref: bool
     return fill_absent(combine_records(sites), samples, missing_to_ref)
 
 
+def merge_with_depths(calls: DataFrame, samples: Sequence[str], missing_to_ref: bool = True) -> Cohort:
+    """``merge_samples`` with the allele counts AC and AN in INFO, and GT:AD:DP:GQ for each sample with a record.
+
+    AD follows the merged alleles, with ``.`` for those that the sample's own record has no count for.
+    """
+    records = f"sort_array(collect_list(struct({', '.join(RECORD_FIELDS)}, ad, gq)))"
+    sites = combine_records(summarize(with_sample_numbers(calls, samples), SITE, records=records))
+    own_numbers = "array(0) || transform(split(alt, ','), allele -> nullif(find_in_set(allele, record.alt), 0))"
+    depths = f"array_join(transform({own_numbers}, no -> string(get(record.ad, no))), ',', '.')"
+    fields = f"array(call.gt, IF(record.ad IS NULL, NULL, {depths}), string(record.dp), string(record.gq))"
+    cell = f"named_struct('sample_no', call.sample_no, 'gt', array_join({fields}, ':', '.'))"
+    detailed = derive_once(
+        derive_once(sites, alt="alt", called="called"),
+        called=f"zip_with({_ONE_PER_SAMPLE}, called, (record, call) -> {cell})",
+        alleles="split(array_join(called.gt, '/'), '/')",
+        n_filled=f"{2 * missing_to_ref} * ({len(samples)} - size(called))",
+    )
+    copies = "transform(split(alt, ','), (allele, no) -> size(alleles) - size(array_remove(alleles, string(no + 1))))"
+    counts = f"'AC=' || array_join({copies}, ','), 'AN=' || (size(array_remove(alleles, '.')) + n_filled)"
+    cohort = fill_absent(detailed, samples, missing_to_ref)
+    records = derive(cohort.records, info=f"concat_ws(';', {counts}, info)", format="'GT:AD:DP:GQ'")
+    return cohort.with_records(records.drop("alleles", "n_filled"))
+
+
+def sample_entries(cohort: Cohort) -> DataFrame:
+    """One row per record and sample: the site's columns, ``sample_id`` and that sample's ``gt``."""
+    cells = cohort.records.selectExpr("*", "posexplode(split(genotypes, '\t')) AS (sample_no, cell)")
+    entries = derive(cells.drop("format", "genotypes"), gt="substring_index(cell, ':', 1)")
+    return entries.join(_numbered(entries, cohort.samples), "sample_no").drop("sample_no", "cell")
+
+
 def canonical_contigs(records: DataFrame) -> DataFrame:
     """The rows on chr1 to chr22, chrX, chrY and chrM."""
     return records.where(f"contig IN ({texts(CANONICAL_CONTIGS)})")

@@ -45,15 +45,20 @@ def _tally_missing(calls: np.ndarray) -> dict[str, np.ndarray]:
     return {"n_variants": np.full(calls.shape[1], len(calls)), "n_missing": (calls < 0).sum(axis=0)}
 
 
-def sample_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) -> DataFrame:
-    """Per person: n_variants, n_missing, missing_rate, and whether the person ``passes``."""
+def judge_people(counted: DataFrame, max_rate: float) -> DataFrame:
+    """From n_variants and n_missing, add each person's missing_rate and whether the person ``passes``."""
     return derive(
-        person_totals(genotypes, _tally_missing),
+        counted,
         missing_rate="try_divide(n_missing, n_variants)",
         passes=f"n_missing <= {exact(max_rate)} * n_variants",
     )
 
 
+def sample_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) -> DataFrame:
+    """Per person: n_variants, n_missing, missing_rate, and whether the person ``passes``."""
+    return judge_people(person_totals(genotypes, _tally_missing), max_rate)
+
+
 def _count_genotypes(columns: np.ndarray, is_male: np.ndarray, dosages: pa.Array, contigs: pa.Array) -> pa.StructArray:
     calls = dosage_matrix(dosages).take(columns, axis=1)
     males, others = (
@@ -74,6 +79,22 @@ def _count_genotypes(columns: np.ndarray, is_male: np.ndarray, dosages: pa.Array
     )
 
 
+def judge_variants(counted: DataFrame, n_people: int, limits: QcLimits) -> DataFrame:
+    """The rates and verdicts of ``assess_variants``, from each variant's contig ``key``, its counts and hwe_p."""
+    minor_halves = "least(alt_halves, 2 * n_alleles - alt_halves)"
+    assessed = derive(
+        counted,
+        missing_rate=f"try_divide({n_people} - n_called, {n_people})",
+        passes_missing=f"{n_people} - n_called <= {exact(limits.max_variant_missing)} * {n_people}",
+        hwe_p="IF(key IN ('Y', 'MT'), NULL, hwe_p)",
+        passes_hwe=f"key IN ('Y', 'MT') OR hwe_p >= {double(limits.min_hwe_p)}",
+        alt_freq="try_divide(alt_halves, 2 * n_alleles)",
+        maf=f"try_divide({minor_halves}, 2 * n_alleles)",
+        passes_maf=f"n_alleles > 0 AND {minor_halves} >= {exact(limits.min_maf)} * 2 * n_alleles",
+    )
+    return assessed.drop("key", "alt_halves")
+
+
 def assess_variants(
     genotypes: GenotypeSet, limits: QcLimits = QcLimits(), people: Sequence[Person] | None = None
 ) -> GenotypeSet:
@@ -84,7 +105,7 @@ def assess_variants(
     * n_alleles, alt_freq, maf and passes_maf: a male has one allele on X and Y, and only males count on Y.
     """
     people = genotypes.people if people is None else tuple(people)
-    is_male, n_people = np.array([person.sex == MALE for person in people], bool), len(people)
+    is_male = np.array([person.sex == MALE for person in people], bool)
     count = vectorized(
         partial(_count_genotypes, genotypes.columns_of(people), is_male),
         "dosages string, n_called bigint, n_hom_ref bigint, n_het bigint, n_hom_alt bigint, hwe_p double, "
@@ -92,18 +113,8 @@ def assess_variants(
         kernel_rows(len(genotypes.people)),
     )
     counted = derive(genotypes.variants, key=contig_key()).withColumn("counts", count("dosages", "key"))
-    minor_halves = "least(alt_halves, 2 * n_alleles - alt_halves)"
-    assessed = derive(
-        counted.selectExpr(*VARIANT_COLUMNS[:-1], "key", "counts.*"),
-        missing_rate=f"try_divide({n_people} - n_called, {n_people})",
-        passes_missing=f"{n_people} - n_called <= {exact(limits.max_variant_missing)} * {n_people}",
-        hwe_p="IF(key IN ('Y', 'MT'), NULL, hwe_p)",
-        passes_hwe=f"key IN ('Y', 'MT') OR hwe_p >= {double(limits.min_hwe_p)}",
-        alt_freq="try_divide(alt_halves, 2 * n_alleles)",
-        maf=f"try_divide({minor_halves}, 2 * n_alleles)",
-        passes_maf=f"n_alleles > 0 AND {minor_halves} >= {exact(limits.min_maf)} * 2 * n_alleles",
-    )
-    return GenotypeSet(assessed.drop("key", "alt_halves"), people)
+    counted = counted.selectExpr(*VARIANT_COLUMNS[:-1], "key", "counts.*")
+    return GenotypeSet(judge_variants(counted, len(people), limits), people)
 
 
 def filter_sample_missingness(genotypes: GenotypeSet, max_rate: float = 0.05) -> GenotypeSet:

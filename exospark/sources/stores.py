@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 from exospark import schemas
 from exospark.functions.expressions import derive, text
 from exospark.operators.alignments import READ_KEY, with_span
+from exospark.operators.carriers import CarrierSet
 from exospark.operators.genotypes import LOCUS, VARIANT_COLUMNS, Cohort, GenotypeSet
 from exospark.operators.ordering import sort_by_range
 from exospark.operators.samples import Person
 from exospark.operators.trimming import PAIR_COLUMNS, surviving_pairs
-from exospark.runtime import materialize, spread, store, task_count
+from exospark.runtime import materialize, run_together, spread, store, task_count
 from exospark.sources.fasta import read_fasta
 from exospark.sources.fastq import read_fastq
 from exospark.sources.files import list_entries, make_room, qualified, read_note, write_note
@@ -61,14 +62,19 @@ def save_by_region(table: DataFrame, path: str, ties: Sequence[str] = ()) -> Non
     save_table(sort_by_range(table, order, task_count(table.sparkSession)), path, ["contig"])
 
 
-def scan_regions(spark: SparkSession, path: str, regions: Sequence[Region]) -> DataFrame:
-    """The stored rows that share at least one base with one of ``regions``; other contigs aren't read."""
+def overlaps_any(regions: Sequence[Region]) -> str:
+    """True for rows with contig, genome_start and genome_end that share at least one base with one of ``regions``."""
     overlaps = [
         f"contig = {text(contig)} AND genome_start < {end} AND genome_end > {start}"
         for contig, start, end in regions
         if start < end
     ]
-    return load_table(spark, path).where(f"({' OR '.join(overlaps) or 'false'}) AND genome_start < genome_end")
+    return f"({' OR '.join(overlaps) or 'false'}) AND genome_start < genome_end"
+
+
+def scan_regions(spark: SparkSession, path: str, regions: Sequence[Region]) -> DataFrame:
+    """The stored rows that overlap one of ``regions``; other contigs aren't read."""
+    return load_table(spark, path).where(overlaps_any(regions))
 
 
 def save_alignments(alignments: DataFrame, path: str) -> None:
@@ -111,6 +117,21 @@ def load_genotypes(spark: SparkSession, path: str) -> GenotypeSet:
     return GenotypeSet(variants, tuple(Person(**person) for person in json.loads(people)))
 
 
+def save_carriers(genotypes: CarrierSet, path: str) -> None:
+    """Store sparse genotypes as three tables. Sorted by site, a carrier costs little more than its person's number."""
+    run_together(
+        genotypes.sites.sparkSession,
+        lambda: save_table(genotypes.sites, f"{path}/sites"),
+        lambda: save_table(genotypes.carriers.sortWithinPartitions(*LOCUS), f"{path}/carriers"),
+        lambda: save_table(genotypes.people, f"{path}/people"),
+    )
+
+
+def load_carriers(spark: SparkSession, path: str) -> CarrierSet:
+    """Stored sparse genotypes."""
+    return CarrierSet(*(load_table(spark, f"{path}/{name}") for name in ("sites", "carriers", "people")))
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     return any(entry.base_name.endswith(".parquet") for entry in list_entries(qualified(spark, path)))
 

@@ -1,6 +1,8 @@
 """Arrow text columns as flat numpy arrays, so that per-base arithmetic runs over a whole batch at once."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -130,11 +132,25 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int = KERNEL_ROWS) -> Ite
             yield batch.slice(start, rows)
 
 
-def vectorized(kernel: Callable[..., pa.Array], returns: str, rows: int = KERNEL_ROWS) -> Callable[..., Column]:
+def in_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """Each value of the column that the batches are sorted by, with its rows a slice at a time."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = run_heads(batch[key].dictionary_encode().indices.to_numpy())
+            yield from (batch[start:end] for start, end in pairwise([*heads, len(batch)]))
+
+    return groupby(runs(), key=lambda run: run[key][0].as_py())
+
+
+def vectorized(
+    kernel: Callable[..., pa.Array], returns: str, rows: int = KERNEL_ROWS, after_filters: bool = False
+) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a Spark column function.
 
     Kernels are deterministic, but are not declared so: the optimizer would otherwise copy a kernel into every
-    filter on its result and run it twice.
+    filter on its result and run it twice. A kernel that fetches data should run ``after_filters`` instead: it is
+    declared deterministic, so that later filters on other columns move before it.
     """
 
     def run(*columns):
@@ -142,4 +158,5 @@ def vectorized(kernel: Callable[..., pa.Array], returns: str, rows: int = KERNEL
         return pa.concat_arrays([kernel(*(column.slice(start, rows) for column in columns)) for start in starts])
 
     run.__name__ = getattr(kernel, "func", kernel).__name__.lstrip("_")
-    return F.arrow_udf(run, returns).asNondeterministic()
+    function = F.arrow_udf(run, returns)
+    return function if after_filters else function.asNondeterministic()

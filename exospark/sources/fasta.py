@@ -1,21 +1,25 @@
 """Wrapped multi-record FASTA. A record may be far larger than a task: it is read and written in pieces."""
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from exospark.functions.arrays import vectorized
 from exospark.functions.expressions import derive, summarize
-from exospark.operators.genome import WINDOW, retile
-from exospark.runtime import materialize
-from exospark.sources.files import write_named_files
+from exospark.operators.genome import MAX_CONTIGS, WINDOW, retile
+from exospark.runtime import materialize, task_count, work_list
+from exospark.sources.files import exists, locate, read_note, write_named_files
 from exospark.sources.text import read_lines
 
 FILE_NAMES = "*.{fa,fasta,fna,fa.gz,fasta.gz,fna.gz}"
 LINE_WIDTH = 60
 
+_INDEX_SUFFIX = ".fai"
+_BASES_PER_FETCH = 1 << 20
 _LINES_PER_PIECE = 1000
 _PIECE_SCHEMA = "file string, split bigint, serial bigint, title string, seq string"
 
@@ -53,8 +57,56 @@ def _read_pieces(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return pieces.drop("title").join(outline.where("title IS NOT NULL"), ["file", "split", "serial"])
 
 
+def _fetch_bases(files: pa.Array, starts: pa.Array, ends: pa.Array, sizes: pa.Array) -> pa.Array:
+    """The bases in some byte ranges. Ranges that follow each other in a file are read together."""
+    files, starts, ends, found = np.array(files.to_pylist()), starts.to_numpy(), ends.to_numpy(), []
+    breaks = (files[1:] != files[:-1]) | (starts[1:] < ends[:-1]) | (starts[1:] > ends[:-1] + len("\r\n"))
+    for run in np.split(np.arange(len(files)), np.flatnonzero(breaks) + 1):
+        (system, path), first = locate(str(files[run[0]])), int(starts[run[0]])
+        with system.open_input_file(path) as file:
+            data = file.read_at(int(ends[run[-1]]) - first, min(first, file.size()))
+        tiles = [data[starts[row] - first : ends[row] - first].translate(None, b"\r\n") for row in run]
+        if b">" in data or [len(tile) for tile in tiles] != sizes.take(run).to_pylist():
+            raise ValueError(f"{path}{_INDEX_SUFFIX} is not the index of that file.")
+        found += tiles
+    return pa.array(found, pa.string())
+
+
+def _read_by_index(spark: SparkSession, files: Sequence[str], tile_width: int) -> DataFrame:
+    """An index line gives a contig's length, its first byte, and the bases and bytes of its lines."""
+    lines = [(file, line.split("\t")) for file in files for line in read_note(file + _INDEX_SUFFIX).splitlines()]
+    if len(lines) > MAX_CONTIGS:
+        raise ValueError(f"More than {MAX_CONTIGS:,} contigs.")
+    contigs = work_list(
+        spark,
+        ((file, fields[0], *map(int, fields[1:5])) for file, fields in lines),
+        "file string, contig string, length bigint, first_byte bigint, line_bases bigint, line_bytes bigint",
+    )
+
+    def byte_of(base: str) -> str:
+        return f"first_byte + ({base}) DIV line_bases * line_bytes + ({base}) % line_bases"
+
+    step = max(_BASES_PER_FETCH // tile_width, 1) * tile_width
+    stretches = derive(contigs.where("length > 0"), first=f"explode(sequence(0L, length - 1, {step}))")
+    tiles = derive(
+        stretches.repartition(task_count(spark)),
+        tile_start=f"explode(sequence(first, least(first + {step}, length) - 1, {tile_width}))",
+    )
+    tiles = derive(tiles, size=f"least({tile_width}, length - tile_start)")
+    tiles = derive(tiles, start=byte_of("tile_start"), end=f"{byte_of('tile_start + size - 1')} + 1")
+    fetch = vectorized(_fetch_bases, "string", step // tile_width, after_filters=True)
+    return tiles.select("contig", "tile_start", fetch("file", "start", "end", "size").alias("seq"))
+
+
 def read_fasta(spark: SparkSession, paths: str | Sequence[str], tile_width: int = WINDOW) -> DataFrame:
-    """A genome as tiles (contig, tile_start, seq) in the files' own case; a contig is its title's first word."""
+    """A genome as tiles (contig, tile_start, seq) in the files' own case; a contig is its title's first word.
+
+    If every file is plain and has its ``.fai`` index beside it, the bases are fetched by their address. They are then
+    neither shuffled nor checkpointed, and after a filter on contig or tile_start only the tiles that are left are read.
+    """
+    files = [unquote(file) for file in read_lines(spark, paths, FILE_NAMES).inputFiles()]
+    if files and all(not file.endswith(".gz") and exists(file + _INDEX_SUFFIX) for file in files):
+        return _read_by_index(spark, files, tile_width)
     pieces = _read_pieces(spark, paths).selectExpr(r"regexp_extract(title, r'^\S*', 0) AS contig", "tile_start", "seq")
     return retile(pieces, tile_width)
 

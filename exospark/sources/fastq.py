@@ -1,53 +1,64 @@
-"""Paired gzip FASTQ: the files ``<sample>_1.fq.gz`` and ``<sample>_2.fq.gz`` in one folder."""
+"""Paired gzip FASTQ: the files ``<sample>_1.fq.gz`` and ``<sample>_2.fq.gz`` in one folder, or their listed parts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import zip_longest
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark import schemas
-from exospark.functions.expressions import derive, summarize
-from exospark.operators.samples import MAX_PEOPLE
+from exospark.functions.arrays import in_groups, vectorized
+from exospark.functions.expressions import derive, summarize, text
+from exospark.operators.ordering import sort_by_range
 from exospark.operators.trimming import MATES, PAIR_COLUMNS, per_read
-from exospark.runtime import collect_bounded, local_table, work_list
-from exospark.sources.files import list_entries, part_spans, qualified, stream_lines, write_named_files
+from exospark.runtime import collect_bounded, local_table, store, task_count, work_list
+from exospark.sources import bgzf
+from exospark.sources.fastq_index import LINES_PER_RECORD, share_lines, shares_in_step
+from exospark.sources.files import (
+    MAX_FILES, SUCCESS, deliver_joined, exists, file_bytes, list_files, make_room, part_spans, qualified, replacing,
+    staging_folder, stream_lines, write_named_files, write_note,
+)
 
 SUFFIX = ".fq.gz"
 
-_LINES_PER_RECORD = 4
 _RECORDS_PER_BATCH = 10_000
+_RECORD = "'@' || read_name || '/#\n' || nvl(seq#, '') || '\n+\n' || nvl(qual#, '') || '\n'"
+_FILE_PAIR = "sample_id string, file1 string, file2 string"
+_PART_LIST, _PART_SCHEMA = "part-list", f"{_FILE_PAIR}, n_pairs bigint"
 
 
 def sample_manifest(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFrame:
     """The samples delivered in ``folder`` (sample_id, file1, file2, complete), from its listing alone.
 
     Only the final mate suffix is taken off a name, so a sample's own name may end in ``_1``. Subfolders are ignored.
+    A folder from ``write_fastq_parts`` has one row for each part.
     """
-    names = [entry.base_name for entry in list_entries(qualified(spark, folder)) if entry.is_file]
-    files = [
-        (name.removesuffix(f"_{mate}{suffix}"), mate, name)
-        for name in names
-        for mate in MATES
-        if name.endswith(f"_{mate}{suffix}")
-    ]
+    if exists(listed := f"{qualified(spark, folder)}/{_PART_LIST}"):
+        if not exists(f"{listed}/{SUCCESS}"):
+            raise FileNotFoundError(f"{folder} is incomplete: its parts were never committed.")
+        return derive(spark.read.schema(_FILE_PAIR).parquet(listed), complete="true")
+    is_mate = {mate: f"endswith(name, {text(f'_{mate}{suffix}')})" for mate in MATES}
+    named = list_files(spark, folder).where(" OR ".join(is_mate.values()))
     return summarize(
-        local_table(spark, files, "sample_id string, mate int, name string"),
+        derive(named, sample_id=f"left(name, length(name) - {len(suffix) + 2})"),
         ["sample_id"],
-        **{f"file{mate}": f"max(IF(mate = {mate}, name, NULL))" for mate in MATES},
+        **{f"file{mate}": f"max(IF({condition}, name, NULL))" for mate, condition in is_mate.items()},
         complete="count(*) = 2",
     )
 
 
 def _parse_records(uri: str, mate: int, lines: pa.Array) -> list[pa.Array]:
     """Names, bases and qualities. Lines are told apart by their place, since qualities may start with @ or +."""
-    if len(lines) % _LINES_PER_RECORD:
+    if len(lines) % LINES_PER_RECORD:
         raise ValueError(f"{uri} ends in the middle of a record.")
     titles, bases, dividers, qualities = (
-        lines.take(np.arange(place, len(lines), _LINES_PER_RECORD)) for place in range(_LINES_PER_RECORD)
+        lines.take(np.arange(place, len(lines), LINES_PER_RECORD)) for place in range(LINES_PER_RECORD)
     )
     if not pc.all(pc.and_(pc.starts_with(titles, "@"), pc.starts_with(dividers, "+"))).as_py():
         raise ValueError(f"{uri} is not FASTQ with four lines per record.")
@@ -55,9 +66,9 @@ def _parse_records(uri: str, mate: int, lines: pa.Array) -> list[pa.Array]:
     return [pc.if_else(pc.ends_with(names, f"/{mate}"), pc.utf8_slice_codeunits(names, 0, -2), names), bases, qualities]
 
 
-def _read_records(uri: str, span: Sequence[int] | None, mate: int) -> Iterator[list[pa.Array]]:
-    size, lines = _LINES_PER_RECORD * _RECORDS_PER_BATCH, pa.array([], pa.string())
-    for chunk in stream_lines(uri, span):
+def _read_records(uri: str, chunks: Iterable[pa.Array], mate: int) -> Iterator[list[pa.Array]]:
+    size, lines = LINES_PER_RECORD * _RECORDS_PER_BATCH, pa.array([], pa.string())
+    for chunk in chunks:
         lines = pa.concat_arrays([lines, chunk])
         while len(lines) >= size:
             yield _parse_records(uri, mate, lines[:size])
@@ -66,50 +77,109 @@ def _read_records(uri: str, span: Sequence[int] | None, mate: int) -> Iterator[l
         yield _parse_records(uri, mate, lines)
 
 
-def _read_samples(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for sample in (row for batch in batches for row in batch.to_pylist()):
-        files = [sample[f"file{mate}"] for mate in MATES]
-        streams = [
-            _read_records(f"{folder}/{file}", sample[f"span{mate}"], mate) if file else ()
-            for mate, file in zip(MATES, files)
-        ]
-        for first, second in zip_longest(*streams):
-            if sample["complete"] and not (first and second and first[0].equals(second[0])):
-                raise ValueError(f"{files[0]} and {files[1]} differ in their number of records or in read names.")
+def _read_mate(folder: str, share: dict, mate: int) -> Iterable[list[pa.Array]]:
+    if not share[f"file{mate}"]:
+        return ()
+    uri = f"{folder}/{share[f'file{mate}']}"
+    if start := share.get(f"from{mate}"):
+        return _read_records(uri, share_lines(uri, start["mark"], start["skipped"], share["n_lines"]), mate)
+    return _read_records(uri, stream_lines(uri, share[f"span{mate}"]), mate)
+
+
+def _read_shares(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for share in (row for batch in batches for row in batch.to_pylist()):
+        for first, second in zip_longest(*(_read_mate(folder, share, mate) for mate in MATES)):
+            if share["file1"] and share["file2"] and not (first and second and first[0].equals(second[0])):
+                raise ValueError(f"{share['file1']} and {share['file2']} differ in their number of records or names.")
             names = (first or second)[0]
             absent = [pa.nulls(len(names), pa.string())] * 3
             yield pa.record_batch(
-                [pa.repeat(sample["sample_id"], len(names)), names, *(first or absent)[1:], *(second or absent)[1:]],
+                [pa.repeat(share["sample_id"], len(names)), names, *(first or absent)[1:], *(second or absent)[1:]],
                 names=list(PAIR_COLUMNS),
             )
 
 
-def read_fastq(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFrame:
+def _blocked_sizes(folder: str, names: pa.Array) -> pa.Array:
+    return pa.array([name and bgzf.blocked_size(f"{folder}/{name}") for name in names.to_pylist()], pa.int64())
+
+
+def read_fastq(spark: SparkSession, folder: str, suffix: str = SUFFIX, samples: DataFrame | None = None) -> DataFrame:
     """The distinct pairs of all samples in ``folder``; the mates of a file that wasn't delivered are null.
 
-    Fails if two mate files differ in record count or names. Files from ``write_fastq`` are read by as many tasks as
-    wrote them. Other gzip files can't be split, so one task unpacks a sample's in small batches, and the shuffle
-    that drops repeated records spreads them for all that follows.
+    With a table of ``samples``, the files of all others stay unopened. Fails if two mate files differ in record count
+    or names. Block-gzip files and those that this module wrote are read by many tasks. Other gzip files can't be
+    split, so one task unpacks a sample's in small batches, and the shuffle that drops repeated records spreads them.
     """
-    folder = qualified(spark, folder)
-    spans = part_spans(folder)
-    shares = []
-    for sample in collect_bounded(sample_manifest(spark, folder, suffix), MAX_PEOPLE, "samples"):
-        first, second = spans.get(sample.file1, []), spans.get(sample.file2, [])
-        in_step = zip(first, second) if len(first) == len(second) > 0 else [(None, None)]
-        shares += [(*sample, *both) for both in in_step]
-    schema = "sample_id string, file1 string, file2 string, complete boolean, span1 array<bigint>, span2 array<bigint>"
-    return work_list(spark, shares, schema).mapInArrow(partial(_read_samples, folder), schemas.PAIRS).distinct()
+    manifest, folder = sample_manifest(spark, folder, suffix), qualified(spark, folder)
+    manifest = manifest if samples is None else manifest.join(samples, "sample_id", "left_semi")
+    size = vectorized(partial(_blocked_sizes, folder), "bigint")
+    sized = manifest.repartition(task_count(spark)).select("sample_id", "file1", "file2", size("file1"), size("file2"))
+
+    spans, shares, blocked = part_spans(folder), [], []
+    for sample, file1, file2, size1, size2 in collect_bounded(sized, MAX_FILES, "file pairs"):
+        first, second = spans.get(file1, []), spans.get(file2, [])
+        if (size1 or not file1) and (size2 or not file2):
+            blocked.append((sample, file1, file2, size1, size2))
+        else:
+            in_step = zip(first, second) if len(first) == len(second) > 0 else [(None, None)]
+            shares += [(sample, file1, file2, *both) for both in in_step]
+
+    work = work_list(spark, shares, f"{_FILE_PAIR}, span1 array<bigint>, span2 array<bigint>")
+    if blocked:
+        share_bytes = bgzf.split_bytes(spark, sum(size1 or size2 for *_, size1, size2 in blocked))
+        to_cut = work_list(spark, blocked, f"{_FILE_PAIR}, size1 bigint, size2 bigint")
+        work = work.unionByName(shares_in_step(to_cut, folder, share_bytes), allowMissingColumns=True)
+    return work.mapInArrow(partial(_read_shares, folder), schemas.PAIRS).distinct()
+
+
+def _with_ties(pairs: DataFrame, samples: Sequence[str]) -> DataFrame:
+    """Add a blank row for each of ``samples``, and a hash that keeps mates in step where pairs share a name."""
+    listed = local_table(pairs.sparkSession, zip(samples), "sample_id string")
+    return derive(pairs.unionByName(listed, allowMissingColumns=True), tie="xxhash64(seq1, qual1, seq2, qual2)")
 
 
 def write_fastq(pairs: DataFrame, folder: str, samples: Sequence[str] = (), suffix: str = SUFFIX) -> None:
     """Write two mate files per sample, both in read-name order; nulls become empty lines.
 
-    ``samples`` get their files even if they have no pairs.
+    ``samples`` get their files even if they have no pairs. Each file's bytes are copied together by one task, which
+    ``write_fastq_parts`` does without.
     """
-    record = "'@' || read_name || '/#\n' || nvl(seq#, '') || '\n+\n' || nvl(qual#, '') || '\n'"
-    listed = local_table(pairs.sparkSession, zip(samples), "sample_id string")
-    # The hash keeps mates in step where different pairs share a name.
-    pairs = derive(pairs.unionByName(listed, allowMissingColumns=True), tie="xxhash64(seq1, qual1, seq2, qual2)")
-    pieces = per_read(pairs, "sample_id", "read_name", "tie", file=f"sample_id || '_#{suffix}'", content=record)
+    file = f"sample_id || '_#{suffix}'"
+    pieces = per_read(_with_ties(pairs, samples), "sample_id", "read_name", "tie", file=file, content=_RECORD)
     write_named_files(pieces, folder, ["read_name", "tie"], together="sample_id")
+
+
+def _write_mate_parts(folder: str, drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sample, runs in in_groups(batches, "sample_id"):
+        stem = f"sample_id={quote(sample, safe='')}/part-{TaskContext.get().partitionId():09d}"
+        names, n_pairs = {mate: f"{stem}_{mate}{SUFFIX}" for mate in MATES}, 0
+        with ExitStack() as stack:
+            streams = {mate: stack.enter_context(replacing(f"{folder}/{names[mate]}", drafts)) for mate in MATES}
+            for run in runs:
+                n_pairs += pc.count(run["record1"]).as_py()
+                for mate, stream in streams.items():
+                    stream.write(file_bytes(names[mate], run[f"record{mate}"]))
+        yield pa.record_batch({"sample_id": [sample], "file1": [names[1]], "file2": [names[2]], "n_pairs": [n_pairs]})
+
+
+def write_fastq_parts(pairs: DataFrame, folder: str, samples: Sequence[str] = ()) -> DataFrame:
+    """Write each sample as pairs of mate files that follow each other by name, so that no task has a whole sample.
+
+    A part is drafted out of sight and then renamed to a name that any retry of its task would also choose, so a failed
+    attempt leaves nothing behind. The parts count once the table ``part-list`` is committed, which is returned.
+    """
+    spark = pairs.sparkSession
+    folder = qualified(spark, make_room(spark, folder))
+    ordered = sort_by_range(_with_ties(pairs, samples), ["sample_id", "read_name", "tie"], task_count(spark))
+    records = ordered.selectExpr("sample_id", *(f"{_RECORD} AS record#".replace("#", str(mate)) for mate in MATES))
+    with staging_folder(spark, folder) as drafts:
+        parts = records.mapInArrow(partial(_write_mate_parts, folder, drafts), _PART_SCHEMA)
+        listed = store(parts, f"{folder}/{_PART_LIST}")
+    write_note(f"{folder}/{SUCCESS}")
+    return listed
+
+
+def join_fastq_parts(spark: SparkSession, parts: str, output: str) -> None:
+    """Copy a folder of FASTQ parts together into two whole files per sample, without unpacking them."""
+    listed = per_read(sample_manifest(spark, parts), file=f"sample_id || '_#{SUFFIX}'", part="file#")
+    deliver_joined(listed, qualified(spark, parts), qualified(spark, output))

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,9 +16,9 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from exospark.functions.arrays import Ragged, run_heads
+from exospark.functions.arrays import Ragged, in_groups
 from exospark.functions.expressions import summarize
-from exospark.runtime import collect_bounded, materialize, new_folder, task_count
+from exospark.runtime import collect_bounded, local_table, materialize, new_folder, task_count
 
 SUCCESS = "_SUCCESS"
 SUPERSEDED = "_superseded"
@@ -65,6 +65,34 @@ def list_entries(uri: str, recursive: bool = False) -> list[fs.FileInfo]:
     return sorted(entries, key=lambda each: each.path)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` of each file in a folder, listed by a task.
+
+    Unlike Spark's own sources, this also shows empty files and names that begin with an underscore.
+    """
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            files = [entry.base_name for entry in list_entries(uri) if entry.is_file]
+            yield pa.record_batch({"name": pa.array(files, pa.string())})
+
+    if not exists(uri := qualified(spark, folder)):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    return local_table(spark, [(uri,)], "uri string").mapInArrow(names, "name string")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder, by default in the shared one, that goes at the end of the block with all that tasks left in it."""
+    uri = f"{parent}/_staging-{uuid.uuid4().hex}" if parent else new_folder(spark, "parts")
+    system, path = locate(uri)
+    system.create_dir(path)
+    try:
+        yield uri
+    finally:
+        system.delete_dir(path)
+
+
 def make_room(spark: SparkSession, path: str) -> str:
     """Return ``path`` ready for a new table to be appended to it, without deleting anything.
 
@@ -93,11 +121,14 @@ def read_note(uri: str) -> str | None:
 
 
 @contextmanager
-def replacing(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename at the end, so that no reader or retried task sees half a file."""
+def replacing(uri: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name and rename at the end, so that no reader or retried task sees half a file.
+
+    That draft lies beside the file, or in the folder ``drafts`` of the same file system.
+    """
     system, path = locate(uri)
     folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    draft = f"{locate(drafts)[1] if drafts else folder}/.{name}.{uuid.uuid4().hex}"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
@@ -133,13 +164,14 @@ class _ByteRange(io.RawIOBase):
         return data
 
 
-def stream_lines(uri: str, span: Sequence[int] | None = None, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
-    """The lines of a plain or gzip file, a chunk at a time; ``span`` picks one of its ``part_spans``."""
+def split_lines(data: bytes) -> pa.Array:
+    """Some whole lines without their line ends."""
+    content = data.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
+    return pc.split_pattern(pa.array([content]), "\n").flatten()
 
-    def split(data: bytes) -> pa.Array:
-        content = data.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
-        return pc.split_pattern(pa.array([content]), "\n").flatten()
 
+def stream_lines(uri: str, span: Sequence[int] | None = None, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The lines of a plain or gzip file, a chunk at a time; ``span`` picks one of its ``part_spans``."""
     system, path = locate(uri)
     with system.open_input_file(path) as file:
         stream = pa.input_stream(_ByteRange(file, *span) if span else file, "gzip" if is_gzip(uri) else None)
@@ -147,25 +179,25 @@ def stream_lines(uri: str, span: Sequence[int] | None = None, chunk_bytes: int =
         while chunk := stream.read(chunk_bytes):
             whole, newline, pending = (pending + chunk).rpartition(b"\n")
             if newline:
-                yield split(whole + newline)
+                yield split_lines(whole + newline)
         if pending:
-            yield split(pending)
+            yield split_lines(pending)
 
 
-def _write_parts(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def runs() -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            heads = run_heads(batch["file"].dictionary_encode().indices.to_numpy())
-            for start, end in zip(heads, [*heads[1:], len(batch)]):
-                yield batch["file"][start].as_py(), Ragged(batch["content"][start:end]).values.tobytes()
+def file_bytes(name: str, contents: pa.Array) -> bytes:
+    """A column end to end, as a gzip member if the file's name asks for that."""
+    data = Ragged(contents).values.tobytes()
+    return gzip.compress(data, _GZIP_LEVEL, mtime=0) if name.endswith(".gz") else data
 
+
+def _write_parts(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = locate(staging)
     written = []
-    for name, pieces in groupby(runs(), key=lambda run: run[0]):
+    for name, pieces in in_groups(batches, "file"):
         part = f"{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}"
         with system.open_output_stream(f"{folder}/{part}") as stream:
-            for _, data in pieces:
-                stream.write(gzip.compress(data, _GZIP_LEVEL, mtime=0) if name.endswith(".gz") else data)
+            for piece in pieces:
+                stream.write(file_bytes(name, piece["content"]))
         written.append({"file": name, "part": part})
     yield pa.RecordBatch.from_pylist(written, pa.schema({"file": pa.string(), "part": pa.string()}))
 
@@ -176,35 +208,25 @@ def _join_parts(staging: str, target: str, batches: Iterator[pa.RecordBatch]) ->
         ends = []
         with replacing(f"{target}/{file['file']}") as whole:
             for part in file["parts"]:
-                with system.open_input_stream(f"{folder}/{part}") as stream:
+                with system.open_input_stream(f"{folder}/{part}", compression=None) as stream:
                     while chunk := stream.read_buffer(_CHUNK_BYTES):
                         whole.write(chunk)
                 ends.append(whole.tell())
         yield pa.record_batch({"file": [file["file"]], "ends": [ends]})
 
 
-def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str], together: str = "file") -> None:
-    """Write the ``content`` of each piece, in ``order``, to the ``file`` it names; ``.gz`` files are compressed.
+def join_parts(files: DataFrame, source: str, folder: str) -> dict[str, list[int]]:
+    """Copy the ``parts`` of each ``file`` end to end from one folder to another, and return where each part ends."""
+    joined = files.mapInArrow(partial(_join_parts, source, folder), "file string, ends array<bigint>")
+    return dict(collect_bounded(materialize(joined), MAX_FILES, "files"))
 
-    This is for formats whose file names carry meaning. A large file is sorted, compressed and staged in parts by
-    many tasks, and only copying the finished bytes end to end is left to one. Files with equal values in the column
-    ``together`` are parted at the same places in ``order``. Writing again replaces each file by name.
-    """
-    spark = pieces.sparkSession
-    folder, staging, n_tasks = qualified(spark, folder), new_folder(spark, "parts"), task_count(spark)
-    for system, path in (locate(staging), locate(folder)):
-        system.create_dir(path)
-    parts = (
-        pieces.repartitionByRange(n_tasks, together, *order)
-        .sortWithinPartitions("file", *order)
-        .select("file", "content")
-        .mapInArrow(partial(_write_parts, staging), "file string, part string")
-    )
-    files = summarize(parts.repartition(n_tasks, "file"), ["file"], parts="sort_array(collect_list(part))")
-    joined = files.mapInArrow(partial(_join_parts, staging, folder), "file string, ends array<bigint>")
-    ends = dict(collect_bounded(materialize(joined), MAX_FILES, "files"))
-    system, path = locate(staging)
-    system.delete_dir(path)
+
+def deliver_joined(parts: DataFrame, source: str, folder: str) -> None:
+    """Make ``folder`` hold just the files that a table of (file, part) describes, with their ``part_spans`` noted."""
+    system, path = locate(folder)
+    system.create_dir(path)
+    by_file = parts.repartition(task_count(parts.sparkSession), "file")
+    ends = join_parts(summarize(by_file, ["file"], parts="sort_array(collect_list(part))"), source, folder)
 
     suffixes = tuple({"." + name.rpartition(".")[2] for name in ends})
     stamps = {entry.base_name: entry.mtime_ns for entry in list_entries(folder) if entry.base_name.endswith(suffixes)}
@@ -214,6 +236,24 @@ def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str], toge
     write_note(f"{folder}/{SUCCESS}")
 
 
+def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str], together: str = "file") -> None:
+    """Write the ``content`` of each piece, in ``order``, to the ``file`` it names; ``.gz`` files are compressed.
+
+    This is for formats whose file names carry meaning. A large file is sorted, compressed and staged in parts by
+    many tasks, and only copying the finished bytes end to end is left to one. Files with equal values in the column
+    ``together`` are parted at the same places in ``order``. Writing again replaces each file by name.
+    """
+    spark = pieces.sparkSession
+    with staging_folder(spark) as staging:
+        parts = (
+            pieces.repartitionByRange(task_count(spark), together, *order)
+            .sortWithinPartitions("file", *order)
+            .select("file", "content")
+            .mapInArrow(partial(_write_parts, staging), "file string, part string")
+        )
+        deliver_joined(parts, staging, qualified(spark, folder))
+
+
 def part_spans(folder: str) -> dict[str, list[tuple[int, int]]]:
     """The byte ranges of the parts of each file that is still as ``write_named_files`` left it.
 

@@ -1,6 +1,5 @@
 """Binary bed/bim/fam file sets, at two bits per genotype with each variant's people side by side."""
 
-from collections.abc import Iterator
 from functools import partial
 from urllib.parse import unquote
 
@@ -8,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from exospark.functions.arrays import text_rows, vectorized
+from exospark.functions.arrays import Ragged, text_rows, vectorized
 from exospark.functions.contigs import chromosome_name
 from exospark.functions.expressions import derive
 from exospark.operators.genotypes import GenotypeSet, dosage_matrix, kernel_rows
@@ -43,44 +42,45 @@ def write_packed(genotypes: GenotypeSet, folder: str, variants_per_set: int = VA
     write_named_files(per_variant.union(per_person), folder, ["no"])
 
 
-def _attach_genotypes(fam: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_packed(fam: str, stems: pa.Array, numbers: pa.Array, n_rows: pa.Array) -> pa.Array:
     """Fetch, for each run of consecutive bim lines, just its byte range of the bed file."""
-    n_people = len(fam.splitlines())
-    width, letters = -(-n_people // 4), np.frombuffer(DOSAGE_OF_VALUE.encode(), np.uint8)
-    for batch in batches:
-        batch = batch.sort_by([("stem", "ascending"), ("no", "ascending")])
-        stems, numbers = batch["stem"].dictionary_encode().indices.to_numpy(), batch["no"].to_numpy()
-        breaks = (np.diff(stems, prepend=-1) != 0) | (np.diff(numbers, prepend=-2) != 1)
-        heads = np.flatnonzero(breaks | (numbers % (64 * kernel_rows(n_people)) == 0))
-        for start, end in zip(heads, [*heads[1:], len(batch)]):
-            run = batch.slice(start, end - start)
-            stem = unquote(run["stem"][0].as_py())
-            if read_note(f"{stem}.fam").strip() != fam:
-                raise ValueError(f"{stem}.fam names other people than the first file set.")
-            system, path = locate(f"{stem}.bed")
-            with system.open_input_file(path) as bed:
-                if bed.read(len(MAGIC)) != MAGIC:
-                    raise ValueError(f"{stem}.bed doesn't start like a variant-major bed file.")
-                if bed.size() != len(MAGIC) + width * run["n_rows"][0].as_py():
-                    raise ValueError(f"The size of {stem}.bed doesn't fit its bim and fam files.")
-                data = bed.read_at(width * len(run), len(MAGIC) + width * int(numbers[start]))
-            packed = np.frombuffer(data, np.uint8).reshape(len(run), width)
-            values = (packed[:, :, None] >> _SHIFTS & 3).reshape(len(run), 4 * width)[:, :n_people]
-            run = run.append_column("packed", text_rows(packed, pa.binary()))
-            yield run.append_column("dosages", text_rows(letters.take(values)))
+    width, coded, numbers = -(-len(fam.splitlines()) // 4), stems.dictionary_encode(), numbers.to_numpy()
+    packed = np.empty((len(stems), width), np.uint8)
+    for set_no, stem in enumerate(map(unquote, coded.dictionary.to_pylist())):
+        rows = np.flatnonzero(coded.indices.to_numpy() == set_no)
+        rows = rows[np.argsort(numbers[rows])]
+        if read_note(f"{stem}.fam").strip() != fam:
+            raise ValueError(f"{stem}.fam names other people than the first file set.")
+        system, path = locate(f"{stem}.bed")
+        with system.open_input_file(path) as bed:
+            if bed.read(len(MAGIC)) != MAGIC:
+                raise ValueError(f"{stem}.bed doesn't start like a variant-major bed file.")
+            if bed.size() != len(MAGIC) + width * n_rows[rows[0]].as_py():
+                raise ValueError(f"The size of {stem}.bed doesn't fit its bim and fam files.")
+            for run in np.split(rows, np.flatnonzero(np.diff(numbers[rows]) != 1) + 1):
+                data = bed.read_at(width * len(run), len(MAGIC) + width * int(numbers[run[0]]))
+                packed[run] = np.frombuffer(data, np.uint8).reshape(len(run), width)
+    return text_rows(packed, pa.binary())
+
+
+def _unpack(n_people: int, packed: pa.Array) -> pa.Array:
+    values = (Ragged(packed).values[:, None] >> _SHIFTS & 3).reshape(len(packed), 4 * -(-n_people // 4))
+    return text_rows(np.frombuffer(DOSAGE_OF_VALUE.encode(), np.uint8).take(values[:, :n_people]))
 
 
 def read_packed(spark: SparkSession, folder: str) -> GenotypeSet:
     """The genotypes of all file sets in ``folder``, with ``chr`` and the raw bytes ``packed`` as extra columns.
 
-    Fails if a bed file has the wrong leading bytes or size, or the sets differ in their people.
+    The genotypes are fetched last, so after a filter on contig, position, id or alleles only the bytes of the variants
+    that are left are read, and none at all if no genotype column is wanted. Fails if a bed file that is read has the
+    wrong leading bytes or size, or other people than the first.
     """
     folder = qualified(spark, folder)
     fams = [entry.base_name for entry in list_entries(folder) if entry.base_name.endswith(".fam")]
     fam = read_note(f"{folder}/{fams[0]}").strip() if fams else ""
-    variants = read_map(spark, folder, "*.bim").selectExpr(
-        "stem", "no", "n_rows", "chr", "pos", "snpid", "fields[5] AS ref", "fields[4] AS alt"
-    )
-    schema = derive(variants, packed="binary(NULL)", dosages="string(NULL)").schema
-    variants = derive(variants.mapInArrow(partial(_attach_genotypes, fam), schema), contig=chromosome_name())
-    return GenotypeSet(variants.drop("stem", "no", "n_rows"), tuple(map(parse_person, fam.splitlines())))
+    people = tuple(map(parse_person, fam.splitlines()))
+    fetch = vectorized(partial(_fetch_packed, fam), "binary", 64 * kernel_rows(len(people)), after_filters=True)
+    unpack = vectorized(partial(_unpack, len(people)), "string", kernel_rows(len(people)), after_filters=True)
+    variants = derive(read_map(spark, folder, "*.bim"), ref="fields[5]", alt="fields[4]", contig=chromosome_name())
+    fetched = variants.withColumn("packed", fetch("stem", "no", "n_rows")).withColumn("dosages", unpack("packed"))
+    return GenotypeSet(fetched.drop("stem", "no", "n_rows", "fields"), people)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exospark.functions.expressions import derive, summarize, text, texts
 from exospark.operators.ordering import number_rows, sort_by_range
 from exospark.runtime import local_table, task_count, work_list
+from exospark.sources.bgzf import blocked_size, read_blocked_lines
 from exospark.sources.files import MAX_FILES, is_gzip, make_room, stream_lines
 
 _HEADER_CHUNK_BYTES = 1 << 16
@@ -75,6 +76,7 @@ def _inspect_files(marker: str, wanted: str, batches: Iterator[pa.RecordBatch])
                 "file": [file],
                 "header": ["\n".join(line for line in header if line.startswith(wanted))],
                 "misnamed": [is_gzip(unquote(file)) != file.endswith(".gz")],
+                "size": pa.array([blocked_size(unquote(file))], pa.int64()),
             })
 
 
@@ -88,24 +90,27 @@ def _stream_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_headed_files(spark: SparkSession, path: str, pattern: str, marker: str, wanted: str) -> HeadedFiles:
     """Read plain or gzip files that begin with ``marker`` lines; of those, the ones starting ``wanted`` are kept.
 
-    Tasks look at just the beginning of each file. Spark's own reader, which splits large plain files, then takes
-    the files whose name tells the truth about their compression; the others are streamed by their content.
+    Tasks look at just the ends of each file. Block-gzip files are then split over many tasks. Spark's own reader,
+    which splits large plain files, takes the others if their name tells the truth about their compression; the rest
+    are streamed by their content.
     """
     scan = spark.read.text(str(path), pathGlobFilter=pattern, recursiveFileLookup=True)
     files = [(re.sub(r"^(\w+):///", r"\1:/", file),) for file in scan.inputFiles()]
     if len(files) > MAX_FILES:
         raise ValueError(f"More than {MAX_FILES:,} files in {path}.")
     inspected = local_table(spark, files, "file string").mapInArrow(
-        partial(_inspect_files, marker, wanted), "file string, header string, misnamed boolean"
+        partial(_inspect_files, marker, wanted), "file string, header string, misnamed boolean, size bigint"
     )
-    groups = summarize(
-        inspected, ["header"], files="sort_array(collect_list(file))", misnamed="collect_list(IF(misnamed, file, NULL))"
-    ).collect()
+    unusual = "collect_list(IF(misnamed OR size IS NOT NULL, (file, size), NULL))"
+    groups = summarize(inspected, ["header"], files="sort_array(collect_list(file))", unusual=unusual).collect()
 
     lines = scan.selectExpr("_metadata.file_path AS file", "value AS line")
-    if misnamed := [file for group in groups for file in group.misnamed]:
-        streamed = work_list(spark, zip(misnamed), "file string").mapInArrow(_stream_files, lines.schema)
-        lines = lines.where(f"file NOT IN ({texts(misnamed)})").union(streamed)
+    if sizes := dict(file for group in groups for file in group.unusual):
+        lines = lines.where("false" if len(sizes) == len(files) else f"file NOT IN ({texts(sizes)})")
+    if misnamed := [(file,) for file, size in sizes.items() if not size]:
+        lines = lines.union(work_list(spark, misnamed, "file string").mapInArrow(_stream_files, lines.schema))
+    if blocked := [(file, unquote(file), size) for file, size in sizes.items() if size]:
+        lines = lines.union(read_blocked_lines(spark, blocked).drop("virtual_offset"))
     return HeadedFiles(lines, {group.header: group.files for group in sorted(groups, key=lambda group: group.files)})
 
 

@@ -82,15 +82,16 @@ def _open(spark: SparkSession, path: str, header_lines: str = _COLUMNS) -> Heade
     return files
 
 
-def _samples_of(header: str) -> tuple[str, ...]:
+def samples_of(header: str) -> tuple[str, ...]:
+    """The samples that the last line of a header names."""
     return tuple(header.rpartition("\n")[2].split("\t")[_FIRST_SAMPLE:])
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The file, ``SITE_COLUMNS``, ``format`` and the unsplit sample columns; a lone ``.`` is null."""
+def parse_records(lines: DataFrame, origin: str = "file") -> DataFrame:
+    """The column ``origin``, ``SITE_COLUMNS``, ``format`` and the unsplit sample columns; a lone ``.`` is null."""
     records = lines.where("line != '' AND NOT startswith(line, '#')")
     return derive_once(records, fields=f"split(line, '\t', {_FIRST_SAMPLE + 1})").selectExpr(
-        "file",
+        origin,
         "fields[0] AS contig",
         "bigint(fields[1]) AS pos",
         "nullif(fields[2], '.') AS snpid",
@@ -112,10 +113,11 @@ def read_sample_vcfs(spark: SparkSession, path: str, detailed: bool = False) ->
     """
     files, owners = _open(spark, path), []
     for header, names in files.headers.items():
-        if len(samples := _samples_of(header)) != 1:
+        if len(samples := samples_of(header)) != 1:
             raise ValueError(f"{names[0]} has {len(samples)} samples instead of one.")
         owners += [(name, samples[0]) for name in names]
-    records = _records(files.lines).join(local_table(spark, owners, "file string, sample_id string"), "file", "left")
+    sample_of_file = local_table(spark, owners, "file string, sample_id string")
+    records = parse_records(files.lines).join(sample_of_file, "file", "left")
 
     def value(key: str) -> str:
         return f"nullif(get(split(genotypes, ':'), find_in_set('{key}', replace(format, ':', ',')) - 1), '.')"
@@ -168,33 +170,48 @@ def read_cohort_vcf(spark: SparkSession, path: str) -> Cohort:
     if not files.headers:
         raise FileNotFoundError(f"No VCF files in {path}.")
     first_header = next(iter(files.headers))
-    records, samples = _records(spread(files.lines, "line")), _samples_of(first_header)
+    records, samples = parse_records(spread(files.lines, "line")), samples_of(first_header)
     parts = []
     for header, names in files.headers.items():
-        if sorted(_samples_of(header)) != sorted(set(samples)):
+        if sorted(samples_of(header)) != sorted(set(samples)):
             raise ValueError(f"{names[0]} doesn't name each of the cohort's people once.")
         own = records if len(files.headers) == 1 else records.where(f"file IN ({texts(names)})")
-        parts.append(select_samples(Cohort(own.drop("file"), _samples_of(header)), samples).records)
+        parts.append(select_samples(Cohort(own.drop("file"), samples_of(header)), samples).records)
     return Cohort(reduce(DataFrame.union, parts), samples, tuple(first_header.split("\n")[:-1]))
 
 
-def write_cohort_vcf(cohort: Cohort, path: str, compress: bool = True) -> None:
-    """Write a cohort in locus order as shards that follow each other by name, each a complete VCF."""
+def cohort_lines(cohort: Cohort) -> tuple[str, DataFrame]:
+    """A cohort's header, and each record's contig, pos, ref and ``line``."""
     header, fields = _header(cohort.meta), _SITE_FIELDS
     if cohort.samples:
         header, fields = "\t".join([header, "FORMAT", *cohort.samples]), f"{fields}, format, genotypes"
-    lines = cohort.records.selectExpr("contig", "pos", "ref", f"concat_ws('\t', {fields}) AS line")
+    return header, cohort.records.selectExpr("contig", "pos", "ref", f"concat_ws('\t', {fields}) AS line")
+
+
+def write_cohort_vcf(cohort: Cohort, path: str, compress: bool = True) -> None:
+    """Write a cohort in locus order as shards that follow each other by name, each a complete VCF."""
+    header, lines = cohort_lines(cohort)
     write_lines(lines, path, [*locus_order(), "ref"], header, ".vcf.gz" if compress else ".vcf")
 
 
+def read_sites(spark: SparkSession, path: str) -> DataFrame:
+    """The ``SITE_COLUMNS`` of every record in the files under ``path``, whatever samples they have."""
+    return parse_records(_open(spark, path).lines).select(*SITE_COLUMNS)
+
+
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """A catalogue of known variants (contig, pos, variant_id, ref, alt, significance) from sites-only files."""
-    return _records(_open(spark, path).lines).selectExpr(
+    return read_sites(spark, path).selectExpr(
         "contig", "pos", "snpid AS variant_id", "ref", "alt", f"lower({info_value('CLNSIG')}) AS significance"
     )
 
 
+def as_sites_only(catalogue: DataFrame) -> Cohort:
+    """A catalogue as the records of a VCF without samples."""
+    sites = derive(catalogue, snpid="variant_id", qual="NULL", filters="NULL", info="'CLNSIG=' || significance")
+    return Cohort(sites, ())
+
+
 def write_catalogue(catalogue: DataFrame, path: str, compress: bool = True) -> None:
     """Write a catalogue as sites-only files."""
-    sites = derive(catalogue, snpid="variant_id", qual="NULL", filters="NULL", info="'CLNSIG=' || significance")
-    write_cohort_vcf(Cohort(sites, ()), path, compress)
+    write_cohort_vcf(as_sites_only(catalogue), path, compress)

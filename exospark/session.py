@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     # Jobs run the same plans in several passes; let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A bucketed store has one sorted file per bucket, which a join then needn't sort again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     **STATE_ON_DISK,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -37,6 +37,13 @@ GENETIC_CODE = {
 }
 START_CODON = "ATG"
 
+# The one-letter code of each residue.
+RESIDUE_LETTERS = {
+    "Ala": "A", "Arg": "R", "Asn": "N", "Asp": "D", "Cys": "C", "Gln": "Q", "Glu": "E", "Gly": "G", "His": "H",
+    "Ile": "I", "Leu": "L", "Lys": "K", "Met": "M", "Phe": "F", "Pro": "P", "Ser": "S", "Thr": "T", "Trp": "W",
+    "Tyr": "Y", "Val": "V", "*": "*",
+}
+
 PHRED_OFFSET = 33
 
 

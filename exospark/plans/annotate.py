@@ -2,19 +2,24 @@
 
 from collections.abc import Callable
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark import schemas
-from exospark.operators.catalogues import annotate_ids, rename_contigs
+from exospark.functions.expressions import derive, joined_set, summarize
+from exospark.operators.catalogues import annotate_from_sites, rename_contigs
 from exospark.operators.effects import annotate_effects, attach_effects, effect_summary, snp_alleles
 from exospark.operators.genome import MAX_CONTIGS
 from exospark.operators.genotypes import Cohort
+from exospark.operators.indel_effects import annotate_indels, indel_alleles
+from exospark.operators.merging import SITE
 from exospark.plans.outputs import RunFolder
-from exospark.runtime import collect_bounded, local_table, run_together
+from exospark.runtime import collect_bounded, local_table, run_together, store
+from exospark.sources.catalogue_store import load_catalogue_sites
 from exospark.sources.delimited import read_renames, write_table
 from exospark.sources.stores import load_cohort, load_genome, load_table, save_cohort
-from exospark.sources.vcf import read_catalogue, read_cohort_vcf, rename_contig_lines, write_cohort_vcf
+from exospark.sources.vcf import read_cohort_vcf, read_sites, rename_contig_lines, write_cohort_vcf
 
 ANNOTATED = "annotated.vcf"
 DEFAULT_RENAMES = {"chrM": "chrMT"}
@@ -22,7 +27,10 @@ DEFAULT_RENAMES = {"chrM": "chrMT"}
 
 @dataclass(frozen=True)
 class AnnotationFiles:
-    """Two sites-only VCF catalogues, a transcript table, the genome, and optionally a map of contig names."""
+    """Two catalogues, a transcript table, the genome, and optionally a map of contig names.
+
+    A catalogue is a sites-only VCF or its folder in a catalogue store, which spares every run its parsing and shuffle.
+    """
 
     population: str
     clinical: str
@@ -37,6 +45,10 @@ def _renames(spark: SparkSession, files: AnnotationFiles) -> DataFrame:
     return local_table(spark, DEFAULT_RENAMES.items(), "old_name string, new_name string")
 
 
+def _with_ids(records: DataFrame, catalogue: str) -> DataFrame:
+    return annotate_from_sites(records, load_catalogue_sites(records.sparkSession, catalogue))
+
+
 def annotate_cohort(spark: SparkSession, cohort: str, files: AnnotationFiles, output: str) -> Cohort:
     """Annotate the cohort VCF or store at ``cohort``, leaving genotypes, filters and other INFO as they are.
 
@@ -58,8 +70,10 @@ def annotate_cohort(spark: SparkSession, cohort: str, files: AnnotationFiles, ou
             )
 
         def add_ids() -> DataFrame:
-            common = step("population_ids.vcf", lambda: annotate_ids(renamed, read_catalogue(spark, files.population)))
-            return step("clinical_ids.vcf", lambda: annotate_ids(common, read_catalogue(spark, files.clinical)))
+            named = renamed
+            for name, path in (("population_ids.vcf", files.population), ("clinical_ids.vcf", files.clinical)):
+                named = step(name, partial(_with_ids, named, path))
+            return named
 
         def predict() -> DataFrame:
             transcripts = load_table(spark, files.transcripts, schemas.TRANSCRIPTS)
@@ -71,3 +85,26 @@ def annotate_cohort(spark: SparkSession, cohort: str, files: AnnotationFiles, ou
         run.export("effect_summary", lambda path: write_table(effect_summary(effects), path, "\t"))
         step(ANNOTATED, lambda: attach_effects(named, effects))
     return read_cohort_vcf(spark, run.path(ANNOTATED))
+
+
+def annotate_called_indels(spark: SparkSession, vcfs: str, transcripts: str, genome: str, output: str) -> DataFrame:
+    """Predict what each insertion and deletion in the VCF files under ``vcfs`` does to the transcripts near it.
+
+    Writes the table ``effects``, which is returned, the indel sites with their ANN entries as the compressed
+    ``indels.vcf``, and the counts by gene, effect and impact as ``gene_effects``.
+    """
+
+    def predict() -> DataFrame:
+        alleles = store(indel_alleles(read_sites(spark, vcfs)))
+        return annotate_indels(alleles, load_table(spark, transcripts, schemas.TRANSCRIPTS), load_genome(spark, genome))
+
+    with RunFolder(spark, output, [vcfs, transcripts, genome]) as run:
+        effects = run.table("effects", predict)
+        sites = summarize(effects, SITE, alt=joined_set("collect_set(allele)", ","))
+        blank = derive(sites, **dict.fromkeys(("snpid", "qual", "filters", "info"), "string(NULL)"))
+        run.export("indels.vcf", partial(write_cohort_vcf, Cohort(attach_effects(blank, effects), ())))
+        terms = derive(effects.where("transcript_id != ''"), effect="explode(split(effect, '&'))")
+        by_gene = ["gene_id", "gene", "effect", "impact"]
+        counts = summarize(terms, by_gene, n_entries="count(*)", n_alleles="count(DISTINCT contig, pos, ref, allele)")
+        run.export("gene_effects", lambda path: write_table(counts, path, "\t", order=by_gene))
+    return effects

@@ -9,10 +9,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exospark.plans import align, annotate, call, end_to_end, ingest, merge, study, trim
+from exospark.plans import align, annotate, call, catalogues, end_to_end, ingest, merge, relatives, release, study, trim
 from exospark.plans.end_to_end import Settings
 from exospark.session import build_session
+from exospark.sources.catalogue_store import CATALOGUES
 from exospark.sources.fasta import read_contaminants
+from exospark.sources.fastq import join_fastq_parts
 from exospark.streaming.monitors import CoverageBins, CurrentCalls, DailyFilterCounts, TrimTotals
 
 _OPTIONS = {
@@ -24,8 +26,13 @@ _OPTIONS = {
     "alignments": {"help": "Parquet table of de-duplicated alignments"},
     "vcfs": {"help": "folder of single-sample VCF files, with a _SUCCESS file once all are there"},
     "cohort": {"help": "multi-sample VCF file or folder, or a cohort store"},
-    "population": {"help": "sites-only VCF of population variants"},
-    "clinical": {"help": "sites-only VCF of clinical variants"},
+    "population": {"help": "sites-only VCF of population variants, or <store>/population"},
+    "clinical": {"help": "sites-only VCF of clinical variants, or <store>/clinical"},
+    "catalogue": {"help": "which catalogue the release is of", "choices": CATALOGUES},
+    "release": {"help": "sites-only VCF file or folder"},
+    "store": {"help": "folder of the catalogue store"},
+    "file": {"help": "the block-gzip VCF file to write"},
+    "parts": {"help": "folder of FASTQ parts"},
     "transcripts": {"help": "Parquet table of gene models"},
     "renames": {"help": "two-column map of contig names (default: chrM to chrMT)", "required": False},
     "phenotypes": {"help": "text file with the header FID IID, the trait and any other columns"},
@@ -45,11 +52,12 @@ _ALL_STAGES = "all"
 
 
 class _Job(NamedTuple):
-    """An entry point, its inputs in order (a tuple stands for a group of files), and its field of ``Settings``."""
+    """An entry point, its inputs in order (a tuple stands for a group of files), and its fields of ``Settings``."""
 
     run: Callable
     inputs: tuple
-    stage: str | None = None
+    stages: str = ""
+    target: str = "output"
 
 
 _JOBS = {
@@ -58,12 +66,19 @@ _JOBS = {
     "finish": _Job(align.finish_alignments, ("sam", "genome")),
     "call": _Job(call.call_variants, ("alignments", "genome"), "calling"),
     "raw-variants": _Job(call.call_raw_variants, ("alignments", "genome"), "calling"),
+    "call-cohort": _Job(call.call_cohort, ("alignments", "genome"), "calling merge"),
     "merge": _Job(merge.merge_cohort, ("vcfs",), "merge"),
     "annotate": _Job(annotate.annotate_cohort, ("cohort", _ANNOTATION)),
+    "annotate-indels": _Job(annotate.annotate_called_indels, ("vcfs", "transcripts", "genome")),
+    "release": _Job(release.release_cohort, ("vcfs", "genome"), "merge", target="file"),
+    "load-catalogue": _Job(catalogues.load_catalogue, ("catalogue", "release"), target="store"),
+    "look-up": _Job(catalogues.look_up_calls, ("vcfs", "store")),
     "study": _Job(study.run_study, ("cohort", _PEOPLE), "study"),
     "calls-to-genes": _Job(end_to_end.calls_to_genes, ("vcfs", _ANNOTATION, _PEOPLE), _ALL_STAGES),
     "reads-to-genes": _Job(end_to_end.reads_to_genes, ("fastq", "contaminants", _ANNOTATION, _PEOPLE), _ALL_STAGES),
     "qc": _Job(study.filter_cohort, ("cohort", _PEOPLE), "study"),
+    "qc-calls": _Job(study.filter_calls, ("vcfs", _PEOPLE), "study"),
+    "unrelated": _Job(relatives.select_unrelated, ("genotypes",), "kinship"),
     "ancestry": _Job(study.estimate_ancestry, ("genotypes",), "study"),
     "associate": _Job(study.associate, ("genotypes", "covariates"), "study"),
     "model": _Job(study.model_phenotype, ("cohort", _PEOPLE), "study"),
@@ -72,6 +87,7 @@ _JOBS = {
     "genes": _Job(study.describe_tested_variants, ("pvalues", "cohort")),
     "linkage": _Job(study.measure_linkage, ("genotypes",), "study"),
     "export": _Job(study.export_genotypes, ("genotypes",)),
+    "join-fastq": _Job(join_fastq_parts, ("parts",)),
     "ingest-fastq": _Job(ingest.ingest_fastq, ("fastq",)),
     "ingest-fasta": _Job(ingest.ingest_fasta, ("fasta",)),
     "ingest-calls": _Job(ingest.ingest_calls, ("vcfs",)),
@@ -105,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in _JOBS.items():
         description = job.run.__doc__.replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for group in (*job.inputs, "output"):
+        for group in (*job.inputs, job.target):
             for option in group if group in _GROUPS else [group]:
                 command.add_argument(f"--{option}", **{"required": True} | _OPTIONS[option])
 
@@ -123,10 +139,8 @@ def _parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, given: dict, settings: Settings) -> None:
     job = _JOBS[given["job"]]
     arguments = [_GROUPS[each](*map(given.get, each)) if each in _GROUPS else given[each] for each in job.inputs]
-    arguments.append(given["output"])
-    if job.stage:
-        arguments.append(settings if job.stage == _ALL_STAGES else getattr(settings, job.stage))
-    result = job.run(spark, *arguments)
+    parameters = [settings if stage == _ALL_STAGES else getattr(settings, stage) for stage in job.stages.split()]
+    result = job.run(spark, *arguments, given[job.target], *parameters)
     if isinstance(result, DataFrame) and "hit_no" in result.columns:
         result.orderBy("hit_no").show(settings.study.n_hits, truncate=False)
 

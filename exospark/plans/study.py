@@ -15,21 +15,24 @@ from exospark.functions.expressions import derive, summarize, text
 from exospark.operators import results as result_tables
 from exospark.operators.ancestry import build_covariates, component_names, pca
 from exospark.operators.association import RESULT_SCHEMA, Design, association_results
+from exospark.operators.carriers import control_carriers, merge_to_carriers, to_genotype_set
 from exospark.operators.extraction import extract_fields, extract_positions, variant_report, with_genes
+from exospark.operators.filtering import select_variant_type
 from exospark.operators.genotypes import (
     LOCUS, Cohort, GenotypeSet, extract_variants, select_chromosome, select_people, to_genotypes,
 )
 from exospark.operators.linkage import LinkageWindow, ld_r2
+from exospark.operators.merging import canonical_contigs
 from exospark.operators.pruning import PruneSettings, ld_prune
 from exospark.operators.qc import ON_X, QcLimits, QualityControl, check_sex
 from exospark.operators.samples import Person, collect_people, people_table, sample_sheet
-from exospark.plans.outputs import RunFolder
+from exospark.plans.outputs import RunFolder, require_complete
 from exospark.runtime import local_table, materialize, run_together
 from exospark.sources.delimited import read_phenotypes, read_sample_lists, read_table, write_list, write_table
 from exospark.sources.packed import write_packed
 from exospark.sources.ped import write_ped
-from exospark.sources.stores import load_cohort, load_genotypes, save_genotypes
-from exospark.sources.vcf import write_cohort_vcf
+from exospark.sources.stores import load_carriers, load_cohort, load_genotypes, save_carriers, save_genotypes
+from exospark.sources.vcf import read_sample_vcfs, write_cohort_vcf
 
 GENOTYPES = "genotypes"
 COVARIATES = "covariates"
@@ -213,6 +216,29 @@ def filter_cohort(
         return control_quality(run, load_cohort(spark, cohort), files, settings)
 
 
+def filter_calls(
+    spark: SparkSession, vcfs: str, files: PeopleFiles, output: str, settings: StudySettings = StudySettings()
+) -> GenotypeSet:
+    """Merge single-sample VCF files and control their quality, without ever spelling out sites times samples.
+
+    The result is that of ``merge_cohort`` and ``filter_cohort``. Writes the sparse sets ``merged`` and ``passed``, and
+    for the later steps the survivors' ``genotypes``, which are returned.
+    """
+
+    def merge(path: str) -> None:
+        calls, samples = read_sample_vcfs(spark, vcfs)
+        people = load_sample_sheet(local_table(spark, zip(samples), "sample_id string"), files, settings.trait, True)
+        save_carriers(merge_to_carriers(canonical_contigs(select_variant_type(calls)), people), path)
+
+    with RunFolder(spark, output, [require_complete(spark, vcfs), *astuple(files)], settings) as run:
+        run.export("merged", merge)
+        merged = load_carriers(spark, run.path("merged"))
+        run.export("passed", lambda path: save_carriers(control_carriers(merged, settings.limits), path))
+        passed = load_carriers(spark, run.path("passed"))
+        run.export(GENOTYPES, lambda path: save_genotypes(to_genotype_set(passed), path))
+    return load_genotypes(spark, run.path(GENOTYPES))
+
+
 def estimate_ancestry(
     spark: SparkSession, genotypes: str, output: str, settings: StudySettings = StudySettings()
 ) -> DataFrame:

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark.operators import calling, evidence, haplotypes, recalibration
 from exospark.operators.alignments import READ_KEY, remove_duplicates, with_read_group
+from exospark.operators.allele_support import STRAND_COUNTS
 from exospark.operators.evidence import EVIDENCE_COLUMNS, SITE_KEY
+from exospark.operators.merging import SITE, sample_entries
 from exospark.operators.samples import sample_ids
-from exospark.plans.call import call_raw_variants, call_with_recalibration, learn_errors
+from exospark.plans.call import call_cohort, call_raw_variants, call_with_recalibration, learn_errors
 from exospark.plans.outputs import RunFolder
 from exospark.runtime import new_folder, store
+from exospark.sources.read_store import store_reads
 from exospark.sources.tables import StudyTables
 
+_RANK_SUMS = ("mq_rank_sum", "read_pos_rank_sum")
+
 
 def _reads_and_genome(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables = StudyTables(spark, folder)
@@ -22,6 +27,12 @@ def pileup(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.pileup(*_reads_and_genome(spark, folder))
 
 
+def pileup_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """``pileup`` by way of a read store, from which only each task's counts are shuffled."""
+    reads, genome = _reads_and_genome(spark, folder)
+    return evidence.pile_up_segments(store_reads(store(reads), genome).segments)
+
+
 def indel_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """The insertion and deletion alleles that each sample's alignments show."""
     return evidence.indel_evidence(*_reads_and_genome(spark, folder))
@@ -38,6 +49,14 @@ def haplotype_calls(spark: SparkSession, folder: str) -> DataFrame:
     return haplotypes.haplotype_calls(store(reads), genome)
 
 
+def haplotype_site_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The hard-filter metrics of every reassembled SNP and indel, and the labels of the SNPs."""
+    reads, genome = _reads_and_genome(spark, folder)
+    return haplotypes.measured_calls(store(reads), genome).select(
+        *SITE_KEY, "ref", "alt", "qual", "dp", *STRAND_COUNTS, "qd", "mq", "fs", "sor", *_RANK_SUMS, "filters"
+    )
+
+
 def site_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Quality by depth, mapping quality and strand bias at every call."""
     return calling.site_metrics(calling.call_snps(*_reads_and_genome(spark, folder))).select(
@@ -84,11 +103,24 @@ def recalibrated_calls(spark: SparkSession, folder: str) -> DataFrame:
         return call_with_recalibration(run, reads, tables["genome_tiles"]).select(*calling.CALL_COLUMNS, "filters")
 
 
+def _job_paths(spark: SparkSession, folder: str, label: str) -> tuple[str, str, str]:
+    """Store the de-duplicated alignments, and return their path, that of the genome and one for a job's outputs."""
+    tables, job = StudyTables(spark, folder), new_folder(spark, label)
+    store(remove_duplicates(with_read_group(tables.reads())), f"{job}/alignments")
+    return f"{job}/alignments", tables.path("genome_tiles"), f"{job}/output"
+
+
 def raw_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the de-duplicated alignments' raw SNPs and indels as VCF files, and return their records."""
-    tables, job = StudyTables(spark, folder), new_folder(spark, "raw-variants")
-    store(remove_duplicates(with_read_group(tables.reads())), f"{job}/alignments")
-    records = call_raw_variants(spark, f"{job}/alignments", tables.path("genome_tiles"), f"{job}/output")
+    records = call_raw_variants(spark, *_job_paths(spark, folder, "raw-variants"))
     ad, pl = (f"array_join(CAST({name} AS array<string>), ',') AS {name}" for name in ("ad", "pl"))
     call = ("ref", "alt", "variant_type", "gt", "qual", ad, "bigint(dp) AS dp", "gq", pl)
     return records.selectExpr("call_round", *SITE_KEY, *call, "contig_length")
+
+
+def reassembled_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Call and merge the cohort by reassembly: every sample's entry at every site, beside its own record if any."""
+    cohort, snps = call_cohort(spark, *_job_paths(spark, folder, "cohort"))
+    key = [*SITE, "sample_id"]
+    entries = sample_entries(cohort).selectExpr(*key, "alt", "qual AS site_qual", "filters AS site_filters", "gt")
+    return entries.join(snps.select(*key, "qual", "qd", "fs", "sor", "mq", *_RANK_SUMS, "filters"), key, "left")

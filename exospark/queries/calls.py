@@ -1,14 +1,19 @@
 """Per-sample call records: filtering, summaries, merging and annotation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.expressions import derive
 from exospark.operators import catalogues, effects, filtering, merging
 from exospark.operators.effects import ALLELE_KEY
 from exospark.operators.filtering import CALL_KEY
+from exospark.operators.indel_effects import annotate_indels, indel_alleles
 from exospark.operators.merging import SITE
 from exospark.operators.samples import current_phenotypes, sample_ids
 from exospark.plans.outputs import RunFolder
+from exospark.runtime import new_folder, run_together, store
+from exospark.sources.catalogue_store import CATALOGUES, CatalogueStore
 from exospark.sources.stores import save_table
 from exospark.sources.tables import StudyTables
 
@@ -23,6 +28,10 @@ def _passing(tables: StudyTables) -> DataFrame:
     return filtering.exclude_filtered(filtering.label_snps(_current(tables)))
 
 
+def _unnamed_sites(tables: StudyTables) -> DataFrame:
+    return derive(tables["sample_calls"].select(*SITE, "alt").distinct(), snpid="string(NULL)")
+
+
 def hard_filter(spark: SparkSession, folder: str, rules: filtering.Rules = filtering.SNP_RULES) -> DataFrame:
     """Write every current SNP record with its filter labels, and the passing ones as trusted sites."""
     columns = (*CALL_KEY, "alt", "gt", "qual", "dp", "filters")
@@ -61,8 +70,15 @@ def clinical_carriers(spark: SparkSession, folder: str) -> DataFrame:
 def annotate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The population ids, then the clinical ids, of every site and set of alleles ever called."""
     tables = StudyTables(spark, folder)
-    sites = derive(tables["sample_calls"].select(*SITE, "alt").distinct(), snpid="string(NULL)")
-    named = catalogues.annotate_ids(sites, tables.catalogue("population"), tables.catalogue("clinical"))
+    named = catalogues.annotate_ids(_unnamed_sites(tables), *map(tables.catalogue, CATALOGUES))
+    return named.withColumnRenamed("snpid", "ids")
+
+
+def ids_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """``annotate_ids`` by way of a catalogue store, in which the lookup shuffles only the called sites."""
+    tables, stored = StudyTables(spark, folder), CatalogueStore(spark, new_folder(spark, "catalogues"))
+    run_together(spark, *(partial(stored.replace, name, tables.catalogue(name)) for name in CATALOGUES))
+    named = catalogues.annotate_from_sites(_unnamed_sites(tables), *map(stored.sites, CATALOGUES))
     return named.withColumnRenamed("snpid", "ids")
 
 
@@ -82,6 +98,18 @@ def coding_effects(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.where("region = 'coding_sequence_variant'").selectExpr(*ALLELE_KEY, "transcript_id", *change)
 
 
+def describe_indels(predicted: DataFrame) -> DataFrame:
+    """The regions, coding effect, impact and protein of each indel allele and transcript."""
+    return predicted.selectExpr(*ALLELE_KEY, "transcript_id", "regions", "coding_effect AS effect", "impact", "protein")
+
+
+def indel_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What every insertion and deletion ever called does to each nearby transcript."""
+    tables = StudyTables(spark, folder)
+    alleles = store(indel_alleles(tables["sample_calls"]))
+    return describe_indels(annotate_indels(alleles, tables["transcripts"], tables["genome_tiles"]))
+
+
 def effect_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The merged cohort's predicted effects, counted by gene, by effect and by impact."""
     tables = StudyTables(spark, folder)

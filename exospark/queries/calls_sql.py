@@ -34,7 +34,8 @@ sites AS (
         list_sort(list_distinct(flatten(list(string_split(filters, ';')) FILTER (filters <> 'PASS')))) AS failed
     FROM merged_input GROUP BY ALL),
 cells AS (
-    SELECT contig, pos, ref, sample_id, gt,
+    SELECT contig, pos, ref, sample_id, gt, ad, merged_input.dp, gq,
+        [ad[1]] || [ad[list_position(alts, allele) + 1] FOR allele IN merged_alts] AS depths,
         coalesce(list_position(merged_alts, alts[allele1]), 0) AS one,
         coalesce(list_position(merged_alts, alts[allele2]), 0) AS two
     FROM (SELECT *, unnest((SELECT list(DISTINCT sample_id) FROM sample_calls)) AS sample_id FROM sites)
@@ -217,3 +218,88 @@ FROM (
     UNION ALL SELECT *, 'impact', impact FROM entries
     UNION ALL SELECT *, 'all', 'all' FROM entries)
 GROUP BY ALL"""
+
+RELEASED_RECORDS = f"""
+WITH {_COHORT},
+entries AS (
+    SELECT contig, pos, ref, 2 * count(*) FILTER (gt IS NULL OR NOT contains(gt, '.')) AS n_known,
+        coalesce(flatten(list([one, two]) FILTER (NOT contains(gt, '.'))), []) AS numbers,
+        string_agg(if(gt IS NULL, '0/0', concat_ws(':',
+            if(contains(gt, '.'), './.', least(one, two) || '/' || greatest(one, two)),
+            if(ad IS NULL, '.', array_to_string([coalesce(n::VARCHAR, '.') FOR n IN depths], ',')),
+            coalesce(dp::VARCHAR, '.'), coalesce(gq::VARCHAR, '.'))), ' ' ORDER BY sample_id) AS samples
+    FROM cells GROUP BY contig, pos, ref)
+SELECT contig, pos, ref,
+    row_number() OVER (ORDER BY coalesce(try_cast(contig[4:] AS INT), 22 + instr('XYM', contig[4:])), pos) AS record_no,
+    alt, qual, filters,
+    concat_ws(';',
+        'AC=' || array_to_string([len([n FOR n IN numbers IF n = i + 1]) FOR i IN range(len(merged_alts))], ','),
+        'AN=' || n_known, 'DP=' || dp) AS info,
+    samples
+FROM merged JOIN entries USING (contig, pos, ref)"""
+
+CATALOGUED_ALLELES = f"""
+WITH {RECORDS}, {_CATALOGUED},
+scale AS (SELECT ['pathogenic', 'likely_pathogenic', 'uncertain', 'likely_benign', 'benign'] AS grades),
+listed AS (
+    SELECT chromosome, pos, ref, allele, variant_id, grades, min(catalogue <> 'population') AS comes_later,
+        min(list_position(grades, significance)) FILTER (catalogue = 'clinical') AS grade
+    FROM catalogued, scale GROUP BY ALL),
+carriers AS (
+    SELECT {SAME_CONTIG} AS chromosome, pos, ref, alts[number] AS allele, count(DISTINCT sample_id) AS n
+    FROM (SELECT *, unnest([allele1, allele2]) AS number FROM latest) WHERE number > 0 GROUP BY ALL)
+SELECT chromosome AS contig, pos, ref, allele, string_agg(variant_id, ';' ORDER BY comes_later, variant_id) AS ids,
+    grades[min(grade)] AS significance, coalesce(n, 0) AS n_carriers
+FROM listed LEFT JOIN carriers USING (chromosome, pos, ref, allele) GROUP BY chromosome, pos, ref, allele, grades, n"""
+
+# Each touched base is placed like a SNP there, and the coding sequence is edited base by base.
+INDEL_EFFECTS = f"""
+WITH indels AS (
+    SELECT row_number() OVER (ORDER BY contig, pos, ref, allele) AS id, *,
+        least(length(ref), length(allele)) AS shorter,
+        len([n FOR n IN range(1, shorter + 1) IF left(ref, n) = left(allele, n)]) AS head,
+        len([n FOR n IN range(1, shorter - head + 1) IF right(ref, n) = right(allele, n)]) AS tail,
+        pos + head - 1 AS before, pos + length(ref) - tail AS after, allele[head + 1:length(allele) - tail] AS inserted
+    FROM (SELECT DISTINCT * FROM (SELECT contig, pos, ref, unnest(string_split(alt, ',')) AS allele FROM sample_calls))
+    WHERE length(ref) <> length(allele) AND allele <> '*'),
+touched AS (
+    SELECT id, contig, unnest(if(after > before + 1, range(before + 1, after), [before, after])) AS pos,
+        'A' AS ref, 'C' AS alt
+    FROM indels),
+{_EFFECTS.format(records="touched")},
+paired AS (
+    SELECT id, transcript_id, direction, string_agg(DISTINCT region, '&' ORDER BY region) AS regions,
+        bool_or(splice_region) AS splice_region
+    FROM touched JOIN regions USING (contig, pos) WHERE transcript_id <> '' GROUP BY ALL),
+pieces AS (
+    SELECT id, transcript_id, string_agg(base, '' ORDER BY cds_pos) AS old,
+        concat(
+            string_agg(base, '' ORDER BY cds_pos) FILTER (if(direction = 1, b.pos <= before, b.pos >= after)),
+            if(count(*) FILTER (b.pos IN (before, after)) < 2, '',
+                if(direction = 1, inserted, reverse(translate(inserted, 'ACGT', 'TGCA')))),
+            string_agg(base, '' ORDER BY cds_pos) FILTER (if(direction = 1, b.pos >= after, b.pos <= before))) AS new
+    FROM indels JOIN paired USING (id) JOIN coding_bases b USING (transcript_id)
+    GROUP BY id, transcript_id, direction, inserted),
+letters AS (
+    SELECT map(list('TCAG'[n // 16 + 1] || 'TCAG'[n // 4 % 4 + 1] || 'TCAG'[n % 4 + 1]),
+        list('FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG'[n + 1])) AS letter
+    FROM range(64) numbers(n)),
+translated AS (
+    SELECT id, transcript_id, old, new,
+        [coalesce(letter[codon], 'X') FOR codon IN regexp_extract_all(old, '...')] AS was,
+        [coalesce(letter[codon], 'X') FOR codon IN regexp_extract_all(new, '...')] AS now
+    FROM pieces, letters WHERE old <> new),
+edited AS (
+    SELECT id, transcript_id, len([r FOR r IN now IF r = '*']) - len([r FOR r IN was IF r = '*']) AS more_stops,
+        CASE WHEN old LIKE 'ATG%' AND new NOT LIKE 'ATG%' THEN 'start_lost'
+            WHEN (length(new) - length(old)) % 3 <> 0 THEN 'frameshift_variant'
+            WHEN more_stops > 0 THEN 'stop_gained' WHEN more_stops < 0 THEN 'stop_lost'
+            WHEN length(new) > length(old) THEN 'inframe_insertion' ELSE 'inframe_deletion' END AS effect,
+        array_to_string(now[:coalesce(list_position(now, '*'), len(now))], '') AS protein
+    FROM translated)
+SELECT contig, pos, ref, allele, coalesce(transcript_id, '') AS transcript_id,
+    coalesce(regions, 'intergenic_region') AS regions, effect,
+    CASE WHEN effect NOT LIKE 'inframe%' OR regions LIKE '%splice%' THEN 'HIGH' WHEN effect IS NOT NULL THEN 'MODERATE'
+        WHEN splice_region THEN 'LOW' ELSE 'MODIFIER' END AS impact,
+    protein
+FROM indels LEFT JOIN paired USING (id) LEFT JOIN edited USING (id, transcript_id)"""

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.contigs import is_autosome
-from exospark.operators import ancestry, pruning, qc
+from exospark.operators import ancestry, carriers, pruning, qc
+from exospark.operators.filtering import current_calls, select_variant_type
 from exospark.operators.genotypes import LOCUS, GenotypeSet, extract_variants, to_genotypes
+from exospark.operators.merging import canonical_contigs
+from exospark.operators.samples import sample_sheet
 from exospark.plans import study
 from exospark.plans.outputs import RunFolder
+from exospark.plans.relatives import select_unrelated
+from exospark.runtime import new_folder, spread
 from exospark.sources.delimited import write_removal_list
+from exospark.sources.stores import save_genotypes
 from exospark.sources.tables import StudyTables
 
 _GENOTYPE_COUNTS = ("n_hom_ref", "n_het", "n_hom_alt")
@@ -107,3 +113,32 @@ def ancestry_covariates(spark: SparkSession, folder: str) -> DataFrame:
     """Run the pruning and component job, and return the covariate file it writes."""
     with RunFolder.fresh(spark, "ancestry") as run:
         return study.derive_covariates(run, controlled_genotypes(spark, folder))
+
+
+def unrelated_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quality-controlled person's relatives and family, and whether they stay in a cohort without relatives."""
+    job = new_folder(spark, "unrelated")
+    save_genotypes(quality_control(spark, folder).passed, f"{job}/controlled")
+    return select_unrelated(spark, f"{job}/controlled", f"{job}/output")
+
+
+def _surviving_variants(genotypes: carriers.CarrierSet) -> DataFrame:
+    spelled = carriers.with_dosages(carriers.control_carriers(genotypes))
+    return spelled.select(*LOCUS, "snpid", "ref", "alt", "n_called", "hwe_p", "maf", "dosages")
+
+
+def sparse_cohort_qc(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort's variants that pass quality control, found by joins alone: the people are never collected."""
+    tables = StudyTables(spark, folder)
+    records, header = spread(tables["cohort_variants"], *LOCUS), tables["cohort_samples"]
+    people = sample_sheet(header, tables["sample_lists"], tables["phenotypes"])
+    return _surviving_variants(carriers.cohort_to_carriers(records, header, people))
+
+
+def sparse_merge_qc(spark: SparkSession, folder: str) -> DataFrame:
+    """The variants of the merged current calls that pass quality control; only those are ever spelled out."""
+    tables = StudyTables(spark, folder)
+    calls = tables["sample_calls"]
+    people = sample_sheet(calls.select("sample_id").distinct(), tables["sample_lists"], tables["phenotypes"])
+    snps = select_variant_type(current_calls(canonical_contigs(calls)))
+    return _surviving_variants(carriers.merge_to_carriers(snps, people))

@@ -184,3 +184,39 @@ scaled AS (
 SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, list_dot_product(a.is_called, b.is_called)::BIGINT AS n_shared,
     list_dot_product(a.z, b.z) / len(a.z) AS relationship
 FROM scaled a JOIN scaled b ON a.sample_id <= b.sample_id"""
+
+CONTROLLED_VARIANTS = f"""
+SELECT contig, pos, snpid, ref, alt, n_called, hwe_p, maf, dosages FROM ({ASSESSED_VARIANTS}) WHERE last_step = 6"""
+
+UNRELATED_PEOPLE = f"""
+WITH RECURSIVE {CONTROLLED},
+vectors AS (
+    SELECT sample_id, count(*) - count(dosage) AS n_missing,
+        list(coalesce(dosage = 0, false)::DOUBLE ORDER BY contig, pos) AS is_ref,
+        list(coalesce(dosage = 1, false)::DOUBLE ORDER BY contig, pos) AS is_het,
+        list(coalesce(dosage = 2, false)::DOUBLE ORDER BY contig, pos) AS is_alt,
+        list((dosage IS NOT NULL)::DOUBLE ORDER BY contig, pos) AS is_called
+    FROM controlled WHERE chr < 23 GROUP BY sample_id),
+kinships AS (
+    SELECT a.sample_id, b.sample_id AS other_id,
+        (list_dot_product(a.is_het, b.is_het)
+            - 2 * (list_dot_product(a.is_ref, b.is_alt) + list_dot_product(a.is_alt, b.is_ref)))
+        / nullif(list_dot_product(a.is_het, b.is_called) + list_dot_product(a.is_called, b.is_het), 0) AS kinship
+    FROM vectors a JOIN vectors b ON a.sample_id <> b.sample_id),
+members AS (
+    SELECT sample_id, count(*) FILTER (kinship > 0.0884) AS n_relatives,
+        coalesce(list(other_id) FILTER (kinship > 0.0884), []) AS relatives,
+        first(other_id ORDER BY kinship DESC, other_id) FILTER (kinship IS NOT NULL) AS closest_id,
+        max(kinship) AS highest, row_number() OVER (ORDER BY n_relatives, max(n_missing), sample_id) AS turn
+    FROM person_steps LEFT JOIN vectors USING (sample_id) LEFT JOIN kinships USING (sample_id)
+    WHERE last_step = 6 GROUP BY sample_id),
+reachable(sample_id, reached) AS (
+    SELECT sample_id, sample_id FROM members
+    UNION SELECT r.sample_id, unnest(relatives) FROM reachable r JOIN members m ON m.sample_id = reached),
+turns(turn, kept_ids) AS (
+    SELECT 0::BIGINT, []::VARCHAR[]
+    UNION ALL SELECT m.turn, if(list_has_any(kept_ids, relatives), kept_ids, list_append(kept_ids, sample_id))
+    FROM turns t JOIN members m ON m.turn = t.turn + 1)
+SELECT sample_id, n_relatives, closest_id, highest AS kinship, family_id, list_contains(kept_ids, sample_id) AS kept
+FROM members JOIN turns USING (turn)
+JOIN (SELECT sample_id, min(reached) AS family_id FROM reachable GROUP BY sample_id) USING (sample_id)"""

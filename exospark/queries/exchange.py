@@ -1,5 +1,7 @@
 """Exports of the tables to the field's file formats. Each returns what a recipient would read from the files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.expressions import summarize
@@ -9,19 +11,33 @@ from exospark.operators.genotypes import SITE_COLUMNS, select_samples
 from exospark.plans.ingest import ingest_fasta, ingest_fastq
 from exospark.queries.calls import GENOTYPE_LIST
 from exospark.runtime import materialize, new_folder, run_together
-from exospark.sources import fasta, fastq, packed, ped, sam, vcf
+from exospark.sources import fasta, fastq, indexed_vcf, packed, ped, sam, tabix, vcf
+from exospark.sources.stores import Region
 from exospark.sources.tables import StudyTables
 
+# The chromosome of the candidate SNP, and the first pseudoautosomal region of X.
+FOLLOW_UP_REGIONS = (Region("chr3", 0, tabix.MAX_POSITION), Region("chrX", 10_000, 2_781_479))
 
-def exchange_fastq(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the pairs as FASTQ and ingest the files: each pair's status and mate lengths."""
-    output = new_folder(spark, "fastq")
-    fastq.write_fastq(StudyTables(spark, folder).pairs(), f"{output}/files")
-    return ingest_fastq(spark, f"{output}/files", output).selectExpr(
+
+def pair_status(spark: SparkSession, files: str) -> DataFrame:
+    """Ingest a folder of FASTQ files: each pair's status and mate lengths."""
+    return ingest_fastq(spark, files, new_folder(spark, "pairs")).selectExpr(
         *PAIR_KEY, "status", "nvl(length(seq1), 0) AS length1", "nvl(length(seq2), 0) AS length2"
     )
 
 
+def exchange_fastq(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pairs as two FASTQ files per sample, and give the ``pair_status`` of those."""
+    fastq.write_fastq(StudyTables(spark, folder).pairs(), files := new_folder(spark, "fastq"))
+    return pair_status(spark, files)
+
+
+def exchange_fastq_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """``exchange_fastq`` through listed parts, of which no task writes or reads a whole sample."""
+    fastq.write_fastq_parts(StudyTables(spark, folder).pairs(), parts := new_folder(spark, "fastq"))
+    return pair_status(spark, parts)
+
+
 def exchange_fasta(spark: SparkSession, folder: str) -> DataFrame:
     """Write the genome as FASTA and ingest the files: upper-case tiles with their masked and unknown bases."""
     output = new_folder(spark, "fasta")
@@ -45,6 +61,13 @@ def exchange_cohort_vcf(spark: SparkSession, folder: str) -> DataFrame:
     return vcf.read_cohort_vcf(spark, output).records.selectExpr(*SITE_COLUMNS, GENOTYPE_LIST)
 
 
+def records_in_regions(spark: SparkSession, folder: str, regions: Sequence[Region] = FOLLOW_UP_REGIONS) -> DataFrame:
+    """Write the cohort as one indexed VCF file, and fetch some regions through the index."""
+    file = f"{new_folder(spark, 'indexed-vcf')}/cohort.vcf.gz"
+    indexed_vcf.write_indexed_vcf(StudyTables(spark, folder).cohort(), file)
+    return indexed_vcf.fetch_regions(spark, file, regions).records.selectExpr(*SITE_COLUMNS, GENOTYPE_LIST)
+
+
 def exchange_ped(spark: SparkSession, folder: str) -> DataFrame:
     """Write the kept people as PED and MAP, and read back each one's letters per chromosome."""
     output = new_folder(spark, "ped")

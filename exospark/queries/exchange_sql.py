@@ -37,3 +37,8 @@ FROM variants
 JOIN (SELECT contig, pos, string_agg(printf('%02x', byte), '' ORDER BY byte_no) AS packed FROM bytes GROUP BY ALL)
     USING (contig, pos)
 JOIN (SELECT contig, pos, {DOSAGE_TEXT} AS dosages FROM kept GROUP BY ALL) USING (contig, pos)"""
+
+FOLLOW_UP_RECORDS = """
+SELECT contig, pos, nullif(snpid, '.') AS snpid, ref, alt, qual, nullif(filters, '.') AS filters,
+    nullif(info, '.') AS info, array_to_string(genotypes, ',') AS genotypes
+FROM cohort_variants WHERE contig = 'chr3' OR contig = 'chrX' AND pos BETWEEN 10001 AND 2781479"""

@@ -1,5 +1,6 @@
 """Small tables for the tests. All sequences, people and ids here are made up."""
 
+import gzip
 import random
 from datetime import UTC, datetime
 
@@ -102,3 +103,12 @@ def linked_dosages(rng: random.Random, n_variants: int, n_people: int, change: f
         rate = rng.choice([0, change, change, 3 * change])
         rows.append("".join(rng.choice("001122.") if rng.random() < rate else dosage for dosage in rows[-1]))
     return rows
+
+
+def block_gzip(content: bytes, block_size: int, level: int = 6) -> bytes:
+    """``content`` as a block-gzip file, by the format's specification."""
+    blocks = []
+    for piece in [*(content[at : at + block_size] for at in range(0, len(content), block_size)), b""]:
+        body = gzip.compress(piece, level)[10:]
+        blocks.append(b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x06\0BC\x02\0" + (len(body) + 17).to_bytes(2, "little") + body)
+    return b"".join(blocks)

@@ -1,5 +1,10 @@
 """Comparing results without regard to row order, and DuckDB over the same tables."""
 
+import gzip
+import io
+import re
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,3 +53,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not found.cast(wanted.type).equals(wanted):
             row = next(no for no, (one, other) in enumerate(zip(found, wanted)) if one != other)
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
+
+
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of all columns that the plan of ``frame`` sends through a shuffle or a broadcast."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def gzip_text(files: Iterable[Path]) -> str:
+    """What some gzip files unpack to, in the order of their names."""
+    return b"".join(gzip.decompress(file.read_bytes()) for file in sorted(files)).decode()

@@ -1,135 +1,152 @@
-"""Finding benchmark items in training documents by spaced seeds, also where some of their words were replaced."""
+"""Finding benchmark items in training documents by spaced seeds, also where some of their words were replaced.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+A phrase that many items share, like the question of a multiple-choice template, would lay each of them over every
+document that has it. Such a common seed therefore names no item: its hits are hashed again under extended masks,
+and only those that then still agree with an item are compared with it.
+"""
 
 from pyspark.sql import DataFrame
 
-from exospark.functions.expressions import derive, derive_once, summarize, text
+from exospark.functions.expressions import derive, derive_once, summarize
 from exospark.llm.corpus import texts_of
 from exospark.llm.scratch import settle, small_side
-
-_TOKENS = f"regexp_extract_all(lower(text), {text(r'[\p{L}\p{M}\p{N}]+')}, 0)"
-
-
-@dataclass(frozen=True)
-class Overlap:
-    """What counts as an overlap, and the masks that find it.
-
-    ``window`` consecutive tokens of an item and of a document overlap if they differ in at most ``substitutions``
-    places. A mask hashes the tokens at its ones and ignores those at its zeros. The masks must be lossless: wherever
-    the substitutions fall, one of them fits into the window without a one on any (Burkhardt and Kärkkäinen 2003).
-
-    An item shorter than the window must occur whole and unchanged. One of under ``min_item_tokens`` is taken for a
-    common phrase and is not looked for.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    masks: Sequence[str] = ("1111111", "111010111", "111000010111")
-    min_item_tokens: int = 7
-
-    def __post_init__(self):
-        placed = [
-            {shift + at for at in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(ones.isdisjoint(replaced) for ones in placed):
-                raise ValueError(f"The masks miss an overlap with substitutions at {replaced}.")
-
-
-def _ones(mask: str) -> list[int]:
-    return [at for at, symbol in enumerate(mask) if symbol == "1"]
-
-
-def _seeds(tokenized: DataFrame, masks: Sequence[str], *columns: str) -> DataFrame:
-    """``columns``, ``at``, ``mask`` (its number), ``seed``: one row for each mask at each token where it fits."""
-    seeds = ", ".join(
-        f"{no}, IF(at + {len(mask)} <= size(hashes),"
-        f" xxhash64({no}, {', '.join(f'hashes[at + {i}]' for i in _ones(mask))}), NULL)"
-        for no, mask in enumerate(masks)
-    )
-    hashed = derive_once(tokenized, hashes="transform(tokens, token -> xxhash64(token))")
-    placed = hashed.selectExpr(*columns, "hashes", "posexplode(hashes) AS (at, hash)")
-    return placed.selectExpr(*columns, "at", f"stack({len(masks)}, {seeds}) AS (mask, seed)").where("seed IS NOT NULL")
-
-
-def _item_seeds(items: DataFrame, masks: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The seeds of the items, and all masks used: an item that none of ``masks`` fits gets a solid one of its size."""
-    shortest = min(map(len, masks))
-    (sizes,) = items.where(f"n_tokens < {shortest}").selectExpr("sort_array(collect_set(n_tokens))").first()
-    used = [*masks, *("1" * size for size in sizes)]
-    wanted = [f"mask < {len(masks)}", *(f"mask = {no} AND n_tokens = {n}" for no, n in enumerate(sizes, len(masks)))]
-    seeds = _seeds(items, used, "wording", "n_tokens").where(" OR ".join(wanted))
-    return settle(seeds.selectExpr("wording", "n_tokens", "at AS item_at", "seed").distinct()), used
-
-
-def _overlaps(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    items = benchmark.selectExpr("item_id", "make_valid_utf8(text) AS text").where("text IS NOT NULL")
-    items = items.selectExpr("item_id", f"{_TOKENS} AS tokens").distinct()
-    items = derive(items, wording="xxhash64(tokens)", n_tokens="size(tokens)")
-    items = settle(items.where(f"n_tokens >= {max(overlap.min_item_tokens, 1)}"))
-    item_seeds, masks = _item_seeds(items, overlap.masks)
-    hits = _seeds(derive(texts, tokens=_TOKENS), masks, "doc_id").join(small_side(item_seeds), "seed")
-
-    # All hits that lay an item over the same tokens of a document are verified together.
-    placements = summarize(hits, ["doc_id"], placements="collect_set((wording, n_tokens, at - item_at AS shift))")
-    excerpts = (
-        derive_once(texts.join(settle(placements), "doc_id"), tokens=_TOKENS)
-        .selectExpr("doc_id", "tokens", "inline(placements)")
-        .selectExpr(
-            "doc_id", "wording", "shift", "slice(tokens, greatest(shift, 0) + 1, n_tokens + least(shift, 0)) AS excerpt"
+from exospark.llm.spaced_seeds import TOKENS, Overlap, extended, seeds, with_hashes
+
+# A seed is common if it occurs at more places than this in the benchmark's distinct wordings.
+_MAX_PLACES = 8
+
+_PLACEMENT = "(wording, n_tokens, at - item_at AS shift)"
+
+
+class _Benchmark:
+    """The stored ``items`` of a benchmark, and the places of their seeds."""
+
+    def __init__(self, benchmark: DataFrame, overlap: Overlap):
+        items = benchmark.selectExpr("item_id", "make_valid_utf8(text) AS text").where("text IS NOT NULL")
+        items = items.selectExpr("item_id", f"{TOKENS} AS tokens").distinct()
+        items = derive(items, wording="xxhash64(tokens)", n_tokens="size(tokens)").where("n_tokens > 0")
+        items = settle(derive(items, width=f"least(n_tokens, {overlap.window})"))
+        (widths,) = items.selectExpr("sort_array(collect_set(width))").first()
+        shapes = [(mask, width) for width in widths or [overlap.window] for mask in overlap.masks_for(width)]
+        self.items, self._overlap, self._masks = small_side(items), overlap, sorted({mask for mask, _ in shapes})
+
+        own, self._extensions = {}, {}
+        for mask, width in shapes:
+            has_mask, offsets = f"mask = {self._masks.index(mask)}", overlap.extensions(mask, width)
+            own[f"{has_mask} AND width = {width}"] = offsets
+            self._extensions[has_mask] = self._extensions.get(has_mask, set()) | offsets
+
+        place = ("wording", "n_tokens", "at AS item_at")
+        seeded = seeds(items, self._masks, "wording", "n_tokens", "width", "hashes").where(" OR ".join(own))
+        places = settle(seeded.selectExpr(*place, "seed").distinct())
+        common = settle(places.groupBy("seed").count().where(f"count > {_MAX_PLACES}").select("seed"))
+        self._places, self._extended_places = small_side(places), None
+        if not common.isEmpty():
+            self._places = small_side(settle(places.join(common, "seed", "anti").unionByName(common, True)))
+            longer = extended(seeded.join(small_side(common), "seed"), own, *place)
+            self._extended_places = small_side(settle(longer.distinct()))
+
+    def _placements(self, texts: DataFrame) -> DataFrame:
+        """For each document with hits, the distinct ``placements`` of wordings over its tokens that these propose."""
+        hits = seeds(derive(texts, tokens=TOKENS), self._masks, "doc_id").join(self._places, "seed")
+        found = summarize(
+            hits,
+            ["doc_id"],
+            placements=f"collect_set({_PLACEMENT}) FILTER (WHERE wording IS NOT NULL)",
+            common="collect_list((at, mask, seed)) FILTER (WHERE wording IS NULL)",
+        )
+        found = settle(found)
+        if self._extended_places is None:
+            return found
+        doubtful = with_hashes(derive(texts.join(found.where("size(common) > 0"), "doc_id"), tokens=TOKENS))
+        longer = extended(doubtful.selectExpr("doc_id", "hashes", "inline(common)"), self._extensions, "doc_id", "at")
+        further = longer.join(self._extended_places, "seed").selectExpr("doc_id", f"{_PLACEMENT} AS placement")
+        both = further.union(found.selectExpr("doc_id", "explode(placements)"))
+        return settle(summarize(both, ["doc_id"], placements="collect_set(placement)"))
+
+    def overlaps(self, texts: DataFrame) -> DataFrame:
+        """``find_overlaps``. All hits that lay an item over the same tokens of a document are verified together."""
+        excerpt = "slice(tokens, greatest(shift, 0) + 1, n_tokens + least(shift, 0)) AS excerpt"
+        excerpts = (
+            derive_once(texts.join(self._placements(texts), "doc_id"), tokens=TOKENS)
+            .selectExpr("doc_id", "tokens", "inline(placements)")
+            .selectExpr("doc_id", "wording", "shift", excerpt)
+        )
+        compared = derive_once(
+            excerpts.join(self.items, "wording"),
+            differs="transform(excerpt, (token, i) -> NOT token <=> get(tokens, i - least(shift, 0)))",
+            allowed=f"{self._overlap.substitutions} * width DIV {self._overlap.window}",
+        )
+        close = "i + width <= size(differs) AND size(array_remove(slice(differs, i + 1, width), false)) <= allowed"
+        windows = f"transform(filter(sequence(0, size(differs) - 1), i -> {close}), i -> sequence(i, i + width - 1))"
+        matched = derive_once(compared, matched=f"filter(array_distinct(flatten({windows})), i -> NOT differs[i])")
+        return matched.where("size(matched) > 0").selectExpr(
+            "doc_id",
+            "item_id",
+            "greatest(shift, 0) + array_min(matched) AS token_start",
+            "greatest(shift, 0) + array_max(matched) + 1 AS token_end",
+            "size(matched) AS n_matched",
+            "size(matched) / n_tokens AS item_share",
+            "n_tokens",
+            "tokens",
         )
-    )
-    compared = derive_once(
-        excerpts.join(small_side(items), "wording"),
-        differs="transform(excerpt, (token, i) -> NOT token <=> get(tokens, i - least(shift, 0)))",
-        width=f"least(n_tokens, {overlap.window})",
-        allowed=f"IF(n_tokens < {overlap.window}, 0, {overlap.substitutions})",
-    )
-    close = "i + width <= size(differs) AND size(array_remove(slice(differs, i + 1, width), false)) <= allowed"
-    windows = f"transform(filter(sequence(0, size(differs) - 1), i -> {close}), i -> sequence(i, i + width - 1))"
-    matched = derive_once(compared, matched=f"filter(array_distinct(flatten({windows})), i -> NOT differs[i])")
-    return matched.where("size(matched) > 0").selectExpr(
-        "doc_id",
-        "item_id",
-        "greatest(shift, 0) + array_min(matched) AS token_start",
-        "greatest(shift, 0) + array_max(matched) + 1 AS token_end",
-        "size(matched) AS n_matched",
-        "size(matched) / n_tokens AS item_share",
-    )
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Every place where a document (``doc_id``, ``text``) overlaps an item (``item_id``, ``text``).
+    """Every place where a document (``doc_id``, ``text``) overlaps an item (``item_id``, ``text``), however short.
 
-    Tokens are runs of letters and digits in lower case. The seeds of all documents are joined to those of the
-    benchmark, without a shuffle if these measure small enough, and the tokens around each hit are then compared.
+    Tokens are runs of letters and digits in lower case, or single characters of scripts without spaces. The seeds of
+    all documents are joined to those of the benchmark, without a shuffle if these measure small enough, and the
+    tokens around each hit are then compared.
 
     Returns ``doc_id``, ``item_id``, the document's ``token_start`` and ``token_end``, ``n_matched`` (equal tokens
-    inside overlapping windows) and their ``item_share``. A null or wordless item overlaps nothing. Repeated items
-    count once; their id may be null.
+    inside overlapping windows), their ``item_share`` and the item's ``n_tokens``. A null or wordless item overlaps
+    nothing. Repeated items count once; their id may be null.
     """
-    return _overlaps(texts_of(docs), benchmark, overlap)
+    return _Benchmark(benchmark, overlap).overlaps(texts_of(docs)).drop("tokens")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """``find_overlaps`` for each document: ``contaminated``, the sorted ``item_ids`` and the largest ``item_share``.
 
-    A null or empty text is clean, and so is every text against an empty benchmark. Rows without a ``doc_id`` are left
-    out, and rows that share one count once.
+    Items too short to count are listed apart, as ``short_item_ids``. A null or empty text is clean, and so is every
+    text against an empty benchmark. Rows without a ``doc_id`` are left out, and rows that share one count once.
     """
-    texts = texts_of(docs)
+    texts, counts = texts_of(docs), f"n_tokens >= {overlap.min_item_tokens}"
     found = summarize(
-        _overlaps(texts, benchmark, overlap),
+        _Benchmark(benchmark, overlap).overlaps(texts),
         ["doc_id"],
-        item_ids="sort_array(collect_set(item_id))",
-        item_share="max(item_share)",
+        item_ids=f"sort_array(collect_set(item_id) FILTER (WHERE {counts}))",
+        item_share=f"max(item_share) FILTER (WHERE {counts})",
+        short_item_ids=f"sort_array(collect_set(item_id) FILTER (WHERE NOT {counts}))",
     )
     return texts.join(found, "doc_id", "left").selectExpr(
         "doc_id",
         "item_share IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
         "coalesce(item_share, 0) AS item_share",
+        "coalesce(short_item_ids, array()) AS short_item_ids",
     )
+
+
+def contaminated_after_edits(
+    docs: DataFrame, originals: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), remnant: int = 4
+) -> DataFrame:
+    """The ``doc_id`` of each contaminated document, also where an edit of its original has destroyed the evidence.
+
+    Cutting a question out of a text may leave its answer, which is then too short to be found. So a changed document
+    also counts if its original overlaps an item of which ``remnant`` consecutive tokens are still there. One without
+    an original is judged as it is, and odd rows as by ``flag_contaminated``.
+    """
+    texts, before, index = texts_of(docs), texts_of(originals), _Benchmark(benchmark, overlap)
+    counts = f"n_tokens >= {overlap.min_item_tokens}"
+    now, then = (each.selectExpr("doc_id", f"xxhash64(text) AS hash{no}") for no, each in enumerate((texts, before)))
+    changed = settle(now.join(then, "doc_id").where("hash0 != hash1").select("doc_id"))
+    quoted = index.overlaps(before.join(small_side(changed), "doc_id")).where(counts)
+    quoted = settle(quoted.selectExpr("doc_id", "tokens AS item_tokens").distinct())
+
+    spaced = derive_once(texts.join(small_side(quoted), "doc_id"), spaced=f"concat_ws(' ', '', {TOKENS}, '')")
+    run = f"concat_ws(' ', '', slice(item_tokens, first, {remnant}), '')"
+    firsts = f"sequence(1, greatest(size(item_tokens) - {remnant - 1}, 1))"
+    remaining = spaced.where(f"exists({firsts}, first -> contains(spaced, {run}))")
+    return index.overlaps(texts).where(counts).select("doc_id").union(remaining.select("doc_id")).distinct()

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from exospark.llm import queries
+from exospark.llm import decontamination, queries
 from exospark.llm.corpus import TABLES
-from exospark.llm.decontamination import Overlap, find_overlaps, flag_contaminated
+from exospark.llm.decontamination import find_overlaps, flag_contaminated
+from exospark.llm.spaced_seeds import Overlap
 from exospark.runtime import local_table
 from tests.comparison import rows
 from tests.llm.corpora import by_id, documents, edited, odd_corpus, prose
@@ -27,16 +28,22 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     assert found == {no: len(places) == 2 for no, places in enumerate(cases)}
 
 
-@pytest.mark.parametrize("max_lookup_rows", [500_000, 0])
-def test_matches_brute_force_with_and_without_a_broadcast(spark, scattered, monkeypatch, max_lookup_rows):
+def overlap(text: list[str], item: list[str]) -> bool:
+    width = min(len(item), 13)
+    if not 0 < width <= len(text):
+        return False
+    one, other = (sliding_window_view(np.array(tokens), width) for tokens in (text, item))
+    return (one[:, None] != other).sum(axis=2).min() <= (2 if width == 13 else 1 if width > 6 else 0)
+
+
+@pytest.mark.parametrize("max_lookup_rows, max_places", [(500_000, 8), (0, 0)])
+def test_matches_brute_force_whether_or_not_seeds_are_broadcast_and_common(
+    spark, scattered, monkeypatch, max_lookup_rows, max_places
+):
     monkeypatch.setattr("exospark.llm.scratch.MAX_LOOKUP_ROWS", max_lookup_rows)
+    monkeypatch.setattr(decontamination, "_MAX_PLACES", max_places)
     rng = random.Random(6)
     items, texts = ([rng.choices("ab", k=rng.randint(13, 22)) for _ in range(n)] for n in (5, 80))
-
-    def overlap(text: list[str], item: list[str]) -> bool:
-        one, other = (sliding_window_view(np.array(tokens), 13) for tokens in (text, item))
-        return (one[:, None] != other).sum(axis=2).min() <= 2
-
     docs = documents(spark, map(" ".join, texts))
     flagged = flag_contaminated(docs, benchmark(spark, enumerate(map(" ".join, items))))
     expected = [[no for no, item in enumerate(items) if overlap(text, item)] for text in texts]
@@ -49,28 +56,51 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
     item = " ".join(words)
     docs = documents(spark, [f"one two {edited(item, 15).upper().replace(' ', ', ')}. three", " ".join(words[15:])])
     overlaps = find_overlaps(docs, benchmark(spark, [(7, item)]))
-    assert rows(overlaps) == [(0, 7, 2, 32, 29, 29 / 30), (1, 7, 0, 15, 15, 0.5)]
+    assert rows(overlaps) == [(0, 7, 2, 32, 29, 29 / 30, 30), (1, 7, 0, 15, 15, 0.5, 30)]
 
 
 def test_odd_documents_and_items(spark):
-    short, tiny, unnamed, ending = prose(1, 9), prose(2, 5), prose(3, 20), prose(904, 30_000)[-150:]
-    docs, seen = odd_corpus(spark, [f"x {short} y", edited(short, 8), tiny, unnamed])
+    short, tiny, unspaced = "who wrote the novel moby dick", "the white whale", "长江是亚洲第一长河。"
+    unnamed, ending = prose(3, 20), prose(904, 30_000)[-150:]
+    docs, seen = odd_corpus(spark, [f"x {short} y", edited(short, 5), tiny, unnamed, "据说长江是亚洲第二长河吗"])
     items = [(1, short), (1, short), (2, short), (3, tiny), (None, unnamed), (4, ending), (5, None), (6, "")]
-    found = by_id(flag_contaminated(docs, benchmark(spark, items)), "contaminated", "item_ids")
-    assert found == dict.fromkeys(seen, (False, [])) | {0: (True, [1, 2]), 3: (True, []), 1 << 62: (True, [4])}
+    items += [(7, unspaced)]
+    found = by_id(flag_contaminated(docs, benchmark(spark, items)), "contaminated", "item_ids", "short_item_ids")
+    assert found == dict.fromkeys(seen, (False, [], [])) | {
+        0: (True, [1, 2], []), 2: (False, [], [3]), 3: (True, [], []), 4: (True, [7], []), 1 << 62: (True, [4], []),
+    }
 
 
-@pytest.mark.parametrize("min_item_tokens", [0, 3])
-def test_items_shorter_than_every_mask_are_found_whole(spark, min_item_tokens):
+@pytest.mark.parametrize("min_item_tokens, max_places", [(0, 8), (3, 0)])
+def test_items_of_every_length_are_found(spark, monkeypatch, min_item_tokens, max_places):
+    monkeypatch.setattr(decontamination, "_MAX_PLACES", max_places)
     rng = random.Random(8)
-    items = [" ".join(rng.choices("abcd", k=size)) for size in (0, 1, 2, 3, 3, 4, 5, 6, 7, 8)]
-    texts = [*items, *(" ".join(rng.choices("abcd", k=rng.randint(1, 40))) for _ in range(60))]
+    items = [" ".join(rng.choices("abcd", k=size)) for size in range(15)]
+    texts = [edited(item, *rng.sample(range(14), n)) for item in items for n in (0, 1, 1, 1, 2, 2, 3)]
+    texts += [" ".join(rng.choices("abcd", k=rng.randint(1, 40))) for _ in range(60)]
     flagged = flag_contaminated(
         documents(spark, texts), benchmark(spark, enumerate(items)), Overlap(min_item_tokens=min_item_tokens)
     )
-    sought = {no: item for no, item in enumerate(items) if item and len(item.split()) >= min_item_tokens}
-    expected = [[no for no, item in sought.items() if item in text] for text in texts]
-    assert by_id(flagged, "item_ids") == dict(enumerate(expected))
+    found = [[size for size, item in enumerate(items) if overlap(text.split(), item.split())] for text in texts]
+    assert by_id(flagged, "short_item_ids || item_ids") == dict(enumerate(found))
+    assert by_id(flagged, "contaminated") == {no: max([-1, *own]) >= min_item_tokens for no, own in enumerate(found)}
+
+
+def test_a_template_shared_by_all_items_and_documents_proposes_few_placements(spark, monkeypatch):
+    def question(name: str) -> str:
+        return "which of the following statements is most likely " + " ".join(f"{name}x{no}" for no in range(8))
+
+    def watched(*arguments):
+        proposed.append(propose(*arguments))
+        return proposed[0]
+
+    proposed, propose = [], decontamination._Benchmark._placements
+    monkeypatch.setattr(decontamination._Benchmark, "_placements", watched)
+    items = benchmark(spark, [(no, question(f"item{no}")) for no in range(1000)])
+    texts = [edited(question(f"item{no}"), 8, 10, 13, 14) for no in range(5)] + [question(no) for no in range(2000)]
+    flagged = flag_contaminated(documents(spark, texts), items)
+    assert by_id(flagged.where("contaminated"), "item_ids") == {no: [no] for no in range(5)}
+    assert proposed[0].selectExpr("sum(size(placements))").first()[0] == 5
 
 
 def test_empty_tables(spark):

@@ -71,7 +71,35 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "GPL-3.0-or-later": _GNU_HEADER.format(kind="General", version=3),
     "LGPL-3.0-or-later": _GNU_HEADER.format(kind="Lesser General", version=3),
     "AGPL-3.0-or-later": _GNU_HEADER.format(kind="Affero General", version=3),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+}
+
+# The digests of the long licences' official texts: entire, and where they have an appendix, also without it.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    ),
+    "CC0-1.0": ("2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f",),
+    "GFDL-1.3-only": ("45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",),
+    "GPL-2.0-only": (
+        "8cee8d8e95c14d5f3b128122e79928a80c8cb4921e5e1e6a20ed53591c9a6876",
+        "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370",
+    ),
+    "GPL-3.0-only": (
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ),
+    "LGPL-2.0-only": (
+        "bf8203d1543cad4980e6d83fe04d365b8fc96bec2553d3d490ee840cfbba1875",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ),
+    "LGPL-2.1-only": (
+        "6b53395af155635da90d3cf57acf8fb22f54f02caf5e8d97afd59d8a61e0f5b3",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("35d0c076cc4074902ba1f244a3ea4aeaeaa2f9b72bce1591b0ec0040d921d95e",),
+    "MPL-2.0": ("8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",),
 }
 
 # What titles and one-line notices call a licence, besides its identifier.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exospark.functions.expressions import derive, derive_once, joined_set, summarize, text
 from exospark.llm.corpus import constant_table, texts_of
-from exospark.llm.licence_texts import known_texts
+from exospark.llm.licence_texts import LONG_TEXT_DIGESTS, known_texts
 from exospark.llm.scratch import settle, small_side
 
 # Spellings that mean the same in a licence, as they read once spaces and punctuation are gone.
@@ -26,6 +26,18 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The places where a licence names its owner or an address, as they read by then, and what stands in for each.
+VARIABLE_PARTS = {
+    "neitherthenames?of.{1,120}?northenamesof.{0,60}?contributors": "neitherthenameofnorthenamesofcontributors",
+    "softwareisprovidedby.{1,120}?asisandany": "softwareisprovidedbyasisandany",
+    "innoeventshall.{1,120}?beliablefor": "innoeventshallbeliablefor",
+    "foundationinc(?:51franklin|59temple|675mass).{1,60}?usa": "foundationinchttpfsforg",
+}
+
+# The comment with which a source file begins, after any lines that only name its interpreter or encoding.
+_PREAMBLE = r"\A(?:\s|#!.*|<\?.*|\W{1,4}-\*-.*)*+"
+_LEADING_COMMENT = text(rf"{_PREAMBLE}(/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:\h*+(?:#|//|--|;).*\R?)++)")
+
 # The words with which terms begin. A copyright statement ends before them, or else with its line.
 _TERMS = (
     "all rights reserved|permission (?:is hereby|to use)|redistribution and use|spdx-licen[sc]e"
@@ -57,24 +69,27 @@ def _whole(lines: str) -> str:
     return f"replace({lines}, '\\n', '')"
 
 
-def _digest(canonical: str) -> str:
-    """'All rights reserved' is part of a copyright statement unless it is all that there is."""
-    canonical = f"coalesce(nullif(replace({canonical}, '{_RESERVATION}', ''), ''), {canonical})"
+def _with_digests(units: DataFrame) -> DataFrame:
+    """Add the ``digest`` of each canonical ``unit``. 'All rights reserved' belongs to a copyright statement."""
+    spelled, nameless = f"replace(unit, '{_RESERVATION}', '')", "spelled"
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        canonical = f"replace({canonical}, {text(variant)}, {text(spelling)})"
-    return f"sha2({canonical}, 256)"
+        spelled = f"replace({spelled}, {text(variant)}, {text(spelling)})"
+    for pattern, stand_in in VARIABLE_PARTS.items():
+        nameless = f"regexp_replace({nameless}, {text(pattern)}, {text(stand_in)})"
+    # Every licence with such parts disclaims warranties, and few other texts do.
+    canonical = f"IF(contains(spelled, 'warrant'), {nameless}, spelled)"
+    return derive(derive_once(units, spelled=spelled), digest=f"sha2({canonical}, 256)")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence``, ``text``: the built-in catalogue, to which more texts can be added by a union."""
+    """``licence``, ``text``: the built-in wordings, to which more texts can be added by a union."""
     return constant_table(spark, known_texts(), "licence", "text")
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """``licence``, ``text`` from a folder with one file for each licence, named by its identifier.
 
-    The SPDX licence list is published like that, and has the long licences that the built-in catalogue knows only by
-    their headers. A ``.txt`` suffix is not part of the identifier.
+    The SPDX licence list is published like that. A ``.txt`` suffix is not part of the identifier.
     """
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     files = spark.read.text(str(folder), wholetext=True)
@@ -84,38 +99,52 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def licence_digests(catalogue: DataFrame) -> DataFrame:
     """``licence``, ``digest`` for the named entries of a catalogue that have any wording."""
     wordings = _with_canonical_lines(catalogue.select("licence", "text"))
-    wordings = derive_once(wordings, whole=_whole("lines")).where("licence IS NOT NULL AND whole != ''")
-    return wordings.selectExpr("licence", f"{_digest('whole')} AS digest").distinct()
+    digested = _with_digests(derive(wordings, unit=_whole("lines")))
+    return digested.where("licence IS NOT NULL AND spelled != ''").select("licence", "digest").distinct()
+
+
+def _known_digests(spark: SparkSession) -> DataFrame:
+    long_texts = [(licence, digest) for licence, digests in LONG_TEXT_DIGESTS.items() for digest in digests]
+    return licence_digests(known_licences(spark)).union(constant_table(spark, long_texts, "licence", "digest"))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up every document (``doc_id``, ``text``) in a ``catalogue`` (``licence``, ``text``) by its digest.
 
-    The digest ignores case, spacing, line breaks, punctuation, list numbers, copyright statements and
-    ``EQUIVALENT_SPELLINGS``; any other change of wording is another text. The entire text is looked up, which finds
-    licence files, and so is each entire line, which finds the notice in a document that is about something else.
+    The digest ignores case, spacing, line breaks, punctuation, list numbers, copyright statements,
+    ``EQUIVALENT_SPELLINGS`` and ``VARIABLE_PARTS``; any other change of wording is another text. The entire text is
+    looked up, which finds licence files. So are a leading comment and each entire line, which find the notice in a
+    source file or in a document that is about something else.
 
     Returns ``doc_id``, the entire text's ``digest``, ``is_licence_text`` (that digest is known), ``n_notices`` (known
     lines, once per licence that they stand for) and ``licences``: those of the entire text, or else those of its
-    notices, sorted and comma-joined; null if there are none.
+    comment and lines, sorted and comma-joined; null if there are none. ``rights_reserved`` tells whether a line says
+    only that, besides a copyright statement. Open licences say it too, so it names no licence.
 
     A null or empty text matches nothing. A wording that the catalogue gives to several licences reports them all.
     Rows without an id are left out, and rows that share one count once.
     """
-    digests = licence_digests(known_licences(docs.sparkSession) if catalogue is None else catalogue)
-    units = _with_canonical_lines(texts_of(docs)).selectExpr(
-        "doc_id", f"posexplode(array({_whole('lines')}) || split(lines, '\\n')) AS (line_no, unit)"
+    digests = _known_digests(docs.sparkSession) if catalogue is None else licence_digests(catalogue)
+    comment = f"nullif(regexp_extract(text, {_LEADING_COMMENT}), '')"
+    parts = derive_once(texts_of(docs), text="text").selectExpr(
+        "doc_id", f"stack(2, true, text, false, {comment}) AS (is_text, text)"
+    )
+    lines = "IF(is_text, split(lines, '\\n'), array())"
+    units = _with_canonical_lines(parts.where("text IS NOT NULL")).selectExpr(
+        "doc_id", "is_text", f"posexplode(array({_whole('lines')}) || {lines}) AS (line_no, unit)"
     )
+    units = derive(units, is_entire="is_text AND line_no = 0", reserves=f"unit = '{_RESERVATION}'")
 
     def named(condition: str) -> str:
         return joined_set(f"collect_set(licence) FILTER (WHERE {condition})", ",")
 
-    found = derive(units, digest=_digest("unit")).join(small_side(settle(digests)), "digest", "left")
+    found = _with_digests(units).drop("unit", "spelled").join(small_side(settle(digests)), "digest", "left")
     return summarize(
-        found.where("line_no = 0 OR licence IS NOT NULL"),
+        found.where("is_entire OR reserves OR licence IS NOT NULL"),
         ["doc_id"],
-        digest="max(digest) FILTER (WHERE line_no = 0)",
-        is_licence_text="bool_or(line_no = 0 AND licence IS NOT NULL)",
-        n_notices="count_if(line_no > 0)",
-        licences=f"coalesce({named('line_no = 0')}, {named('line_no > 0')})",
+        digest="max(digest) FILTER (WHERE is_entire)",
+        is_licence_text="bool_or(is_entire AND licence IS NOT NULL)",
+        n_notices="count(licence) FILTER (WHERE line_no > 0)",
+        licences=f"coalesce({named('is_entire')}, {named('NOT is_entire')})",
+        rights_reserved="bool_or(reserves)",
     )

@@ -1,12 +1,20 @@
 import hashlib
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from exospark.llm import queries
 from exospark.llm.licence_texts import FULL_TEXTS
-from exospark.llm.licences import known_licences, licence_digests, read_catalogue, scan_licences
+from exospark.llm.licences import (
+    EQUIVALENT_SPELLINGS, VARIABLE_PARTS, known_licences, licence_digests, read_catalogue, scan_licences,
+)
 from exospark.runtime import local_table
 from tests.llm.corpora import by_id, documents, odd_corpus, prose
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 # The copyright holders below are made up.
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 
@@ -49,8 +57,50 @@ def test_notices_must_fill_a_line_and_odd_rows_match_nothing(spark):
         f"{prose(2, 50)}\nCopyright © 2030 Cy Example. All rights reserved.",
         "This was never released under the MIT License.",
     ])
-    expected = {0: (2, "MIT,MPL-2.0"), 1: (1, "LicenseRef-All-Rights-Reserved")}
-    assert by_id(scan_licences(docs), "n_notices", "licences") == dict.fromkeys(seen, (0, None)) | expected
+    expected = dict.fromkeys(seen, (0, None, False)) | {0: (2, "MIT,MPL-2.0", False), 1: (0, None, True)}
+    assert by_id(scan_licences(docs), "n_notices", "licences", "rights_reserved") == expected
+
+
+def test_owners_may_be_named_and_headers_may_stand_above_code(spark):
+    named = BSD.replace("the copyright holder nor", "Example, Inc. nor").replace("THE COPYRIGHT HOLDER OR", "ADA OR")
+    apache, gpl = FULL_TEXTS["Apache-2.0"], FULL_TEXTS["GPL-3.0-or-later"]
+    expected = {
+        f"Copyright (c) 2031 Example, Inc.\nAll rights reserved.\n\n{named}": (True, "BSD-3-Clause"),
+        f"/*\n * Copyright 2031 Ada Example\n{textwrap.indent(apache, ' * ')}\n */\nint x;": (False, "Apache-2.0"),
+        f"#!/bin/sh\n# -*- coding: utf-8 -*-\n\n{textwrap.indent(gpl, '# ')}\n\n# Go\nls": (False, "GPL-3.0-or-later"),
+        f"/* {apache} Not for sale. */\nint x;": (False, None),
+        "/* never closed " * 50_000: (False, None),
+        "// a long comment\n" * 50_000: (False, None),
+    }
+    found = by_id(scan_licences(documents(spark, list(expected))), "is_licence_text", "licences")
+    assert found == dict(enumerate(expected.values()))
+
+
+def plain_digest(text: str) -> str:
+    """The digest of a licence file in its usual layout, line by line."""
+    kept = []
+    for line in text.lower().replace("&", "and").splitlines():
+        line = re.sub(r"^[^\w(©]*", "", line)
+        if not re.match(r"copyright *(\(c\)|©|[\d<\[])", line):
+            kept += filter(str.isalnum, re.sub(r"^\(?(\d\d?|[a-z])[.)](?= +\D| *$)", "", line))
+    canonical = "".join(kept).replace("allrightsreserved", "")
+    for pattern, stand_in in (EQUIVALENT_SPELLINGS | VARIABLE_PARTS).items():
+        canonical = re.sub(pattern, stand_in, canonical)
+    return hashlib.sha256(canonical.encode()).hexdigest()
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="This system keeps no folder of licence files.")
+def test_the_licence_files_of_the_operating_system(spark):
+    names = {
+        "Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GPL-2": "GPL-2.0-only",
+        "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0",
+    }
+    expected = {(SYSTEM_LICENCES / name).read_text(): licence for name, licence in names.items()}
+    apache = next(iter(expected))
+    expected[apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example")] = "Apache-2.0"
+    expected[apache.partition("APPENDIX")[0]] = "Apache-2.0"
+    found = by_id(scan_licences(documents(spark, list(expected))), "is_licence_text", "licences", "digest")
+    assert found == {no: (True, licence, plain_digest(text)) for no, (text, licence) in enumerate(expected.items())}
 
 
 def test_own_catalogue_with_ties_and_odd_entries(spark):
@@ -88,7 +138,6 @@ def test_query_finds_the_notices_of_the_corpus(spark, folder, corpus_texts):
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
-        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
         "Released under the MIT License.": "MIT",
     }
     expected = {
@@ -96,4 +145,6 @@ def test_query_finds_the_notices_of_the_corpus(spark, folder, corpus_texts):
         for doc_id, text in corpus_texts.items()
     }
     assert set(notices.values()) < set(expected.values())
-    assert by_id(queries.licence_matches(spark, folder), "licences") == expected
+    found = by_id(queries.licence_matches(spark, folder), "licences", "rights_reserved")
+    reserving = {doc_id: "All rights reserved." in text.split("\n") for doc_id, text in corpus_texts.items()}
+    assert found == {doc_id: (expected[doc_id], reserving[doc_id]) for doc_id in expected} and any(reserving.values())

@@ -127,7 +127,7 @@ def _fit(features: np.ndarray, offsets: np.ndarray, ratings: np.ndarray, trainin
         penalty = training.l1 * n_steps * _BATCH_ROWS / len(levels)
         return -training.rate * (pulls[at] - np.clip(pulls[at], -penalty, penalty)) / np.sqrt(squares[at])
 
-    order = np.resize(np.arange(len(levels)), (training.n_steps, _BATCH_ROWS))
+    order = np.resize(np.arange(len(levels)), (max(training.n_steps, -(-len(levels) // _BATCH_ROWS)), _BATCH_ROWS))
     for step, batch in enumerate(order):
         sizes = offsets[batch + 1] - offsets[batch]
         rows = np.repeat(np.arange(_BATCH_ROWS), sizes)
@@ -146,7 +146,7 @@ def _fit(features: np.ndarray, offsets: np.ndarray, ratings: np.ndarray, trainin
         free -= training.rate * by_free / np.sqrt(free_squares)
         thresholds = np.cumsum(np.append(free[0], np.exp(free[1:])))
 
-    final = weights(slice(None), training.n_steps)
+    final = weights(slice(None), len(order))
     return OrdinalModel(grades, thresholds, known[final != 0], final[final != 0])
 
 

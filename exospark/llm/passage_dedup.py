@@ -5,8 +5,10 @@ shard of a batch, and the next merges a batch's transforms, from their symbols a
 with a common prefix of a whole window form a repeated interval, and its smallest document id keeps the window.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ _SHARD = "batch bigint, shard bigint, bwt binary, passages array<struct<digest b
 _SECTION_BYTES = 1024
 _NARROW_SECTION_BYTES = 128
 
+# The rest of a word. A longer run of such bytes is taken for a script without spaces, and is cut where it is.
+_WORD_BYTE, _LONGEST_REST = rb"[\w\x80-\xff]", 24
+_REST_OF_WORD = re.compile(rb"(?<=%b)%b{1,%d}+(?!%b)|" % (_WORD_BYTE, _WORD_BYTE, _LONGEST_REST, _WORD_BYTE))
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -180,3 +186,42 @@ def remove_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     marked = derive(texts, n_bytes="bigint(octet_length(text))", text="binary(text)").join(repeats, "doc_id", "left")
     spans = "spans array<struct<start bigint, end bigint>>"
     return marked.mapInArrow(_cut_out, f"doc_id bigint, n_bytes bigint, {spans}, kept binary, text string")
+
+
+def _without_whole_words(data: bytes, repeats: list[dict]) -> str:
+    spans = []
+    for repeat in repeats:
+        if not spans or repeat["start"] > spans[-1][1]:
+            spans.append([repeat["start"], repeat["end"]])
+        spans[-1][1] = max(spans[-1][1], repeat["end"])
+    parts, at, backwards = [], 0, data[::-1]
+    for start, end in spans:
+        start += len(_REST_OF_WORD.match(data, start)[0])
+        end -= len(_REST_OF_WORD.match(backwards, len(data) - end)[0])
+        if start < end:
+            parts.append(data[at:start])
+            at = end
+    pieces = list(filter(None, (part.decode(errors="ignore") for part in (*parts, data[at:]))))
+    joints = [" " * (left[-1].isalnum() and right[0].isalnum()) for left, right in pairwise(pieces)]
+    return "".join(joint + piece for joint, piece in zip(["", *joints], pieces))
+
+
+def remove_repeated_words(docs: DataFrame, *columns: str, search: PassageSearch = PassageSearch()) -> DataFrame:
+    """``doc_id``, ``text`` and ``columns``, with the spans of ``remove_repeats`` cut out at word borders.
+
+    A word that a span covers only in part stays whole, and a space goes between words that a cut would join, so no
+    cut makes a new word. Odd rows are treated as by ``remove_repeats``. A document that loses all its text goes.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_text_slices(batches):
+            yield rows.filter(rows["repeats"].is_null()).drop_columns(["repeats"])
+            marked = rows.filter(rows["repeats"].is_valid())
+            both = marked["text"].cast(pa.binary()).to_pylist(), marked["repeats"].to_pylist()
+            left = pa.array([text or None for text in map(_without_whole_words, *both)], marked["text"].type)
+            yield marked.set_column(1, marked.field(1), left).filter(left.is_valid()).drop_columns(["repeats"])
+
+    texts = texts_of(docs, *columns)
+    found = _repeats(texts.select("doc_id", "text"), search)
+    repeats = summarize(found, ["doc_id"], repeats="sort_array(collect_list((start, end)))")
+    return texts.join(repeats, "doc_id", "left").mapInArrow(cut, texts.schema)

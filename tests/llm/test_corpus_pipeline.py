@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from exospark.llm.corpus import TABLES
@@ -10,7 +11,7 @@ from tests.llm.corpora import by_id, documents, edited, odd_corpus, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids):
-    original, passage, item = prose(1, 200), prose(2, 60), prose(3, 20)
+    original, passage, item = prose(1, 200), prose(2, 60), prose(3, 20).replace("語", "go")
     docs, seen = odd_corpus(spark, [
         original,
         original,
@@ -22,6 +23,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids)
         f"{prose(7, 100)} {edited(item, 10)}",
     ])
     local_table(spark, [(1, item)], TABLES["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     dropped = [{3, -7, 1001, 1002, 1003}, {1, 2}, {6}, {7}]
     for (name, stage), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = settle(stage(spark, docs, str(tmp_path)))
@@ -37,6 +39,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids)
     assert packed == {doc_id: np.array(plain_ids(text), "<u4").tobytes() for doc_id, text in seen.items()}
 
 
+def test_a_cut_hides_no_benchmark_text_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch):
+    item, shared = [f"question{no}" for no in range(30)], prose(5, 40)
+    texts = [
+        f"{prose(1, 100)} {' '.join(item[:22])}",
+        f"{prose(2, 100)} {' '.join(item)}",
+        f"{prose(3, 100)} ({' '.join(item[:20])})",
+        f"{prose(4, 100)} walking {shared} talked",
+        f"{prose(6, 100)} singing {shared} talks",
+    ]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    local_table(spark, [(1, " ".join(item))], TABLES["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    *filters, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, (last[0], lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, lambda *_: 1 / 0) for name, _ in filters), last])
+    assert rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"), "doc_id") == [(2,), (3,), (4,)]
+    cleaned = by_id(spark.read.parquet(f"{tmp_path}/out/*/decontamination"), "text")
+    assert cleaned == {2: f"{prose(3, 100)} ()", 3: texts[3], 4: f"{prose(6, 100)} singing talks"}
+
+
 def test_later_stages_take_odd_rows_too(spark, tiny_folder):
     docs, seen = odd_corpus(spark)
     for _, stage in corpus_pipeline.STAGES[1:-1]:

@@ -8,13 +8,14 @@ go, rows that share an id count once, a null text is treated as empty, and no do
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.llm.corpus import one_per_id, read_table
-from exospark.llm.decontamination import flag_contaminated
+from exospark.llm.decontamination import contaminated_after_edits
 from exospark.llm.jaccard_join import near_duplicates
 from exospark.llm.packing import cut_pieces, pack_pieces
-from exospark.llm.passage_dedup import remove_repeats
+from exospark.llm.passage_dedup import remove_repeated_words
 from exospark.llm.quality_rules import judge_quality
 from exospark.llm.queries import training_encoder
 from exospark.llm.scratch import settle
+from exospark.sources.files import SUCCESS, exists, make_room, qualified
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -36,15 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that a smaller id also has, and drop a document that consists of nothing else."""
-    cleaned = remove_repeats(docs).where("text != '' OR n_bytes = 0").select("doc_id", "text")
-    described = cleaned.join(_documents(docs).select("doc_id", "lang", "source"), "doc_id")
-    return described.selectExpr("*", "bigint(length(text)) AS n_chars")
+    """Cut out the passages that a smaller id also has, in whole words, and drop a document that has nothing else."""
+    return remove_repeated_words(docs, "lang", "source").selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the folder's benchmark table."""
-    return _without(docs, flag_contaminated(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    """Drop the documents that overlap an item of the folder's benchmark, or did before a cut and keep a part of it."""
+    originals, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return _without(docs, contaminated_after_edits(docs, originals, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet under ``spark.checkpoint.dir``."""
+def _version(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes whenever a file of the input tables does."""
+    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    stamps = documents.selectExpr(stamp).union(benchmark.selectExpr(stamp)).distinct()
+    return stamps.selectExpr("hex(nvl(bit_xor(stamp), 0))").first()[0]
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, writing each result as Parquet and reading it back.
+
+    The results go to new tables under ``spark.checkpoint.dir``, or to the folder ``output``. There, a run that was
+    stopped resumes after its last finished stage, unless the input has changed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    home = output and f"{qualified(spark, output)}/input-{_version(spark, sf_dir)}"
+    for name, stage in STAGES:
+        if home and exists(f"{home}/{name}/{SUCCESS}"):
+            docs = spark.read.parquet(f"{home}/{name}")
+        else:
+            docs = settle(stage(spark, docs, sf_dir), home and make_room(spark, f"{home}/{name}"))
     return docs

@@ -4,17 +4,25 @@ Each set is represented by ``N_TOKENS`` min-hash tokens, any of which two sets s
 Jaccard similarity. A run splits all sets on one token, and every bucket that is too large again on newly sampled
 ones, 1/threshold of them on average, so that a similar pair keeps one common path in expectation while less similar
 ones die out. A bucket is a leaf once it is small, or once its members are so alike that splitting would not thin it.
+
+Only buckets too large for one task are split by a shuffle. The others finish their recursion inside a task, and
+where that goes deep, which loses more pairs, it is repeated there rather than by further runs over all sets.
 """
 
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil, comb, log
+from itertools import count
+from math import comb
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from exospark.functions.arrays import Ragged
 from exospark.functions.expressions import derive, double, summarize
+from exospark.llm.hashing import changes
 from exospark.llm.scratch import Scratch, small_side
+from exospark.runtime import task_count
 
 N_TOKENS = 128
 
@@ -22,16 +30,26 @@ N_TOKENS = 128
 _SAMPLED_MEMBERS = 48
 # A bucket is dense from this share of the threshold as its members' mean similarity.
 _DENSE_SHARE = 0.8
+# The runs must suffice for this many more levels than are shuffled, or tasks would need many repeats.
+_SPARE_LEVELS = 3
+# After this many splits in a task a bucket is a leaf whatever its size, which loses nothing and bounds the repeats.
+_TASK_LEVELS = 20
+
+_LEAF_COLUMNS = ("leaf", "size", "first", "id")
 
 
 @dataclass(frozen=True)
 class ChosenPath:
-    """Find a pair at ``threshold`` with a probability of ``recall`` or more. More similar pairs fare far better."""
+    """Find a pair at ``threshold`` with a probability of ``recall`` or more. More similar pairs fare far better.
+
+    One task takes a bucket of up to ``task_size`` members, at under 300 bytes each.
+    """
 
     threshold: float = 0.8
     recall: float = 0.9999
     leaf_size: int = 256
     seed: int = 0
+    task_size: int = 1 << 16
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -42,13 +60,17 @@ class ChosenPath:
         """The share of pairs that the recursion may lose; the sketch filter in the leaves may lose as many."""
         return (1 - self.recall) / 2
 
-    def miss_probability(self, n_runs: int, depth: int) -> float:
-        """That of a pair at the threshold sharing no leaf, were all of its paths split ``depth`` times."""
+    def miss_probability(self, n_runs: int, depth: int, n_repeats: int = 1, level: int = 1) -> float:
+        """That of a pair at the threshold sharing no leaf, were all of its paths split ``depth`` times.
+
+        The recursion below a bucket of ``level`` splits is done ``n_repeats`` times.
+        """
         shared = np.arange(N_TOKENS + 1) / N_TOKENS
         certain, extra = divmod(1 / self.threshold, 1)
         lost = 1 - shared
-        for _ in range(depth - 1):
-            lost = 1 - shared * (1 - lost**certain * (1 - extra + extra * lost))
+        for n_splits in reversed(range(1, depth)):
+            lost_below = lost**certain * (1 - extra + extra * lost)
+            lost = 1 - shared * (1 - lost_below ** (n_repeats if n_splits == level else 1))
         return float(binomial(self.threshold) @ lost**n_runs)
 
     def runs_for(self, depth: int) -> int:
@@ -65,10 +87,16 @@ def binomial(probability: float) -> np.ndarray:
     return np.array([comb(N_TOKENS, n) * probability**n * (1 - probability) ** (N_TOKENS - n) for n in counts])
 
 
+def token_bytes(tokens: np.ndarray) -> np.ndarray:
+    """Rows of 32-bit tokens as ``leaves`` takes them: all lower halves, which suffice within a task, then the upper."""
+    return np.hstack([tokens, tokens >> 16]).astype("<u2").view(np.uint8)
+
+
 def _split(members: DataFrame, branches: str) -> DataFrame:
     """Send each member down each of its bucket's branches, to the child that its token for that branch names."""
-    token = f"substring(tokens, 4 * int(pmod(xxhash64(bucket, branch), {N_TOKENS})) + 1, 4)"
     branched = derive(members, branch=f"explode({branches})")
+    branched = derive(branched, at=f"2 * int(pmod(xxhash64(bucket, branch), {N_TOKENS})) + 1")
+    token = f"substring(tokens, at, 2), substring(tokens, at + {2 * N_TOKENS}, 2)"
     return branched.selectExpr("id", "probe", f"xxhash64(bucket, branch, {token}) AS bucket")
 
 
@@ -90,18 +118,68 @@ def _buckets(paths: DataFrame, search: ChosenPath) -> DataFrame:
     return derive(sizes.where("size > 1").join(densities, "bucket", "left"), split=split).drop("similarity")
 
 
-def _grow_trees(sets: DataFrame, runs: range, search: ChosenPath, scratch: Scratch) -> list[DataFrame]:
-    """The leaves of several runs at once, level by level."""
-    roots = derive(sets, bucket=f"{search.seed}L")
-    paths, levels = _split(roots, f"sequence({runs[0]}, {runs[-1]})"), []
+def _finish(bucket: pa.Table, level: int, n_runs: int, search: ChosenPath) -> pa.Table:
+    """The leaves below one bucket, by the rules of ``_split`` and ``_buckets``.
+
+    The recursion is repeated until ``n_runs`` would reach the recall if all went as deep and were repeated as often.
+    By Hölder's inequality, any mixture of runs of which each meets that condition reaches it too.
+    """
+    bucket = bucket.sort_by("id")
+    ids, names, probes = (bucket[name].to_numpy() for name in ("id", "name", "probe"))
+    tokens = Ragged(bucket["tokens"].combine_chunks()).values.view("<u2").reshape(len(ids), N_TOKENS)
+    random = np.random.default_rng(bucket["bucket"][0].as_py() % 2**64)
+
+    def is_dense(rows: np.ndarray) -> bool:
+        sampled = probes[random.choice(rows, min(len(rows), _SAMPLED_MEMBERS), replace=False)].view(np.uint64)
+        return 1 - np.bitwise_count(sampled[1:] ^ sampled[:-1]).mean() / 32 >= _DENSE_SHARE * search.threshold
+
+    to_split, found, deepest, n_repeats = [], [], level + 1, 0
+    while to_split or search.miss_probability(n_runs, deepest, n_repeats, level) > search.allowed_miss:
+        if not to_split:
+            to_split, n_repeats = [(np.arange(len(ids)), level + 1)], n_repeats + 1
+        rows, depth = to_split.pop()
+        deepest = max(deepest, depth)
+        for token in random.integers(N_TOKENS, size=int(1 / search.threshold + random.random())):
+            ordered = rows[np.argsort(tokens[rows, token], kind="stable")]
+            heads = np.flatnonzero(changes(tokens[ordered, token]))
+            sizes = np.diff(heads, append=len(rows))
+            is_leaf = sizes > 1
+            for large in np.flatnonzero(sizes > search.leaf_size) if depth < level + _TASK_LEVELS else ():
+                if not is_dense(child := ordered[heads[large] : heads[large] + sizes[large]]):
+                    to_split.append((child, depth + 1))
+                    is_leaf[large] = False
+            children = np.array([np.bitwise_xor.reduceat(names[ordered], heads), sizes, ids[ordered[heads]]])
+            members = ids[ordered[np.repeat(is_leaf, sizes)]]
+            found.append(np.vstack([np.repeat(children, sizes * is_leaf, axis=1), members]))
+    return pa.table(dict(zip(_LEAF_COLUMNS, np.hstack(found))))
+
+
+def _grow_trees(sets: DataFrame, runs: range, search: ChosenPath, scratch: Scratch) -> tuple[list[DataFrame], int]:
+    """The leaves of several runs at once, and the number of runs on which their recall rests."""
+    paths, found = _split(derive(sets, bucket=f"{search.seed}L"), f"sequence({runs[0]}, {runs[-1]})"), []
     branches = f"sequence(1, int({double(1 / search.threshold)} + pmod(xxhash64(bucket), 1000000) / 1000000))"
-    while True:
-        members = scratch.table(paths.drop("probe").join(small_side(scratch.table(_buckets(paths, search))), "bucket"))
-        levels.append(members.where("NOT split"))
-        parents = scratch.table(summarize(members.where("split"), ["id"], buckets="collect_list(bucket)"))
-        if parents.isEmpty():
-            return levels
-        paths = scratch.table(_split(derive(sets.join(small_side(parents), "id"), bucket="explode(buckets)"), branches))
+    fitting, too_large = f"split AND size <= {search.task_size}", f"split AND size > {search.task_size}"
+    schema = ", ".join(f"{name} bigint" for name in _LEAF_COLUMNS)
+
+    def with_sets(members: DataFrame) -> DataFrame:
+        parents = scratch.table(summarize(members, ["id"], buckets="collect_list(bucket)"))
+        return derive(sets.join(small_side(parents), "id"), bucket="explode(buckets)")
+
+    for level in count(1):
+        n_runs = max(runs.stop, search.runs_for(level + _SPARE_LEVELS))
+        buckets = scratch.table(_buckets(paths, search))
+        members = scratch.table(paths.drop("probe").join(small_side(buckets), "bucket"))
+        found.append(members.where("NOT split"))
+        n_fitting, n_too_large = buckets.selectExpr(f"count_if({fitting})", f"count_if({too_large})").first()
+        if n_fitting:
+            dealt = with_sets(members.where(fitting)).selectExpr(
+                "bucket", "id", "xxhash64(id) AS name", "probe", f"substring(tokens, 1, {2 * N_TOKENS}) AS tokens"
+            )
+            grouped = dealt.repartition(task_count(sets.sparkSession), "bucket").groupBy("bucket")
+            found.append(scratch.table(grouped.applyInArrow(lambda rows: _finish(rows, level, n_runs, search), schema)))
+        if not n_too_large:
+            return [each.select(*_LEAF_COLUMNS) for each in found], n_runs
+        paths = _split(with_sets(members.where(too_large)), branches)
 
 
 def leaves(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
@@ -110,9 +188,8 @@ def leaves(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
     Runs are added until they reach the recall at the depth to which the trees really grew. Leaves with the same
     members have the same name.
     """
-    depth = 3 + ceil(log(max(sets.count() / search.leaf_size, 1), 4))
-    found, n_runs = [], 0
-    while n_runs < (needed := search.runs_for(depth)):
-        levels = _grow_trees(sets, range(n_runs, needed), search, scratch)
-        found, n_runs, depth = found + levels, needed, max(depth, len(levels))
-    return reduce(DataFrame.unionByName, found).select("leaf", "size", "first", "id")
+    found, n_runs, needed = [], 0, search.runs_for(1 + _SPARE_LEVELS)
+    while n_runs < needed:
+        (grown, needed), n_runs = _grow_trees(sets, range(n_runs, needed), search, scratch), needed
+        found += grown
+    return reduce(DataFrame.union, found)

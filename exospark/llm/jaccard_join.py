@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from exospark.functions.arrays import Ragged, in_slices, places, running_total, text_rows
 from exospark.functions.expressions import derive, summarize
 from exospark.llm.blocks import in_text_slices, unpacked
-from exospark.llm.chosen_path import N_TOKENS, ChosenPath, binomial, leaves
+from exospark.llm.chosen_path import N_TOKENS, ChosenPath, binomial, leaves, token_bytes
 from exospark.llm.components import connected_components
 from exospark.llm.corpus import texts_of
 from exospark.llm.hashing import Words, changes, mix
@@ -62,7 +62,7 @@ def _signatures(texts: DataFrame, n_words: int, seed: int) -> DataFrame:
                 "doc_id": rows["doc_id"].filter(counts > 0),
                 "digest": [blake2b(shingles[start:end], digest_size=16).digest() for start, end in pairwise(bounds)],
                 "n_shingles": np.diff(bounds),
-                "tokens": text_rows(tokens.view(np.uint8), pa.binary()),
+                "tokens": text_rows(token_bytes(tokens), pa.binary()),
                 "sketch": text_rows(sketches, pa.binary()),
                 "probe": sketches.view(np.int64)[:, 0].copy(),
             })

@@ -147,6 +147,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     of ``redirects`` (``url``, ``target``), ``declared_links``, ``respelled_links`` and ``conventional_links`` connects
     them, also through addresses that were never fetched. A page that a rule fits takes that rule's verdict, so an
     explicit allow outranks any blocked alias. Any other page is blocked if one of its aliases is, and else allowed.
+    A page's own links are taken on trust: a blocked page that names another address as canonical blocks that too,
+    unless a rule allows it.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``alias_class`` (the smallest
     alias) and, for an inherited block, the smallest ``blocked_alias``.

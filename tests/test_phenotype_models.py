@@ -72,3 +72,10 @@ def test_a_letter_in_a_hand_kept_number_column_is_unknown(spark, tmp_path):
     files = PeopleFiles(f"{tmp_path}/people.txt", sex=f"{tmp_path}/sex.txt")
     sheet = load_sample_sheet(local_table(spark, "A", "sample_id string"), files)
     assert rows(sheet, "sex", "severity", "pheno_sex", "age") == [(0, 2, None, None)]
+
+
+def test_stray_text_among_numbers_is_refused(spark):
+    genotypes = genotype_set(spark, ["0120"])
+    lines = zip(genotypes.sample_ids, (1, 2, 1, 2), ("21.5", "n/a", "30", "25"))
+    with pytest.raises(ValueError, match="mostly numeric term holds 'n/a'"):
+        Design(genotypes, local_table(spark, lines, "iid string, severity int, bmi string"))

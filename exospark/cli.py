@@ -20,7 +20,7 @@ from exospark.streaming.monitors import CoverageBins, CurrentCalls, DailyFilterC
 _OPTIONS = {
     "fastq": {"help": "folder of <sample>_1.fq.gz and <sample>_2.fq.gz"},
     "contaminants": {"help": "FASTA files of adapters, artifacts and spike-in", "nargs": "+"},
-    "genome": {"help": "FASTA file or folder, or a Parquet table of tiles"},
+    "genome": {"help": "FASTA file or folder, a Parquet table of tiles, or the output of index-genome"},
     "fasta": {"help": "FASTA file or folder"},
     "sam": {"help": "folder of SAM files"},
     "alignments": {"help": "Parquet table of de-duplicated alignments"},
@@ -62,6 +62,7 @@ class _Job(NamedTuple):
 
 _JOBS = {
     "trim": _Job(trim.trim_reads, ("fastq", "contaminants"), "trim"),
+    "index-genome": _Job(align.index_genome, ("genome",), "mapping"),
     "align": _Job(align.align_reads, ("fastq", "genome"), "mapping"),
     "finish": _Job(align.finish_alignments, ("sam", "genome")),
     "call": _Job(call.call_variants, ("alignments", "genome"), "calling"),

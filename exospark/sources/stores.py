@@ -18,9 +18,11 @@ from exospark.operators.trimming import PAIR_COLUMNS, surviving_pairs
 from exospark.runtime import materialize, run_together, spread, store, task_count
 from exospark.sources.fasta import read_fasta
 from exospark.sources.fastq import read_fastq
-from exospark.sources.files import list_entries, make_room, qualified, read_note, write_note
+from exospark.sources.files import exists, list_entries, make_room, qualified, read_note, write_note
 from exospark.sources.vcf import read_cohort_vcf
 
+TILES = "tiles"
+
 _SCHEMA_NOTE = "_schema.json"
 _HEADER_NOTE = "_header.json"
 _PEOPLE_NOTE = "_people.json"
@@ -145,7 +147,9 @@ def load_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_genome(spark: SparkSession, path: str) -> DataFrame:
-    """Genome tiles from a Parquet table or from FASTA files."""
+    """Genome tiles from a Parquet table, from a job's folder that has one as ``tiles``, or from FASTA files."""
+    if exists(f"{qualified(spark, path)}/{TILES}"):
+        return load_table(spark, f"{path}/{TILES}", schemas.GENOME_TILES)
     if _is_parquet(spark, path):
         return load_table(spark, path, schemas.GENOME_TILES)
     return materialize(read_fasta(spark, path))

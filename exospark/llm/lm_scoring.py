@@ -16,15 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from exospark.llm.blocks import BLOCK_BYTES, open_blocks, to_blocks, unpacked
+from exospark.functions.arrays import in_slices, places
+from exospark.llm.blocks import BLOCK_BYTES, in_text_slices, open_blocks, to_blocks, unpacked
 from exospark.llm.corpus import texts_of, total
 from exospark.llm.exchange import ANSWERS, ENTRIES, Exchange
-from exospark.llm.hashing import Words, changes, look_up
+from exospark.llm.hashing import Words, bucket_of, changes, look_up
 from exospark.llm.scratch import Scratch, settle
 
 # A partition of the count table is fed by about this much text.
 PARTITION_BYTES = 2 << 20
 
+# What identifies an n-gram in ``count_rows`` and ``ngram_rows``: its order, its partition and its hash within that.
+NGRAM_KEY = ["n", "bucket", "key"]
+
 _KEY_BYTES = 6
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 
@@ -153,6 +157,47 @@ def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, block_byte
         return NgramModel(tuple(settle(_count_table(each, exchange, min_count)) for each in ngrams), exchange)
 
 
+def count_rows(model: NgramModel) -> DataFrame:
+    """The count tables with a row for each n-gram: ``NGRAM_KEY`` and ``count``. An empty corpus gives no rows."""
+    exchange = model.exchange
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for partition in map(pa.table, in_slices(batches, 1)):
+            keys, (counts, _) = exchange.keys_of(partition), unpacked(partition["counts"], "<i8")
+            shared = {name: pa.repeat(partition[name][0], len(keys)) for name in ("n", "bucket")}
+            yield pa.record_batch({**shared, "key": keys.view(np.int64), "count": counts})
+
+    tables = (table.withColumn("n", F.lit(order)) for order, table in enumerate(model.tables, 1))
+    return reduce(DataFrame.union, tables).mapInArrow(unpack, "n int, bucket int, key bigint, count bigint")
+
+
+def ngram_rows(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Each document's n-grams of all the model's orders, ready to be joined to ``count_rows`` on ``NGRAM_KEY``.
+
+    Also returns ``doc_id`` and ``word_no``, the place from 0 of an n-gram's last word. A null or empty text has no
+    rows. Rows without an id are left out, and rows that share one count once.
+    """
+    exchange, n_orders = model.exchange, len(model.tables)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_text_slices(batches):
+            words = Words(rows["text"])
+            for order, grams in enumerate(words.ngrams(n_orders), 1):
+                whole = words.ends_ngram(order)
+                keys = np.zeros(np.count_nonzero(whole), np.int64)
+                exchange.sent_bytes(keys)[:] = exchange.sent_bytes(grams[whole])
+                yield pa.record_batch({
+                    "doc_id": rows["doc_id"].take(words.rows()[whole]),
+                    "word_no": places(words.counts)[whole],
+                    "n": np.full(len(keys), order, np.int32),
+                    "bucket": bucket_of(grams[whole], exchange.n_buckets),
+                    "key": keys,
+                })
+
+    texts = texts_of(docs).withColumn("text", F.lower("text"))
+    return texts.mapInArrow(explode, "doc_id bigint, word_no bigint, n int, bucket int, key bigint")
+
+
 def score_documents(
     docs: DataFrame, model: NgramModel, backoff: float = 0.4, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from exospark.llm import queries
-from exospark.llm.lm_scoring import count_ngrams, score_against_rest, score_documents
+from exospark.llm.lm_scoring import NGRAM_KEY, count_ngrams, count_rows, ngram_rows, score_against_rest, score_documents
 from tests.llm.corpora import by_id, documents, odd_corpus
 
 COLUMNS = ("n_words", "n_backoffs", "n_unknown", "log10_score")
@@ -56,6 +56,24 @@ def test_held_out_scores_across_many_blocks_and_odd_rows(spark, scattered, monke
     assert by_id(score_against_rest(docs, block_bytes=200), *COLUMNS) == held_out_scores(seen)
 
 
+@pytest.mark.parametrize("fan_out", [512, 2], ids=["direct", "relayed"])
+def test_counts_can_be_read_and_joined_as_rows(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("exospark.llm.exchange.FAN_OUT", fan_out)
+    counted = ["a b c a b", "A b d", "two words", ""]
+    model, expected = count_ngrams(documents(spark, counted)), sum(map(ngrams, counted), Counter())
+    docs, seen = odd_corpus(spark, ["a b c", "d a B d zzz"])
+    joined = ngram_rows(docs, model).join(count_rows(model), NGRAM_KEY, "left")
+    found = joined.selectExpr("doc_id", "word_no", "n", "nvl(count, 0)").collect()
+    words = {doc_id: text.lower().encode().split() for doc_id, text in seen.items()}
+    assert sorted(map(tuple, found)) == [
+        (doc_id, last, n, expected[tuple(words[doc_id][last + 1 - n : last + 1])])
+        for doc_id in sorted(words)
+        for last in range(len(words[doc_id]))
+        for n in range(1, min(last + 1, 3) + 1)
+    ]
+    assert count_rows(model).count() == len(expected.keys() - {()})
+
+
 @pytest.mark.parametrize("texts", [[], [""], ["alone alone"]])
 def test_corpora_with_nothing_to_count(spark, texts):
     assert by_id(score_against_rest(documents(spark, texts), 2), *COLUMNS) == held_out_scores(dict(enumerate(texts)))

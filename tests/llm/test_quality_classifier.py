@@ -31,6 +31,42 @@ def test_held_out_grades_and_odd_rows(spark):
         assert abs(graded[doc_id][0] - grades[doc_id]) < 0.4 and graded[doc_id][2] == (grades[doc_id] >= 3)
 
 
+def dense_fit(design: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """The likeliest weights and two thresholds, by Newton steps on differences of the plainly stated likelihood."""
+
+    def loss(parameters: np.ndarray) -> float:
+        at_most = 1 / (1 + np.exp((design @ parameters[:-2])[:, None] - parameters[-2:]))
+        return -np.log(np.diff(at_most, prepend=0, append=1)[range(len(grades)), grades]).sum()
+
+    def gradient(parameters: np.ndarray) -> np.ndarray:
+        return np.array([loss(parameters + step) - loss(parameters - step) for step in steps]) / 2e-4
+
+    parameters = np.append(np.zeros(design.shape[1]), [-0.5, 0.5])
+    steps = 1e-4 * np.eye(len(parameters))
+    for _ in range(8):
+        curvature = np.array([gradient(parameters + step) - gradient(parameters - step) for step in steps]) / 2e-4
+        parameters = parameters - np.linalg.solve(curvature, gradient(parameters))
+    return parameters
+
+
+def sparse_fit(design: np.ndarray, grades: np.ndarray, training: Training) -> quality_classifier.OrdinalModel:
+    return quality_classifier._fit(np.nonzero(design)[1], np.append(0, design.sum(axis=1).cumsum()), grades, training)
+
+
+def test_the_fit_agrees_with_a_dense_solver():
+    rng = np.random.default_rng(3)
+    design = rng.random((1280, 5)) < 0.4
+    grades = np.searchsorted([-0.5, 1.0], design @ [1.5, -1.0, 0.5, 0.0, -2.0] + rng.logistic(size=len(design)))
+    model = sparse_fit(design, grades, Training(l1=0, n_steps=6000))
+    assert np.abs(np.append(model.weights, model.thresholds) - dense_fit(design, grades)).max() < 0.03
+
+
+def test_the_fit_sees_the_last_row_however_few_steps_are_asked_for():
+    only_in_last = np.arange(1000)[:, None] == 999
+    model = sparse_fit(only_in_last, np.arange(1000) % 2, Training(l1=0, n_steps=1))
+    assert model.features.tolist() == [0] and model.weights[0] > 0
+
+
 def test_unseen_inflections_are_graded_by_their_stem(spark):
     stems, grades = ("grümble", "sparkle"), [0, 1] * 150
     # Every ending occurs in one document only, so no whole word tells the grade of another.

@@ -1,5 +1,7 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -26,6 +28,27 @@ def base_statistics(text: str) -> tuple:
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), n_repeated, failed
 
 
+def plain_verdicts(docs: list[tuple]) -> dict[int, bool]:
+    """Whether each of (doc_id, text, lang, source) is kept, from sorted values rounded to steps of 2%."""
+    signals, scopes = {}, defaultdict(list)
+    for doc_id, text, lang, source in docs:
+        n_words, word_chars, n_symbols, n_dup_lines, _, failed = base_statistics(text)
+        if not failed:
+            n_lines = sum(bool(line.encode().split()) for line in text.split("\n"))
+            n_stutters = sum(one == other for one, other in pairwise(text.encode().split()))
+            signals[doc_id] = [word_chars / n_words, n_symbols / n_words, n_dup_lines / n_lines, n_stutters / n_words]
+            for scope in ((lang, source), (lang,), ()):
+                scopes[scope].append([value and 1.02 ** round(math.log(value, 1.02)) for value in signals[doc_id]])
+
+    def within_fences(values: list[float], *key: str) -> bool:
+        peers = next(scopes[key[:n]] for n in (2, 1, 0) if len(scopes[key[:n]]) >= 100 or not n)
+        lower, upper = np.quantile(peers, [0.25, 0.75], axis=0, method="inverted_cdf")
+        margin = 3 * np.maximum(upper - lower, [0.75, 0.04, 0.2, 0.1])
+        return bool((values <= upper + margin).all() and values[0] >= (lower - margin)[0])
+
+    return {no: no in signals and within_fences(signals[no], lang, source) for no, _, lang, source in docs}
+
+
 def table_rows(first_id: int, n: int, lang: str | None, source: str | None, separator: str = " ") -> list[tuple]:
     return [(no, prose(no, 60).replace(" ", separator), lang, source, 0) for no in range(first_id, first_id + n)]
 
@@ -68,9 +91,11 @@ def test_no_documents(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
 
-def test_query_matches_its_sql_and_the_labels(spark, folder):
+def test_query_matches_its_sql_plain_verdicts_and_the_labels(spark, folder):
     judged = queries.quality_verdicts(spark, folder)
     assert_same_rows(judged.select("doc_id", *BASE), run_sql(folder, queries_sql.BASE_QUALITY))
+    docs = rows(read_table(spark, folder, "documents"), "doc_id", "text", "lang", "source")
+    assert by_id(judged, "kept") == plain_verdicts(docs)
     labelled = judged.where("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter(rows(labelled, "quality", "kept"))
     assert outcomes[1, False] <= 0.005 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]

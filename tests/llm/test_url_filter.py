@@ -135,6 +135,41 @@ def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark):
     }
 
 
+def test_every_verdict_matches_a_union_find(spark):
+    rng = random.Random(8)
+    hosts = ("a.test", "spam.test", "sub.spam.test", "notspam.test", "b.test", "c.test", "d.test")
+    urls = [f"https://{rng.choice(hosts)}/{rng.choice('xyz')}/{no}" for no in range(400)]
+    rules = [("block", "spam.test", "/x"), ("allow", "sub.spam.test", "/x/1"), ("allow", "a.test", "/")]
+    declared = {url: rng.choice(urls) for url in urls[:90]}
+    redirects = [(rng.choice(urls), rng.choice(urls)) for _ in range(110)]
+
+    parents = {url: url for url in urls}
+
+    def root(url: str) -> str:
+        return url if parents[url] == url else root(parents[url])
+
+    def ruling(url: str) -> str | None:
+        host, _, path = url.removeprefix("https://").partition("/")
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and f"/{path}".startswith(rule[2])]
+        return max(fitting, key=lambda rule: len(rule[1] + rule[2]), default=[None])[0]
+
+    for link in (*declared.items(), *redirects):
+        smaller, larger = sorted(map(root, link))
+        parents[larger] = smaller
+    blocked = {root(url) for url in urls if ruling(url) == "block"}
+    fetched = dict(enumerate(urls[:300]))
+    expected = {no: ruling(url) or ("block" if root(url) in blocked else "allow") for no, url in fetched.items()}
+    assert {ruling(url) for url in fetched.values() if root(url) in blocked} == {"allow", "block", None}
+
+    pages = [(no, url, canonical(declared[url]) if url in declared else None) for no, url in fetched.items()]
+    judged = filter_urls(
+        local_table(spark, pages, TABLES["pages"]),
+        local_table(spark, rules, RULES),
+        local_table(spark, redirects, "url string, target string"),
+    )
+    assert by_id(judged, "verdict", "alias_class") == {no: (expected[no], root(url)) for no, url in fetched.items()}
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(local_table(spark, [], TABLES["pages"]), local_table(spark, [], RULES)).collect() == []
 

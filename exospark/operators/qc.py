@@ -1,6 +1,6 @@
 """Cohort quality control: missingness, Hardy-Weinberg balance, allele frequency, inbreeding and sex."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,13 @@ CHECK_LIMITS = (0.2, 0.8)
 
 ON_X = "contig IN ('chrX', 'X')"
 
+# The variant filters in their order, each with the tests that its survivors have passed.
+VARIANT_STEPS = {
+    "variant_missingness": "passes_missing",
+    "hwe": "passes_missing AND passes_hwe",
+    "maf": "passes_missing AND passes_hwe AND passes_maf",
+}
+
 _GENOTYPE_COUNTS = {
     name: f"bigint(octet_length(dosages) - octet_length(replace(dosages, '{dosage}', '')))"
     for dosage, name in enumerate(("n_hom_ref", "n_het", "n_hom_alt"))
@@ -149,12 +156,6 @@ class QualityControl:
     ``assessed`` has every variant with its tests over the surviving people, and ``passed`` the survivors.
     """
 
-    _VARIANT_STEPS = {
-        "variant_missingness": "passes_missing",
-        "hwe": "passes_missing AND passes_hwe",
-        "maf": "passes_missing AND passes_hwe AND passes_maf",
-    }
-
     def __init__(self, genotypes: GenotypeSet, limits: QcLimits = QcLimits()):
         counts = sample_missingness(genotypes, limits.max_sample_missing)
         self._counts = {row.sample_id: row for row in collect_bounded(counts, MAX_PEOPLE, "people")}
@@ -165,27 +166,35 @@ class QualityControl:
             "input": genotypes.people, "keep": kept, "remove": unremoved, "sample_missingness": well_called,
         }
         self.assessed = assess_variants(genotypes, limits, well_called)
-        self.passed = self.assessed.where(self._VARIANT_STEPS["maf"])
+        self.passed = self.assessed.where(VARIANT_STEPS["maf"])
 
     def attrition(self) -> DataFrame:
         """For the input and each step: the people and variants left, the number dropped, and the genotyping rate."""
-        steps, before = [], len(self._people_steps["input"])
-        for step, people in self._people_steps.items():
-            counts = [self._counts[person.sample_id] for person in people]
-            called = sum(count.n_variants - count.n_missing for count in counts)
-            steps.append((step, len(people), "count(*)", f"{before - len(people)}L", f"{called}L"))
-            before = len(people)
-        n_people, before = before, "count(*)"
-        for step, test in self._VARIANT_STEPS.items():
-            left = f"count_if({test})"
-            steps.append((step, n_people, left, f"{before} - {left}", f"sum(n_called) FILTER (WHERE {test})"))
-            before = left
-        rows = [
-            f"""struct({no} AS step_no, '{step}' AS step, {people}L AS n_people, {variants} AS n_variants,
-                {dropped} AS n_dropped, try_divide({called}, {people} * {variants}) AS genotyping_rate)"""
-            for no, (step, people, variants, dropped, called) in enumerate(steps)
-        ]
-        return self.assessed.variants.selectExpr(f"array({', '.join(rows)}) AS steps").selectExpr("inline_outer(steps)")
+        called = {sample: count.n_variants - count.n_missing for sample, count in self._counts.items()}
+        totals = {
+            step: (len(people), sum(called[person.sample_id] for person in people))
+            for step, people in self._people_steps.items()
+        }
+        return attrition_table(totals, self.assessed.variants)
+
+
+def attrition_table(people_steps: Mapping[str, tuple[int, int]], assessed: DataFrame) -> DataFrame:
+    """One row per step, from how many people and called genotypes each of theirs leaves, and the variants' tests."""
+    steps, (before, _) = [], people_steps["input"]
+    for step, (n_people, called) in people_steps.items():
+        steps.append((step, n_people, "count(*)", f"{before - n_people}L", f"{called}L"))
+        before = n_people
+    n_people, before = before, "count(*)"
+    for step, test in VARIANT_STEPS.items():
+        left = f"count_if({test})"
+        steps.append((step, n_people, left, f"{before} - {left}", f"sum(n_called) FILTER (WHERE {test})"))
+        before = left
+    rows = [
+        f"""struct({no} AS step_no, '{step}' AS step, {people}L AS n_people, {variants} AS n_variants,
+            {dropped} AS n_dropped, try_divide({called}, {people} * {variants}) AS genotyping_rate)"""
+        for no, (step, people, variants, dropped, called) in enumerate(steps)
+    ]
+    return assessed.selectExpr(f"array({', '.join(rows)}) AS steps").selectExpr("inline_outer(steps)")
 
 
 def qc_summary(genotypes: GenotypeSet) -> DataFrame:
@@ -211,8 +220,8 @@ def variant_stats(variants: DataFrame) -> DataFrame:
     ).withColumn("hwepval", chi2_tail("chi2"))
 
 
-def _tally_homozygosity(calls: np.ndarray) -> dict[str, np.ndarray]:
-    frequency = mean_dosages(calls) / 2
+def tally_homozygosity(calls: np.ndarray, frequency: np.ndarray) -> dict[str, np.ndarray]:
+    """Each person's n_sites, n_hom and expected_hom in a matrix of calls, given a column of allele frequencies."""
     counted = (calls >= 0) & (frequency > 0) & (frequency < 1)
     return {
         "n_sites": counted.sum(axis=0),
@@ -221,10 +230,14 @@ def _tally_homozygosity(calls: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def with_inbreeding(totals: DataFrame) -> DataFrame:
+    """Add the coefficient ``f`` to the sums of ``tally_homozygosity``."""
+    return derive(totals, f="try_divide(n_hom - expected_hom, n_sites - expected_hom)")
+
+
 def inbreeding(genotypes: GenotypeSet) -> DataFrame:
     """Per person: n_sites, n_hom, expected_hom and the coefficient ``f``, over polymorphic variants."""
-    totals = person_totals(genotypes, _tally_homozygosity)
-    return derive(totals, f="try_divide(n_hom - expected_hom, n_sites - expected_hom)")
+    return with_inbreeding(person_totals(genotypes, lambda calls: tally_homozygosity(calls, mean_dosages(calls) / 2)))
 
 
 def check_sex(
@@ -237,6 +250,15 @@ def check_sex(
     ``imputed_sex`` and ``snp_sex`` follow the two pairs of limits. ``status`` compares snp_sex with the recorded
     sex and ``imputed_status`` with the imputed one; an unknown sex is always a PROBLEM.
     """
+    return judge_sex(inbreeding(genotypes.where(ON_X)), imputation_limits, check_limits)
+
+
+def judge_sex(
+    inbred_on_x: DataFrame,
+    imputation_limits: tuple[float, float] = IMPUTATION_LIMITS,
+    check_limits: tuple[float, float] = CHECK_LIMITS,
+) -> DataFrame:
+    """The report of ``check_sex``, from each person's ``inbreeding`` on X."""
 
     def sex(female_below: float, male_above: float) -> str:
         return f"""CASE WHEN f < {double(female_below)} THEN {FEMALE}
@@ -245,7 +267,7 @@ def check_sex(
     def status(other: str) -> str:
         return f"IF(snp_sex != {UNKNOWN_SEX} AND snp_sex = {other}, 'OK', 'PROBLEM')"
 
-    inferred = inbreeding(genotypes.where(ON_X)).selectExpr(
+    inferred = inbred_on_x.selectExpr(
         "sample_id",
         "sex AS recorded_sex",
         "n_sites",

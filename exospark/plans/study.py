@@ -13,13 +13,14 @@ from exospark import schemas
 from exospark.functions.contigs import locus_order
 from exospark.functions.expressions import derive, summarize, text
 from exospark.operators import results as result_tables
+from exospark.operators import tiles
 from exospark.operators.ancestry import build_covariates, component_names, pca
 from exospark.operators.association import RESULT_SCHEMA, Design, association_results
 from exospark.operators.carriers import control_carriers, merge_to_carriers, to_genotype_set
 from exospark.operators.extraction import extract_fields, extract_positions, variant_report, with_genes
 from exospark.operators.filtering import select_variant_type
 from exospark.operators.genotypes import (
-    LOCUS, Cohort, GenotypeSet, extract_variants, select_chromosome, select_people, to_genotypes,
+    LOCUS, VARIANT_COLUMNS, Cohort, GenotypeSet, extract_variants, select_chromosome, select_people, to_genotypes,
 )
 from exospark.operators.linkage import LinkageWindow, ld_r2
 from exospark.operators.merging import canonical_contigs
@@ -31,12 +32,15 @@ from exospark.runtime import local_table, materialize, run_together
 from exospark.sources.delimited import read_phenotypes, read_sample_lists, read_table, write_list, write_table
 from exospark.sources.packed import write_packed
 from exospark.sources.ped import write_ped
-from exospark.sources.stores import load_carriers, load_cohort, load_genotypes, save_carriers, save_genotypes
+from exospark.sources.stores import (
+    load_carriers, load_cohort, load_genotypes, load_table, save_carriers, save_genotype_tables, save_genotypes,
+)
 from exospark.sources.vcf import read_sample_vcfs, write_cohort_vcf
 
 GENOTYPES = "genotypes"
 COVARIATES = "covariates"
 
+_QC_OUTPUTS = ("sex_check", "imputed_sex", GENOTYPES, "people", "attrition")
 _ANCESTRY_OUTPUTS = ("kept_variants", "pruned_variants", "pruned_genotypes", "components", "eigenvalues", COVARIATES)
 _GENE_OUTPUTS = ("tested.vcf", "tested_fields", "significant.vcf", "significant_fields", "gene_report")
 _LINKAGE_SCHEMA = "chr int, bp_a bigint, snp_a string, bp_b bigint, snp_b string, n_people bigint, r2 double"
@@ -91,19 +95,23 @@ def _load_people(cohort: Cohort, files: PeopleFiles, trait: str) -> tuple[Person
     return collect_people(load_sample_sheet(samples, files, trait, whole_lines=True))
 
 
-def report_sex(run: RunFolder, genotypes: GenotypeSet) -> DataFrame:
-    """Write ``sex_check``, which is returned, and the list ``imputed_sex`` for the people on the keep list."""
-    kept = select_people(genotypes.where(ON_X), (person for person in genotypes.people if person.on_keep))
-    report = materialize(check_sex(kept))
+def _write_sex_reports(run: RunFolder, checked: DataFrame) -> DataFrame:
+    report = materialize(checked)
     run.export("sex_check", lambda path: write_table(report, path, "\t", order=["sample_id"]))
     columns = ["sample_id", "sample_id", "imputed_sex"]
     run.export("imputed_sex", lambda path: write_list(report, path, columns, ["sample_id"]))
     return report
 
 
+def report_sex(run: RunFolder, genotypes: GenotypeSet) -> DataFrame:
+    """Write ``sex_check``, which is returned, and the list ``imputed_sex`` for the people on the keep list."""
+    kept = select_people(genotypes.where(ON_X), (person for person in genotypes.people if person.on_keep))
+    return _write_sex_reports(run, check_sex(kept))
+
+
 def control_quality(run: RunFolder, cohort: Cohort, files: PeopleFiles, settings: StudySettings) -> GenotypeSet:
     """Write the sex reports, the ``attrition``, the surviving ``people``, and their ``genotypes`` (returned)."""
-    if run.finished("sex_check", "imputed_sex", GENOTYPES, "people", "attrition"):
+    if run.finished(*_QC_OUTPUTS):
         return load_genotypes(run.spark, run.path(GENOTYPES))
     imported = select_people(
         *run_together(run.spark, to_genotypes(cohort).stored, lambda: _load_people(cohort, files, settings.trait))
@@ -117,6 +125,19 @@ def control_quality(run: RunFolder, cohort: Cohort, files: PeopleFiles, settings
     return passed
 
 
+def control_in_tiles(run: RunFolder, cohort: Cohort, files: PeopleFiles, settings: StudySettings) -> None:
+    """Write the outputs of ``control_quality``, with the people and all that is known about them kept as tables."""
+    header = local_table(run.spark, enumerate(sorted(cohort.samples)), "column_no bigint, sample_id string")
+    sheet = load_sample_sheet(header, files, settings.trait, whole_lines=True).join(header, "sample_id")
+    imported = tiles.to_tiles(to_genotypes(cohort).variants, sheet)
+    run.meanwhile(lambda: _write_sex_reports(run, tiles.check_sex(imported.keep(imported.sheet.where("on_keep")))))
+    control = tiles.TiledControl(imported, settings.limits)
+    people, columns = control.left.sheet, (*VARIANT_COLUMNS, "n_called", "hwe_p", "maf")
+    run.export(GENOTYPES, lambda path: save_genotype_tables(control.passed().select(*columns), people, path))
+    run.export("people", lambda path: write_table(people.drop("phenotypes"), path, order=["sample_id"]))
+    run.export("attrition", lambda path: write_table(control.attrition(), path, "\t"))
+
+
 def prune_variants(run: RunFolder, genotypes: GenotypeSet, settings: PruneSettings = PruneSettings()) -> DataFrame:
     """Write the loci ``kept_variants`` and ``pruned_variants``, and return all loci with ``kept``."""
     verdicts = materialize(ld_prune(genotypes, settings))
@@ -210,10 +231,16 @@ def report_linkage(run: RunFolder, genotypes: GenotypeSet, settings: StudySettin
 
 def filter_cohort(
     spark: SparkSession, cohort: str, files: PeopleFiles, output: str, settings: StudySettings = StudySettings()
-) -> GenotypeSet:
-    """Check sexes in a cohort VCF or store, and keep the people and variants that pass quality control."""
+) -> DataFrame:
+    """Check sexes in a cohort VCF or store, and keep the people and variants that pass quality control.
+
+    The number of people has no set limit: only their ids in the cohort's header are held in memory. Returns the
+    stored ``genotypes``, each variant with its n_called, hwe_p and maf.
+    """
     with RunFolder(spark, output, [cohort, *astuple(files)], settings) as run:
-        return control_quality(run, load_cohort(spark, cohort), files, settings)
+        if not run.finished(*_QC_OUTPUTS):
+            control_in_tiles(run, load_cohort(spark, cohort), files, settings)
+    return load_table(spark, run.path(GENOTYPES))
 
 
 def filter_calls(

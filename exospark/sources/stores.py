@@ -13,12 +13,12 @@ from exospark.operators.alignments import READ_KEY, with_span
 from exospark.operators.carriers import CarrierSet
 from exospark.operators.genotypes import LOCUS, VARIANT_COLUMNS, Cohort, GenotypeSet
 from exospark.operators.ordering import sort_by_range
-from exospark.operators.samples import Person
+from exospark.operators.samples import Person, collect_people
 from exospark.operators.trimming import PAIR_COLUMNS, surviving_pairs
 from exospark.runtime import materialize, run_together, spread, store, task_count
 from exospark.sources.fasta import read_fasta
 from exospark.sources.fastq import read_fastq
-from exospark.sources.files import exists, list_entries, make_room, qualified, read_note, write_note
+from exospark.sources.files import SUCCESS, exists, list_entries, make_room, qualified, read_note, write_note
 from exospark.sources.vcf import read_cohort_vcf
 
 TILES = "tiles"
@@ -26,6 +26,7 @@ TILES = "tiles"
 _SCHEMA_NOTE = "_schema.json"
 _HEADER_NOTE = "_header.json"
 _PEOPLE_NOTE = "_people.json"
+_PEOPLE_TABLE = "_sheet/people"
 _SPAN = ("genome_start", "genome_end")
 
 
@@ -110,13 +111,21 @@ def save_genotypes(genotypes: GenotypeSet, path: str) -> None:
     write_note(_note(genotypes.variants.sparkSession, path, _PEOPLE_NOTE), people)
 
 
+def save_genotype_tables(variants: DataFrame, sheet: DataFrame, path: str) -> None:
+    """``save_genotypes`` for people who are a table. The dosages follow the code-point order of their ids."""
+    save_table(variants.hint("rebalance", "contig"), path, ["contig"])
+    save_table(sheet, f"{path}/{_PEOPLE_TABLE}")
+
+
 def load_genotypes(spark: SparkSession, path: str) -> GenotypeSet:
     """A stored genotype set."""
-    people = read_note(_note(spark, path, _PEOPLE_NOTE))
-    if people is None:
+    if (noted := read_note(_note(spark, path, _PEOPLE_NOTE))) is not None:
+        people = tuple(Person(**person) for person in json.loads(noted))
+    elif exists(_note(spark, path, f"{_PEOPLE_TABLE}/{SUCCESS}")):
+        people = collect_people(load_table(spark, f"{path}/{_PEOPLE_TABLE}"))
+    else:
         raise FileNotFoundError(f"{path} is not a complete genotype set.")
-    variants = spread(load_table(spark, path), *LOCUS)
-    return GenotypeSet(variants, tuple(Person(**person) for person in json.loads(people)))
+    return GenotypeSet(spread(load_table(spark, path).select(*VARIANT_COLUMNS), *LOCUS), people)
 
 
 def save_carriers(genotypes: CarrierSet, path: str) -> None:

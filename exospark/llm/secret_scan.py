@@ -84,11 +84,11 @@ _SUSPECT = "|".join([
 ])
 
 
-def _matched(text: str) -> Iterator[Span]:
+def _matched(text: str, whole_matches: bool) -> Iterator[Span]:
     for kind, (pattern, shortest) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[match.re.groups]) >= shortest:
-                yield Span(kind, *match.span(match.re.groups))
+                yield Span(kind, *match.span(0 if whole_matches else match.re.groups))
 
 
 def _tokens(text: str) -> Iterator[Span]:
@@ -138,20 +138,20 @@ def _leading_text(letters: str, offset: int, encoding: _Encoding) -> str:
         size *= 2
 
 
-def secret_spans(text: str) -> list[Span]:
+def secret_spans(text: str, whole_matches: bool = False) -> list[Span]:
     """One text's secrets by start. At one start the ``PATTERNS`` come first, in their order."""
-    found = [*_matched(text), *_tokens(text)]
+    found = [*_matched(text, whole_matches), *_tokens(text)]
     for encoding in _ENCODINGS:
         for lines in encoding.blocks(text):
             found += _decoded(text, lines, encoding)
     return sorted(found, key=lambda span: span.start)
 
 
-def _with_spans(texts: DataFrame, *columns: str) -> DataFrame:
+def _with_spans(texts: DataFrame, *columns: str, whole_matches: bool = False) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_text_slices(batches):
             suspects = pc.match_substring_regex(rows["text"], _SUSPECT)
-            found = [secret_spans(text) for text in rows["text"].filter(suspects).to_pylist()]
+            found = [secret_spans(text, whole_matches) for text in rows["text"].filter(suspects).to_pylist()]
             counts = np.zeros(len(rows), np.int64)
             counts[suspects.to_numpy(zero_copy_only=False)] = [len(spans) for spans in found]
             spans = pa.array([tuple(span) for spans in found for span in spans], _SPAN)
@@ -160,7 +160,7 @@ def _with_spans(texts: DataFrame, *columns: str) -> DataFrame:
     return texts.mapInArrow(scan, texts.selectExpr(*columns, f"CAST(NULL AS {_SPANS}) AS spans").schema)
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and the ``spans`` (kind, start, end) of each document (``doc_id``, ``text``), in one scan.
 
     The kinds of ``PATTERNS`` are matched on their own, leftmost and without overlap; a match that is too short still
@@ -170,9 +170,11 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     holds any kind but ``hex``. Spans of different kinds may overlap. Encoded text and PGP keys don't state their
     length, so without padding their span may take in a word that begins the next line.
 
+    With ``whole_matches`` the span of an assignment begins at its keyword; only its value counts towards its length.
+
     A null or empty text has no spans. Rows without an id are left out, and rows that share one count once.
     """
-    return _with_spans(texts_of(docs), "doc_id")
+    return _with_spans(texts_of(docs), "doc_id", whole_matches=whole_matches)
 
 
 def redact_secrets(docs: DataFrame, mark: str = "<secret>") -> DataFrame:

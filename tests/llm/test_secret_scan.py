@@ -91,11 +91,11 @@ def confirmed(text: str) -> list[tuple[str, str]]:
     return [(kind, text[start:end]) for kind, start, end in secret_spans(text) if kind not in PATTERNS]
 
 
-def plain_matches(text: str) -> list[tuple[str, int, int]]:
+def plain_matches(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     keywords = "|".join(("password", "passwd", "secret", "token", "apikey", "api_key"))
     either_case = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", keywords)
     values = re.finditer(f"""({either_case})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text)
-    found = [("assign", *match.span(2)) for match in values if len(match[2]) >= 8]
+    found = [("assign", *match.span(group)) for match in values if len(match[2]) >= 8]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -166,7 +166,7 @@ def test_scan_and_redaction_among_odd_rows(spark, scattered):
 
 def test_query(spark, folder, corpus_texts):
     def expected(text: str) -> tuple:
-        spans = plain_matches(text)
+        spans = plain_matches(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return *counts, sha256(listed.encode()).hexdigest(), listed, 0
@@ -174,3 +174,11 @@ def test_query(spark, folder, corpus_texts):
     found = queries.secret_spans(spark, folder)
     assert by_id(found, *found.columns[1:]) == {no: expected(text) for no, text in corpus_texts.items()}
     assert found.where("n_assign > 0").count()
+
+
+def test_the_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'ab' * 16}'", "password=short", f"api_key:AKIA{'X' * 12}", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:43,hex:11:43", "", "assign:0:24,access:8:24", ""]
+    found = by_id(queries.secret_spans(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == {no: (spans, sha256(spans.encode()).hexdigest()) for no, spans in enumerate(listed)}

@@ -1,44 +1,17 @@
 """Intermediate tables that survive lost executors and take disk space only while an operator runs."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exospark.runtime import MAX_LOOKUP_BYTES, MAX_LOOKUP_ROWS, new_folder, store
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# For each session that is writing: how many writes are under way, and the setting's value before the first.
-_writing: dict[SparkSession, tuple[int, str]] = {}
-_writing_lock = threading.Lock()
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting belongs to the whole session, so of overlapping writes only the last to end restores it."""
-    with _writing_lock:
-        n_writes, earlier = _writing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        _writing[spark] = n_writes + 1, earlier
-    try:
-        yield
-    finally:
-        with _writing_lock:
-            n_writes, earlier = _writing.pop(spark)
-            if n_writes > 1:
-                _writing[spark] = n_writes - 1, earlier
-            else:
-                spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+from exospark.runtime import MAX_LOOKUP_BYTES, MAX_LOOKUP_ROWS, new_folder, releasing_shuffles, store
 
 
 def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """``store`` a table, and let Spark release the shuffles behind it at once rather than at some later time."""
-    with _releasing_shuffles(frame.sparkSession):
+    with releasing_shuffles(frame.sparkSession):
         return store(frame, folder)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from exospark.operators import calling, evidence, haplotypes, recalibration
-from exospark.operators.alignments import READ_KEY, remove_duplicates, with_read_group
+from exospark.operators.alignments import READ_KEY, distinct_reads_by_pair, remove_duplicates, with_read_group
 from exospark.operators.allele_support import STRAND_COUNTS
 from exospark.operators.evidence import EVIDENCE_COLUMNS, SITE_KEY
 from exospark.operators.merging import SITE, sample_entries
@@ -95,10 +95,14 @@ def recalibrated_qualities(spark: SparkSession, folder: str) -> DataFrame:
     return rewritten.select(*READ_KEY, "qual", "n_changed")
 
 
+def _deduplicated(tables: StudyTables) -> DataFrame:
+    return remove_duplicates(with_read_group(distinct_reads_by_pair(tables["alignments"])))
+
+
 def recalibrated_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Run the two-pass calling job on the de-duplicated alignments, and return its labelled SNPs."""
     tables = StudyTables(spark, folder)
-    reads = store(remove_duplicates(with_read_group(tables.reads())))
+    reads = store(_deduplicated(tables))
     with RunFolder.fresh(spark, "call") as run:
         return call_with_recalibration(run, reads, tables["genome_tiles"]).select(*calling.CALL_COLUMNS, "filters")
 
@@ -106,7 +110,7 @@ def recalibrated_calls(spark: SparkSession, folder: str) -> DataFrame:
 def _job_paths(spark: SparkSession, folder: str, label: str) -> tuple[str, str, str]:
     """Store the de-duplicated alignments, and return their path, that of the genome and one for a job's outputs."""
     tables, job = StudyTables(spark, folder), new_folder(spark, label)
-    store(remove_duplicates(with_read_group(tables.reads())), f"{job}/alignments")
+    store(_deduplicated(tables), f"{job}/alignments")
     return f"{job}/alignments", tables.path("genome_tiles"), f"{job}/output"
 
 

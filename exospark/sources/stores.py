Stop redoing work to find sort ranges in finish_alignments_job

Symptom: finish_alignments_job read 9.08 million rows for 0.68 million alignments.
Evidence: Each range sort first runs its input to sample borders, so the de-duplicated table cost a full extra scan of the reads, and the coverage join and window ran twice.
Fix: The de-duplicated table keeps the ranges of the sorted table, and the coverage runs are computed once before they are sorted. Files stay in coordinate order.
Effect: at 1 GB of input CPU 1164 -> 1188 s, shuffle 5.82 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 6.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 390 -> 390 MB; at 6 GB of input CPU 6419 -> 4704 s, shuffle 35.88 -> 34.25 GB, spill 7.67 -> 7.73 GB, read 44.00 -> 40.80 GB, longest task 56 -> 43 s, peak JVM execution memory of a task 940 -> 1208 MB; with hot keys, at 1 GB of input CPU 1021 -> 1150 s, shuffle 5.82 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 6.71 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 390 -> 390 MB.

@@ -1,6 +1,7 @@
 """Parquet layouts in which one stage hands its result to the next, and from which regions are fetched."""
 
 import json
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ _HEADER_NOTE = "_header.json"
 _PEOPLE_NOTE = "_people.json"
 _PEOPLE_TABLE = "_sheet/people"
 _SPAN = ("genome_start", "genome_end")
+_RANGE_NO = "/part-([0-9]+)-[^/]*$"
 
 
 class Region(NamedTuple):
@@ -86,6 +88,17 @@ def save_alignments(alignments: DataFrame, path: str) -> None:
     save_by_region(with_span(alignments), path, READ_KEY)
 
 
+def save_alignment_subset(subset: DataFrame, path: str) -> None:
+    """``save_alignments`` for some rows of a table that it wrote, as opened by ``load_table``.
+
+    Each row stays in the sorted range that its file is numbered after, so no scan is spent on finding new borders.
+    """
+    n_ranges = 1 + max((int(re.search(_RANGE_NO, file)[1]) for file in subset.inputFiles()), default=0)
+    numbered = derive(subset, range_no=f"int(regexp_extract('/' || _metadata.file_name, {text(_RANGE_NO)}))")
+    ranged = numbered.repartitionById(n_ranges, "range_no").select(subset.columns)
+    save_table(ranged.sortWithinPartitions("contig", "genome_start", *READ_KEY), path, ["contig"])
+
+
 def load_alignments(spark: SparkSession, path: str) -> DataFrame:
     """All stored alignments."""
     return load_table(spark, path).drop(*_SPAN)
